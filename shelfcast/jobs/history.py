@@ -31,6 +31,10 @@ class History:
         rejected = updates.where(feed.is_rejected(self.roles)).distinct()
         together(updates.sparkSession, lambda: self.table.upsert(changes), lambda: self.quarantine.upsert(rejected))
 
+    def versions_of(self, updates: DataFrame) -> DataFrame:
+        """What the history now holds for the months that the updates name, withdrawn ones included."""
+        return self.table.matching(updates, self.roles.cell)
+
     def months(self) -> DataFrame:
         """The live months, each with a ``status``: kept from the panel, replaced, or inserted by the feed."""
         return feed.live_months(self.table.read(), self.roles)
@@ -44,14 +48,18 @@ class LagFeatures:
     """The target and its lags for every series and month, refreshed series by series."""
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
+        self.roles = roles
         self.table = KeyedTable(spark, root, roles.cell)
 
     def open_with(self, panel: Panel) -> None:
         """Build and store the features of the whole panel, unless they are stored already."""
         self.table.upsert(feed.lag_table(panel), number=0)
 
-    def refresh(self, updated: Panel, touched: DataFrame) -> DataFrame:
-        """Bring the series named in ``touched`` in line with the updated panel; return the changed rows."""
-        changes = checkpoint(feed.lag_changes(self.table.read(), updated, touched))
+    def refresh(self, months: DataFrame) -> DataFrame:
+        """Take in the current version of some months, and return the feature rows that this changes.
+
+        Pass the winners of a whole feed, or ``History.versions_of`` a batch that has just been merged.
+        """
+        changes = checkpoint(feed.lag_changes(self.table.read(), months, self.roles))
         self.table.upsert(changes.withColumn(DELETED, F.col("change_type") == "delete").drop("change_type"))
         return changes

@@ -79,7 +79,7 @@ def forecasts_vs_baselines(forecasts: DataFrame, panel: Panel) -> DataFrame:
     # One short history per series, bounded by the calendar and newest first, answers all three lookups.
     entry = F.struct(month_index(panel.day).alias("month"), panel.target.alias("volume"))
     histories = (
-        panel.current()
+        panel.current(panel.series)
         .rows.where(panel.target.isNotNull())
         .groupBy(*panel.keys)
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))

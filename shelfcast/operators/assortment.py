@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import total
-from shelfcast.operators.groups import Grouping
 from shelfcast.operators.panel import Panel
 
 
 def store_panel(panel: Panel) -> Panel:
     """A panel with one series per store: the summed current volume of its products."""
     roles = panel.roles
-    totals = panel.current().rows.groupBy(roles.store, roles.date).agg(total(panel.target).alias(roles.target))
+    months = panel.current(panel.stores).rows
+    totals = months.groupBy(roles.store, roles.date).agg(total(panel.target).alias(roles.target))
     return Panel(totals, replace(roles, keys=(roles.store,)))
 
 
@@ -29,7 +29,7 @@ def store_assortment(panel: Panel) -> DataFrame:
     selling = panel.target > 0
     ranking = F.struct((-panel.target).alias("negated_volume"), F.col(roles.product).alias("product"))
     months = (
-        panel.current()
+        panel.current(panel.stores)
         .rows.withColumn("_carried_over", F.lag(panel.day).over(panel.by_month) == month_before)
         .groupBy(roles.store, roles.date)
         .agg(
@@ -62,8 +62,8 @@ def depth_effect(panel: Panel) -> DataFrame:
     Each series is compared only with itself. The slope is null if depth never varies within a series.
     """
     roles = panel.roles
-    sales = panel.current().rows.where(panel.target > 0).select(*roles.required)
-    counted = Grouping.measure(panel.rows, [roles.store, roles.date]).apply(
+    sales = panel.current(panel.stores).rows.where(panel.target > 0).select(*roles.required)
+    counted = panel.stores.refined(panel.rows, roles.date).apply(
         sales, lambda rows, store_months: store_months.with_aggregates(rows, {"_selling": F.count("*")})
     )
     depth = F.col("_selling") - 1

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal, month_index
-from shelfcast.functions.metrics import accuracy, scorecard_errors, share
+from shelfcast.functions.columns import as_rows
+from shelfcast.functions.metrics import accuracy, scorecard_errors, share, total
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import TEST, TRAIN, holdout_sides
 
@@ -61,18 +62,50 @@ def baseline_predictions(panel: Panel, holdout_months: int = 4) -> DataFrame:
     )
 
 
-def baseline_comparison(panel: Panel, holdout_months: int = 4, by: Sequence[str] = ()) -> DataFrame:
-    """Coverage and errors of each baseline on the last months, overall or per value of ``by``."""
+def zero_filled_predictions(sales: Panel, holdout_months: int = 4) -> DataFrame:
+    """``baseline_predictions`` for monthly totals in which a month without a row sold nothing.
+
+    Only the months that the baselines look at are filled in, by a single aggregation per series.
+    """
+    months = sales.all_months
+    first_held_out = max(len(months) - holdout_months, 0)
+
+    def sold_in(index: int) -> Column:
+        if index < 0:
+            return F.lit(None).cast("double")
+        return total(F.when(sales.day == day_literal(months[index]), sales.target))
+
+    held_out = [
+        {
+            sales.roles.date: day_literal(months[index]),
+            sales.roles.target: sold_in(index),
+            "last_value": sold_in(first_held_out - 1),
+            "seasonal_naive": sold_in(index - SEASON_MONTHS),
+        }
+        for index in range(first_held_out, len(months))
+    ]
+    if not held_out:
+        return sales.rows.select(*sales.roles.required, *[sold_in(-1).alias(name) for name in BASELINES]).limit(0)
+    return sales.rows.groupBy(*sales.keys).agg(as_rows(held_out))
+
+
+def score_baselines(predictions: DataFrame, actual: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Coverage and errors of each baseline's predictions, overall or per value of ``by``."""
     scorecards = [
         F.struct(
             F.lit(model).alias("model"),
             F.count("*").alias("n_test_rows"),
             share(F.count(model)).alias("coverage"),
-            *scorecard_errors(panel.target, F.col(model)),
+            *scorecard_errors(actual, F.col(model)),
         )
         for model in BASELINES
     ]
-    return baseline_predictions(panel, holdout_months).groupBy(*by).agg(F.inline(F.array(*scorecards)))
+    return predictions.groupBy(*by).agg(F.inline(F.array(*scorecards)))
+
+
+def baseline_comparison(panel: Panel, holdout_months: int = 4) -> DataFrame:
+    """Both baselines scored on the last months of a panel."""
+    return score_baselines(baseline_predictions(panel, holdout_months), panel.target)
 
 
 def rolling_origin_backtest(panel: Panel, horizons: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
@@ -101,7 +134,7 @@ def rolling_origin_backtest(panel: Panel, horizons: Sequence[int] = (1, 2, 3, 4)
     first_origin = F.add_months(day_literal(panel.first_date), SEASON_MONTHS - 1)
     last_origin = day_literal(panel.months_before_end(max(horizons)))
     return (
-        panel.current()
+        panel.current(panel.series)
         .rows.withColumn("_month", month_index(panel.day))
         .withColumns({**carried, "_seasonal": seasonal})
         .groupBy(panel.day)

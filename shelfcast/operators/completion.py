@@ -37,7 +37,7 @@ def fill_month_gaps(panel: Panel) -> DataFrame:
     An added month sells nothing, has no discount, and takes the latest earlier list price as both prices.
     """
     roles = panel.roles
-    months = panel.current().rows
+    months = panel.current(panel.series).rows
     list_price = F.col(roles.list_price) if roles.list_price in months.columns else F.lit(None).cast("double")
     priced = months.withColumn("_list_price", F.last(list_price, ignorenulls=True).over(panel.by_month))
     carried = F.when(F.col("_step") > 0, F.col("_list_price"))
@@ -66,7 +66,7 @@ def missing_spans(panel: Panel) -> DataFrame:
         last.alias("last_missing"),
     )
     return (
-        panel.current()
+        panel.current(panel.series)
         .rows.withColumns(neighbours)
         .select(*panel.keys, F.inline(F.array(leading, trailing)))
         .where("first_missing <= last_missing")
@@ -74,19 +74,25 @@ def missing_spans(panel: Panel) -> DataFrame:
     )
 
 
-def panel_from_lines(lines: DataFrame, roles: Roles = Roles()) -> Panel:
-    """A balanced panel from dated sales lines: ``n_lines``, summed target and highest discount per month.
+def monthly_sales(lines: DataFrame, roles: Roles = Roles()) -> Panel:
+    """Dated sales lines as a panel of the months that have any: ``n_lines``, summed target, highest discount.
 
     Lines without a key or a date belong to no month and are left out.
     """
-    measures = {
-        "n_lines": F.count("*"),
-        roles.target: total(finite(F.col(roles.target))),
-        roles.discount: F.coalesce(F.max(finite(F.col(roles.discount))), F.lit(0.0)),
-    }
     month = F.trunc(roles.date, "month").alias(roles.date)
-    sold = Panel(checkpoint(lines.dropna(subset=roles.cell).groupBy(*roles.keys, month).agg(*named(measures))), roles)
-    zero_filled = {name: F.when(F.col("_step") == 0, F.col(name)).otherwise(0) for name in measures}
-    balanced = Panel(_with_gap_months(sold.rows, sold).select(*roles.cell, *named(zero_filled)), roles)
-    balanced.calendar = sold.all_months
-    return balanced
+    months = (
+        lines.dropna(subset=roles.cell)
+        .groupBy(*roles.keys, month)
+        .agg(
+            F.count("*").alias("n_lines"),
+            total(finite(F.col(roles.target))).alias(roles.target),
+            F.coalesce(F.max(finite(F.col(roles.discount))), F.lit(0.0)).alias(roles.discount),
+        )
+    )
+    return Panel(checkpoint(months), roles)
+
+
+def zero_filled(sales: Panel) -> DataFrame:
+    """The result of ``monthly_sales`` with a row of zeros for every month in which a series has no line."""
+    measures = {name: F.when(F.col("_step") == 0, F.col(name)).otherwise(0) for name in sales.measures}
+    return _with_gap_months(sales.rows, sales).select(*sales.roles.cell, *named(measures))

@@ -53,6 +53,8 @@ class FeatureTable:
     """The inputs that are derived from the target."""
     warm_up: int
     """How many earlier rows a row needs for all its inputs to exist."""
+    prerequisites: list[str]
+    """Columns that are all non-null exactly if the inputs are. Filtering on them computes no statistic."""
 
     def select(self, *names: str) -> DataFrame:
         """The row identifiers and the named columns."""
@@ -74,17 +76,20 @@ class _Past:
     def __init__(self, label: str, source: str) -> None:
         self.label = label
         self.source = source
-        self.steps: set[int] = set()
+        self.names: dict[int, str] = {}
+        self.needed: set[int] = set()
 
-    def back(self, step: int) -> str:
-        self.steps.add(step)
-        return f"_{self.label}_back_{step}"
+    def back(self, step: int, *, optional: bool = False) -> str:
+        """The value ``step`` rows earlier. It is ``optional`` for an input that exists even without it."""
+        if not optional:
+            self.needed.add(step)
+        return self.names.setdefault(step, f"_{self.label}_back_{step}")
 
     def last(self, size: int) -> list[str]:
         return [self.back(step) for step in range(1, size + 1)]
 
     def lags(self, window: WindowSpec) -> dict[str, Column]:
-        return {self.back(step): F.lag(self.source, step).over(window) for step in sorted(self.steps)}
+        return {name: F.lag(self.source, step).over(window) for step, name in self.names.items()}
 
 
 def _sales_history(volume: _Past, settings: FeatureSettings) -> dict[str, Column]:
@@ -115,7 +120,7 @@ def _prices(price: _Past, settings: FeatureSettings) -> dict[str, Column]:
 
 def _promotions(discount: _Past, settings: FeatureSettings) -> dict[str, Column]:
     means = {f"discount_roll_mean_{n}": rolling.mean_of(discount.last(n)) for n in settings.discount_windows}
-    return {"has_discount_lag1": F.when(F.col(discount.back(1)) > 0, 1).otherwise(0), **means}
+    return {"has_discount_lag1": F.when(F.col(discount.back(1, optional=True)) > 0, 1).otherwise(0), **means}
 
 
 def covariates(panel: Panel) -> list[str]:
@@ -163,7 +168,7 @@ def build_features(
         cleaned[roles.discount] = clamp(cleaned[roles.discount], *settings.discount_bounds)
         derived |= _promotions(discount, settings)
 
-    warm_up = max((step for past in pasts for step in past.steps), default=0)
+    warm_up = max((step for past in pasts for step in past.needed), default=0)
     is_sale = F.when(panel.target > 0, 1).otherwise(0)
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
@@ -184,7 +189,7 @@ def build_features(
         rows = series.running_totals(rows, panel.order, {"_sales": is_sale})
         if settings.use_profile and profile is None:
             rows = with_own_profile(panel, rows, series, train_end)
-        reach = {"before": max(warm_up, settings.recency_cap), "after": max(horizons, default=1)}
+        reach = {"before": max(warm_up, settings.recency_cap, 1), "after": max(horizons, default=1)}
         rows = series.windowed(rows, panel.order, neighbours, **reach)
         if settings.use_profile and profile is not None:
             rows = series.attach(rows, profile)
@@ -195,7 +200,10 @@ def build_features(
     labels = [label_name(horizon) for horizon in horizons]
     _require_distinct([*inputs, *labels])
     rows = panel.series.apply(panel.rows.withColumns(cleaned), along_series).withColumns(derived)
-    return FeatureTable(panel, rows, inputs, labels, [*from_target, *from_profile], warm_up)
+    earlier_values = [past.names[step] for past in pasts for step in sorted(past.needed)]
+    recency = ["time_since_last_sale"] if settings.use_intermittence else []
+    prerequisites = [*covariates(panel), *earlier_values, *recency, *from_profile]
+    return FeatureTable(panel, rows, inputs, labels, [*from_target, *from_profile], warm_up, prerequisites)
 
 
 def _require_distinct(names: list[str]) -> None:

@@ -60,8 +60,11 @@ class Groups(ABC):
         """
 
     @abstractmethod
-    def with_aggregates(self, rows: DataFrame, aggregates: Columns) -> DataFrame:
-        """Add aggregates of the whole group, each a single aggregate function."""
+    def with_aggregates(self, rows: DataFrame, aggregates: Columns, order: Sequence[str] = ()) -> DataFrame:
+        """Add aggregates of the whole group, each a single aggregate function.
+
+        ``order`` changes no value; naming that of an adjacent ``windowed`` lets both share one pass.
+        """
 
     @abstractmethod
     def with_percentiles(self, rows: DataFrame, value: Column, percents: Mapping[str, float]) -> DataFrame:
@@ -84,8 +87,9 @@ class WholeGroups(Groups):
     def windowed(self, rows, order, columns, *, before, after):
         return rows.withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*order))))
 
-    def with_aggregates(self, rows, aggregates):
-        group = Window.partitionBy(*self.keys)
+    def with_aggregates(self, rows, aggregates, order=()):
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
     def with_percentiles(self, rows, value, percents):
@@ -136,7 +140,7 @@ class SplitGroups(Groups):
         window = Window.partitionBy(*self.keys, "_slice").orderBy(POSITION)
         return copies.withColumns(dict(columns(window))).where(F.col("_slice") == slice_at(0)).drop("_slice")
 
-    def with_aggregates(self, rows, aggregates):
+    def with_aggregates(self, rows, aggregates, order=()):
         return _broadcast_onto(rows, rows.groupBy(*self.keys).agg(*named(aggregates)), self.keys)
 
     def with_percentiles(self, rows, value, percents):
@@ -165,23 +169,32 @@ class Grouping:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Grouping:
-        """Count the rows of every group. Only the keys are read, and only their hashes are shuffled."""
+        """Count the rows of every group. Only the keys are read, and only their hashes are shuffled.
+
+        Should more than ``MAX_HOT_GROUPS`` be large, the largest are split. Each of the others then holds
+        less than one part in ``MAX_HOT_GROUPS`` of the rows, and is computed whole.
+        """
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        n_large, n_rows = sizes.agg(F.count_if(F.col("count") > max_rows), F.sum("count")).collect()[0]
-        if n_large == 0:
-            return cls(tuple(keys))
-        # Fewer than MAX_HOT_GROUPS groups can each hold more than that fraction of the rows.
-        threshold = max_rows if n_large <= MAX_HOT_GROUPS else n_rows / MAX_HOT_GROUPS
-        hot = sizes.where(F.col("count") > threshold).collect()
-        return cls(tuple(keys), tuple(sorted(row["hash"] for row in hot)), max_rows)
+        large = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > max_rows)
+        hot = large.orderBy(F.desc("count"), "hash").limit(MAX_HOT_GROUPS).collect()
+        return cls(tuple(keys), tuple(row["hash"] for row in hot), max_rows)
+
+    def refined(self, rows: DataFrame, *more_keys: str) -> Grouping:
+        """The grouping by further keys. Parts of ordinary groups cannot be hot, so they are not counted."""
+        keys = (*self.keys, *more_keys)
+        return Grouping.measure(rows.where(self.is_hot), keys) if self.hot else Grouping(keys)
+
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of hot groups."""
+        return F.xxhash64(*self.keys).isin(*self.hot)
 
     def apply(self, rows: DataFrame, calculation: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a calculation that treats each group on its own, over all the rows."""
         whole = WholeGroups(self.keys)
         if not self.hot:
             return calculation(rows, whole)
-        is_hot = F.xxhash64(*self.keys).isin(*self.hot)
+        is_hot = self.is_hot
         split = SplitGroups(self.keys, is_hot, self.max_rows)
         return calculation(rows.where(~is_hot), whole).unionByName(calculation(rows.where(is_hot), split))
 

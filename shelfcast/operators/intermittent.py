@@ -16,18 +16,17 @@ def intermittent_forecast(panel: Panel, smoothing: float = 0.1) -> DataFrame:
     later sale, so each is a sum over the sales with weights that fade with the updates since.
     """
     is_sale = panel.target > 0
-    newest_first = Window.partitionBy(*panel.keys).orderBy(panel.day.desc())
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = panel.by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = panel.by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = {
-        "_rows_since": F.count("*").over(later),
-        "_sales_since": F.count_if(is_sale).over(later),
-        "_sales": F.count_if(is_sale).over(whole),
+        "_rows_since": F.count("*").over(whole) - F.count("*").over(so_far),
+        "_sales_since": F.count_if(is_sale).over(whole) - F.count_if(is_sale).over(so_far),
+        "_sales": F.count_if(is_sale).over(so_far),
     }
-    is_first_sale = F.col("_sales_since") == F.col("_sales") - 1
+    is_first_sale = F.col("_sales") == 1
     weight = F.when(is_sale, F.when(is_first_sale, 1.0).otherwise(smoothing))
     return (
-        panel.current()
+        panel.current(panel.series)
         .rows.where(panel.target.isNotNull())
         .withColumns(counts)
         .groupBy(*panel.keys)

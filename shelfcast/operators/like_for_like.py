@@ -43,8 +43,8 @@ def _normal_equations(panel: Panel) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     sale = F.struct(F.unix_date(panel.day).alias("day"), F.log(panel.target).alias("log_volume"))
     summed = (
-        panel.current()
-        .rows.where((panel.target > 0) & panel.day.isNotNull())
+        panel.current(panel.series)
+        .rows.where(panel.target > 0)
         .groupBy(*panel.keys)
         .agg(F.collect_list(sale).alias("sales"))
         .select("sales")

@@ -87,8 +87,13 @@ class Panel:
         """The grouping into series. Only repeated months can make a series outgrow a task."""
         return Grouping.measure(self.rows, self.keys) if self._arrival else Grouping(tuple(self.keys))
 
+    @cached_property
+    def stores(self) -> Grouping:
+        """The grouping into stores."""
+        return Grouping.measure(self.rows, [self.roles.store])
+
     def measure(self) -> Panel:
-        """Take both measurements now and side by side, for work that will need them both."""
+        """Measure the calendar and the series now and side by side, for work that will need them both."""
         together(self.spark, lambda: self.calendar, lambda: self.series)
         return self
 
@@ -137,12 +142,30 @@ class Panel:
         earlier.series = self.series
         return earlier
 
-    def current(self) -> Panel:
-        """One row per series and month: the one that arrived last."""
+    def current(self, by: Grouping | None = None) -> Panel:
+        """One row per series and month: the one that arrived last. Rows without a date are in no month.
+
+        Given ``by`` (``series`` or ``stores``), the rows come out laid out by that grouping, so the windows
+        and aggregates within its groups that follow need no shuffle of their own.
+        """
         if not self._arrival:
             return self
+        rows = self.rows.where(self.day.isNotNull())
+        if by is None:
+            return Panel(self._latest_by_aggregation(rows), self.roles)
+        if not by.hot:
+            return Panel(self._latest_by_sorting(rows, by.keys), self.roles)
+        ordinary = self._latest_by_sorting(rows.where(~by.is_hot), by.keys)
+        return Panel(ordinary.unionByName(self._latest_by_aggregation(rows.where(by.is_hot))), self.roles)
+
+    def _latest_by_aggregation(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(column(name), self.roles.arrival).alias(name) for name in self.measures]
-        return Panel(self.rows.groupBy(*self.roles.cell).agg(*latest), self.roles)
+        return rows.groupBy(*self.roles.cell).agg(*latest)
+
+    def _latest_by_sorting(self, rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+        following = F.lead(self.day).over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        marked = rows.repartition(*layout).withColumn("_superseded", following.eqNullSafe(self.day))
+        return marked.where(~F.col("_superseded")).select(*self.roles.cell, *map(column, self.measures))
 
     def in_order(self) -> DataFrame:
         """All rows sorted by series, then in sequence."""

@@ -59,4 +59,4 @@ def fit_profile(panel: Panel, train_end: date | None) -> DataFrame:
 def with_own_profile(panel: Panel, numbered: DataFrame, series: Groups, train_end: date | None) -> DataFrame:
     """Add the values of ``fit_profile`` to numbered rows, inside the shuffle that numbered them."""
     aggregates = _aggregates(panel, panel.day <= day_literal(train_end))
-    return series.with_aggregates(numbered, aggregates).withColumns(_profile()).drop(*aggregates)
+    return series.with_aggregates(numbered, aggregates, panel.order).withColumns(_profile()).drop(*aggregates)

@@ -41,7 +41,7 @@ def select_samples(panel: Panel, settings: TrainingSettings = TrainingSettings()
     held_out = (panel.day > train_end) & (panel.day <= day_literal(split.test_end))
     samples = table.rows.where(
         (learnable | held_out)
-        & ~any_null([*panel.keys, *table.inputs])
+        & ~any_null([*panel.keys, *table.prerequisites])
         & F.expr(" AND ".join(f"{label} > -1" for label in table.labels))
     )
     return replace(table, rows=samples.withColumn("split", split.label(panel.day)))

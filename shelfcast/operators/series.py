@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import day_literal, months_spanned
+from shelfcast.functions.calendar import day_literal, month_index, months_spanned
 from shelfcast.functions.columns import as_rows
 from shelfcast.functions.metrics import share
 from shelfcast.functions.numeric import saturated_int
@@ -26,12 +26,25 @@ def _calendar_months(panel: Panel) -> Column:
 
 
 def lengths(panel: Panel) -> DataFrame:
-    """Each series' first and last date, its rows and its distinct months."""
-    return panel.rows.groupBy(*panel.keys).agg(
-        F.min(panel.day).alias("first_date"),
-        F.max(panel.day).alias("last_date"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct(F.trunc(panel.day, "month")).alias("n_months"),
+    """Each series' first and last date, its rows and its distinct months.
+
+    Months are ticked off as the bits of a number. Unlike a distinct count, that combines before the shuffle.
+    """
+    blocks = (
+        panel.rows.withColumn("_month", month_index(panel.day))
+        .groupBy(*panel.keys, F.expr("_month div 64"))
+        .agg(
+            F.min(panel.day).alias("first_date"),
+            F.max(panel.day).alias("last_date"),
+            F.count("*").alias("n_rows"),
+            F.bit_or(F.expr("shiftleft(1L, _month % 64)")).alias("months"),
+        )
+    )
+    return blocks.groupBy(*panel.keys).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum(F.bit_count("months")), F.lit(0)).alias("n_months"),
     )
 
 

@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import any_null
+from shelfcast.functions.columns import any_null, column
 from shelfcast.operators.features import build_features
 from shelfcast.operators.panel import Panel
 from shelfcast.settings import HISTORY_ONLY, Roles
 
 _VERSION = ("reported_at", "update_id")
 _BOOKKEEPING = (*_VERSION, "withdrawn", "status")
+_LAST_ARRIVAL = 2**63 - 1
 
 
 def is_rejected(roles: Roles = Roles()) -> Column:
@@ -33,6 +34,12 @@ def winning_version(updates: DataFrame, roles: Roles = Roles()) -> Column:
     return F.max(F.struct(*_VERSION, *content))
 
 
+def winning_updates(updates: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The winner for each series and month that the updates name."""
+    months = updates.where(~is_rejected(roles)).groupBy(*roles.cell)
+    return months.agg(winning_version(updates, roles).alias("winner")).select(*roles.cell, "winner.*")
+
+
 def opening_history(panel: Panel) -> DataFrame:
     """The panel's current rows as a history that no update has touched yet."""
     return panel.current().rows.withColumns(
@@ -47,17 +54,12 @@ def opening_history(panel: Panel) -> DataFrame:
 
 def history_changes(history: DataFrame, updates: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The rows to upsert into a history: the winning updates that are newer than what it holds."""
-    winners = (
-        updates.where(~is_rejected(roles))
-        .groupBy(*roles.cell)
-        .agg(winning_version(updates, roles).alias("winner"))
-        .select(*roles.cell, "winner.*")
-    )
     stored = history.select(
         *roles.cell, F.struct(*_VERSION).alias("_stored"), (F.col("status") != "inserted").alias("_in_panel")
     )
     return (
-        winners.join(stored, roles.cell, "left")
+        winning_updates(updates, roles)
+        .join(stored, roles.cell, "left")
         .where(F.col("_stored.update_id").isNull() | (F.struct(*_VERSION) > F.col("_stored")))
         .withColumn("status", F.when(F.col("_in_panel"), "replaced").otherwise("inserted"))
         .select(*history.columns)
@@ -71,46 +73,55 @@ def live_months(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
 
 def apply_updates(panel: Panel, updates: DataFrame) -> Panel:
-    """The panel after a whole feed, without storing anything. Both go through a single aggregation."""
+    """The panel after a whole feed, laid out by series and without storing anything."""
     roles = panel.roles
-    opening = panel.rows.withColumns(
-        {
-            # Without a time of report, a panel row loses to every update; among themselves, arrival decides.
-            "reported_at": F.lit(None).cast("timestamp"),
-            "update_id": F.col(roles.arrival) if roles.arrival in panel.ids else F.lit(0),
-            "withdrawn": F.lit(False),
-        }
-    )
-    columns = [*roles.cell, *_VERSION, "withdrawn", *panel.measures]
-    versions = opening.select(*columns).unionByName(updates.where(~is_rejected(roles)).select(*columns))
-    winners = versions.groupBy(*roles.cell).agg(winning_version(versions, roles).alias("winner"))
-    live = winners.select(*roles.cell, "winner.*").where(~F.col("withdrawn"))
-    return Panel(live.select(*roles.cell, *panel.measures), roles)
+    columns = [*roles.cell, *map(column, panel.measures)]
+    arrival = F.col(roles.arrival) if roles.arrival in panel.ids else F.lit(0)
+    # A winner takes part as one more version of its month, which arrives after all the panel's.
+    winners = winning_updates(updates, roles).select(*columns, "withdrawn", F.lit(_LAST_ARRIVAL).alias(roles.arrival))
+    known = panel.rows.select(*columns, F.lit(False).alias("withdrawn"), arrival.alias(roles.arrival))
+    months = Panel(known.unionByName(winners), roles).current(panel.series).rows
+    return Panel(months.where(~F.col("withdrawn")).drop("withdrawn"), roles)
 
 
 def lag_table(panel: Panel, lags: Sequence[int] = HISTORY_ONLY.lags) -> DataFrame:
     """The current target and its lags for every series and month."""
-    table = build_features(panel.current(), replace(HISTORY_ONLY, lags=tuple(lags), rolling_windows=()))
+    settings = replace(HISTORY_ONLY, lags=tuple(lags), rolling_windows=())
+    table = build_features(panel.current(panel.series), settings)
     return table.select(panel.roles.target, *table.derived)
 
 
 def lag_changes(
-    stored: DataFrame, updated: Panel, touched: DataFrame, lags: Sequence[int] = HISTORY_ONLY.lags
+    stored: DataFrame, months: DataFrame, roles: Roles = Roles(), lags: Sequence[int] = HISTORY_ONLY.lags
 ) -> DataFrame:
-    """The inserts, updates and deletes that turn a stored ``lag_table`` into that of the updated panel.
+    """The inserts, updates and deletes that bring a stored ``lag_table`` in line with new versions of months.
 
-    Only the series whose keys occur in ``touched`` are rebuilt and compared.
+    ``months`` holds each series and month at most once, with its target and ``withdrawn``. Only their series
+    are rebuilt, from the targets in the stored table itself and in a single shuffle.
     """
-    cell = updated.roles.cell
-    series = touched.select(*updated.keys).distinct()
-    values = [name for name in stored.columns if name not in cell]
-    before = stored.join(series, updated.keys, "left_semi")
-    after = lag_table(Panel(updated.rows.join(series, updated.keys, "left_semi"), updated.roles), lags)
-    old, new = F.col("old"), F.col("new")
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    keys, target = list(roles.keys), roles.target
+    steps = {target: 0, **{f"lag_{step}": step for step in lags}}
+    before = stored.join(months.select(*keys).distinct(), keys, "left_semi").withColumn("_stored", F.lit(True))
+    reported = months.select(*roles.cell, F.col(target).alias("_reported"), "withdrawn")
+    paired = (
+        before.unionByName(reported, allowMissingColumns=True)
+        .repartition(*keys)
+        .groupBy(*roles.cell)
+        .agg(*[F.max(name).alias(name) for name in (*steps, "_stored", "_reported", "withdrawn")])
+    )
+    gone = F.col("withdrawn").eqNullSafe(True)
+    value = F.when(F.col("withdrawn").isNull(), F.col(target)).when(~gone, F.col("_reported"))
+    # Withdrawn months form a partition of their own, so the lags of the others step over them.
+    remaining = Window.partitionBy(*keys, "_gone").orderBy(roles.date)
+    after = F.struct(*[F.lag("_value", step).over(remaining).alias(name) for name, step in steps.items()])
+    change_type = (
+        F.when(F.col("_gone"), F.when(F.col("_stored"), "delete"))
+        .when(F.col("_stored").isNull(), "insert")
+        .when(F.col("_after") != F.struct(*steps), "update")
+    )
     return (
-        before.select(*cell, F.struct(*values).alias("old"))
-        .join(after.select(*cell, F.struct(*values).alias("new")), cell, "full")
-        .where(~old.eqNullSafe(new))
-        .select(*cell, change_type.alias("change_type"), "new.*")
+        paired.withColumns({"_gone": gone, "_value": value})
+        .withColumn("_after", after)
+        .select(*roles.cell, change_type.alias("change_type"), "_after.*")
+        .where("change_type IS NOT NULL")
     )

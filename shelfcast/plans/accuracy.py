@@ -22,13 +22,13 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scorecard per product type, starting from raw order lines."""
-    panel = completion.panel_from_lines(order_lines(spark, data_dir))
-    return baselines.baseline_comparison(panel, by=[panel.roles.product])
+    sales = completion.monthly_sales(order_lines(spark, data_dir))
+    return baselines.score_baselines(baselines.zero_filled_predictions(sales), sales.target, [sales.roles.product])
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive forecasts scored from every possible origin."""
-    return baselines.rolling_origin_backtest(demand_panel(spark, data_dir))
+    return baselines.rolling_origin_backtest(demand_panel(spark, data_dir).measure())
 
 
 def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

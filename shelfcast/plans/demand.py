@@ -13,13 +13,13 @@ from shelfcast.sources.versions import replace_table
 
 def panel_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn order lines into a stored, balanced monthly panel per supplier and product type."""
-    panel = completion.panel_from_lines(order_lines(spark, data_dir))
-    return replace_table(panel.rows, fresh_path(spark, "order-panel"))
+    sales = completion.monthly_sales(order_lines(spark, data_dir))
+    return replace_table(completion.zero_filled(sales), fresh_path(spark, "order-panel"))
 
 
 def fill_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row per series and month, so that lags and labels line up with the calendar."""
-    return completion.fill_month_gaps(demand_panel(spark, data_dir))
+    return completion.fill_month_gaps(demand_panel(spark, data_dir).measure())
 
 
 def winsorize_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_for_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly demand index that is not moved by series starting, ending or pausing."""
-    return like_for_like.like_for_like_trend(demand_panel(spark, data_dir))
+    return like_for_like.like_for_like_trend(demand_panel(spark, data_dir).measure())
 
 
 def covariate_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfcast.sources.tables import demand_panel
 def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the panel's CSV export, store its reports and return the headline findings."""
     with csv_export(demand_panel(spark, data_dir).rows) as export:
-        return run_exploration(spark, export, fresh_path(spark, "exploration"), multiline=True)
+        return run_exploration(spark, export.path, fresh_path(spark, "exploration"), multiline=export.multiline)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

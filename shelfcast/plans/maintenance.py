@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.history import History, LagFeatures
 from shelfcast.jobs.publishing import PublishedForecasts
 from shelfcast.operators.publishing import audit_runs
-from shelfcast.operators.updates import apply_updates
+from shelfcast.operators.updates import winning_updates
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
 
@@ -22,10 +22,9 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lag features, refresh the series that the feed touches, and return the rows that change."""
-    panel, updates = demand_panel(spark, data_dir), panel_updates(spark, data_dir)
     features = LagFeatures(spark, fresh_path(spark, "lag-features"))
-    features.open_with(panel)
-    return features.refresh(apply_updates(panel, updates), touched=updates)
+    features.open_with(demand_panel(spark, data_dir))
+    return features.refresh(winning_updates(panel_updates(spark, data_dir)))
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, panel_updates
 
 _CANDIDATES = (
-    replace(QUICK_BOOSTER, trees=4, learning_rate=0.8),
-    replace(QUICK_BOOSTER, leaves=15),
+    replace(QUICK_BOOSTER, trees=4, learning_rate=0.8, leaves=15),
+    replace(QUICK_BOOSTER, trees=2, leaves=31),
     QUICK_BOOSTER,
 )
 
@@ -35,8 +35,9 @@ def _panel(spark: SparkSession, data_dir: str) -> Panel:
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from the panel's CSV export, store the artifacts and return the held-out metrics."""
+    artifacts_dir = fresh_path(spark, "artifacts")
     with csv_export(demand_panel(spark, data_dir).rows) as export:
-        return run_training(spark, export, fresh_path(spark, "artifacts"), settings=QUICK_TRAINING, multiline=True)
+        return run_training(spark, export.path, artifacts_dir, settings=QUICK_TRAINING, multiline=export.multiline)
 
 
 def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, artifacts_dir = _panel(spark, data_dir), fresh_path(spark, "artifacts")
     train_and_store(panel, artifacts_dir, QUICK_TRAINING)
     with csv_export(panel.rows) as export:
-        return run_forecast(spark, export, artifacts_dir, fresh_path(spark, "forecasts"), multiline=True)
+        return run_forecast(spark, export.path, artifacts_dir, fresh_path(spark, "forecasts"), multiline=export.multiline)
 
 
 def forecast_updated_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state without a watermark, so it has to live on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -134,6 +134,9 @@ HISTORY_ONLY = FeatureSettings(
     use_calendar=False, use_intermittence=False, use_price=False, use_discount=False, use_profile=False
 )
 
-# A few trees with long steps, for experiments and reports. Every tree level is a pass over the samples.
-QUICK_BOOSTER = BoosterSettings(trees=8, learning_rate=0.5, bins=64)
+# For experiments and reports. Every tree level is a pass over the samples, so this spends them on a few deep
+# trees. Large leaves and few columns per split keep the long steps from adding up to wild forecasts.
+QUICK_BOOSTER = BoosterSettings(
+    trees=3, learning_rate=0.5, leaves=127, column_fraction=0.33, min_leaf_rows=100, bins=64
+)
 QUICK_TRAINING = TrainingSettings(booster=QUICK_BOOSTER)

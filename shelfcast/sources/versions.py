@@ -86,13 +86,17 @@ class KeyedTable:
     """A Parquet table with one row per key that takes upserts. Keys must not be null.
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. Once
-    ``max_pending`` sets of changes have piled up, the next upsert writes a new full copy.
+    ``max_pending`` sets of changes have piled up, the next upsert writes a new full copy. Files are
+    ``sorted_by`` the columns that readers filter on, so that Parquet's statistics let them skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_pending: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], sorted_by: Sequence[str] = (), max_pending: int = 16
+    ) -> None:
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.keys = list(keys)
+        self.sorted_by = list(sorted_by)
         self.max_pending = max_pending
 
     def exists(self) -> bool:
@@ -107,6 +111,10 @@ class KeyedTable:
         *pending, full = [self.spark.read.parquet(version.path) for version in live]
         return self._overlay(full, self._newest_per_key(pending)) if pending else full
 
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that agree with some row of ``wanted`` in the given keys."""
+        return self.read().join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows by key; a row whose optional ``_deleted`` column is true removes its key.
 
@@ -124,7 +132,7 @@ class KeyedTable:
         else:
             kind, rows = CHANGES, changes
         with self.folder.new_version(number, kind) as path:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write.parquet(path)
 
     def _live_versions(self) -> list[Version]:
         live = []

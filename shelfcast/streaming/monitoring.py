@@ -14,7 +14,8 @@ from shelfcast.operators.panel import Panel
 from shelfcast.operators.quality import price_faults
 from shelfcast.operators.spikes import spike_thresholds
 from shelfcast.operators.updates import is_rejected
-from shelfcast.sources.versions import VersionedFolder, read_table, replace_table
+from shelfcast.sources.versions import KeyedTable, VersionedFolder, read_table, replace_table
+from shelfcast.streaming.deliveries import first_deliveries
 from shelfcast.streaming.view import StreamedView
 
 LATE_AFTER = timedelta(hours=24)
@@ -39,7 +40,7 @@ class FeedQuality(StreamedView):
             **{f"n_{name}": reported & faults[name] for name in _MONITORED_PRICE_FAULTS if name in faults},
         }
         deliveries = stream.select(day, F.lit(True).alias("n_deliveries"))
-        updates = stream.select("update_id", day, *named(flags)).dropDuplicates(["update_id"])
+        updates = first_deliveries(stream.select("update_id", day, *named(flags)))
         days = (
             deliveries.unionByName(updates, allowMissingColumns=True)
             .groupBy("received_day")
@@ -63,6 +64,7 @@ class SpikeAlerts(StreamedView):
     def __init__(self, spark: SparkSession, root: str, history: Panel) -> None:
         super().__init__(spark, root, history.roles)
         self.history = history
+        self.alerts = KeyedTable(spark, f"{self.root}/alerts", ["update_id"])
 
     def _thresholds(self) -> DataFrame:
         root = f"{self.root}/thresholds"
@@ -72,15 +74,18 @@ class SpikeAlerts(StreamedView):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         roles = self.roles
-        # Redeliveries are dropped last, so that the state holds only the ids of alerts.
-        alerts = (
-            stream.where(~is_rejected(roles) & ~F.col("withdrawn"))
-            .join(self._thresholds(), list(roles.keys))
-            .where(F.col(roles.target) > F.col("thresh"))
-            .select("update_id", *roles.cell, "reported_at", roles.target, "thresh")
-            .dropDuplicates(["update_id"])
-        )
-        return alerts.writeStream.format("parquet").option("path", f"{self.root}/alerts")
+        reports = stream.where(~is_rejected(roles) & ~F.col("withdrawn"))
+        writer = reports.select("update_id", *roles.cell, "reported_at", roles.target).writeStream
+        thresholds = self._thresholds()
+        return writer.foreachBatch(lambda batch, number: self._apply(batch, number, thresholds))
+
+    def _apply(self, reports: DataFrame, number: int, thresholds: DataFrame) -> None:
+        # Inside a batch the join is adaptive, so a series that floods the feed is split between tasks.
+        spikes = reports.join(thresholds, list(self.roles.keys)).where(F.col(self.roles.target) > F.col("thresh"))
+        alerts = spikes.select(*reports.columns, "thresh").distinct()
+        if self.alerts.exists():
+            alerts = alerts.join(self.alerts.read(), "update_id", "left_anti")
+        self.alerts.upsert(alerts, number)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/alerts")
+        return self.alerts.read()

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.metrics import error_per_unit, total
+from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import is_rejected, winning_version
 from shelfcast.settings import Roles
 from shelfcast.sources.scratch import staged
 from shelfcast.sources.versions import DELETED, KeyedTable, read_table, replace_table
+from shelfcast.streaming.deliveries import first_deliveries
 from shelfcast.streaming.view import StreamedView
 
 
@@ -37,7 +39,7 @@ class CurrentMonths(StreamedView):
         # Each rejected update forms a group of its own, and so passes through the aggregation intact.
         rejected_id = F.when(is_rejected(roles), F.col("update_id")).alias("rejected_id")
         changed = (
-            stream.dropDuplicates(["update_id"])
+            first_deliveries(stream)
             .groupBy(*roles.cell, rejected_id)
             .agg(winning_version(stream, roles).alias("winner"), F.count("*").alias("n_versions"))
             .select(*roles.cell, "winner.*", "n_versions")
@@ -60,7 +62,7 @@ class _DerivedFromWinners(StreamedView):
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
         super().__init__(spark, root, roles)
-        self.winners = KeyedTable(spark, f"{self.root}/months", roles.cell)
+        self.winners = KeyedTable(spark, f"{self.root}/months", roles.cell, sorted_by=[roles.date])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         roles = self.roles
@@ -71,15 +73,16 @@ class _DerivedFromWinners(StreamedView):
     def _apply(self, batch: DataFrame, number: int) -> None:
         with staged(batch) as changed:
             self.winners.upsert(changed, number)
-            self._derive(changed, number)
+            self._derive(Panel(changed, self.roles), number)
 
     @abstractmethod
-    def _derive(self, changed: DataFrame, number: int) -> None:
+    def _derive(self, changed: Panel, number: int) -> None:
         """Bring the derived tables up to date with the months that a batch changed."""
 
 
-def _in_groups_of(changed: DataFrame, keys: list[str], rows: DataFrame) -> DataFrame:
-    return rows.join(changed.select(*keys).distinct(), keys, "left_semi")
+def _in_groups_of(changed: Panel, keys: list[str], rows: DataFrame) -> DataFrame:
+    """The rows that share their keys with a changed month. The dates, as constants, prune the scan."""
+    return rows.where(changed.day.isin(changed.calendar)).join(changed.rows.select(*keys).distinct(), keys, "left_semi")
 
 
 class MonthlyTotals(_DerivedFromWinners):
@@ -89,7 +92,7 @@ class MonthlyTotals(_DerivedFromWinners):
         super().__init__(spark, root, roles)
         self.totals = KeyedTable(spark, f"{self.root}/totals", [roles.product, roles.date])
 
-    def _derive(self, changed: DataFrame, number: int) -> None:
+    def _derive(self, changed: Panel, number: int) -> None:
         live = ~F.col("withdrawn")
         volume = F.when(live, F.col(self.roles.target))
         totals = (
@@ -119,7 +122,7 @@ class ForecastAccuracy(_DerivedFromWinners):
         self.forecasts = forecasts.where("y_pred IS NOT NULL").withColumnRenamed("forecast_date", roles.date)
         self.error_sums = KeyedTable(spark, f"{self.root}/error_sums", [roles.store, roles.date, "run_id", "horizon"])
 
-    def _derive(self, changed: DataFrame, number: int) -> None:
+    def _derive(self, changed: Panel, number: int) -> None:
         roles = self.roles
         store_month = [roles.store, roles.date]
         actual = F.when(~F.col("withdrawn"), F.col(roles.target))
