@@ -106,3 +106,8 @@ def run_exploration(
     """``explore`` for a panel in CSV. Unreadable dates become null and show up in the quality report."""
     with csv_panel(spark, data_path, roles, strict=False, multiline=multiline) as panel:
         return explore(panel, report_dir)
+
+
+def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
+    """One table of the newest finished study."""
+    return spark.read.parquet(f"{VersionedFolder(spark, report_dir).current_path()}/{name}")

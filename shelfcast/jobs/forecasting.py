@@ -10,8 +10,9 @@ from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.samples import require_scorable, skipped
 from shelfcast.session import together
+from shelfcast.settings import Roles
 from shelfcast.sources.artifacts import load_forecaster
-from shelfcast.sources.csv import csv_panel, write_csv
+from shelfcast.sources.csv import csv_panel, read_csv, write_csv
 from shelfcast.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -45,3 +46,9 @@ def run_forecast(
     forecaster = latest_forecaster(spark, artifacts_dir)
     with csv_panel(spark, data_path, forecaster.roles, multiline=multiline) as panel:
         return forecast_and_store(panel, forecaster, output_path)
+
+
+def read_forecasts(spark: SparkSession, output_path: str, roles: Roles = Roles()) -> DataFrame:
+    """The forecasts of the newest run that finished in ``output_path``."""
+    types = {**dict.fromkeys(roles.keys, "string"), "forecast_date": "date", "horizon": "int", "y_pred": "double"}
+    return read_csv(spark, f"{VersionedFolder(spark, output_path).current_path()}/forecasts", types, multiline=True)

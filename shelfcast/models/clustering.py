@@ -48,7 +48,8 @@ def store_clusters(panel: Panel, k: int = 4, starts: int = 3, seed: int = 42) ->
         return profiles.select(*described, F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-6).fit(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-6, solver="row").fit(profiles)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

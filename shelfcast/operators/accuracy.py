@@ -168,6 +168,54 @@ def worst_stores_per_product(forecasts: DataFrame, panel: Panel, k: int = 5) ->
     )
 
 
+def biased_series(forecasts: DataFrame, panel: Panel, limit: float = 4.0) -> DataFrame:
+    """The series whose newest forecasts keep missing on the same side.
+
+    The ``tracking_signal`` is the summed error in units of the mean absolute error. Misses in both
+    directions cancel, so only a lasting bias takes it beyond ``limit``.
+    """
+    error = F.col("y_pred") - F.col("y_true")
+    newest = (
+        forecasts.where("y_pred IS NOT NULL")
+        .groupBy(*panel.keys, "forecast_date")
+        .agg(F.max_by("y_pred", "run_id").alias("y_pred"))
+    )
+    return (
+        newest.join(_actuals(panel, forecasts), [*panel.keys, "forecast_date"])
+        .groupBy(*panel.keys)
+        .agg(
+            F.count("*").alias("n_months"),
+            F.avg(error).alias("bias"),
+            F.round(F.try_divide(F.sum(error), F.avg(F.abs(error))), 6).alias("tracking_signal"),
+        )
+        .where(F.abs("tracking_signal") > limit)
+    )
+
+
+def forecast_revisions(forecasts: DataFrame, panel: Panel) -> DataFrame:
+    """Per run: how far it moved the forecasts that the run before had made, and whether that helped.
+
+    ``relative_change`` is the summed move over the summed earlier forecast. Both WAPEs cover the revised
+    forecasts whose actual is known.
+    """
+    month = [*panel.keys, "forecast_date"]
+    y_true, y_pred, earlier = F.col("y_true"), F.col("y_pred"), F.col("earlier")
+    return (
+        _predictions(forecasts)
+        .withColumn("earlier", F.lag("y_pred").over(Window.partitionBy(*month).orderBy("run_id")))
+        .where(earlier.isNotNull())
+        .join(_actuals(panel, forecasts), month, "left")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_revised"),
+            wape(earlier, y_pred).alias("relative_change"),
+            F.count(y_true).alias("n_pairs"),
+            wape(y_true, earlier).alias("wape_before"),
+            wape(y_true, y_pred).alias("wape_after"),
+        )
+    )
+
+
 def forecast_intervals(forecasts: DataFrame, panel: Panel, percents: tuple[int, int] = (10, 90)) -> DataFrame:
     """The forecasts for months still to come, with ``y_low`` and ``y_high``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,19 +44,27 @@ def label_date_name(horizon: int) -> str:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Every row of a panel with its derived columns, and the names of the model's inputs and labels."""
+    """Rows of a panel with their derived columns, and the names of the model's inputs and labels."""
 
     panel: Panel
     rows: DataFrame
-    inputs: list[str]
+    families: dict[str, list[str]]
+    """The inputs by origin: covariates, calendar, history, intermittence, price, discount and profile."""
     labels: list[str]
-    target_inputs: list[str]
-    """The inputs that are derived from the target."""
     warm_up: int
     """How many earlier rows a row needs for all its inputs to exist."""
     prerequisites: list[str]
     """Columns that are all non-null exactly if the inputs are. Filtering on them computes no statistic."""
 
+    @property
+    def inputs(self) -> list[str]:
+        """All model inputs, in the order in which the model reads them."""
+        return self.inputs_of(*self.families)
+
+    def inputs_of(self, *families: str) -> list[str]:
+        """The inputs of some families; a family that is switched off has none."""
+        return [name for family in families for name in self.families.get(family, ())]
+
     def select(self, *names: str) -> DataFrame:
         """The row identifiers and the named columns."""
         return self.rows.select(*self.panel.ids, *map(column, names))
@@ -64,11 +73,6 @@ class FeatureTable:
         """The same table, computed once for several readers."""
         return replace(self, rows=checkpoint(self.rows))
 
-    @property
-    def derived(self) -> list[str]:
-        """The inputs that are not covariates of the panel."""
-        return [name for name in self.inputs if name not in self.panel.measures]
-
 
 class _Past:
     """Hands out names for earlier values of one column, and then the lags that fill them."""
@@ -105,7 +109,7 @@ def _intermittence(volume: _Past, settings: FeatureSettings) -> dict[str, Column
     idle_rows = F.least(F.col(POSITION) - F.col("_last_sale") - 1, F.lit(settings.recency_cap))
     n_zeros, n_sales = settings.zeros_window, settings.nonzero_window
     return {
-        "lag_1": previous,
+        **({} if 1 in settings.lags else {"lag_1": previous}),
         "is_zero_lag1": F.when(previous != 0, 0).otherwise(1),
         f"zeros_last_{n_zeros}": rolling.zeros_among(volume.last(n_zeros)),
         f"nonzero_rate_{n_sales}": rolling.positive_share_of(volume.last(n_sales)),
@@ -157,53 +161,66 @@ def build_features(
 
     derived = {}
     if settings.use_calendar:
-        derived |= calendar_inputs(panel.day, panel.base_year if base_year is None else base_year)
-    from_target = _sales_history(volume, settings)
+        derived["calendar"] = calendar_inputs(panel.day, panel.base_year if base_year is None else base_year)
+    derived["history"] = _sales_history(volume, settings)
     if settings.use_intermittence:
-        from_target |= _intermittence(volume, settings)
-    derived |= from_target
+        derived["intermittence"] = _intermittence(volume, settings)
     if settings.use_price and price in pasts:
-        derived |= _prices(price, settings)
+        derived["price"] = _prices(price, settings)
     if settings.use_discount and discount in pasts:
         cleaned[roles.discount] = clamp(cleaned[roles.discount], *settings.discount_bounds)
-        derived |= _promotions(discount, settings)
+        derived["discount"] = _promotions(discount, settings)
 
     warm_up = max((step for past in pasts for step in past.needed), default=0)
-    is_sale = F.when(panel.target > 0, 1).otherwise(0)
-
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        columns = {
-            "_last_sale": F.max(F.when(panel.target > 0, F.col(POSITION))).over(earlier),
-            SOLD_BEFORE: F.col("_sales") > is_sale,
-            IS_LAST: F.lead(POSITION).over(window).isNull(),
-        }
-        for past in pasts:
-            columns |= past.lags(window)
-        for horizon in horizons:
-            columns[label_name(horizon)] = F.lead(panel.target, horizon).over(window)
-            columns[label_date_name(horizon)] = F.lead(panel.day, horizon).over(window)
-        return columns
+    reach = {"before": max(warm_up, settings.recency_cap, 1), "after": max(horizons, default=1)}
 
     def along_series(rows: DataFrame, series: Groups) -> DataFrame:
-        rows = series.running_totals(rows, panel.order, {"_sales": is_sale})
+        rows = series.running_totals(rows, panel.order, {"_sales": _is_sale(panel)})
         if settings.use_profile and profile is None:
             rows = with_own_profile(panel, rows, series, train_end)
-        reach = {"before": max(warm_up, settings.recency_cap, 1), "after": max(horizons, default=1)}
-        rows = series.windowed(rows, panel.order, neighbours, **reach)
+        rows = series.windowed(rows, panel.order, partial(_neighbours, panel, pasts, horizons), **reach)
         if settings.use_profile and profile is not None:
             rows = series.attach(rows, profile)
         return rows
 
-    from_profile = PROFILE_COLUMNS if settings.use_profile else ()
-    inputs = [*covariates(panel), *derived, *from_profile]
-    labels = [label_name(horizon) for horizon in horizons]
-    _require_distinct([*inputs, *labels])
-    rows = panel.series.apply(panel.rows.withColumns(cleaned), along_series).withColumns(derived)
+    expressions = {name: value for family in derived.values() for name, value in family.items()}
+    families = {
+        "covariates": covariates(panel),
+        **{name: list(family) for name, family in derived.items()},
+        "profile": list(PROFILE_COLUMNS) if settings.use_profile else [],
+    }
     earlier_values = [past.names[step] for past in pasts for step in sorted(past.needed)]
     recency = ["time_since_last_sale"] if settings.use_intermittence else []
-    prerequisites = [*covariates(panel), *earlier_values, *recency, *from_profile]
-    return FeatureTable(panel, rows, inputs, labels, [*from_target, *from_profile], warm_up, prerequisites)
+    table = FeatureTable(
+        panel,
+        rows=panel.series.apply(panel.rows.withColumns(cleaned), along_series).withColumns(expressions),
+        families=families,
+        labels=[label_name(horizon) for horizon in horizons],
+        warm_up=warm_up,
+        prerequisites=[*families["covariates"], *earlier_values, *recency, *families["profile"]],
+    )
+    _require_distinct([*table.inputs, *table.labels])
+    return table
+
+
+def _is_sale(panel: Panel) -> Column:
+    return F.when(panel.target > 0, 1).otherwise(0)
+
+
+def _neighbours(panel: Panel, pasts: list[_Past], horizons: Sequence[int], window: WindowSpec) -> dict[str, Column]:
+    """Everything that a row takes from other rows of its series."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    columns = {
+        "_last_sale": F.max(F.when(panel.target > 0, F.col(POSITION))).over(earlier),
+        SOLD_BEFORE: F.col("_sales") > _is_sale(panel),
+        IS_LAST: F.lead(POSITION).over(window).isNull(),
+    }
+    for past in pasts:
+        columns |= past.lags(window)
+    for horizon in horizons:
+        columns[label_name(horizon)] = F.lead(panel.target, horizon).over(window)
+        columns[label_date_name(horizon)] = F.lead(panel.day, horizon).over(window)
+    return columns
 
 
 def _require_distinct(names: list[str]) -> None:

@@ -60,3 +60,8 @@ def with_own_profile(panel: Panel, numbered: DataFrame, series: Groups, train_en
     """Add the values of ``fit_profile`` to numbered rows, inside the shuffle that numbered them."""
     aggregates = _aggregates(panel, panel.day <= day_literal(train_end))
     return series.with_aggregates(numbered, aggregates, panel.order).withColumns(_profile()).drop(*aggregates)
+
+
+def carried_profile(last_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The result of ``fit_profile``, read off one row per series that has been through ``with_own_profile``."""
+    return last_rows.select(*keys, *PROFILE_COLUMNS).where("series_age_train IS NOT NULL")

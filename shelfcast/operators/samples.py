@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal
@@ -24,27 +24,43 @@ from shelfcast.operators.quality import null_counts
 from shelfcast.operators.ranking import top
 from shelfcast.operators.splits import DateSplit
 from shelfcast.settings import TrainingSettings
+from shelfcast.sources.scratch import checkpoint
 
 SKIP_REASON = "reason"
 
 
-def select_samples(panel: Panel, settings: TrainingSettings = TrainingSettings()) -> FeatureTable:
-    """The feature rows that can be learned from or tested on, with a ``split`` column.
-
-    Features come from the whole history, so held-out rows have their lags. A sample has no null input
-    and labels above -1, where the logarithm is defined. A train sample's labels all lie on train dates.
-    """
+def _candidates(panel: Panel, settings: TrainingSettings) -> tuple[FeatureTable, Column]:
+    """All feature rows with the ``split`` of their date, and the condition under which one is a sample."""
     split = DateSplit.for_training(panel, settings)
     table = build_features(panel, settings.features, horizons=settings.horizons, train_end=split.train_end)
     train_end = day_literal(split.train_end)
     learnable = F.col(label_date_name(max(settings.horizons))) <= train_end
     held_out = (panel.day > train_end) & (panel.day <= day_literal(split.test_end))
-    samples = table.rows.where(
+    is_sample = (
         (learnable | held_out)
         & ~any_null([*panel.keys, *table.prerequisites])
         & F.expr(" AND ".join(f"{label} > -1" for label in table.labels))
     )
-    return replace(table, rows=samples.withColumn("split", split.label(panel.day)))
+    return replace(table, rows=table.rows.withColumn("split", split.label(panel.day))), is_sample
+
+
+def select_samples(panel: Panel, settings: TrainingSettings = TrainingSettings()) -> FeatureTable:
+    """The feature rows that can be learned from or tested on, with a ``split`` column.
+
+    Features come from the whole history, so held-out rows have their lags. A sample has no null input
+    and labels above -1, where the logarithm is defined. A train sample's labels all lie on train dates.
+    """
+    table, is_sample = _candidates(panel, settings)
+    return replace(table, rows=table.rows.where(is_sample))
+
+
+def samples_and_origins(panel: Panel, settings: TrainingSettings) -> tuple[FeatureTable, FeatureTable]:
+    """The results of ``select_samples`` and ``select_origins``, read from one checkpoint of one feature pass."""
+    table, is_sample = _candidates(panel, settings)
+    marked = replace(table, rows=table.rows.withColumn("_is_sample", is_sample).where(is_sample | F.col(IS_LAST)))
+    bookkeeping = ["_is_sample", IS_LAST, POSITION, SOLD_BEFORE]
+    kept = checkpoint(marked.select("split", *table.inputs, *table.labels, *bookkeeping))
+    return replace(table, rows=kept.where("_is_sample")), select_origins(replace(table, rows=kept))
 
 
 def training_table(panel: Panel, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -59,13 +75,14 @@ def training_table(panel: Panel, settings: TrainingSettings = TrainingSettings()
 
 def select_origins(table: FeatureTable) -> FeatureTable:
     """The last row of every series, with its ``n_rows`` and a ``reason`` if an input is null."""
+    from_target = table.inputs_of("history", "intermittence", "profile")
     reason = F.when(~any_null(table.inputs), None)
     if "series_nonzero_rate_train" in table.inputs:
         reason = reason.when(F.col("series_nonzero_rate_train").isNull(), "not_in_profile")
     reason = reason.when(F.col(POSITION) <= table.warm_up, "short_history")
     if "time_since_last_sale" in table.inputs:
         reason = reason.when(~F.col(SOLD_BEFORE), "never_sold")
-    reason = reason.when(any_null(table.target_inputs), "null_volume").otherwise("null_covariate")
+    reason = reason.when(any_null(from_target), "null_volume").otherwise("null_covariate")
     origins = table.rows.where(IS_LAST).select(
         *table.panel.ids, *map(column, table.inputs), F.col(POSITION).alias("n_rows"), reason.alias(SKIP_REASON)
     )

@@ -88,7 +88,7 @@ def lag_table(panel: Panel, lags: Sequence[int] = HISTORY_ONLY.lags) -> DataFram
     """The current target and its lags for every series and month."""
     settings = replace(HISTORY_ONLY, lags=tuple(lags), rolling_windows=())
     table = build_features(panel.current(panel.series), settings)
-    return table.select(panel.roles.target, *table.derived)
+    return table.select(panel.roles.target, *table.inputs_of("history"))
 
 
 def lag_changes(

@@ -62,6 +62,16 @@ def worst_stores_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.worst_stores_per_product(issued_forecasts(spark, data_dir), demand_panel(spark, data_dir))
 
 
+def biased_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that published forecasts keep over- or underestimating."""
+    return accuracy.biased_series(issued_forecasts(spark, data_dir), demand_panel(spark, data_dir))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each run changed the forecasts before it, and whether they got better."""
+    return accuracy.forecast_revisions(issued_forecasts(spark, data_dir), demand_panel(spark, data_dir))
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """80 percent ranges around the forecasts for months still to come."""
     return accuracy.forecast_intervals(issued_forecasts(spark, data_dir), demand_panel(spark, data_dir))

@@ -130,6 +130,30 @@ FROM (
 QUALIFY place <= 5
 """
 
+BIASED_SERIES = f"""
+SELECT agency, sku, count(*) AS n_months, avg(y_pred - volume) AS bias,
+       round(sum(y_pred - volume) / nullif(avg(abs(y_pred - volume)), 0), 6) AS tracking_signal
+FROM (SELECT * FROM {_PAIRS} QUALIFY run_id = max(run_id) OVER (PARTITION BY agency, sku, date))
+GROUP BY agency, sku HAVING abs(tracking_signal) > 4
+"""
+
+FORECAST_REVISIONS = f"""
+WITH revised AS (
+    SELECT later.*, earlier.y_pred AS y_earlier
+    FROM {_FORECASTS} AS later ASOF JOIN {_FORECASTS} AS earlier
+      ON {_same_series("later", "earlier")} AND later.date = earlier.date AND later.run_id > earlier.run_id
+),
+moves AS (
+    SELECT run_id, count(*) AS n_revised, {wape("y_earlier", "y_pred")} AS relative_change FROM revised GROUP BY run_id
+),
+errors AS (
+    SELECT run_id, count(*) AS n_known, {wape("volume", "y_earlier")} AS wape_before,
+           {wape("volume", "y_pred")} AS wape_after
+    FROM revised JOIN {_ACTUALS} USING (agency, sku, date) GROUP BY run_id
+)
+SELECT moves.*, coalesce(n_known, 0) AS n_pairs, wape_before, wape_after FROM moves LEFT JOIN errors USING (run_id)
+"""
+
 FORECAST_INTERVALS = f"""
 WITH spread AS (
     SELECT horizon, quantile_cont(ln(1 + volume) - ln(1 + y_pred), [0.1, 0.9]) AS q

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.exploration import run_exploration
 from shelfcast.jobs.summaries import update_key_counts
-from shelfcast.operators import distribution, series, sketches, spikes, trends
+from shelfcast.operators import completion, distribution, overview, series, sketches, spikes, trends
 from shelfcast.sources.csv import csv_export
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel
@@ -18,11 +18,21 @@ def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_exploration(spark, export.path, fresh_path(spark, "exploration"), multiline=export.multiline)
 
 
+def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows in the order of series and dates."""
+    return overview.preview(demand_panel(spark, data_dir))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' length, and the months of the panel's calendar that it lacks."""
     return series.coverage(demand_panel(spark, data_dir))
 
 
+def missing_month_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months each series lacks, as late starts, pauses and early ends, to ask the stores for them."""
+    return completion.missing_spans(demand_panel(spark, data_dir).measure())
+
+
 def series_intermittency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' share of zeros, and the length and dates of its longest run of them."""
     return series.intermittency(demand_panel(spark, data_dir))
@@ -69,6 +79,11 @@ def spike_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.spike_stats(demand_panel(spark, data_dir))
 
 
+def spike_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series have spikes, and how many spikes there are."""
+    return spikes.spike_summary(spikes.spike_stats(demand_panel(spark, data_dir)))
+
+
 def top_spiky_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series with the most spikes."""
     panel = demand_panel(spark, data_dir)

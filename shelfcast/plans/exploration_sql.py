@@ -1,6 +1,6 @@
 """The expected results of the exploration queries."""
 
-from shelfcast.plans.common_sql import FIRST_DATE, LAST_DATE, LONGEST_ZERO_RUNS, quartiles
+from shelfcast.plans.common_sql import FIRST_DATE, LAST_DATE, LONGEST_ZERO_RUNS, plus_months, quartiles
 
 _CALENDAR_MONTHS = f"(date_diff('month', {FIRST_DATE}, {LAST_DATE}) + 1)"
 _PERCENTILES = ", ".join(f"quantile_cont(x, {p / 100}) AS p{p:02d}" for p in (1, 5, 10, 25, 50, 75, 90, 95, 99))
@@ -25,6 +25,8 @@ def _histogram(values: str, bins: int, count_name: str) -> str:
     """
 
 
+PANEL_PREVIEW = "SELECT * FROM demand_panel ORDER BY agency, sku, date, row_id LIMIT 5"
+
 SERIES_COVERAGE = f"""
 SELECT *, {_CALENDAR_MONTHS} - n_months AS n_missing_months,
        date_diff('month', first_date, last_date) + 1 - n_months AS n_inner_missing
@@ -35,6 +37,21 @@ FROM (
 )
 """
 
+MISSING_MONTH_SPANS = f"""
+WITH expected AS (
+    SELECT agency, sku, step, {plus_months(FIRST_DATE, "step::INT")} AS date
+    FROM (SELECT *, unnest(range({_CALENDAR_MONTHS})) AS step FROM (SELECT DISTINCT agency, sku FROM demand_panel))
+),
+absent AS (
+    SELECT *, step - row_number() OVER (PARTITION BY agency, sku ORDER BY step) AS island
+    FROM expected ANTI JOIN demand_panel USING (agency, sku, date)
+)
+SELECT agency, sku,
+       CASE WHEN min(step) = 0 THEN 'late_start' WHEN max(date) = {LAST_DATE} THEN 'early_end' ELSE 'pause' END AS kind,
+       min(date) AS first_missing, max(date) AS last_missing, count(*)::INT AS n_months
+FROM absent GROUP BY agency, sku, island
+"""
+
 SERIES_INTERMITTENCY = f"""
 SELECT agency, sku, n_rows, zero_rate, coalesce(streak, 0) AS max_zero_streak, streak_start, streak_end
 FROM (
@@ -89,6 +106,11 @@ SELECT agency, sku, iqr, thresh, count(*) FILTER (volume > cap) AS n_spikes, max
 FROM demand_panel JOIN {quartiles()} USING (agency, sku) GROUP BY ALL
 """
 
+SPIKE_SUMMARY = f"""
+SELECT count(*) FILTER (n_spikes > 0) AS spiky_series, coalesce(sum(n_spikes), 0)::BIGINT AS spike_points
+FROM ({SPIKE_STATS})
+"""
+
 TOP_SPIKY_SERIES = f"""
 SELECT row_number() OVER (ORDER BY n_spikes DESC, max_volume DESC, agency, sku)::INT AS place,
        agency, sku, n_spikes, max_volume, thresh
@@ -132,7 +154,7 @@ _TOP_PRODUCT = "(SELECT sku FROM demand_panel GROUP BY sku ORDER BY coalesce(sum
 TOP_PRODUCT_STORE_HISTORY = _leaders_history(f"sku = {_TOP_PRODUCT}", 5, "store_total")
 
 EXPLORATION_JOB = f"""
-WITH findings AS {_FINDINGS}, volumes AS ({VOLUME_DISTRIBUTION}), spikes AS ({SPIKE_STATS})
+WITH findings AS {_FINDINGS}, volumes AS ({VOLUME_DISTRIBUTION}), spikes AS ({SPIKE_SUMMARY})
 SELECT count(*) AS n_rows, count(DISTINCT agency) AS n_stores, count(DISTINCT sku) AS n_products,
        count(DISTINCT (agency, sku)) AS n_series, count(DISTINCT date) AS n_dates,
        min(date) AS first_date, max(date) AS last_date,
@@ -141,8 +163,8 @@ SELECT count(*) AS n_rows, count(DISTINCT agency) AS n_stores, count(DISTINCT sk
        (SELECT skewness FROM volumes) AS skewness,
        (SELECT dormant_12 FROM findings) AS dormant_12,
        (SELECT dormant_24 FROM findings) AS dormant_24,
-       (SELECT count(*) FILTER (n_spikes > 0) FROM spikes) AS spiky_series,
-       (SELECT coalesce(sum(n_spikes), 0)::BIGINT FROM spikes) AS spike_points,
+       (SELECT spiky_series FROM spikes) AS spiky_series,
+       (SELECT spike_points FROM spikes) AS spike_points,
        count(*) FILTER (copies > 1) AS duplicate_rows,
        count(*) FILTER (price_actual < 0) AS negative_prices,
        count(*) FILTER (discount_in_percent > 100) AS discounts_over_100

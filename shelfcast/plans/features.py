@@ -17,9 +17,9 @@ _HORIZONS = TrainingSettings().horizons
 _NO_FEATURES = replace(HISTORY_ONLY, lags=(), rolling_windows=())
 
 
-def _derived(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:
+def _family(spark: SparkSession, data_dir: str, family: str, settings: FeatureSettings) -> DataFrame:
     table = features.build_features(demand_panel(spark, data_dir), settings)
-    return table.select(*table.derived)
+    return table.select(*table.inputs_of(family))
 
 
 def _all_features(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -34,19 +34,19 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six lags of volume, and its mean and deviation over the previous 3, 6 and 12 rows."""
-    return _derived(spark, data_dir, HISTORY_ONLY)
+    return _family(spark, data_dir, "history", HISTORY_ONLY)
 
 
 def intermittence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sporadic a series was before each row: recent zeros, selling share and time since a sale."""
-    return _derived(spark, data_dir, replace(_NO_FEATURES, use_intermittence=True)).drop("lag_1")
+    return _family(spark, data_dir, "intermittence", replace(_NO_FEATURES, use_intermittence=True, lags=(1,)))
 
 
 def price_discount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount held to 0-100, with lagged and rolling prices and promotions."""
     panel = demand_panel(spark, data_dir)
     table = features.build_features(panel, replace(_NO_FEATURES, use_price=True, use_discount=True))
-    return table.select(panel.roles.discount, *table.derived)
+    return table.select(panel.roles.discount, *table.inputs_of("price", "discount"))
 
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,16 @@ from shelfcast.jobs.history import History, LagFeatures
 from shelfcast.jobs.publishing import PublishedForecasts
 from shelfcast.operators.publishing import audit_runs
 from shelfcast.operators.updates import winning_updates
+from shelfcast.sources.csv import replace_csv
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
 
 
+def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panel as the CSV that the train, forecast and exploration jobs take, and read it back."""
+    return replace_csv(demand_panel(spark, data_dir).rows, fresh_path(spark, "panel-export"))
+
+
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge new months, corrections and withdrawals into it, and return it."""
     history = History(spark, fresh_path(spark, "history"))

@@ -2,6 +2,8 @@
 
 from shelfcast.plans.common_sql import COVARIATES, CURRENT_PANEL, WINNING_UPDATES
 
+PANEL_CSV_EXPORT = "SELECT * FROM demand_panel"
+
 PANEL_UPSERT = f"""
 WITH panel AS {CURRENT_PANEL}, winners AS {WINNING_UPDATES}
 SELECT agency, sku, date, volume, {COVARIATES}, 'kept' AS status

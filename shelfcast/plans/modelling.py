@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.cycle import run_cycle
 from shelfcast.jobs.forecasting import forecast_and_store, latest_forecaster, run_forecast
-from shelfcast.jobs.training import run_training, train_and_store
+from shelfcast.jobs.training import run_training, store_run
 from shelfcast.models import clustering, embeddings, experiments, two_stage
 from shelfcast.models.forecaster import train
 from shelfcast.operators.panel import Panel
@@ -40,26 +40,33 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_training(spark, export.path, artifacts_dir, settings=QUICK_TRAINING, multiline=export.multiline)
 
 
+def _stored_run(panel: Panel) -> str:
+    """The folder of a new training run on the panel."""
+    artifacts_dir = fresh_path(panel.spark, "artifacts")
+    store_run(train(panel, QUICK_TRAINING), artifacts_dir)
+    return artifacts_dir
+
+
 def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a training run, then reload it to forecast four months per series from the CSV export."""
-    panel, artifacts_dir = _panel(spark, data_dir), fresh_path(spark, "artifacts")
-    train_and_store(panel, artifacts_dir, QUICK_TRAINING)
+    panel = demand_panel(spark, data_dir)
+    artifacts_dir, output_path = _stored_run(panel), fresh_path(spark, "forecasts")
     with csv_export(panel.rows) as export:
-        return run_forecast(spark, export.path, artifacts_dir, fresh_path(spark, "forecasts"), multiline=export.multiline)
+        return run_forecast(spark, export.path, artifacts_dir, output_path, multiline=export.multiline)
 
 
 def forecast_updated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast from the history after the update feed, with artifacts that were stored before it."""
-    panel, artifacts_dir = _panel(spark, data_dir), fresh_path(spark, "artifacts")
-    train_and_store(panel, artifacts_dir, QUICK_TRAINING)
+    panel = demand_panel(spark, data_dir)
+    forecaster = latest_forecaster(spark, _stored_run(panel))
     updated = apply_updates(panel, panel_updates(spark, data_dir))
-    return forecast_and_store(updated, latest_forecaster(spark, artifacts_dir), fresh_path(spark, "forecasts"))
+    return forecast_and_store(updated, forecaster, fresh_path(spark, "forecasts"))
 
 
 def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four months for every series: the model's forecast where it can score, the last value elsewhere."""
-    panel = _panel(spark, data_dir)
-    return train(panel, QUICK_TRAINING).forecaster.forecast_with_fallback(panel)
+    run = train(_panel(spark, data_dir), QUICK_TRAINING)
+    return run.forecaster.forecast_with_fallback(run.origins)
 
 
 def monthly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +105,11 @@ def outlier_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return experiments.compare_outlier_strategies(_panel(spark, data_dir), QUICK_TRAINING)
 
 
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-month accuracy with each optional feature family left out, and with store and product vectors added."""
+    return experiments.compare_feature_sets(_panel(spark, data_dir), QUICK_TRAINING)
+
+
 def two_stage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For sporadic demand, the learned chance of a sale times its learned size."""
     return two_stage.two_stage_forecast(_panel(spark, data_dir))

@@ -22,11 +22,21 @@ def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.overview(_staged_panel(spark, data_dir))
 
 
+def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each staged column once parsed, and how many readable values it has."""
+    return overview.column_types(_staged_panel(spark, data_dir))
+
+
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between consecutive distinct dates, which reveal the true granularity."""
     return overview.date_gaps(_staged_panel(spark, data_dir))
 
 
+def date_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, spread and quartiles of those gaps, in one row."""
+    return overview.date_gap_summary(_staged_panel(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of null keys, bad dates, repeated keys and impossible prices or discounts."""
     return quality.quality_report(panel_staging(spark, data_dir))

@@ -20,12 +20,30 @@ SELECT count(*) AS n_rows, (SELECT count(*) - 1 FROM (DESCRIBE panel_staging))::
 FROM {_TYPED}
 """
 
+COLUMN_TYPES = f"""
+SELECT position, column_name, column_type, n_values
+FROM (
+    SELECT row_number() OVER ()::INT AS position, column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
+               AS column_type
+    FROM (DESCRIBE SELECT * FROM {_TYPED})
+)
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {_TYPED}) ON COLUMNS(*) INTO NAME column_name VALUE n_values)
+USING (column_name)
+"""
+
 DATE_GAPS = f"""
 SELECT date, lag(date) OVER (ORDER BY date) AS previous_date, (date - previous_date)::INT AS gap_days, n_rows
 FROM (SELECT date, count(*) AS n_rows FROM {_TYPED} WHERE date IS NOT NULL GROUP BY date)
 QUALIFY previous_date IS NOT NULL
 """
 
+DATE_GAP_SUMMARY = f"""
+SELECT count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+FROM (SELECT gap_days::DOUBLE AS x FROM ({DATE_GAPS}))
+"""
+
 QUALITY_REPORT = f"""
 WITH counts AS (
     SELECT count(*) FILTER (agency IS NULL) AS null_agency,

@@ -86,7 +86,8 @@ def _demand_panel(rng):
     cells = []
     for number, key in enumerate((store, product) for store in STORES for product in PRODUCTS):
         for step in spans[number % len(spans)]:
-            cells += [(*key, month(step), kinds[number % len(kinds)](step)) for _ in range(_sometimes(rng, 1, 0.04, (2, 3)))]
+            copies = _sometimes(rng, 1, 0.04, (2, 3))
+            cells += [(*key, month(step), kinds[number % len(kinds)](step)) for _ in range(copies)]
     for index in range(len(cells) // 2):
         volume = 0.0 if 200 < index < 400 else rng.choice([0.0, rng.randrange(4000) / 4, rng.randrange(40) / 4])
         cells.append(("A", "P", month(_sometimes(rng, 10 if index < 600 else 40, 0.1, MONTHS)), volume))
@@ -127,7 +128,8 @@ def _csv_lines(rng):
         for line_no in range(2, 2 if number == 4 else 40):
             cells = dict(zip(names, _staged_cells(rng)))
             line = ",".join(_csv_field(rng, cells.pop(name, line_no)) for name in header)
-            lines[line_no] = _sometimes(rng, line, 0.2, ("", " ", first, line + ",", line[:9], f'"x"y{line}', line + '"'))
+            faulty = ("", " ", first, line + ",", line[:9], f'"x"y{line}', line + '"')
+            lines[line_no] = _sometimes(rng, line, 0.2, faulty)
         yield from ((f"uploads/{number}.csv", line_no, text) for line_no, text in lines.items())
 
 
@@ -175,10 +177,12 @@ def write_awkward_tables(folder, seed=7):
 
     finished = {0: _NEW_YEAR + timedelta(days=3), 3: None}
     runs = [(run_id, finished.get(run_id, _NEW_YEAR), text) for run_id, text in enumerate(MANIFESTS)]
-    _write(folder, "model_runs", [("run_id", pa.int64()), ("finished_at", _INSTANT), ("metadata_json", pa.string())], runs)
+    run_fields = [("run_id", pa.int64()), ("finished_at", _INSTANT), ("metadata_json", pa.string())]
+    _write(folder, "model_runs", run_fields, runs)
 
     _write(folder, "part", [("p_partkey", pa.int64()), ("p_type", pa.string())], enumerate(["T", "t", "T ", "T", None]))
-    numbers = [("l_partkey", pa.int64()), ("l_suppkey", pa.int64()), ("l_quantity", pa.float64()), ("l_discount", pa.float64())]
+    ids = [(name, pa.int64()) for name in ("l_partkey", "l_suppkey")]
+    numbers = [(name, pa.float64()) for name in ("l_quantity", "l_discount")]
     order_lines = [
         (
             _sometimes(rng, rng.randrange(6)),
@@ -189,4 +193,4 @@ def write_awkward_tables(folder, seed=7):
         )
         for _ in range(300)
     ]
-    _write(folder, "lineitem", [*numbers, ("l_shipdate", pa.timestamp("us"))], order_lines + order_lines[:20])
+    _write(folder, "lineitem", [*ids, *numbers, ("l_shipdate", pa.timestamp("us"))], order_lines + order_lines[:20])

@@ -1,15 +1,28 @@
-"""Building small panels, and comparing tables."""
+"""Building small panels, comparing tables, and stopping jobs midway."""
 
 import math
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast import Panel
+from shelfcast.sources import files
+from shelfcast.sources.versions import MARKER
+
+# Eighteen months of a sporadic, a dormant, a spiky and a nearly constant series.
+GOLDEN_VOLUMES = {
+    "A": [0, 0, 5, 0, 0, 0, 8, 2, 0, 4, 6, 0, 10, 0, 0, 3, 7, 1],
+    "B": [0] * 18,
+    "C": [10, 11, 12, 13] * 4 + [10, 100],
+    "D": [5] * 17 + [500],
+}
 
 
 def month(offset, start=date(2020, 1, 1)):
@@ -43,6 +56,10 @@ def by_key(rows, *keys):
     return {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows.collect()}
 
 
+def read_pandas(data_dir, name):
+    return run_sql(f"SELECT * FROM {name}", data_dir).to_pandas()
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -73,3 +90,28 @@ def assert_same_table(actual, expected):
     for name in actual.column_names:
         for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
             assert _same(*pair), (name, actual.slice(index, 1).to_pylist(), expected.slice(index, 1).to_pylist())
+
+
+def final_plan(rows):
+    """The text of the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Interrupted(Exception):
+    """Stands for a job that is stopped from outside."""
+
+
+@contextmanager
+def stopping_before_commit(folder_name):
+    """Stop the next write to the versioned output of that name, after its data is written but not its marker."""
+    write_text = files.write_text
+
+    def stop_or_write(spark, path, text):
+        if Path(path).name == MARKER and Path(path).parents[1].name == folder_name:
+            raise Interrupted(path)
+        write_text(spark, path, text)
+
+    with patch.object(files, "write_text", stop_or_write), pytest.raises(Exception) as stop:
+        yield
+    assert Interrupted.__name__ in stop.exconly()
