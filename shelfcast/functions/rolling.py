@@ -1,8 +1,9 @@
-"""Statistics across the columns that hold a series' previous values.
+"""Statistics across the columns that hold a series' previous values. All arguments are plain column names.
 
 Lagging once and then doing arithmetic stays inside generated code, where a sliding window frame would
-run its aggregate afresh for every row. A null among the values makes the result null, so a statistic
-exists only for a complete window. All arguments are plain column names.
+run its aggregate afresh for every row. A statistic exists only for a complete window: a null among the
+values is carried through the sums as NaN and comes out as null. Checking for null after each addition
+instead would make the generated code too long for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -13,13 +14,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _number(value: str) -> str:
+    return f"coalesce({value}, double('NaN'))"
+
+
 def _total(term: str, values: Sequence[str]) -> str:
-    return "(" + " + ".join(term.format(x=value) for value in values) + ")"
+    return "(" + " + ".join(term.format(x=_number(value)) for value in values) + ")"
+
+
+def _if_complete(statistic: str) -> Column:
+    return F.expr(f"nanvl({statistic}, NULL)")
 
 
 def mean_of(values: Sequence[str]) -> Column:
     """The arithmetic mean."""
-    return F.expr(f"{_total('{x}', values)} / {len(values)}")
+    return _if_complete(f"{_total('{x}', values)} / {len(values)}")
 
 
 def std_of(values: Sequence[str]) -> Column:
@@ -27,16 +36,17 @@ def std_of(values: Sequence[str]) -> Column:
 
     Measuring from one of the values avoids cancellation and gives exactly 0 when all are equal.
     """
-    offsets = [f"({value} - {values[0]})" for value in values]
-    mean = f"({_total('{x}', offsets)} / {len(values)})"
-    return F.expr(f"sqrt({_total('{x} * {x}', offsets)} / {len(values)} - {mean} * {mean})")
+    offset = f"({{x}} - {_number(values[0])})"
+    total, squares = _total(offset, values), _total(f"{offset} * {offset}", values)
+    return _if_complete(f"sqrt({len(values)} * {squares} - {total} * {total}) / {len(values)}")
 
 
 def zeros_among(values: Sequence[str]) -> Column:
     """How many of the values are exactly 0."""
-    return F.expr(_total("int({x} = 0)", values))
+    return _if_complete(f"{len(values)} - {_total('abs(signum({x}))', values)}").cast("int")
 
 
 def positive_share_of(values: Sequence[str]) -> Column:
     """The share of the values that lie above 0."""
-    return F.expr(f"{_total('int({x} > 0)', values)} / {len(values)}")
+    nonzero, balance = _total("abs(signum({x}))", values), _total("signum({x})", values)
+    return _if_complete(f"({nonzero} + {balance}) / {2 * len(values)}")

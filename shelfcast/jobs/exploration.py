@@ -1,11 +1,15 @@
-"""The exploratory study of a panel, stored as one Parquet table per report."""
+"""The exploratory study of a panel, stored as one Parquet table per report.
+
+The panel is summarised per series, per date and per column. Most reports are then derived from those
+stored summaries, without another pass over the panel.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import baselines, distribution, overview, quality, series, spikes, trends
@@ -16,68 +20,86 @@ from shelfcast.sources.csv import csv_panel
 from shelfcast.sources.files import write_parquet
 from shelfcast.sources.versions import VersionedFolder
 
-Reports = Mapping[str, Callable[[], DataFrame]]
-
-
-def _panel_reports(panel: Panel) -> Reports:
-    rows, roles = panel.rows, panel.roles
-    reports = {
-        "series_structure": lambda: series.structure(panel),
-        "spike_stats": lambda: spikes.spike_stats(panel),
-        "quality_report": lambda: quality.quality_report(rows, roles),
-        "baseline_comparison": lambda: baselines.baseline_comparison(panel),
-        "volume_distribution": lambda: distribution.describe(rows, panel.target),
-        "log_volume_histogram": lambda: distribution.log_target_histogram(panel),
-        "overview": lambda: overview.overview(panel),
-        "column_types": lambda: overview.column_types(panel),
-        "preview": lambda: overview.preview(panel),
-        "date_gap_summary": lambda: overview.date_gap_summary(panel),
-        "top_series_history": lambda: trends.top_series_history(panel),
-        "top_product_store_history": lambda: trends.top_product_store_history(panel),
-        "monthly_trend": lambda: trends.monthly_trend(panel),
-        "month_seasonality": lambda: trends.month_seasonality(panel),
-        "season_totals": lambda: trends.season_totals(panel),
-        "missing_values": lambda: quality.missing_values(rows, roles),
-        "negative_values": lambda: quality.negative_values(rows, roles),
-    }
-    if {roles.discount, roles.arrival} <= set(rows.columns):
-        reports["invalid_discounts"] = lambda: quality.invalid_discounts(rows, roles)
+# The findings and checks that the headline repeats, with their names there.
+_HEADLINE_GAPS = {"has_missing_month": "series_with_gaps"}
+_HEADLINE_DORMANCY = {f"dormant_{rows}": f"dormant_{rows}" for rows in series.DORMANT_RUNS}
+_HEADLINE_CHECKS = {
+    "duplicate_key": "duplicate_rows",
+    "negative_price": "negative_prices",
+    "discount_over_100": "discounts_over_100",
+}
+
+
+class Report(NamedTuple):
+    """A table to store, and the reports that are built from it once it is stored."""
+
+    name: str
+    build: Callable[[Any], DataFrame]
+    derived: Sequence[Report] = ()
+
+
+def _reports(panel: Panel) -> list[Report]:
+    roles = panel.roles
+    of_structure = [
+        Report("series_summary", series.structure_summary),
+        Report("series_threshold_counts", series.threshold_counts),
+        Report("series_length_histogram", series.length_histogram),
+    ]
+    of_spikes = [
+        Report("spike_summary", spikes.spike_summary),
+        Report("top_spiky_series", lambda stats: spikes.spikiest(stats, panel.keys)),
+    ]
+    of_dates = [
+        Report("monthly_trend", trends.monthly_trend),
+        Report("month_seasonality", trends.month_seasonality),
+        Report("season_totals", trends.season_totals),
+        Report("date_gap_summary", overview.date_gap_summary),
+    ]
+    of_columns = [Report("missing_values", quality.missing_values), Report("negative_values", quality.negative_values)]
+    reports = [
+        Report("series_structure", series.structure, of_structure),
+        Report("spike_stats", spikes.spike_stats, of_spikes),
+        Report("date_totals", trends.date_totals, of_dates),
+        Report("column_types", lambda p: quality.column_stats(p.rows.drop(roles.arrival)), of_columns),
+        Report("baseline_comparison", baselines.baseline_comparison),
+        Report("volume_distribution", lambda p: distribution.describe(p.rows, p.target)),
+        Report("top_product_store_history", trends.top_product_store_history),
+        Report("quality_report", lambda p: quality.quality_report(p.rows, roles)),
+        Report("log_volume_histogram", distribution.log_target_histogram),
+        Report("top_series_history", trends.top_series_history),
+        Report("preview", overview.preview),
+    ]
+    if {roles.discount, roles.arrival} <= set(panel.rows.columns):
+        reports.append(Report("invalid_discounts", lambda p: quality.invalid_discounts(p.rows, roles)))
     return reports
 
 
-def _series_reports(stored: Mapping[str, DataFrame], keys: list[str]) -> Reports:
-    """Summaries of the stored per-series tables, which need no further pass over the panel."""
-    structure, spike_stats = stored["series_structure"], stored["spike_stats"]
-    return {
-        "series_summary": lambda: series.structure_summary(structure),
-        "series_threshold_counts": lambda: series.threshold_counts(structure),
-        "series_length_histogram": lambda: series.length_histogram(structure),
-        "spike_summary": lambda: spikes.spike_summary(spike_stats),
-        "top_spiky_series": lambda: spikes.spikiest(spike_stats, keys),
-    }
+def _store(
+    spark: SparkSession, reports: Sequence[Report], source: Panel | DataFrame, folder: str
+) -> dict[str, DataFrame]:
+    """Write the reports side by side, and return them and all that derive from them by name."""
+
+    def store(report: Report) -> dict[str, DataFrame]:
+        table = write_parquet(report.build(source), f"{folder}/{report.name}")
+        return {report.name: table, **_store(spark, report.derived, table, folder)}
+
+    return {name: table for tables in concurrently(spark, store, reports) for name, table in tables.items()}
 
 
-def _headline(stored: Mapping[str, DataFrame]) -> DataFrame:
-    def pick(label: str, value: str, wanted: Mapping[str, str]) -> list[Column]:
-        return [F.when(F.col(label) == key, F.col(value)).alias(name) for key, name in wanted.items()]
+def _as_columns(report: DataFrame, label: str, value: str, names: Mapping[str, str]) -> DataFrame:
+    return report.select(*[F.when(F.col(label) == key, F.col(value)).alias(name) for key, name in names.items()])
 
+
+def _headline(shape: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     findings = stored["series_threshold_counts"]
-    checks = {
-        "duplicate_key": "duplicate_rows",
-        "negative_price": "negative_prices",
-        "discount_over_100": "discounts_over_100",
-    }
-    shape = ("n_rows", "n_stores", "n_products", "n_series", "n_dates", "first_date", "last_date")
-    pieces = [
-        stored["overview"].select(*shape),
-        findings.select(pick("finding", "n_series", {"has_missing_month": "series_with_gaps"})),
+    return overview.side_by_side(
+        shape.select("n_rows", "n_stores", "n_products", "n_series", "n_dates", "first_date", "last_date"),
+        _as_columns(findings, "finding", "n_series", _HEADLINE_GAPS),
         stored["volume_distribution"].select("zero_rate", "skewness"),
-        findings.select(pick("finding", "n_series", {f"dormant_{n}": f"dormant_{n}" for n in series.DORMANT_RUNS})),
+        _as_columns(findings, "finding", "n_series", _HEADLINE_DORMANCY),
         stored["spike_summary"],
-        stored["quality_report"].select(pick("check_name", "n_rows", checks)),
-    ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), pieces)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+        _as_columns(stored["quality_report"], "check_name", "n_rows", _HEADLINE_CHECKS),
+    )
 
 
 def explore(panel: Panel, report_dir: str) -> DataFrame:
@@ -90,14 +112,9 @@ def explore(panel: Panel, report_dir: str) -> DataFrame:
     together(spark, lambda: quality.require_keys(panel.rows, panel.roles), panel.measure)
 
     with VersionedFolder(spark, report_dir).new_version() as folder:
-
-        def store(reports: Reports) -> dict[str, DataFrame]:
-            written = concurrently(spark, lambda name: write_parquet(reports[name](), f"{folder}/{name}"), reports)
-            return dict(zip(reports, written))
-
-        stored = store(_panel_reports(panel))
-        stored |= store(_series_reports(stored, panel.keys))
-        return write_parquet(_headline(stored), f"{folder}/headline")
+        stored = _store(spark, _reports(panel), panel, folder)
+        shape = overview.overview(panel, stored["series_structure"], stored["date_totals"])
+        return write_parquet(_headline(write_parquet(shape, f"{folder}/overview"), stored), f"{folder}/headline")
 
 
 def run_exploration(

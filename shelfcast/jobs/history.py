@@ -27,13 +27,13 @@ class History:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, writing only the months that change. Repeating it changes nothing."""
-        changes = feed.history_changes(self.table.read(), updates, self.roles)
+        changes = feed.history_changes(self.versions_of(updates), updates, self.roles)
         rejected = updates.where(feed.is_rejected(self.roles)).distinct()
         together(updates.sparkSession, lambda: self.table.upsert(changes), lambda: self.quarantine.upsert(rejected))
 
     def versions_of(self, updates: DataFrame) -> DataFrame:
         """What the history now holds for the months that the updates name, withdrawn ones included."""
-        return self.table.matching(updates, self.roles.cell)
+        return self.table.matching(updates)
 
     def months(self) -> DataFrame:
         """The live months, each with a ``status``: kept from the panel, replaced, or inserted by the feed."""

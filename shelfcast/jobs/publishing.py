@@ -18,7 +18,7 @@ class PublishedForecasts:
 
     def publish(self, forecasts: DataFrame, runs: DataFrame) -> None:
         """Upsert the forecasts of finished runs. Those of unfinished or unknown runs are never stored."""
-        stored = self.table.read() if self.table.exists() else None
+        stored = self.table.matching(forecasts) if self.table.exists() else None
         self.table.upsert(forecast_versions(forecasts, runs, stored, self.roles))
 
     def read(self) -> DataFrame:

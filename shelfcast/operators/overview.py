@@ -1,45 +1,46 @@
-"""A first look at an unfamiliar panel: its shape, its columns and its calendar."""
+"""A first look at an unfamiliar panel: its shape and its calendar.
+
+``by_date`` is the result of ``shelfcast.operators.trends.date_totals``.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import as_rows, column
-from shelfcast.functions.metrics import share
-from shelfcast.operators.distribution import describe
+from shelfcast.functions.columns import any_null
 from shelfcast.operators.panel import Panel
 
 
-def overview(panel: Panel) -> DataFrame:
-    """One row: size, exact key cardinalities, date range, and the share of rows on a month's first day."""
+def side_by_side(*pieces: DataFrame) -> DataFrame:
+    """One row with the columns of several tables, each column of which has at most one non-null value."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), pieces)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def overview(panel: Panel, per_series: DataFrame, by_date: DataFrame) -> DataFrame:
+    """One row: size, exact key cardinalities, date range, and the share of rows on a month's first day.
+
+    ``per_series`` is any table with the keys of every series, once.
+    """
     roles = panel.roles
-    return panel.rows.agg(
-        F.count("*").alias("n_rows"),
+    on_first_day = F.sum(F.when(F.dayofmonth("date") == 1, F.col("n_rows")).otherwise(0))
+    key_counts = per_series.agg(
         F.lit(len(roles.cell) + len(panel.measures)).alias("n_columns"),
         F.count_distinct(roles.store).alias("n_stores"),
         F.count_distinct(roles.product).alias("n_products"),
-        F.count_distinct(*panel.keys).alias("n_series"),
-        F.min(panel.day).alias("first_date"),
-        F.max(panel.day).alias("last_date"),
-        F.count_distinct(panel.day).alias("n_dates"),
-        share(F.count_if(F.dayofmonth(panel.day) == 1)).alias("month_start_ratio"),
+        F.count_if(~any_null(panel.keys)).alias("n_series"),
     )
-
-
-def column_types(panel: Panel) -> DataFrame:
-    """Each column's position, name and type, and how many of its values are not null."""
-    return panel.rows.agg(
-        as_rows(
-            {
-                "position": F.lit(position),
-                "column_name": F.lit(name),
-                "column_type": F.lit(kind),
-                "n_values": F.count(column(name)),
-            }
-            for position, (name, kind) in enumerate(panel.rows.dtypes, start=1)
-        )
+    dates = by_date.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("date").alias("n_dates"),
+        (on_first_day / F.sum("n_rows")).alias("month_start_ratio"),
     )
+    return side_by_side(key_counts, dates).select("n_rows", *key_counts.columns, *dates.columns[1:])
 
 
 def preview(panel: Panel, k: int = 5) -> DataFrame:
@@ -47,18 +48,26 @@ def preview(panel: Panel, k: int = 5) -> DataFrame:
     return panel.in_order().limit(k)
 
 
-def date_gaps(panel: Panel) -> DataFrame:
+def date_gaps(by_date: DataFrame) -> DataFrame:
     """For each distinct date but the first, the days since the one before and its number of rows."""
-    days = panel.rows.where(panel.day.isNotNull()).groupBy(panel.day).agg(F.count("*").alias("n_rows"))
     # The window sees one row per calendar day at most, however large the panel.
-    previous = F.lag(panel.day).over(Window.orderBy(panel.day))
+    previous = F.lag("date").over(Window.orderBy("date"))
     return (
-        days.withColumn("previous_date", previous)
+        by_date.where("date IS NOT NULL")
+        .withColumn("previous_date", previous)
         .where("previous_date IS NOT NULL")
-        .select(panel.day, "previous_date", F.datediff(panel.day, "previous_date").alias("gap_days"), "n_rows")
+        .select("date", "previous_date", F.datediff("date", "previous_date").alias("gap_days"), "n_rows")
     )
 
 
-def date_gap_summary(panel: Panel) -> DataFrame:
+def date_gap_summary(by_date: DataFrame) -> DataFrame:
     """One row on the spread of those gaps. A monthly panel has only gaps of 28 to 31 days."""
-    return describe(date_gaps(panel), F.col("gap_days"), (25, 50, 75)).drop("skewness", "zero_rate")
+    gap = F.col("gap_days").cast("double")
+    return date_gaps(by_date).agg(
+        F.count(gap).alias("n_values"),
+        F.avg(gap).alias("mean_value"),
+        F.stddev_samp(gap).alias("std_value"),
+        F.min(gap).alias("min_value"),
+        *[F.percentile(gap, percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)],
+        F.max(gap).alias("max_value"),
+    )

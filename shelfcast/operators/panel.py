@@ -151,12 +151,16 @@ class Panel:
         if not self._arrival:
             return self
         rows = self.rows.where(self.day.isNotNull())
-        if by is None:
-            return Panel(self._latest_by_aggregation(rows), self.roles)
-        if not by.hot:
-            return Panel(self._latest_by_sorting(rows, by.keys), self.roles)
-        ordinary = self._latest_by_sorting(rows.where(~by.is_hot), by.keys)
-        return Panel(ordinary.unionByName(self._latest_by_aggregation(rows.where(by.is_hot))), self.roles)
+        return Panel(self._latest_within(rows, by) if by else self._latest_by_aggregation(rows), self.roles)
+
+    def _latest_within(self, rows: DataFrame, groups: Grouping) -> DataFrame:
+        if not groups.hot:
+            return self._latest_by_sorting(rows, groups.keys)
+        ordinary, collapsed = rows.where(~groups.is_hot), self._latest_by_aggregation(rows.where(groups.is_hot))
+        if groups.keys == self.roles.keys:
+            # With one row per month, a hot series is as short as any other. A hot store stays spread out.
+            return self._latest_by_sorting(ordinary.unionByName(collapsed, allowMissingColumns=True), groups.keys)
+        return self._latest_by_sorting(ordinary, groups.keys).unionByName(collapsed)
 
     def _latest_by_aggregation(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(column(name), self.roles.arrival).alias(name) for name in self.measures]

@@ -1,15 +1,14 @@
-"""Data-quality checks. They take unchecked rows, in which the date and the target may still be text."""
+"""Data-quality checks. In ``raw`` rows, the date and the target may still be text."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import as_rows, column, named, numeric_columns, quoted, require_columns
 from shelfcast.operators.cleaning import parse_panel, parsed_date, parsed_number
-from shelfcast.operators.ranking import top
 from shelfcast.settings import Roles
 
 # Discounts above these percentages are suspicious and impossible, respectively.
@@ -71,19 +70,39 @@ def null_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_values(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """The columns that have null, NaN or unreadable values, worst first."""
-    names = [name for name in raw.columns if name != roles.arrival]
-    missing = (
-        null_counts(parse_panel(raw, roles), names)
-        .where("n_null > 0")
-        .select(
-            "column_name",
-            F.col("n_null").alias("missing_n"),
-            F.bround(100 * F.col("n_null") / F.col("n_rows"), 3).alias("missing_pct"),
-        )
+def column_stats(rows: DataFrame) -> DataFrame:
+    """Per column of typed rows: position, type, known values, negative values and the lowest number."""
+    numeric = numeric_columns(rows)
+
+    def describe(position: int, name: str, kind: str) -> dict[str, Column]:
+        number = (column(name) if name in numeric else F.lit(None)).cast("double")
+        return {
+            "position": F.lit(position),
+            "column_name": F.lit(name),
+            "column_type": F.lit(kind),
+            "n_rows": F.count("*"),
+            "n_values": F.count(column(name)),
+            "n_negative": F.count_if(number < 0),
+            "min_value": F.min(number),
+        }
+
+    return rows.agg(as_rows(describe(position, *field) for position, field in enumerate(rows.dtypes, start=1)))
+
+
+def missing_values(stats: DataFrame) -> DataFrame:
+    """From ``column_stats``: the columns that have nulls, worst first."""
+    n_missing = F.col("n_rows") - F.col("n_values")
+    return stats.where(n_missing > 0).select(
+        F.row_number().over(Window.orderBy("n_values", "column_name")).alias("place"),
+        "column_name",
+        n_missing.alias("missing_n"),
+        F.bround(100 * n_missing / F.col("n_rows"), 3).alias("missing_pct"),
     )
-    return top(missing, len(names), F.desc("missing_n"), "column_name")
+
+
+def negative_values(stats: DataFrame) -> DataFrame:
+    """From ``column_stats``: the columns that have values below 0, with how many and the lowest."""
+    return stats.where("n_negative > 0").select("column_name", "n_negative", "min_value")
 
 
 def duplicate_keys(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
@@ -103,20 +122,6 @@ def duplicate_keys(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
 
 
-def negative_values(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """The numeric columns that have values below 0, with how many and the lowest."""
-    rows = parse_panel(raw, roles).drop(roles.arrival)
-    per_column = as_rows(
-        {
-            "column_name": F.lit(name),
-            "n_negative": F.count_if(column(name) < 0),
-            "min_value": F.min(column(name)).cast("double"),
-        }
-        for name in numeric_columns(rows)
-    )
-    return rows.agg(per_column).where("n_negative > 0")
-
-
 def invalid_discounts(raw: DataFrame, roles: Roles = Roles(), k: int = 5) -> DataFrame:
     """The first ``k`` rows to arrive with a discount above 100 percent, as they were loaded."""
     require_columns(raw, [*roles.required, roles.arrival, roles.discount])

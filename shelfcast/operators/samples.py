@@ -57,10 +57,10 @@ def select_samples(panel: Panel, settings: TrainingSettings = TrainingSettings()
 def samples_and_origins(panel: Panel, settings: TrainingSettings) -> tuple[FeatureTable, FeatureTable]:
     """The results of ``select_samples`` and ``select_origins``, read from one checkpoint of one feature pass."""
     table, is_sample = _candidates(panel, settings)
-    marked = replace(table, rows=table.rows.withColumn("_is_sample", is_sample).where(is_sample | F.col(IS_LAST)))
-    bookkeeping = ["_is_sample", IS_LAST, POSITION, SOLD_BEFORE]
-    kept = checkpoint(marked.select("split", *table.inputs, *table.labels, *bookkeeping))
-    return replace(table, rows=kept.where("_is_sample")), select_origins(replace(table, rows=kept))
+    # The last row of a series has no labels, so no row is both a sample and an origin.
+    wanted = replace(table, rows=table.rows.where(is_sample | F.col(IS_LAST)))
+    kept = checkpoint(wanted.select("split", *table.inputs, *table.labels, IS_LAST, POSITION, SOLD_BEFORE))
+    return replace(table, rows=kept.where(~F.col(IS_LAST))), select_origins(replace(table, rows=kept))
 
 
 def training_table(panel: Panel, settings: TrainingSettings = TrainingSettings()) -> DataFrame:

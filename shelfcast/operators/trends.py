@@ -12,28 +12,31 @@ from shelfcast.operators.panel import Panel
 from shelfcast.operators.ranking import top
 
 
-def monthly_trend(panel: Panel) -> DataFrame:
-    """Rows, total and mean target per date."""
-    return panel.rows.groupBy(panel.day).agg(
+def date_totals(panel: Panel) -> DataFrame:
+    """Rows, known targets and their sum per ``date``. Rows without a date share the null one."""
+    return panel.rows.groupBy(panel.day.alias("date")).agg(
         F.count("*").alias("n_rows"),
+        F.count(panel.target).alias("n_values"),
         total(panel.target).alias("total_volume"),
-        F.avg(panel.target).alias("mean_volume"),
-    ).where(panel.day.isNotNull())
+    )
 
 
-def month_seasonality(panel: Panel) -> DataFrame:
-    """The mean target in each month of the year."""
-    return (
-        panel.rows.where(panel.day.isNotNull())
-        .groupBy(F.month(panel.day).alias("month"))
-        .agg(F.count(panel.target).alias("n_values"), F.avg(panel.target).alias("mean_volume"))
-    )
+def monthly_trend(by_date: DataFrame) -> DataFrame:
+    """From ``date_totals``: rows, total and mean target per date."""
+    mean = F.try_divide("total_volume", "n_values").alias("mean_volume")
+    return by_date.where("date IS NOT NULL").select("date", "n_rows", "total_volume", mean)
+
+
+def month_seasonality(by_date: DataFrame) -> DataFrame:
+    """From ``date_totals``: the mean target in each month of the year."""
+    mean = F.try_divide(F.sum("total_volume"), F.sum("n_values")).alias("mean_volume")
+    months = by_date.where("date IS NOT NULL").groupBy(F.month("date").alias("month"))
+    return months.agg(F.sum("n_values").alias("n_values"), mean)
 
 
-def season_totals(panel: Panel) -> DataFrame:
-    """The total target of each of the four seasons; null for a season without rows."""
-    by_date = monthly_trend(panel).withColumn("season", season(panel.day))
-    return by_date.agg(
+def season_totals(by_date: DataFrame) -> DataFrame:
+    """From ``date_totals``: the total target of each of the four seasons; null for a season without rows."""
+    return by_date.withColumn("season", season(F.col("date"))).agg(
         as_rows(
             {
                 "place": F.lit(place),

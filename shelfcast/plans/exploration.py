@@ -92,17 +92,17 @@ def top_spiky_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean volume, month by month."""
-    return trends.monthly_trend(demand_panel(spark, data_dir))
+    return trends.monthly_trend(trends.date_totals(demand_panel(spark, data_dir)))
 
 
 def month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean volume in each month of the year."""
-    return trends.month_seasonality(demand_panel(spark, data_dir))
+    return trends.month_seasonality(trends.date_totals(demand_panel(spark, data_dir)))
 
 
 def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume in winter, spring, summer and fall."""
-    return trends.season_totals(demand_panel(spark, data_dir))
+    return trends.season_totals(trends.date_totals(demand_panel(spark, data_dir)))
 
 
 def top_series_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ def _all_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     return features.build_features(panel, train_end=splits.DateSplit.for_training(panel).train_end)
 
 
+def _origins(spark: SparkSession, data_dir: str) -> FeatureTable:
+    return samples.select_origins(_all_features(spark, data_dir)).checkpointed()
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date parts, the month on a circle, a shared time index and the season for every row."""
     return features.calendar_features(demand_panel(spark, data_dir))
@@ -96,13 +100,12 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs at the last row of every series that can be forecast. Fails if none can."""
-    origins = samples.select_origins(_all_features(spark, data_dir)).checkpointed()
-    return samples.scorable(samples.require_scorable(origins))
+    return samples.scorable(samples.require_scorable(_origins(spark, data_dir)))
 
 
 def skipped_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that a forecast run would leave out, and why."""
-    return samples.skipped(samples.select_origins(_all_features(spark, data_dir)))
+    return samples.skipped(_origins(spark, data_dir))
 
 
 def feature_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import column, numeric_columns
 from shelfcast.jobs.intake import ingest_uploads, validate_staged
 from shelfcast.operators import cleaning, overview, quality, uploads
 from shelfcast.operators.panel import Panel
+from shelfcast.operators.trends import date_totals
 from shelfcast.settings import Roles
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import panel_csv_lines, panel_staging
@@ -19,22 +21,24 @@ def _staged_panel(spark: SparkSession, data_dir: str) -> Panel:
 
 def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged panel at a glance: shape, key cardinalities, date range and how monthly it is."""
-    return overview.overview(_staged_panel(spark, data_dir))
+    panel = _staged_panel(spark, data_dir)
+    return overview.overview(panel, panel.rows.select(*panel.keys).distinct(), date_totals(panel))
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each staged column once parsed, and how many readable values it has."""
-    return overview.column_types(_staged_panel(spark, data_dir))
+    stats = quality.column_stats(_staged_panel(spark, data_dir).rows)
+    return stats.select("position", "column_name", "column_type", "n_values")
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between consecutive distinct dates, which reveal the true granularity."""
-    return overview.date_gaps(_staged_panel(spark, data_dir))
+    return overview.date_gaps(date_totals(_staged_panel(spark, data_dir)))
 
 
 def date_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, spread and quartiles of those gaps, in one row."""
-    return overview.date_gap_summary(_staged_panel(spark, data_dir))
+    return overview.date_gap_summary(date_totals(_staged_panel(spark, data_dir)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per column, worst first."""
-    return quality.missing_values(panel_staging(spark, data_dir))
+    panel = _staged_panel(spark, data_dir)
+    return quality.missing_values(quality.column_stats(panel.rows.drop(panel.roles.arrival)))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative values per numeric column."""
-    return quality.negative_values(panel_staging(spark, data_dir))
+    panel = _staged_panel(spark, data_dir)
+    numbers = numeric_columns(panel.rows.drop(*panel.ids))
+    return quality.negative_values(quality.column_stats(panel.rows.select(*map(column, numbers))))
 
 
 def invalid_discount_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"no finished output under {self.root}")
         return latest.path
 
+    def superseded(self) -> list[str]:
+        """The paths from before the newest full version. Whoever owns the folder may remove them."""
+        newest_full = next((version.number for version in self.versions() if version.kind == FULL), 0)
+        matches = map(_FOLDER_NAME.fullmatch, sorted(files.list_names(self.spark, self.root)))
+        return [f"{self.root}/{match[0]}" for match in matches if match and int(match[1]) < newest_full]
+
     @contextmanager
     def new_version(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
         """A path to write to. It becomes a version if the block ends without an error."""
@@ -111,9 +117,9 @@ class KeyedTable:
         *pending, full = [self.spark.read.parquet(version.path) for version in live]
         return self._overlay(full, self._newest_per_key(pending)) if pending else full
 
-    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that agree with some row of ``wanted`` in the given keys."""
-        return self.read().join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``. If those are few, the table is not shuffled."""
+        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows by key; a row whose optional ``_deleted`` column is true removes its key.

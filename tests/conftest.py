@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import build_session
@@ -49,6 +50,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def split_groups_above(spark):
     """Lower the size at which a group is spread over tasks, so that small tables take that path."""

@@ -1,5 +1,6 @@
 """Building small panels, comparing tables, and stopping jobs midway."""
 
+import importlib.util
 import math
 from contextlib import contextmanager
 from datetime import date
@@ -56,6 +57,12 @@ def by_key(rows, *keys):
     return {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows.collect()}
 
 
+def sql_beside(query):
+    """The statement of a ready-made query's expected result, if it has one."""
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def read_pandas(data_dir, name):
     return run_sql(f"SELECT * FROM {name}", data_dir).to_pandas()
 
@@ -64,7 +71,7 @@ def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 

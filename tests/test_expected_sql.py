@@ -1,31 +1,55 @@
 """Every ready-made query that has SQL beside it returns what that SQL does."""
 
-import importlib
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfcast import plans
-from tests.helpers import assert_same_table, run_sql
+from shelfcast.operators.groups import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_SETTING
+from shelfcast.plans.catalog import catalog
+from tests.helpers import assert_same_table, run_sql, sql_beside
 
+# Each case is a data folder and the size above which groups are split between tasks.
+CASES = {
+    "sample": ("small_dir", DEFAULT_MAX_GROUP_ROWS),
+    "awkward": ("awkward_dir", DEFAULT_MAX_GROUP_ROWS),
+    "awkward_split": ("awkward_dir", 39),
+    "empty": ("empty_dir", DEFAULT_MAX_GROUP_ROWS),
+}
 
-def _queries_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        queries = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = importlib.import_module(f"{plans.__name__}.{name}_sql")
-        for constant, sql in vars(statements).items():
-            if constant.isupper() and callable(getattr(queries, constant.lower(), None)):
-                yield pytest.param(getattr(queries, constant.lower()), sql, id=constant.lower())
+REFUSALS_WHEN_EMPTY = {"temporal_split": "no train date", "origin_features": "no series can be forecast"}
 
+QUERIES = {name: query for name, query in catalog().items() if sql_beside(query)}
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 
+@pytest.fixture(scope="module", params=CASES)
+def case(request):
+    return request.param
 
-def test_on_sample_tables(spark, small_dir, query, sql):
-    assert_same_table(query(spark, small_dir), run_sql(sql, small_dir))
 
+@pytest.fixture(scope="module")
+def data_dir(request, case):
+    return request.getfixturevalue(CASES[case][0])
 
-def test_on_awkward_tables_with_split_groups(spark, awkward_dir, split_groups_above, query, sql):
-    split_groups_above(39)
-    assert_same_table(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+@pytest.fixture(scope="module")
+def results(spark, request, case, data_dir):
+    """The outcome of every selected query. They run side by side, as each leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, CASES[case][1])
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(run, name) for name in sorted(selected)}
+    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+    return outcomes
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(case, data_dir, results, name):
+    if case == "empty" and name in REFUSALS_WHEN_EMPTY:
+        with pytest.raises(ValueError, match=REFUSALS_WHEN_EMPTY[name]):
+            results[name].result()
+    else:
+        assert_same_table(results[name].result(), run_sql(sql_beside(QUERIES[name]), data_dir))

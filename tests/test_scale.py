@@ -9,6 +9,7 @@ from shelfcast import Panel
 from shelfcast.operators import groups
 from shelfcast.operators.features import build_features
 from shelfcast.operators.groups import Grouping
+from shelfcast.operators.samples import select_origins
 from shelfcast.operators.spikes import spike_stats
 from shelfcast.plans import accuracy, demand, exploration, features
 from shelfcast.settings import HISTORY_ONLY
@@ -16,12 +17,17 @@ from shelfcast.sources.tables import demand_panel
 from tests.helpers import assert_same_table, final_plan
 
 
+def origins(spark, data_dir):
+    panel = demand_panel(spark, data_dir)
+    return select_origins(build_features(panel, train_end=panel.months_before_end(8))).rows
+
+
 @pytest.mark.parametrize(
     "query",
     [
         features.build_features,
         features.training_table,
-        features.skipped_series,
+        origins,
         features.store_level_features,
         exploration.series_intermittency,
         exploration.spike_stats,

@@ -79,7 +79,9 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
         table.upsert(frame(spark, rows, f"key int, value string, {DELETED} boolean"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(table.read().collect()) == expected
-    assert [version.number for version in VersionedFolder(spark, tmp_path).versions() if version.kind == FULL] == [3, 0]
+    versions = list(VersionedFolder(spark, tmp_path).versions())
+    assert [version.number for version in versions if version.kind == FULL] == [3, 0]
+    assert set(table.folder.superseded()) == {version.path for version in versions if version.number < 3}
 
 
 def test_keyed_table_ignores_a_replayed_number(spark, tmp_path):
