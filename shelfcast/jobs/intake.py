@@ -16,7 +16,7 @@ from shelfcast.operators.uploads import parse_lines
 from shelfcast.session import concurrently
 from shelfcast.settings import Roles
 from shelfcast.sources.files import write_parquet
-from shelfcast.sources.scratch import persisted
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.versions import VersionedFolder
 
 
@@ -44,14 +44,14 @@ def read_intake(spark: SparkSession, output_dir: str) -> Intake:
 def validate_staged(raw: DataFrame, output_dir: str, roles: Roles = Roles()) -> Intake:
     """Store a typed panel with one row per series and month, and the other rows unchanged with a verdict."""
     is_accepted = F.col("verdict") == ACCEPTED
-    with persisted(with_verdicts(raw, roles)) as judged:
-        accepted = parse_panel(judged.where(is_accepted).drop("verdict"), roles)
-        return _store(Intake(accepted, judged.where(~is_accepted)), output_dir)
+    judged = checkpoint(with_verdicts(raw, roles))
+    accepted = parse_panel(judged.where(is_accepted).drop("verdict"), roles)
+    return _store(Intake(accepted, judged.where(~is_accepted)), output_dir)
 
 
 def ingest_uploads(lines: DataFrame, output_dir: str, roles: Roles = Roles()) -> Intake:
     """Store the typed rows of uploaded CSV files, and the rejected lines and files with a reason."""
-    with persisted(parse_lines(lines, roles)) as parsed:
-        accepted = parsed.where("reason IS NULL").drop("line_text", "reason")
-        rejected = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
-        return _store(Intake(accepted, rejected), output_dir)
+    parsed = checkpoint(parse_lines(lines, roles))
+    accepted = parsed.where("reason IS NULL").drop("line_text", "reason")
+    rejected = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
+    return _store(Intake(accepted, rejected), output_dir)

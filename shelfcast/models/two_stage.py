@@ -16,8 +16,10 @@ from shelfcast.operators.splits import TEST, TRAIN, DateSplit
 from shelfcast.session import together
 from shelfcast.settings import FeatureSettings
 
-# Only past volumes and the calendar: they exist for every sample, and none of them looks ahead.
-_FEATURES = FeatureSettings(zeros_window=12, use_price=False, use_discount=False, use_profile=False)
+# Only the calendar and the volumes up to the origin. Lag 11 lies a year before the month to predict.
+_FEATURES = FeatureSettings(
+    lags=(0, 1, 2, 3, 11), zeros_window=12, use_price=False, use_discount=False, use_profile=False
+)
 _LABEL = label_name(1)
 
 
@@ -31,6 +33,7 @@ def sporadic_samples(panel: Panel) -> FeatureTable:
         .where((F.col("zeros_last_12") > 0) & F.col(_LABEL).isNotNull())
         .where(learnable | (F.col("split") == TEST))
         .fillna({"time_since_last_sale": _FEATURES.recency_cap + 1})
+        .withColumn("lag_0", F.coalesce("lag_0", "lag_1"))
     )
     return replace(table, rows=rows)
 

@@ -8,17 +8,20 @@ keys before they are joined, so copies neither multiply nor skew the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal, month_index
+from shelfcast.functions.columns import any_null
 from shelfcast.functions.metrics import accuracy, bias, mae, scorecard_errors, wape
 from shelfcast.functions.numeric import to_volume
 from shelfcast.operators.baselines import SEASON_MONTHS
 from shelfcast.operators.distribution import describe_groups
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.series import segments
+from shelfcast.session import together
 
 
 def actuals_between(panel: Panel, first: Column, last: Column) -> DataFrame:
@@ -27,19 +30,32 @@ def actuals_between(panel: Panel, first: Column, last: Column) -> DataFrame:
     return known.select(*panel.keys, panel.day.alias("forecast_date"), panel.target.alias("y_true"))
 
 
-def _actuals(panel: Panel, forecasts: DataFrame) -> DataFrame:
-    """Looking up the span that was forecast lets the scan skip most of the history."""
-    span = forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).collect()[0]
-    return actuals_between(panel, *map(day_literal, span))
+def _issued(forecasts: DataFrame, panel: Panel) -> Panel:
+    """The forecasts that have a value, as a measured panel in which a later run arrives later."""
+    roles = replace(panel.roles, date="forecast_date", target="y_pred", arrival="run_id")
+    return Panel(forecasts.where("y_pred IS NOT NULL"), roles).measure()
 
 
-def _predictions(forecasts: DataFrame) -> DataFrame:
-    return forecasts.where("y_pred IS NOT NULL").distinct()
+def _actuals(panel: Panel, issued: Panel) -> DataFrame:
+    """Limiting them to the span that was forecast lets the scan skip most of the history."""
+    return actuals_between(panel, day_literal(issued.first_date), day_literal(issued.last_date))
+
+
+def _by_run(issued: Panel) -> WindowSpec:
+    return Window.partitionBy(*issued.roles.cell).orderBy("run_id")
+
+
+def _once(issued: Panel, layout: Sequence[str]) -> DataFrame:
+    """Each forecast once. Copies are dropped within the shuffle and sort that a join on ``layout`` needs anyway."""
+    rows = issued.series.shrink(issued.rows, lambda copies: copies.distinct()).repartition(*layout)
+    is_copy = F.lag("run_id").over(_by_run(issued)).eqNullSafe(F.col("run_id"))
+    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
 
 def pair_with_actuals(forecasts: DataFrame, panel: Panel) -> DataFrame:
     """The forecasts that have a value and an actual, the latter as ``y_true``."""
-    return _predictions(forecasts).join(_actuals(panel, forecasts), [*panel.keys, "forecast_date"])
+    issued = _issued(forecasts, panel)
+    return _once(issued, issued.roles.cell).join(_actuals(panel, issued), issued.roles.cell)
 
 
 def horizon_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,7 +73,8 @@ def horizon_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 def forecast_scorecard(forecasts: DataFrame, panel: Panel) -> DataFrame:
     """Per month and horizon: the share of actuals that had a forecast, and the errors of the newest one."""
     slot = ["forecast_date", "horizon"]
-    actuals = _actuals(panel, forecasts)
+    span = forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).first()
+    actuals = actuals_between(panel, *map(day_literal, span))
     newest = forecasts.groupBy(*panel.keys, *slot).agg(
         F.max_by("y_pred", F.when(F.col("y_pred").isNotNull(), F.col("run_id"))).alias("y_pred")
     )
@@ -76,34 +93,34 @@ def forecast_scorecard(forecasts: DataFrame, panel: Panel) -> DataFrame:
 
 def forecasts_vs_baselines(forecasts: DataFrame, panel: Panel) -> DataFrame:
     """Per run and horizon, the WAPE of the forecasts and of both baselines on the very same months."""
-    # One short history per series, bounded by the calendar and newest first, answers all three lookups.
+    issued, _ = together(panel.spark, lambda: _issued(forecasts, panel), lambda: panel.series)
+    # One short history per series, bounded by the calendar, answers all three lookups.
     entry = F.struct(month_index(panel.day).alias("month"), panel.target.alias("volume"))
     histories = (
         panel.current(panel.series)
         .rows.where(panel.target.isNotNull())
         .groupBy(*panel.keys)
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))
-        .select(*panel.keys, F.map_from_entries("history").alias("volumes"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("volumes"))
     )
-    month = month_index(F.col("forecast_date"))
+    month = F.col("month")
     origin = month - F.col("horizon")
-    # Most series have a volume at the origin itself, which spares them the search.
-    searched = F.get(F.map_values(F.map_filter("volumes", lambda known, _: known < origin)), 0)
-    compared = (
-        _predictions(forecasts)
+    # Most series have a volume at the origin itself, which spares them this search.
+    latest_known = F.array_max(F.filter(F.map_keys("volumes"), lambda known: known < origin))
+    predictions = {
+        "model": F.col("y_pred"),
+        "last_value": F.coalesce(F.try_element_at("volumes", origin), F.try_element_at("volumes", latest_known)),
+        "seasonal": F.try_element_at("volumes", month - SEASON_MONTHS),
+    }
+    y_true = F.when(~any_null(predictions), F.col("y_true"))
+    return (
+        _once(issued, panel.keys)
+        .withColumn("month", month_index(issued.day))
         .join(histories, panel.keys)
-        .select(
-            "run_id",
-            "horizon",
-            F.try_element_at("volumes", month).alias("y_true"),
-            F.col("y_pred").alias("model"),
-            F.coalesce(F.try_element_at("volumes", origin), searched).alias("last_value"),
-            F.try_element_at("volumes", month - SEASON_MONTHS).alias("seasonal"),
-        )
-        .dropna()
+        .withColumns({**predictions, "y_true": F.try_element_at("volumes", month)})
+        .groupBy("run_id", "horizon")
+        .agg(F.count(y_true).alias("n_pairs"), *[wape(y_true, F.col(p)).alias(f"{p}_wape") for p in predictions])
+        .where("n_pairs > 0")
     )
-    errors = [wape(F.col("y_true"), F.col(p)).alias(f"{p}_wape") for p in ("model", "last_value", "seasonal")]
-    return compared.groupBy("run_id", "horizon").agg(F.count("*").alias("n_pairs"), *errors)
 
 
 def accuracy_by_segment(forecasts: DataFrame, panel: Panel) -> DataFrame:
@@ -175,13 +192,10 @@ def biased_series(forecasts: DataFrame, panel: Panel, limit: float = 4.0) -> Dat
     directions cancel, so only a lasting bias takes it beyond ``limit``.
     """
     error = F.col("y_pred") - F.col("y_true")
-    newest = (
-        forecasts.where("y_pred IS NOT NULL")
-        .groupBy(*panel.keys, "forecast_date")
-        .agg(F.max_by("y_pred", "run_id").alias("y_pred"))
-    )
+    issued = _issued(forecasts, panel)
     return (
-        newest.join(_actuals(panel, forecasts), [*panel.keys, "forecast_date"])
+        issued.current()
+        .rows.join(_actuals(panel, issued), issued.roles.cell)
         .groupBy(*panel.keys)
         .agg(
             F.count("*").alias("n_months"),
@@ -198,13 +212,13 @@ def forecast_revisions(forecasts: DataFrame, panel: Panel) -> DataFrame:
     ``relative_change`` is the summed move over the summed earlier forecast. Both WAPEs cover the revised
     forecasts whose actual is known.
     """
-    month = [*panel.keys, "forecast_date"]
+    issued = _issued(forecasts, panel)
     y_true, y_pred, earlier = F.col("y_true"), F.col("y_pred"), F.col("earlier")
     return (
-        _predictions(forecasts)
-        .withColumn("earlier", F.lag("y_pred").over(Window.partitionBy(*month).orderBy("run_id")))
+        _once(issued, issued.roles.cell)
+        .withColumn("earlier", F.lag("y_pred").over(_by_run(issued)))
         .where(earlier.isNotNull())
-        .join(_actuals(panel, forecasts), month, "left")
+        .join(_actuals(panel, issued), issued.roles.cell, "left")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_revised"),

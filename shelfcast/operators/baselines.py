@@ -21,15 +21,13 @@ BASELINES = ("last_value", "seasonal_naive")
 SEASON_MONTHS = 12
 
 
-def latest_target(panel: Panel, among: Column) -> Column:
-    """An aggregate for the target of a series' last row that meets a condition."""
-    return F.max_by(panel.target, F.when(among, panel.sequence))
+def _last_known(panel: Panel) -> Column:
+    return F.max_by(panel.target, F.when(panel.target.isNotNull(), panel.sequence)).alias("last_value")
 
 
 def last_values(panel: Panel) -> DataFrame:
     """Each series' ``last_value``: its latest non-null target."""
-    known = latest_target(panel, panel.target.isNotNull())
-    return panel.rows.groupBy(*panel.keys).agg(known.alias("last_value"))
+    return panel.rows.groupBy(*panel.keys).agg(_last_known(panel))
 
 
 def baseline_predictions(panel: Panel, holdout_months: int = 4) -> DataFrame:
@@ -40,16 +38,13 @@ def baseline_predictions(panel: Panel, holdout_months: int = 4) -> DataFrame:
     sides = holdout_sides(panel, holdout_months)
     cutoff = day_literal(panel.months_before_end(holdout_months))
     year_earlier = [
-        latest_target(panel, panel.day == F.add_months(cutoff, horizon - SEASON_MONTHS))
+        F.max_by(panel.target, F.when(panel.day == F.add_months(cutoff, horizon - SEASON_MONTHS), panel.arrival))
         for horizon in range(1, holdout_months + 1)
     ]
     known = (
         panel.rows.where(sides[TRAIN])
         .groupBy(*panel.keys)
-        .agg(
-            latest_target(panel, panel.target.isNotNull()).alias("last_value"),
-            F.array(*year_earlier).alias("year_earlier"),
-        )
+        .agg(_last_known(panel), F.array(*year_earlier).alias("year_earlier"))
     )
     held_out = panel.where(sides[TEST])
     horizon = month_index(panel.day) - month_index(cutoff)

@@ -6,7 +6,7 @@ product of series and calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal, month_index, months_spanned
@@ -18,16 +18,20 @@ from shelfcast.settings import Roles
 from shelfcast.sources.scratch import checkpoint
 
 
-def _with_gap_months(months: DataFrame, panel: Panel) -> DataFrame:
-    """Repeat each row for the missing months next to it; ``_step`` is the months from the real row."""
-    month = month_index(panel.day)
-    start = F.when(F.row_number().over(panel.by_month) == 1, month_index(day_literal(panel.first_date)))
-    end = F.coalesce(F.lead(month).over(panel.by_month) - 1, month_index(day_literal(panel.last_date)))
+def _with_gap_months(months: DataFrame, panel: Panel, **carried: Column) -> DataFrame:
+    """Repeat each row, with the ``carried`` columns added, for the missing months next to it.
+
+    ``_step`` is the months from the real row.
+    """
+    month, step = F.col("_month"), F.col("_step")
+    first, last = (month_index(day_literal(day)) for day in (panel.first_date, panel.last_date))
+    start = F.when(F.row_number().over(panel.by_month) == 1, first).otherwise(month)
+    end = F.coalesce(F.lead(month).over(panel.by_month) - 1, last)
     return (
-        months.withColumn("_steps", F.sequence(F.coalesce(start, month) - month, end - month))
+        months.withColumn("_month", month_index(panel.day))
+        .withColumns({"_steps": F.sequence(start - month, end - month), **carried})
         .withColumn("_step", F.explode("_steps"))
-        .withColumn(panel.roles.date, F.add_months(panel.day, F.col("_step")))
-        .drop("_steps")
+        .withColumn(panel.roles.date, F.when(step == 0, panel.day).otherwise(F.add_months(panel.day, step)))
     )
 
 
@@ -39,7 +43,8 @@ def fill_month_gaps(panel: Panel) -> DataFrame:
     roles = panel.roles
     months = panel.current(panel.series).rows
     list_price = F.col(roles.list_price) if roles.list_price in months.columns else F.lit(None).cast("double")
-    priced = months.withColumn("_list_price", F.last(list_price, ignorenulls=True).over(panel.by_month))
+    so_far = panel.by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    complete = _with_gap_months(months, panel, _list_price=F.last(list_price, ignorenulls=True).over(so_far))
     carried = F.when(F.col("_step") > 0, F.col("_list_price"))
     added = F.col("_step") != 0
     defaults = {roles.target: 0.0, roles.list_price: carried, roles.price: carried, roles.discount: 0.0}
@@ -48,7 +53,7 @@ def fill_month_gaps(panel: Panel) -> DataFrame:
         for name, default in defaults.items()
         if name in months.columns
     }
-    return _with_gap_months(priced, panel).select(*roles.cell, *named(filled), added.alias("added"))
+    return complete.select(*roles.cell, *named(filled), added.alias("added"))
 
 
 def missing_spans(panel: Panel) -> DataFrame:

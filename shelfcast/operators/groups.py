@@ -26,6 +26,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # The bound on the number of hot groups, and so on the rows that ``SplitGroups`` broadcasts.
 MAX_HOT_GROUPS = 10_000
 
+# How many rows the size estimate sees of a group at the limit. That puts it within a few percent.
+_PROBED_ROWS = 1000
+
 POSITION = "_position"
 
 Columns = Mapping[str, Column]
@@ -169,13 +172,16 @@ class Grouping:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Grouping:
-        """Count the rows of every group. Only the keys are read, and only their hashes are shuffled.
+        """Find the hot groups from an estimate of their sizes, for which only the keys are read.
 
+        This chooses how each group is computed, never which rows count, so a misjudged size changes no result.
         Should more than ``MAX_HOT_GROUPS`` be large, the largest are split. Each of the others then holds
-        less than one part in ``MAX_HOT_GROUPS`` of the rows, and is computed whole.
+        at most about one part in ``MAX_HOT_GROUPS`` of the rows, and is computed whole.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        large = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > max_rows)
+        fraction = min(_PROBED_ROWS / max_rows, 1.0)
+        probed = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+        large = probed.where(F.col("count") > max_rows * fraction)
         hot = large.orderBy(F.desc("count"), "hash").limit(MAX_HOT_GROUPS).collect()
         return cls(tuple(keys), tuple(row["hash"] for row in hot), max_rows)
 
@@ -189,6 +195,12 @@ class Grouping:
         """True for the rows of hot groups."""
         return F.xxhash64(*self.keys).isin(*self.hot)
 
+    def shrink(self, rows: DataFrame, aggregation: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows, with those of hot groups replaced by an aggregation that leaves few enough for one task."""
+        if not self.hot:
+            return rows
+        return rows.where(~self.is_hot).unionByName(aggregation(rows.where(self.is_hot)), allowMissingColumns=True)
+
     def apply(self, rows: DataFrame, calculation: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a calculation that treats each group on its own, over all the rows."""
         whole = WholeGroups(self.keys)

@@ -54,12 +54,15 @@ class Panel:
         """The columns that put the rows of a series in sequence."""
         return [self.roles.date, *self._arrival]
 
+    @property
+    def arrival(self) -> Column:
+        """The order of the rows within a month; constant if months do not repeat."""
+        return F.col(self.roles.arrival) if self._arrival else F.lit(0)
+
     @property
     def sequence(self) -> Column:
         """``order`` as one number. Aggregating by a struct instead would force a sort of all rows."""
-        if not self._arrival:
-            return self.day
-        return F.unix_date(self.day) * F.lit(Decimal(2**64)) + F.col(self.roles.arrival)
+        return F.unix_date(self.day) * F.lit(Decimal(2**64)) + self.arrival
 
     @property
     def ids(self) -> list[str]:
@@ -154,13 +157,11 @@ class Panel:
         return Panel(self._latest_within(rows, by) if by else self._latest_by_aggregation(rows), self.roles)
 
     def _latest_within(self, rows: DataFrame, groups: Grouping) -> DataFrame:
-        if not groups.hot:
-            return self._latest_by_sorting(rows, groups.keys)
-        ordinary, collapsed = rows.where(~groups.is_hot), self._latest_by_aggregation(rows.where(groups.is_hot))
-        if groups.keys == self.roles.keys:
-            # With one row per month, a hot series is as short as any other. A hot store stays spread out.
-            return self._latest_by_sorting(ordinary.unionByName(collapsed, allowMissingColumns=True), groups.keys)
-        return self._latest_by_sorting(ordinary, groups.keys).unionByName(collapsed)
+        if groups.hot and groups.keys != self.roles.keys:
+            # Dropping repeats makes a hot series as short as any other, but a hot store has to stay spread out.
+            ordinary = self._latest_by_sorting(rows.where(~groups.is_hot), groups.keys)
+            return ordinary.unionByName(self._latest_by_aggregation(rows.where(groups.is_hot)))
+        return self._latest_by_sorting(groups.shrink(rows, self._latest_by_aggregation), groups.keys)
 
     def _latest_by_aggregation(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(column(name), self.roles.arrival).alias(name) for name in self.measures]

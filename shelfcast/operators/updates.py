@@ -42,7 +42,7 @@ def winning_updates(updates: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
 def opening_history(panel: Panel) -> DataFrame:
     """The panel's current rows as a history that no update has touched yet."""
-    return panel.current().rows.withColumns(
+    return panel.current(panel.series).rows.withColumns(
         {
             "reported_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
@@ -76,10 +76,9 @@ def apply_updates(panel: Panel, updates: DataFrame) -> Panel:
     """The panel after a whole feed, laid out by series and without storing anything."""
     roles = panel.roles
     columns = [*roles.cell, *map(column, panel.measures)]
-    arrival = F.col(roles.arrival) if roles.arrival in panel.ids else F.lit(0)
     # A winner takes part as one more version of its month, which arrives after all the panel's.
     winners = winning_updates(updates, roles).select(*columns, "withdrawn", F.lit(_LAST_ARRIVAL).alias(roles.arrival))
-    known = panel.rows.select(*columns, F.lit(False).alias("withdrawn"), arrival.alias(roles.arrival))
+    known = panel.rows.select(*columns, F.lit(False).alias("withdrawn"), panel.arrival.alias(roles.arrival))
     months = Panel(known.unionByName(winners), roles).current(panel.series).rows
     return Panel(months.where(~F.col("withdrawn")).drop("withdrawn"), roles)
 

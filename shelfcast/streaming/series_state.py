@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.operators.panel import Panel
 from shelfcast.operators.series import DORMANT_RUNS
 from shelfcast.settings import Roles
 from shelfcast.sources.versions import KeyedTable
@@ -34,9 +35,8 @@ class SeriesState(StreamedView):
         if self.states.exists():
             touched = self.states.read().join(batch.select(*keys).distinct(), keys, "left_semi")
             rows = touched.select(*keys, F.inline("months")).unionByName(batch)
-        months = rows.groupBy(*roles.cell).agg(
-            F.max(roles.arrival).alias(roles.arrival), F.max_by(roles.target, roles.arrival).alias(roles.target)
-        )
+        panel = Panel(rows.withColumn("_arrival", F.col(roles.arrival)), roles)
+        months = panel.current(panel.series).rows.withColumnRenamed("_arrival", roles.arrival)
         newest_first = F.sort_array(F.collect_list(F.struct(roles.date, roles.arrival, roles.target)), asc=False)
         self.states.upsert(self._with_state(months.groupBy(*keys).agg(newest_first.alias("months"))), number)
 

@@ -77,3 +77,8 @@ def test_only_the_large_groups_count_as_hot(spark, awkward_dir, split_groups_abo
     rows = demand_panel(spark, awkward_dir).rows
     hot_rows = rows.where(Grouping.measure(rows, ["agency", "sku"]).is_hot)
     assert hot_rows.select("agency", "sku").distinct().collect() == [("A", "P")]
+
+
+def test_estimated_sizes_tell_groups_on_either_side_of_the_default_limit_apart(spark):
+    rows = spark.range(600_000).selectExpr("CASE WHEN id < 120000 THEN NULL WHEN id < 200000 THEN 0 ELSE id END AS key")
+    assert rows.where(Grouping.measure(rows, ["key"]).is_hot).distinct().collect() == [(None,)]
