@@ -19,9 +19,11 @@ from shelfcast.functions.metrics import accuracy, bias, mae, scorecard_errors, w
 from shelfcast.functions.numeric import to_volume
 from shelfcast.operators.baselines import SEASON_MONTHS
 from shelfcast.operators.distribution import describe_groups
+from shelfcast.operators.groups import broadcast_if_small
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.series import segments
 from shelfcast.session import together
+from shelfcast.sources.scratch import checkpoint
 
 
 def actuals_between(panel: Panel, first: Column, last: Column) -> DataFrame:
@@ -237,10 +239,10 @@ def forecast_intervals(forecasts: DataFrame, panel: Panel, percents: tuple[int,
     """
     usable = forecasts.where("y_pred >= 0")
     past = pair_with_actuals(usable, panel).where("y_true >= 0")
-    spread = describe_groups(past, ["horizon"], F.log1p("y_true") - F.log1p("y_pred"), percents)
+    spread = checkpoint(describe_groups(past, ["horizon"], F.log1p("y_true") - F.log1p("y_pred"), percents))
     bounds = [
         to_volume(F.log1p("y_pred") + F.col(f"p{percent:02d}"), "log1p").alias(name)
         for name, percent in zip(("y_low", "y_high"), percents)
     ]
     upcoming = usable.where(F.col("forecast_date") > day_literal(panel.last_date)).distinct()
-    return upcoming.join(spread, "horizon", "left").select(*forecasts.columns, *bounds)
+    return upcoming.join(broadcast_if_small(spread), "horizon", "left").select(*forecasts.columns, *bounds)

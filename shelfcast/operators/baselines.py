@@ -48,7 +48,7 @@ def baseline_predictions(panel: Panel, holdout_months: int = 4) -> DataFrame:
     )
     held_out = panel.where(sides[TEST])
     horizon = month_index(panel.day) - month_index(cutoff)
-    return held_out.series.apply(held_out.rows, lambda rows, series: series.attach(rows, known)).select(
+    return held_out.series.attach(held_out.rows, known).select(
         *panel.ids,
         horizon.alias("horizon"),
         panel.target,

@@ -26,6 +26,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # The bound on the number of hot groups, and so on the rows that ``SplitGroups`` broadcasts.
 MAX_HOT_GROUPS = 10_000
 
+# The most rows of any other table that the library broadcasts.
+MAX_BROADCAST_ROWS = 100_000
+
 # How many rows the size estimate sees of a group at the limit. That puts it within a few percent.
 _PROBED_ROWS = 1000
 
@@ -210,6 +213,20 @@ class Grouping:
         split = SplitGroups(self.keys, is_hot, self.max_rows)
         return calculation(rows.where(~is_hot), whole).unionByName(calculation(rows.where(is_hot), split))
 
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """A left join with a table of one row per group, in which the rows of hot groups are not shuffled."""
+        return self.apply(rows, lambda part, groups: groups.attach(part, per_group))
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a narrow table has few enough rows to be broadcast."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it has few rows. Shuffling on so few keys would be skewed."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per group and distinct ``value``, with its ``count``."""

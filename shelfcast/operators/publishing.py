@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.groups import broadcast_if_small
 from shelfcast.settings import Roles
 
 _INTEGER_LIST = r"\A\[(?:-?[0-9]++(?:,-?[0-9]++)*+)?\]\z"
@@ -22,7 +23,7 @@ def forecast_versions(
     finished = runs.where("finished_at IS NOT NULL").select("run_id", "finished_at")
     loaded = (
         forecasts.where("y_pred IS NOT NULL")
-        .join(finished, "run_id")
+        .join(broadcast_if_small(finished), "run_id")
         .groupBy(*key)
         .agg(F.collect_set(F.struct("finished_at", "run_id", "horizon", "y_pred")).alias("loaded"))
     )

@@ -1,7 +1,7 @@
 """Uploaded CSV files whose headers differ, given as ``file_name``, ``line_no`` and ``line_text``.
 
 Every line is split on its own and joined to a short description of its file's header, so no file has
-to fit in one task. If one file is huge, adaptive execution splits its side of that join.
+to fit in one task. The lines of a huge file stay where they were read, and its header is sent to them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv_fields import raw_fields, unquote
 from shelfcast.functions.parsing import parse_day, parse_number
 from shelfcast.operators.cleaning import INDEX_HEADERS
+from shelfcast.operators.groups import Grouping
 from shelfcast.settings import Roles
 
 
@@ -68,7 +69,8 @@ def parse_lines(lines: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
     accepted = F.col("reason").isNull()
     cells = (
-        lines.join(layouts, "file_name", "left")
+        Grouping.measure(lines, ["file_name"])
+        .attach(lines, layouts)
         .where((F.col("line_no") > 1) | ~F.col("complete").eqNullSafe(True))
         .withColumn("fields", raw_fields(F.col("line_text")))
         .withColumn("reason", reason)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.groups import Grouping
 from shelfcast.operators.panel import Panel
 
 COVARIATE_TYPES = {
@@ -69,14 +70,12 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped order lines under the panel's column names: suppliers as stores, part types as products."""
     parts = _read(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_type")
-    return (
-        _read(spark, data_dir, "lineitem")
-        .join(parts, "l_partkey")
-        .select(
-            F.col("l_suppkey").alias("agency"),
-            F.col("p_type").alias("sku"),
-            F.col("l_shipdate").cast("date").alias("date"),
-            F.col("l_quantity").alias("volume"),
-            (F.col("l_discount") * 100).alias("discount_in_percent"),
-        )
+    lines = _read(spark, data_dir, "lineitem")
+    typed = Grouping.measure(lines, ["l_partkey"]).attach(lines, parts)
+    return typed.where("p_type IS NOT NULL").select(
+        F.col("l_suppkey").alias("agency"),
+        F.col("p_type").alias("sku"),
+        F.col("l_shipdate").cast("date").alias("date"),
+        F.col("l_quantity").alias("volume"),
+        (F.col("l_discount") * 100).alias("discount_in_percent"),
     )

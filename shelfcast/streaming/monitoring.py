@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.calendar import utc_day
 from shelfcast.functions.columns import named
+from shelfcast.operators.groups import Grouping
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.quality import price_faults
 from shelfcast.operators.spikes import spike_thresholds
@@ -80,8 +81,8 @@ class SpikeAlerts(StreamedView):
         return writer.foreachBatch(lambda batch, number: self._apply(batch, number, thresholds))
 
     def _apply(self, reports: DataFrame, number: int, thresholds: DataFrame) -> None:
-        # Inside a batch the join is adaptive, so a series that floods the feed is split between tasks.
-        spikes = reports.join(thresholds, list(self.roles.keys)).where(F.col(self.roles.target) > F.col("thresh"))
+        compared = Grouping.measure(reports, self.roles.keys).attach(reports, thresholds)
+        spikes = compared.where(F.col(self.roles.target) > F.col("thresh"))
         alerts = spikes.select(*reports.columns, "thresh").distinct()
         if self.alerts.exists():
             alerts = alerts.join(self.alerts.read(), "update_id", "left_anti")

@@ -3,9 +3,6 @@
 Spark's state picks each month's winner and passes on only the months that a batch touched. Derived
 tables recompute the groups of those months rather than subtracting old values, so taking back a wildly
 wrong volume leaves no floating-point residue.
-
-Each batch is staged first. That computes it exactly once for all its readers, and also when it is a
-replay whose writes are skipped, which Spark's state needs in order to move on.
 """
 
 from __future__ import annotations
@@ -17,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.metrics import error_per_unit, total
+from shelfcast.operators.groups import is_small
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import is_rejected, winning_version
 from shelfcast.settings import Roles
-from shelfcast.sources.scratch import staged
 from shelfcast.sources.versions import DELETED, KeyedTable, read_table, replace_table
 from shelfcast.streaming.deliveries import first_deliveries
 from shelfcast.streaming.view import StreamedView
@@ -47,7 +44,7 @@ class CurrentMonths(StreamedView):
         return changed.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with staged(batch) as changed:
+        with self._staged(batch) as changed:
             self.quarantine.upsert(changed.where(is_rejected(self.roles)).drop("n_versions"), number)
             self.months.upsert(changed.where(~is_rejected(self.roles)), number)
 
@@ -71,7 +68,7 @@ class _DerivedFromWinners(StreamedView):
         return changed.select(*roles.cell, "winner.*").writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with staged(batch) as changed:
+        with self._staged(batch) as changed:
             self.winners.upsert(changed, number)
             self._derive(Panel(changed, self.roles), number)
 
@@ -80,9 +77,9 @@ class _DerivedFromWinners(StreamedView):
         """Bring the derived tables up to date with the months that a batch changed."""
 
 
-def _in_groups_of(changed: Panel, keys: list[str], rows: DataFrame) -> DataFrame:
-    """The rows that share their keys with a changed month. The dates, as constants, prune the scan."""
-    return rows.where(changed.day.isin(changed.calendar)).join(changed.rows.select(*keys).distinct(), keys, "left_semi")
+def _in_months_of(changed: Panel, rows: DataFrame) -> DataFrame:
+    """The rows on the dates that a batch mentions. As constants, those let the scan skip the others."""
+    return rows.where(changed.day.isin(changed.calendar))
 
 
 class MonthlyTotals(_DerivedFromWinners):
@@ -96,13 +93,14 @@ class MonthlyTotals(_DerivedFromWinners):
         live = ~F.col("withdrawn")
         volume = F.when(live, F.col(self.roles.target))
         totals = (
-            _in_groups_of(changed, self.totals.keys, self.winners.read())
+            _in_months_of(changed, self.winners.read())
             .groupBy(*self.totals.keys)
             .agg(
                 F.count_if(live).alias("n_stores"),
                 total(volume).alias("total_volume"),
                 F.avg(volume).alias("mean_volume"),
             )
+            .join(changed.rows.select(*self.totals.keys).distinct(), self.totals.keys, "left_semi")
         )
         self.totals.upsert(totals.withColumn(DELETED, F.col("n_stores") == 0), number)
 
@@ -114,7 +112,7 @@ class ForecastAccuracy(_DerivedFromWinners):
     """MAE and WAPE of a fixed set of forecasts per run and horizon, revised as actuals change.
 
     Error sums are kept per store and month, the unit in which stores report, so a batch rescores only the
-    stores and months that it mentions.
+    stores and months that it mentions. If those are too many to broadcast, it rescores its months whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, forecasts: DataFrame, roles: Roles = Roles()) -> None:
@@ -126,9 +124,13 @@ class ForecastAccuracy(_DerivedFromWinners):
         roles = self.roles
         store_month = [roles.store, roles.date]
         actual = F.when(~F.col("withdrawn"), F.col(roles.target))
+        winners, forecasts = _in_months_of(changed, self.winners.read()), _in_months_of(changed, self.forecasts)
+        touched = changed.rows.select(*store_month).distinct()
+        if is_small(touched):
+            winners = winners.join(F.broadcast(touched), store_month, "left_semi")
+            forecasts = forecasts.join(F.broadcast(touched), store_month, "left_semi")
         sums = (
-            _in_groups_of(changed, store_month, self.winners.read())
-            .join(_in_groups_of(changed, store_month, self.forecasts).distinct(), roles.cell)
+            winners.join(forecasts.distinct(), roles.cell)
             .groupBy(*self.error_sums.keys)
             .agg(
                 F.count(actual).alias("n_pairs"),

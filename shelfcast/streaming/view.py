@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.settings import Roles
 from shelfcast.sources.files import locate
+from shelfcast.sources.scratch import temporary_folder
 
 
 def file_stream(
@@ -56,5 +59,16 @@ class StreamedView(ABC):
         self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
+    @contextmanager
+    def _staged(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A stateful batch, computed exactly once and read back through this view's own session.
+
+        Spark's state needs each batch computed, even a replay whose writes are skipped. The batch's own
+        session has adaptive execution switched off, so joins in it would not split their skewed keys.
+        """
+        with temporary_folder(self.spark, "batch") as folder:
+            batch.write.parquet(f"{folder}/rows")
+            yield self.spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+
     def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
         return self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")

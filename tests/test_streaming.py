@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators import groups
 from shelfcast.operators.updates import is_rejected
-from shelfcast.plans import streams_sql
+from shelfcast.plans import streams, streams_sql
 from shelfcast.sources.tables import (
     PANEL_SCHEMA,
     UPDATE_SCHEMA,
@@ -48,6 +49,12 @@ def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, vie
     assert_same_table(deliver_and_catch_up(2), run_sql(sql, awkward_dir))
 
 
+def test_accuracy_is_the_same_when_a_batch_is_too_wide_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 1)
+    metrics = streams.stream_forecast_accuracy(spark, awkward_dir)
+    assert_same_table(metrics, run_sql(streams_sql.STREAM_FORECAST_ACCURACY, awkward_dir))
+
+
 def test_a_running_stream_quarantines_each_keyless_update_once(spark, awkward_dir, tmp_path):
     view = CurrentMonths(spark, tmp_path)
     query = view.follow(file_stream(spark, table_path(awkward_dir, "panel_updates"), UPDATE_SCHEMA), "1 second")
