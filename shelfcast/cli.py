@@ -6,6 +6,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,12 @@ def explore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = catalog()[options.name](spark, options.data_dir)
+    chosen = catalog()[options.name]
+    if options.store_dir:
+        if "store_dir" not in signature(chosen).parameters:
+            raise SystemExit(f"{options.name} takes no --store-dir")
+        chosen = partial(chosen, store_dir=options.store_dir)
+    result = chosen(spark, options.data_dir)
     return write_parquet(result, options.output_path) if options.output_path else result
 
 
@@ -63,26 +70,27 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    from_csv = ArgumentParser(add_help=False)
-    from_csv.add_argument("--data-path", required=True, help="CSV file or folder with the full history")
-    from_csv.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    history = ArgumentParser(add_help=False)
+    history.add_argument("--data-path", required=True, help="the full history: a CSV or .parquet file or folder")
+    history.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
 
-    training = add(train, from_csv)
+    training = add(train, history)
     training.add_argument("--artifacts-dir", required=True, help="folder that receives the run")
     training.add_argument("--target-transform", choices=TARGET_TRANSFORMS, help="scale of the labels (default: log1p)")
     training.add_argument("--quick", action="store_true", help="a few deep trees instead of 2000 small steps")
     for name, kind in _BOOSTER_OPTIONS.items():
         training.add_argument(f"--{name.replace('_', '-')}", type=kind, help="overrides this booster setting")
 
-    forecasting = add(predict, from_csv)
+    forecasting = add(predict, history)
     forecasting.add_argument("--artifacts-dir", required=True, help="folder of an earlier training run")
     forecasting.add_argument("--output-path", required=True, help="folder that receives the forecasts as CSV")
 
-    add(explore, from_csv).add_argument("--report-dir", required=True, help="folder that receives the reports")
+    add(explore, history).add_argument("--report-dir", required=True, help="folder that receives the reports")
 
     querying = add(query)
     querying.add_argument("name", choices=catalog(), metavar="name", help="one of: %(choices)s")
     querying.add_argument("--data-dir", required=True, help="folder with the tables as <name>.parquet")
+    querying.add_argument("--store-dir", help="folder in which the query keeps its tables from run to run")
     querying.add_argument("--output-path", help="new folder that receives the result as Parquet")
     return parser
 

@@ -16,8 +16,8 @@ from shelfcast.operators import baselines, distribution, overview, quality, seri
 from shelfcast.operators.panel import Panel
 from shelfcast.session import concurrently, together
 from shelfcast.settings import Roles
-from shelfcast.sources.csv import csv_panel
 from shelfcast.sources.files import write_parquet
+from shelfcast.sources.panels import open_panel
 from shelfcast.sources.versions import VersionedFolder
 
 # The findings and checks that the headline repeats, with their names there.
@@ -120,8 +120,8 @@ def explore(panel: Panel, report_dir: str) -> DataFrame:
 def run_exploration(
     spark: SparkSession, data_path: str, report_dir: str, *, roles: Roles = Roles(), multiline: bool = False
 ) -> DataFrame:
-    """``explore`` for a panel in CSV. Unreadable dates become null and show up in the quality report."""
-    with csv_panel(spark, data_path, roles, strict=False, multiline=multiline) as panel:
+    """``explore`` for a panel in CSV or Parquet. Unreadable dates become null and show up in the quality report."""
+    with open_panel(spark, data_path, roles, strict=False, multiline=multiline) as panel:
         return explore(panel, report_dir)
 
 

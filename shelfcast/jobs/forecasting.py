@@ -12,7 +12,8 @@ from shelfcast.operators.samples import require_scorable, skipped
 from shelfcast.session import together
 from shelfcast.settings import Roles
 from shelfcast.sources.artifacts import load_forecaster
-from shelfcast.sources.csv import csv_panel, read_csv, write_csv
+from shelfcast.sources.csv import read_csv, write_csv
+from shelfcast.sources.panels import open_panel
 from shelfcast.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -42,9 +43,9 @@ def forecast_and_store(panel: Panel, forecaster: Forecaster, output_path: str) -
 def run_forecast(
     spark: SparkSession, data_path: str, artifacts_dir: str, output_path: str, *, multiline: bool = False
 ) -> DataFrame:
-    """``forecast_and_store`` for a full history in CSV, with the newest artifacts of ``artifacts_dir``."""
+    """``forecast_and_store`` for a full history in CSV or Parquet, with the newest artifacts of ``artifacts_dir``."""
     forecaster = latest_forecaster(spark, artifacts_dir)
-    with csv_panel(spark, data_path, forecaster.roles, multiline=multiline) as panel:
+    with open_panel(spark, data_path, forecaster.roles, multiline=multiline) as panel:
         return forecast_and_store(panel, forecaster, output_path)
 
 

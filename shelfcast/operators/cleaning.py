@@ -36,20 +36,21 @@ def parse_measures(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return raw.withColumns({name: parsed_number(raw, name) for name in [roles.target, *floats]})
 
 
-def parse_panel(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """The same rows with a typed date and measures. Whatever cannot be read becomes null."""
-    require_columns(raw, roles.required)
-    return parse_measures(raw, roles).withColumn(roles.date, parsed_date(raw, roles))
-
-
-def preprocess(raw: DataFrame, roles: Roles = Roles(), strict: bool = False) -> DataFrame:
-    """Like ``parse_panel``, but an unreadable target becomes 0 and is flagged in ``<target>_defaulted``.
+def parse_panel(raw: DataFrame, roles: Roles = Roles(), strict: bool = False) -> DataFrame:
+    """The same rows with a typed date and measures. Whatever cannot be read becomes null.
 
-    With ``strict``, a missing or unreadable date is an error.
+    With ``strict``, a missing or unreadable date is an error instead.
     """
-    rows = parse_panel(raw, roles)
+    require_columns(raw, roles.required)
+    rows = parse_measures(raw, roles).withColumn(roles.date, parsed_date(raw, roles))
     if strict and (n_bad := rows.where(F.col(roles.date).isNull()).count()):
         raise ValueError(f"{n_bad} rows have an unreadable {roles.date}")
+    return rows
+
+
+def preprocess(raw: DataFrame, roles: Roles = Roles(), strict: bool = False) -> DataFrame:
+    """Like ``parse_panel``, but an unreadable target becomes 0 and is flagged in ``<target>_defaulted``."""
+    rows = parse_panel(raw, roles, strict)
     target = F.col(roles.target)
     return rows.withColumns(
         {roles.target: F.coalesce(target, F.lit(0.0)), f"{roles.target}_defaulted": target.isNull()}

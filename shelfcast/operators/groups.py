@@ -155,7 +155,10 @@ class SplitGroups(Groups):
         return _broadcast_onto(rows, percentiles, self.keys)
 
     def attach(self, rows, per_group):
-        return _broadcast_onto(rows, per_group.where(self.is_member), self.keys)
+        # A key's hash depends on its type, and a null key matches nothing in a join.
+        same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys}
+        members = per_group.withColumns(same_types).dropna(subset=self.keys).where(self.is_member)
+        return _broadcast_onto(rows, members, self.keys)
 
 
 def _broadcast_onto(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

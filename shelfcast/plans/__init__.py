@@ -1,6 +1,8 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-They bind the operators and jobs to the tables of ``shelfcast.sources.tables``. Whatever they store goes
-to a fresh path under ``spark.checkpoint.dir``; call the jobs directly to choose the paths yourself.
+They bind the operators and jobs to the tables of ``shelfcast.sources.tables``. Those that keep a table
+also take a ``store_dir``: run again with the same one, they resume or update what is there. Without it,
+they start afresh under ``spark.checkpoint.dir``.
+
 Beside each module, ``<module>_sql`` states the expected results in DuckDB's SQL, for the tests.
 """

@@ -31,10 +31,11 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.rolling_origin_backtest(demand_panel(spark, data_dir).measure())
 
 
-def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_metrics(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Each published run's MAE and WAPE per horizon and overall, stored as CSV and read back."""
     pairs = accuracy.pair_with_actuals(issued_forecasts(spark, data_dir), demand_panel(spark, data_dir))
-    return replace_csv(accuracy.horizon_metrics(pairs, ["run_id"]), fresh_path(spark, "horizon-metrics"))
+    metrics = accuracy.horizon_metrics(pairs, ["run_id"])
+    return replace_csv(metrics, store_dir or fresh_path(spark, "horizon-metrics"))
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

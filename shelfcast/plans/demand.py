@@ -11,10 +11,10 @@ from shelfcast.sources.tables import demand_panel, order_lines
 from shelfcast.sources.versions import replace_table
 
 
-def panel_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_from_order_lines(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Turn order lines into a stored, balanced monthly panel per supplier and product type."""
     sales = completion.monthly_sales(order_lines(spark, data_dir))
-    return replace_table(completion.zero_filled(sales), fresh_path(spark, "order-panel"))
+    return replace_table(completion.zero_filled(sales), store_dir or fresh_path(spark, "order-panel"))
 
 
 def fill_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

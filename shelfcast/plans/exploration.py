@@ -69,9 +69,9 @@ def approx_volume_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_percentiles(demand_panel(spark, data_dir))
 
 
-def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_cardinality(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Per month, the estimated stores, products and series that sold anything in the trailing year."""
-    return update_key_counts(demand_panel(spark, data_dir), fresh_path(spark, "key-sketches"))
+    return update_key_counts(demand_panel(spark, data_dir), store_dir or fresh_path(spark, "key-sketches"))
 
 
 def spike_stats(spark: SparkSession, data_dir: str) -> DataFrame:

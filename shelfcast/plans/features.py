@@ -75,11 +75,11 @@ def store_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(stores.roles.target, *table.inputs, *table.labels)
 
 
-def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_profile(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Each series' scale, variability, activity and age over the training months, stored and read back."""
     panel = demand_panel(spark, data_dir).measure()
     fitted = profile.fit_profile(panel, splits.DateSplit.for_training(panel).train_end)
-    return replace_table(fitted, fresh_path(spark, "series-profile"))
+    return replace_table(fitted, store_dir or fresh_path(spark, "series-profile"))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

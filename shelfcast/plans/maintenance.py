@@ -13,29 +13,29 @@ from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
 
 
-def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_csv_export(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the panel as the CSV that the train, forecast and exploration jobs take, and read it back."""
-    return replace_csv(demand_panel(spark, data_dir).rows, fresh_path(spark, "panel-export"))
+    return replace_csv(demand_panel(spark, data_dir).rows, store_dir or fresh_path(spark, "panel-export"))
 
 
-def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_upsert(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the history, merge new months, corrections and withdrawals into it, and return it."""
-    history = History(spark, fresh_path(spark, "history"))
+    history = History(spark, store_dir or fresh_path(spark, "history"))
     history.open_with(demand_panel(spark, data_dir))
     history.merge(panel_updates(spark, data_dir))
     return history.months()
 
 
-def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_feature_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the lag features, refresh the series that the feed touches, and return the rows that change."""
-    features = LagFeatures(spark, fresh_path(spark, "lag-features"))
+    features = LagFeatures(spark, store_dir or fresh_path(spark, "lag-features"))
     features.open_with(demand_panel(spark, data_dir))
     return features.refresh(winning_updates(panel_updates(spark, data_dir)))
 
 
-def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_forecasts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load all finished runs into the table of current forecasts, and return it."""
-    published = PublishedForecasts(spark, fresh_path(spark, "published"))
+    published = PublishedForecasts(spark, store_dir or fresh_path(spark, "published"))
     published.publish(issued_forecasts(spark, data_dir), model_runs(spark, data_dir))
     return published.read()
 

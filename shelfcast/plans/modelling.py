@@ -69,10 +69,10 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.forecaster.forecast_with_fallback(run.origins)
 
 
-def monthly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_forecast_cycle(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Retrain and forecast as of each of the last two months, and return the central forecast table."""
     panel = _panel(spark, data_dir)
-    return run_cycle(panel, fresh_path(spark, "cycle"), panel.calendar[-2:], QUICK_TRAINING)
+    return run_cycle(panel, store_dir or fresh_path(spark, "cycle"), panel.calendar[-2:], QUICK_TRAINING)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

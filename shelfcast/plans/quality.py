@@ -74,9 +74,9 @@ def preprocess_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.preprocess(panel_staging(spark, data_dir))
 
 
-def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_quarantine(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store a clean panel and a quarantine, and return the verdict on every row as read back from them."""
-    stored = validate_staged(panel_staging(spark, data_dir), fresh_path(spark, "validated"))
+    stored = validate_staged(panel_staging(spark, data_dir), store_dir or fresh_path(spark, "validated"))
     accepted = stored.accepted.withColumn("verdict", F.lit(cleaning.ACCEPTED))
     roles = Roles()
     return accepted.unionByName(cleaning.parse_panel(stored.quarantine)).select(
@@ -84,9 +84,9 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load uploaded CSV files with differing headers into one typed table, setting bad lines aside."""
-    return ingest_uploads(panel_csv_lines(spark, data_dir), fresh_path(spark, "uploads")).accepted
+    return ingest_uploads(panel_csv_lines(spark, data_dir), store_dir or fresh_path(spark, "uploads")).accepted
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,34 +16,34 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, "panel_updates"), UPDATE_SCHEMA)
 
 
-def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_panel_upsert(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The current version of every month reported on the feed."""
-    return CurrentMonths(spark, fresh_path(spark, "current-months")).catch_up(_feed(spark, data_dir))
+    return CurrentMonths(spark, store_dir or fresh_path(spark, "current-months")).catch_up(_feed(spark, data_dir))
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Totals per product and month, with corrected and withdrawn volume taken back."""
-    return MonthlyTotals(spark, fresh_path(spark, "monthly-totals")).catch_up(_feed(spark, data_dir))
+    return MonthlyTotals(spark, store_dir or fresh_path(spark, "monthly-totals")).catch_up(_feed(spark, data_dir))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Redeliveries, late reports, missing fields and impossible values on the feed, per day."""
-    return FeedQuality(spark, fresh_path(spark, "feed-quality")).catch_up(_feed(spark, data_dir))
+    return FeedQuality(spark, store_dir or fresh_path(spark, "feed-quality")).catch_up(_feed(spark, data_dir))
 
 
-def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_accuracy(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The errors of published forecasts against the actuals on the feed."""
-    view = ForecastAccuracy(spark, fresh_path(spark, "live-accuracy"), issued_forecasts(spark, data_dir))
+    view = ForecastAccuracy(spark, store_dir or fresh_path(spark, "live-accuracy"), issued_forecasts(spark, data_dir))
     return view.catch_up(_feed(spark, data_dir))
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spike_alerts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The reported volumes that exceed the spike threshold of their series."""
-    view = SpikeAlerts(spark, fresh_path(spark, "spike-alerts"), demand_panel(spark, data_dir))
+    view = SpikeAlerts(spark, store_dir or fresh_path(spark, "spike-alerts"), demand_panel(spark, data_dir))
     return view.catch_up(_feed(spark, data_dir))
 
 
-def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_state(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Every series' latest month, recent level and current run of zeros, from the panel as a stream."""
     rows = file_stream(spark, table_path(data_dir, "demand_panel"), PANEL_SCHEMA)
-    return SeriesState(spark, fresh_path(spark, "series-state")).catch_up(rows)
+    return SeriesState(spark, store_dir or fresh_path(spark, "series-state")).catch_up(rows)

@@ -169,3 +169,12 @@ def test_a_ready_made_query_from_the_command_line(spark, small_dir, tmp_path, ca
     main(["query", "season_totals", "--data-dir", small_dir, "--output-path", str(tmp_path / "seasons")])
     assert "winter" in capsys.readouterr().out
     assert_same_table(spark.read.parquet(str(tmp_path / "seasons")), run_sql(exploration_sql.SEASON_TOTALS, small_dir))
+
+
+def test_a_query_that_is_given_its_folder_resumes_there(spark, awkward_dir, tmp_path):
+    options = ["--data-dir", awkward_dir, "--store-dir", str(tmp_path)]
+    for _ in range(2):
+        main(["query", "stream_quality_monitor", *options])
+    assert len(list(VersionedFolder(spark, tmp_path / "days").versions())) == 1
+    with pytest.raises(SystemExit, match="takes no --store-dir"):
+        main(["query", "season_totals", *options])

@@ -14,7 +14,7 @@ from shelfcast.operators.spikes import spike_stats
 from shelfcast.plans import accuracy, demand, exploration, features
 from shelfcast.settings import HISTORY_ONLY
 from shelfcast.sources.tables import demand_panel
-from tests.helpers import assert_same_table, final_plan
+from tests.helpers import assert_same_table, final_plan, frame
 
 
 def origins(spark, data_dir):
@@ -82,3 +82,10 @@ def test_only_the_large_groups_count_as_hot(spark, awkward_dir, split_groups_abo
 def test_estimated_sizes_tell_groups_on_either_side_of_the_default_limit_apart(spark):
     rows = spark.range(600_000).selectExpr("CASE WHEN id < 120000 THEN NULL WHEN id < 200000 THEN 0 ELSE id END AS key")
     assert rows.where(Grouping.measure(rows, ["key"]).is_hot).distinct().collect() == [(None,)]
+
+
+def test_attaching_to_hot_groups_is_a_plain_left_join(spark, split_groups_above):
+    split_groups_above(2)
+    rows = frame(spark, [(key,) for key in [1] * 5 + [None] * 5 + [2, 3]], "key int")
+    lookup = frame(spark, [(1, "hot"), (2, "ordinary"), (None, "keyless")], "key bigint, label string")
+    assert_same_table(Grouping.measure(rows, ["key"]).attach(rows, lookup), rows.join(lookup, "key", "left"))

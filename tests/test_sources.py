@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 
 from shelfcast.sources import scratch
 from shelfcast.sources.csv import csv_export, csv_panel, write_csv
-from shelfcast.sources.tables import demand_panel
+from shelfcast.sources.panels import open_panel
+from shelfcast.sources.tables import demand_panel, table_path
 from shelfcast.sources.versions import DELETED, FULL, KeyedTable, VersionedFolder, read_table, replace_table
 from tests.helpers import assert_same_table, frame, month, stopping_before_commit
 
@@ -20,6 +21,13 @@ def test_a_panel_survives_its_csv_export(spark, request, folder, multiline):
         assert_same_table(panel.rows, rows)
 
 
+def test_a_parquet_history_is_read_in_place(spark, awkward_dir):
+    with open_panel(spark, table_path(awkward_dir, "demand_panel")) as panel:
+        assert_same_table(panel.rows, demand_panel(spark, awkward_dir).rows)
+    with pytest.raises(ValueError, match="unreadable date"):
+        open_panel(spark, table_path(awkward_dir, "panel_staging"))
+
+
 def test_awkward_text_survives_csv(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', "a,b", "#", "\\", "\\N", "NA", "null", "a\nb", "a\r\nb", "a\rb", "\t"]
     rows = frame(spark, [(text, place) for place, text in enumerate(texts)], "text string, place int").coalesce(1)
