@@ -82,7 +82,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs ranked by what they contribute to each horizon's model."""
-    return experiments.feature_importance(spark, train(_panel(spark, data_dir), QUICK_TRAINING).forecaster.models)
+    return experiments.feature_importance(train(_panel(spark, data_dir), QUICK_TRAINING))
 
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from shelfcast.sources import files
 
@@ -114,7 +115,9 @@ class KeyedTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"no finished output under {self.folder.root}")
-        *pending, full = [self.spark.read.parquet(version.path) for version in live]
+        full = self.spark.read.parquet(live[-1].path)
+        schema = StructType([*full.schema, StructField(DELETED, BooleanType())])
+        pending = [self.spark.read.schema(schema).parquet(version.path) for version in live[:-1]]
         return self._overlay(full, self._newest_per_key(pending)) if pending else full
 
     def matching(self, wanted: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import importlib.util
 import math
 from contextlib import contextmanager
 from datetime import date
+from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
@@ -67,12 +68,17 @@ def read_pandas(data_dir, name):
     return run_sql(f"SELECT * FROM {name}", data_dir).to_pandas()
 
 
+@cache
+def _tables_of(data_dir):
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}', can_have_nan = true)")
+    return connection
+
+
 def run_sql(sql, data_dir):
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}', can_have_nan = true)")
-        return connection.sql(sql).to_arrow_table()
+    return _tables_of(data_dir).sql(sql).to_arrow_table()
 
 
 def _plain(table):

@@ -5,12 +5,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import BoosterSettings, Panel, TrainingSettings
 from shelfcast.models import experiments
+from shelfcast.models.boosting import error_shares, fit_booster, with_vectors
 from shelfcast.models.forecaster import train
 from shelfcast.models.two_stage import sporadic_samples, two_stage_forecast
 from shelfcast.plans import features_sql, modelling
+from shelfcast.session import concurrently
 from shelfcast.settings import HISTORY_ONLY, QUICK_TRAINING
 from shelfcast.sources.tables import demand_panel
 from tests.helpers import assert_same_table, by_key, month, panel_of, read_pandas, run_sql
@@ -28,6 +31,19 @@ def run(spark, medium_dir):
     return train(demand_panel(spark, medium_dir), QUICK_TRAINING)
 
 
+@pytest.fixture(scope="module")
+def reports(spark, medium_dir):
+    """The experiments, run side by side as each leaves most cores idle."""
+    queries = [
+        modelling.model_backtest,
+        modelling.target_transform_comparison,
+        modelling.validation_tuning,
+        modelling.outlier_strategy_comparison,
+        modelling.feature_set_comparison,
+    ]
+    return dict(concurrently(spark, lambda query: (query.__name__, query(spark, medium_dir)), queries))
+
+
 @pytest.fixture(scope="module")
 def samples(medium_dir):
     table = run_sql(features_sql.TRAINING_TABLE, medium_dir).to_pandas()
@@ -49,8 +65,16 @@ def test_holdout_predictions_beat_the_previous_volume(run, samples):
     assert wape(predicted["y_true"], predicted["y_pred"]) < 0.9 * wape(predicted["y_true"], predicted["lag_1"])
 
 
-def test_the_level_of_a_series_matters_most(spark, run):
-    for _, ranking in experiments.feature_importance(spark, run.forecaster.models).toPandas().groupby("horizon"):
+def test_importance_is_the_share_of_the_squared_error_removed(spark):
+    rows = spark.range(4).selectExpr("id % 2 AS strong", "id div 2 AS weak", "0 AS constant")
+    vectors, label = with_vectors(rows, rows.columns), 3.0 * F.col("strong") + F.col("weak")
+    stumps = BoosterSettings(trees=2, learning_rate=1, leaves=2, column_fraction=1, min_leaf_rows=1)
+    assert error_shares(fit_booster(vectors, label, stumps), vectors, label) == pytest.approx([0.9, 0.1, 0])
+    assert error_shares(fit_booster(vectors, F.lit(1.0), stumps), vectors, F.lit(1.0)) == [0, 0, 0]
+
+
+def test_the_level_of_a_series_matters_most(run):
+    for _, ranking in experiments.feature_importance(run).toPandas().groupby("horizon"):
         ranking = ranking.sort_values("place")
         assert ranking["place"].tolist() == list(range(1, 34))
         assert ranking["importance"].is_monotonic_decreasing
@@ -86,16 +110,16 @@ def test_many_small_steps_learn_a_seasonal_pattern(spark):
     assert scores["overall"].wape < 0.05
 
 
-def test_backtest_keeps_up_with_the_last_value(spark, medium_dir):
-    scores = modelling.model_backtest(spark, medium_dir).toPandas()
+def test_backtest_keeps_up_with_the_last_value(reports, medium_dir):
+    scores = reports["model_backtest"].toPandas()
     last_date = read_pandas(medium_dir, "demand_panel")["date"].max()
     expected = {(month(-back, last_date), horizon) for back in (4, 8, 12) for horizon in HORIZONS}
     assert set(zip(scores["cutoff"], scores["horizon"])) == expected
     assert scores["wape"].mean() < scores["baseline_wape"].mean()
 
 
-def test_both_target_transforms_beat_the_previous_volume(spark, medium_dir, samples, naive_wapes):
-    scores = modelling.target_transform_comparison(spark, medium_dir).toPandas().sort_values("horizon")
+def test_both_target_transforms_beat_the_previous_volume(reports, samples, naive_wapes):
+    scores = reports["target_transform_comparison"].toPandas().sort_values("horizon")
     assert set(scores["n_train_samples"]) == {len(samples["train"])}
     assert set(scores["target_transform"]) == {"log1p", "none"}
     for _, variant in scores.groupby("target_transform"):
@@ -103,26 +127,26 @@ def test_both_target_transforms_beat_the_previous_volume(spark, medium_dir, samp
         assert variant["wape"].mean() < np.mean(naive_wapes)
 
 
-def test_only_the_winner_of_the_tuning_is_tested(spark, medium_dir, naive_wapes):
-    winner, *others = modelling.validation_tuning(spark, medium_dir).orderBy("val_wape", "candidate").collect()
+def test_only_the_winner_of_the_tuning_is_tested(reports, naive_wapes):
+    winner, *others = reports["validation_tuning"].orderBy("val_wape", "candidate").collect()
     assert winner.chosen and winner.test_wape < np.mean(naive_wapes)
     assert [(row.chosen, row.test_wape) for row in others] == [(False, None)] * 2
     assert len({row.settings for row in (winner, *others)}) == 3
 
 
-def test_outlier_strategies(spark, medium_dir, run, samples, naive_wapes):
+def test_outlier_strategies(reports, medium_dir, run, samples, naive_wapes):
     rows = read_pandas(medium_dir, "demand_panel")
     q1, q3 = (rows[rows["date"] <= run.split.train_end].groupby(KEYS)["volume"].quantile(q) for q in (0.25, 0.75))
     capped = samples["train"].join((q3 + 3 * (q3 - q1))[q3 > q1].rename("cap"), on=KEYS).query("y_h4 > cap")
 
-    scores = by_key(modelling.outlier_strategy_comparison(spark, medium_dir), "strategy")
+    scores = by_key(reports["outlier_strategy_comparison"], "strategy")
     n_capped = {strategy: row.n_capped for strategy, row in scores.items()}
     assert n_capped == {"plain": 0, "robust_loss": 0, "winsorized": len(capped)}
     assert all(row.wape < naive_wapes[-1] for row in scores.values())
 
 
-def test_feature_sets(spark, medium_dir, naive_wapes):
-    scores = by_key(modelling.feature_set_comparison(spark, medium_dir), "feature_set")
+def test_feature_sets(reports, naive_wapes):
+    scores = by_key(reports["feature_set_comparison"], "feature_set")
     assert [scores[name].n_inputs for name in ("standard", "without_price", "with_embeddings")] == [33, 31, 49]
     assert len(scores) == 7
     assert all(row.wape < naive_wapes[-1] for row in scores.values())
