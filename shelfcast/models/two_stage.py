@@ -62,12 +62,12 @@ def two_stage_forecast(panel: Panel, trees: int = 20, depth: int = 6, seed: int
 
     stages = dict.fromkeys(["p_sale", "size_multiple"])
     if samples.counts[TRAIN]:
-        with samples.training_set() as data:
-            stages["p_sale"], stages["size_multiple"] = together(
-                panel.spark,
-                lambda: fit(data.vectors, sold.cast("double"), "p_sale"),
-                lambda: fit(data.vectors.where(sold), F.col("multiple"), "size_multiple"),
-            )
+        data = samples.training_set()
+        stages["p_sale"], stages["size_multiple"] = together(
+            panel.spark,
+            lambda: fit(data.vectors, sold.cast("double"), "p_sale"),
+            lambda: fit(data.vectors.where(sold), F.col("multiple"), "size_multiple"),
+        )
 
     scored = with_vectors(samples.part(TEST), samples.inputs)
     for output, model in stages.items():

@@ -1,7 +1,7 @@
 """Training, forecasting and model experiments.
 
-Every query fits its own models, with ``QUICK_TRAINING``. The same panel always gives the same models,
-so their results agree with one another.
+Every query fits its own models, with ``QUICK_TRAINING``. The same panel on the same number of cores
+gives the same models, so their results agree with one another.
 """
 
 from __future__ import annotations

@@ -69,12 +69,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy of the rows for the length of the block, so that each pass reads only its columns."""
     with temporary_folder(rows.sparkSession, "staged") as folder:
         yield write_parquet(rows, f"{folder}/rows")
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached for the length of the block. A lost partition is rebuilt from its lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
