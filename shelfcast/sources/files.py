@@ -29,16 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file. Fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. Fails if it exists."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a JSON document. Fails if it exists."""
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
