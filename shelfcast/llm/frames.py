@@ -87,4 +87,6 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The ``packed`` columns and the results. A result takes the place of a column of the same name."""
     names = rows.schema["row"].dataType.names
     kept = {name.lower() if name.lower() in results else name: F.col("row").getField(name) for name in names}
-    return rows.select(*named({**kept, **results}))
+    # The results are computed first, or their expressions could mistake an unpacked column for a working one.
+    computed = rows.select("row", *[value.alias(f"_{name}") for name, value in results.items()])
+    return computed.select(*named(kept | {name: F.col(f"_{name}") for name in results}))
