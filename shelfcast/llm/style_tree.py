@@ -10,7 +10,7 @@ branches that the markup itself sets apart from the article, and lists of links,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -165,21 +165,29 @@ def _describe(page: Page) -> dict:
     return {"nodes": described, "styles": sorted({(node.key, node.style) for node in nodes}), "blocks": blocks}
 
 
-def _branch_importance(tree: list[dict], content: list[float], attenuation: float) -> list[float]:
-    """For each node, the highest composite importance of it or of anything below it."""
+def _composite_importance(tree: list[dict], content: list[float], attenuation: float) -> list[float]:
+    """For each branch, its node's presentation blended with its text and its sub-branches, weighed by their sizes."""
     chars = [node["chars"] for node in tree]
     weighted = [node["chars"] * value for node, value in zip(tree, content)]
-    highest = list(content)
+    composite = [0.0] * len(tree)
     for index, node in reversed(list(enumerate(tree))):
         if chars[index]:
             inherited = attenuation ** node["styles"]
-            composite = (1 - inherited) * node["presentation"] + inherited * weighted[index] / chars[index]
-            highest[index] = max(highest[index], composite)
-            if index:
-                chars[node["parent"]] += chars[index]
-                weighted[node["parent"]] += composite * chars[index]
-                highest[node["parent"]] = max(highest[node["parent"]], highest[index])
-    return highest
+            composite[index] = (1 - inherited) * node["presentation"] + inherited * weighted[index] / chars[index]
+        if index:
+            chars[node["parent"]] += chars[index]
+            weighted[node["parent"]] += composite[index] * chars[index]
+    return composite
+
+
+def _lineage(tree: list[dict], indices: Iterable[int]) -> set[int]:
+    """These nodes and all their ancestors."""
+    found = set()
+    for index in indices:
+        while index >= 0 and index not in found:
+            found.add(index)
+            index = tree[index]["parent"]
+    return found
 
 
 def _inherit(tree: list[dict], marks: list[bool]) -> list[bool]:
@@ -202,13 +210,11 @@ def _heaviest(tree: list[dict], is_excluded: list[bool]) -> int:
 def _set_apart(tree: list[dict]) -> list[bool]:
     """The nodes that the markup excludes: those aside, and all outside an article that holds the title or most text."""
     is_aside = _inherit(tree, [node["is_aside"] for node in tree])
-    around, index = set(), _heaviest(tree, is_aside)
-    while index >= 0:
-        around.add(index)
-        index = tree[index]["parent"]
+    around = _lineage(tree, [_heaviest(tree, is_aside)])
     articles = {index for index, node in enumerate(tree) if node["is_article"] and not is_aside[index]}
     titled = {index for index in articles if tree[index]["has_title"]}
-    chosen = titled & around or titled or articles & around
+    innermost = titled - _lineage(tree, [tree[index]["parent"] for index in titled])
+    chosen = innermost & around or innermost or articles & around
     if not chosen:
         return is_aside
     parent = tree[max(chosen)]["parent"]
@@ -221,17 +227,17 @@ def _kept_nodes(tree: list[dict], settings: ExtractionSettings) -> list[bool]:
     is_excluded = _set_apart(tree) if settings.use_markup else [False] * len(tree)
     is_menu = [settings.use_markup and node["is_links"] for node in tree]
     content = [0 if is_excluded[index] or is_menu[index] else node["content"] for index, node in enumerate(tree)]
-    importance = _branch_importance(tree, content, settings.attenuation)
-
+    composite = _composite_importance(tree, content, settings.attenuation)
     main = _heaviest(tree, is_excluded)
+    wrappers = _lineage(tree, [main])
     # Pages that are copies of each other make even the article look like a template.
-    is_informative = content[main] >= settings.threshold
-    # Tables and sections of the article have no names, and stay even if they repeat.
-    in_main = [index == main for index in range(len(tree))]
-    for index, node in enumerate(tree[1:], start=1):
-        in_main[index] |= main > 0 and in_main[node["parent"]] and not node["is_named"]
-    return [
-        not is_excluded[index]
-        and (in_main[index] or not is_menu[index] and (importance[index] >= settings.threshold or not is_informative))
-        for index in range(len(tree))
-    ]
+    threshold = settings.threshold if content[main] >= settings.threshold else -1
+
+    kept, in_main = [], []
+    for index, node in enumerate(tree):
+        # Tables and sections of the article have no names, and stay even if they repeat.
+        in_main.append(index == main or (0 < main < index and in_main[node["parent"]] and not node["is_named"]))
+        # A branch that holds the article is always important, so its own text has to speak for itself.
+        importance = content[index] if index in wrappers else max(content[index], composite[index])
+        kept.append(not is_excluded[index] and (in_main[index] or (importance >= threshold and not is_menu[index])))
+    return kept
