@@ -35,7 +35,7 @@ _SPELLED_LETTERS = 3
 # Longer runs of letters are scored like any word, but are not learned from.
 _MAX_EXAMPLE_LETTERS = 64
 
-# A word with this many toxic texts for each clean one is also taught with a foreign letter inside.
+# A word with this many toxic texts for each clean one is surely an insult.
 _SURE_TEXTS = 8
 
 _COMMON_WORDS = 500
@@ -201,24 +201,29 @@ def _count_witnesses(terms: Terms, labels: np.ndarray, machine: WordMachine | No
     return pa.record_batch({**columns, "margin": margins}).filter(counts.any(axis=1))
 
 
+def _variations(suspects: Counts) -> tuple[Counts, Counts]:
+    """Sure insults with a foreign letter inside, as toxic as the insults, and their halves, which are harmless."""
+    disguises, halves = {}, {}
+    for word, (toxic, clean) in suspects.items():
+        if toxic >= _SURE_TEXTS * (clean + 1):
+            disguises |= {f"{word[:cut]}_{word[cut:]}": (toxic, 0) for cut in range(1, len(word))}
+            half = len(word) // 2
+            halves |= {part: (0, toxic) for size in (half, half + 1) for part in (word[:size], word[-size:])}
+    return disguises, halves
+
+
 def _fit(examples: Counts, suspects: Counts, previous: WordMachine, settings: ToxicitySettings) -> WordMachine:
-    """The landmarks are the suspects, and the examples on which the previous machine loses most."""
+    """The landmarks are the suspects, and the words on which the previous machine loses most."""
+    disguises, halves = _variations(suspects)
+    examples = halves | examples | disguises
     words, counts = list(examples), np.array(list(examples.values()), float)
     # A word weighs the root of its count, or the most common ones would decide everything.
     weights = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
     margins = previous.margins(pa.array(words, pa.string()))
     pull = weights[:, 0] * np.maximum(1 - margins, 0) - weights[:, 1] * np.maximum(1 + margins, 0)
-    hardest = [words[index] for index in np.argsort(-np.abs(pull), kind="stable")]
+    hardest = [words[index] for index in np.argsort(-np.abs(pull), kind="stable") if words[index] not in disguises]
     landmarks = list(dict.fromkeys([*suspects, *hardest]))[: settings.landmarks]
-
-    disguised = {
-        f"{word[:cut]}_{word[cut:]}": (math.sqrt(toxic), 0)
-        for word, (toxic, clean) in suspects.items()
-        if toxic >= _SURE_TEXTS * (clean + 1)
-        for cut in range(1, len(word))
-    }
-    weights = np.vstack([weights, *disguised.values()])
-    return fit_machine(settings.kernel, landmarks, [*words, *disguised], settings.cost * weights)
+    return fit_machine(settings.kernel, landmarks, words, settings.cost * weights)
 
 
 def _pool(machine: WordMachine, texts: pa.Array) -> np.ndarray:
