@@ -16,24 +16,27 @@ from shelfcast.jobs.forecasting import run_forecast
 from shelfcast.jobs.training import run_training
 from shelfcast.plans.catalog import catalog
 from shelfcast.session import build_session
-from shelfcast.settings import QUICK_BOOSTER, TARGET_TRANSFORMS, BoosterSettings, TrainingSettings
+from shelfcast.settings import QUICK_BOOSTER, TARGET_TRANSFORMS, BoosterSettings, training_with
 from shelfcast.sources.files import write_parquet
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
-_BOOSTER_OPTIONS = {"trees": int, "learning_rate": float, "leaves": int}
+_BOOSTER_OPTIONS = {"trees": int, "learning_rate": float, "leaves": int, "min_gain": float}
+
+
+def _booster_changes(options: Namespace) -> dict[str, float]:
+    return {name: getattr(options, name) for name in _BOOSTER_OPTIONS if getattr(options, name) is not None}
 
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit and evaluate one model per horizon, and store what a forecast run needs."""
-    given = {name: getattr(options, name) for name in _BOOSTER_OPTIONS if getattr(options, name) is not None}
-    booster = replace(QUICK_BOOSTER if options.quick else BoosterSettings(), **given)
+    booster = replace(QUICK_BOOSTER if options.quick else BoosterSettings(), **_booster_changes(options))
     return run_training(
         spark,
         options.data_path,
         options.artifacts_dir,
         options.target_transform,
-        settings=TrainingSettings(booster=booster),
+        settings=training_with(booster),
         multiline=options.multiline,
     )
 
@@ -57,6 +60,10 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
         if "store_dir" not in signature(chosen).parameters:
             raise SystemExit(f"{options.name} takes no --store-dir")
         chosen = partial(chosen, store_dir=options.store_dir)
+    if changes := _booster_changes(options):
+        if "booster" not in signature(chosen).parameters:
+            raise SystemExit(f"{options.name} takes no booster settings")
+        chosen = partial(chosen, booster=replace(signature(chosen).parameters["booster"].default, **changes))
     result = chosen(spark, options.data_dir)
     return write_parquet(result, options.output_path) if options.output_path else result
 
@@ -74,12 +81,14 @@ def _parser() -> ArgumentParser:
     history.add_argument("--data-path", required=True, help="the full history: a CSV or .parquet file or folder")
     history.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
 
-    training = add(train, history)
+    booster = ArgumentParser(add_help=False)
+    for name, kind in _BOOSTER_OPTIONS.items():
+        booster.add_argument(f"--{name.replace('_', '-')}", type=kind, help="overrides this booster setting")
+
+    training = add(train, history, booster)
     training.add_argument("--artifacts-dir", required=True, help="folder that receives the run")
     training.add_argument("--target-transform", choices=TARGET_TRANSFORMS, help="scale of the labels (default: log1p)")
-    training.add_argument("--quick", action="store_true", help="a few deep trees instead of 2000 small steps")
-    for name, kind in _BOOSTER_OPTIONS.items():
-        training.add_argument(f"--{name.replace('_', '-')}", type=kind, help="overrides this booster setting")
+    training.add_argument("--quick", action="store_true", help="a few long steps instead of 2000 small ones")
 
     forecasting = add(predict, history)
     forecasting.add_argument("--artifacts-dir", required=True, help="folder of an earlier training run")
@@ -87,7 +96,7 @@ def _parser() -> ArgumentParser:
 
     add(explore, history).add_argument("--report-dir", required=True, help="folder that receives the reports")
 
-    querying = add(query)
+    querying = add(query, booster)
     querying.add_argument("name", choices=catalog(), metavar="name", help="one of: %(choices)s")
     querying.add_argument("--data-dir", required=True, help="folder with the tables as <name>.parquet")
     querying.add_argument("--store-dir", help="folder in which the query keeps its tables from run to run")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-# Characters that model input names cannot hold: brackets, braces, colon, comma, space, dot and backtick.
-_UNSAFE_CHARACTERS = re.compile(r"[\[\]{}:, .`]")
+# Characters that other tools refuse in the names of model inputs: brackets, braces, colon, comma and space.
+_UNSAFE_CHARACTERS = re.compile(r"[\[\]{}:, ]")
 
 
 def quoted(name: str) -> str:

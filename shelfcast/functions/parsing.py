@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"[ T](?:[01][0-9]|2[0-3])(?::[0-5][0-9]){1,2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_ISO_DATE = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}(?:-[0-9]{{2}}(?:{_TIME})?)?\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -16,6 +18,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def parse_date(text: Column) -> Column:
+    """A real month written as YYYY-MM, or a day written as YYYY-MM-DD with or without a time."""
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number; a sign, an exponent and outer spaces are allowed."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

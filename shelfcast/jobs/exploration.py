@@ -12,13 +12,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import as_rows
 from shelfcast.operators import baselines, distribution, overview, quality, series, spikes, trends
 from shelfcast.operators.panel import Panel
 from shelfcast.session import concurrently, together
 from shelfcast.settings import Roles
+from shelfcast.sources.csv import CsvPanel
 from shelfcast.sources.files import write_parquet
 from shelfcast.sources.panels import open_panel
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.versions import finished_path, replacing
 
 # The findings and checks that the headline repeats, with their names there.
 _HEADLINE_GAPS = {"has_missing_month": "series_with_gaps"}
@@ -71,9 +73,16 @@ def _reports(panel: Panel) -> list[Report]:
     ]
     if {roles.discount, roles.arrival} <= set(panel.rows.columns):
         reports.append(Report("invalid_discounts", lambda p: quality.invalid_discounts(p.rows, roles)))
+    if isinstance(panel, CsvPanel):
+        reports.append(Report("file_faults", _file_faults))
     return reports
 
 
+def _file_faults(panel: CsvPanel) -> DataFrame:
+    counts = [{"fault": F.lit(name), "n_rows": F.lit(count).cast("bigint")} for name, count in panel.faults.items()]
+    return panel.spark.range(1).select(as_rows(counts))
+
+
 def _store(
     spark: SparkSession, reports: Sequence[Report], source: Panel | DataFrame, folder: str
 ) -> dict[str, DataFrame]:
@@ -103,7 +112,7 @@ def _headline(shape: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def explore(panel: Panel, report_dir: str) -> DataFrame:
-    """Store all reports as the newest version of ``report_dir``, and return one row of headline findings.
+    """Store all reports in ``report_dir``, in place of an earlier study, and return one row of headline findings.
 
     Fails if a series key is null.
     """
@@ -111,20 +120,25 @@ def explore(panel: Panel, report_dir: str) -> DataFrame:
     # Measuring now keeps the reports, which run side by side, from each doing it.
     together(spark, lambda: quality.require_keys(panel.rows, panel.roles), panel.measure)
 
-    with VersionedFolder(spark, report_dir).new_version() as folder:
+    with replacing(spark, report_dir) as folder:
         stored = _store(spark, _reports(panel), panel, folder)
         shape = overview.overview(panel, stored["series_structure"], stored["date_totals"])
-        return write_parquet(_headline(write_parquet(shape, f"{folder}/overview"), stored), f"{folder}/headline")
+        write_parquet(_headline(write_parquet(shape, f"{folder}/overview"), stored), f"{folder}/headline")
+    return read_report(spark, report_dir, "headline")
 
 
 def run_exploration(
     spark: SparkSession, data_path: str, report_dir: str, *, roles: Roles = Roles(), multiline: bool = False
 ) -> DataFrame:
-    """``explore`` for a panel in CSV or Parquet. Unreadable dates become null and show up in the quality report."""
+    """``explore`` for a panel in CSV or Parquet.
+
+    Unreadable dates become null and show up in the quality report. ``file_faults`` counts them too, beside the
+    unreadable numbers and the malformed lines of a CSV file. Those lines are left out of the study.
+    """
     with open_panel(spark, data_path, roles, strict=False, multiline=multiline) as panel:
         return explore(panel, report_dir)
 
 
 def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
     """One table of the newest finished study."""
-    return spark.read.parquet(f"{VersionedFolder(spark, report_dir).current_path()}/{name}")
+    return spark.read.parquet(f"{finished_path(spark, report_dir)}/{name}")

@@ -6,38 +6,39 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.columns import quoted
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.samples import require_scorable, skipped
-from shelfcast.session import together
 from shelfcast.settings import Roles
 from shelfcast.sources.artifacts import load_forecaster
 from shelfcast.sources.csv import read_csv, write_csv
 from shelfcast.sources.panels import open_panel
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.versions import finished_path, replacing
 
 logger = logging.getLogger(__name__)
 
+# The underscore hides this subfolder from readers of the forecasts.
+SKIPPED_SERIES = "_skipped_series"
+
 
 def latest_forecaster(spark: SparkSession, artifacts_dir: str) -> Forecaster:
     """The forecaster of the newest training run that finished in ``artifacts_dir``."""
-    return load_forecaster(spark, VersionedFolder(spark, artifacts_dir).current_path())
+    return load_forecaster(spark, finished_path(spark, artifacts_dir))
 
 
 def forecast_and_store(panel: Panel, forecaster: Forecaster, output_path: str) -> DataFrame:
-    """Replace the CSV tables ``forecasts`` and ``skipped_series`` of ``output_path``; return the forecasts.
+    """Make the forecasts the CSV files of ``output_path``, list the other series below it, and return the forecasts.
 
-    Fails, leaving the earlier output current, if no series can be scored.
+    Fails, leaving the earlier output in place, if no series can be scored.
     """
     origins = require_scorable(forecaster.origins(panel))
-    with VersionedFolder(panel.spark, output_path).new_version() as folder:
-        forecasts, n_skipped = together(
-            panel.spark,
-            lambda: write_csv(forecaster.forecast(origins), f"{folder}/forecasts"),
-            lambda: write_csv(skipped(origins), f"{folder}/skipped_series").count(),
-        )
-    logger.info("Stored the forecasts in %s; %d series were skipped", folder, n_skipped)
-    return forecasts
+    forecasts = forecaster.forecast(origins)
+    with replacing(panel.spark, output_path) as folder:
+        write_csv(forecasts, folder)
+        write_csv(skipped(origins), f"{folder}/{SKIPPED_SERIES}")
+    logger.info("Stored the forecasts in %s; %d series were skipped", output_path, skipped(origins).count())
+    return read_csv(panel.spark, output_path, forecasts.schema)
 
 
 def run_forecast(
@@ -51,5 +52,5 @@ def run_forecast(
 
 def read_forecasts(spark: SparkSession, output_path: str, roles: Roles = Roles()) -> DataFrame:
     """The forecasts of the newest run that finished in ``output_path``."""
-    types = {**dict.fromkeys(roles.keys, "string"), "forecast_date": "date", "horizon": "int", "y_pred": "double"}
-    return read_csv(spark, f"{VersionedFolder(spark, output_path).current_path()}/forecasts", types, multiline=True)
+    keys = "".join(f"{quoted(key)} string, " for key in roles.keys)
+    return read_csv(spark, finished_path(spark, output_path), f"{keys}forecast_date date, horizon int, y_pred double")

@@ -9,8 +9,8 @@ from shelfcast.operators import updates as feed
 from shelfcast.operators.panel import Panel
 from shelfcast.session import together
 from shelfcast.settings import Roles
+from shelfcast.sources.keyed import DELETED, KeyedTable
 from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.versions import DELETED, KeyedTable
 
 
 class History:
@@ -18,7 +18,7 @@ class History:
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
         self.roles = roles
-        self.table = KeyedTable(spark, f"{root}/months", roles.cell)
+        self.table = KeyedTable(spark, f"{root}/months", roles.cell, period=roles.date, spread_by=[roles.store])
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", ["update_id"])
 
     def open_with(self, panel: Panel) -> None:
@@ -26,7 +26,7 @@ class History:
         self.table.upsert(feed.opening_history(panel), number=0)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates, writing only the months that change. Repeating it changes nothing."""
+        """Apply a batch of updates, rewriting only the partitions that change. Repeating it changes nothing."""
         changes = feed.history_changes(self.versions_of(updates), updates, self.roles)
         rejected = updates.where(feed.is_rejected(self.roles)).distinct()
         together(updates.sparkSession, lambda: self.table.upsert(changes), lambda: self.quarantine.upsert(rejected))
@@ -49,7 +49,7 @@ class LagFeatures:
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
         self.roles = roles
-        self.table = KeyedTable(spark, root, roles.cell)
+        self.table = KeyedTable(spark, root, roles.cell, spread_by=roles.keys)
 
     def open_with(self, panel: Panel) -> None:
         """Build and store the features of the whole panel, unless they are stored already."""
@@ -60,6 +60,6 @@ class LagFeatures:
 
         Pass the winners of a whole feed, or ``History.versions_of`` a batch that has just been merged.
         """
-        changes = checkpoint(feed.lag_changes(self.table.read(), months, self.roles))
+        changes = checkpoint(feed.lag_changes(self.table.around(months), months, self.roles))
         self.table.upsert(changes.withColumn(DELETED, F.col("change_type") == "delete").drop("change_type"))
         return changes

@@ -1,6 +1,6 @@
 """Letting new data in: sound rows go to a typed table, all others to a quarantine.
 
-Both tables are written as one version of the output folder. Readers therefore see each input row in
+Both tables replace those of the output folder together. Readers therefore see each input row in
 exactly one of them, also after a failed attempt or a rerun.
 """
 
@@ -15,9 +15,8 @@ from shelfcast.operators.cleaning import ACCEPTED, parse_panel, with_verdicts
 from shelfcast.operators.uploads import parse_lines
 from shelfcast.session import concurrently
 from shelfcast.settings import Roles
-from shelfcast.sources.files import write_parquet
 from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.versions import finished_path, replacing
 
 
 class Intake(NamedTuple):
@@ -29,15 +28,14 @@ class Intake(NamedTuple):
 
 def _store(intake: Intake, output_dir: str) -> Intake:
     spark = intake.accepted.sparkSession
-    with VersionedFolder(spark, output_dir).new_version() as folder:
-        return Intake(
-            *concurrently(spark, lambda name: write_parquet(getattr(intake, name), f"{folder}/{name}"), Intake._fields)
-        )
+    with replacing(spark, output_dir) as folder:
+        concurrently(spark, lambda name: getattr(intake, name).write.parquet(f"{folder}/{name}"), Intake._fields)
+    return read_intake(spark, output_dir)
 
 
 def read_intake(spark: SparkSession, output_dir: str) -> Intake:
     """The tables of the newest finished intake."""
-    folder = VersionedFolder(spark, output_dir).current_path()
+    folder = finished_path(spark, output_dir)
     return Intake(*[spark.read.parquet(f"{folder}/{name}") for name in Intake._fields])
 
 

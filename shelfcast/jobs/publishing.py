@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.publishing import current_forecasts, forecast_versions
 from shelfcast.settings import Roles
-from shelfcast.sources.versions import KeyedTable
+from shelfcast.sources.keyed import KeyedTable
 
 
 class PublishedForecasts:
@@ -14,7 +14,7 @@ class PublishedForecasts:
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
         self.roles = roles
-        self.table = KeyedTable(spark, root, [*roles.keys, "forecast_date"])
+        self.table = KeyedTable(spark, root, [*roles.keys, "forecast_date"], period="forecast_date")
 
     def publish(self, forecasts: DataFrame, runs: DataFrame) -> None:
         """Upsert the forecasts of finished runs. Those of unfinished or unknown runs are never stored."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.sketches import monthly_key_sketches, trailing_key_counts
-from shelfcast.sources.versions import KeyedTable
+from shelfcast.sources.keyed import KeyedTable
 
 
 def update_key_counts(months: Panel, root: str) -> DataFrame:

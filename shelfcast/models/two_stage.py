@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal
-from shelfcast.models.boosting import Samples, with_vectors
+from shelfcast.models.boosting import Samples, TrainingSet, with_vectors
 from shelfcast.operators.features import FeatureTable, build_features, label_date_name, label_name
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import TEST, TRAIN, DateSplit
@@ -54,19 +54,21 @@ def two_stage_forecast(panel: Panel, trees: int = 20, depth: int = 6, seed: int
     samples = Samples.of(replace(table, rows=with_multiple, labels=[_LABEL, "multiple"]))
     sold = F.col(_LABEL) > 0
 
-    def fit(vectors: DataFrame, label: Column, output: str) -> RandomForestRegressionModel | None:
+    def fit(data: TrainingSet, among: Column, label: Column, output: str) -> RandomForestRegressionModel | None:
         forest = RandomForestRegressor(
             predictionCol=output, numTrees=trees, maxDepth=depth, minInstancesPerNode=20, seed=seed
         )
-        return None if vectors.isEmpty() else forest.fit(vectors.withColumn("label", label))
+        vectors = data.vectors.where(among).withColumn("label", label)
+        with data.room_to_fit():
+            return None if vectors.isEmpty() else forest.fit(vectors)
 
     stages = dict.fromkeys(["p_sale", "size_multiple"])
     if samples.counts[TRAIN]:
         data = samples.training_set()
         stages["p_sale"], stages["size_multiple"] = together(
             panel.spark,
-            lambda: fit(data.vectors, sold.cast("double"), "p_sale"),
-            lambda: fit(data.vectors.where(sold), F.col("multiple"), "size_multiple"),
+            lambda: fit(data, F.lit(True), sold.cast("double"), "p_sale"),
+            lambda: fit(data, sold, F.col("multiple"), "size_multiple"),
         )
 
     scored = with_vectors(samples.part(TEST), samples.inputs)

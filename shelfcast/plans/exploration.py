@@ -12,10 +12,11 @@ from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel
 
 
-def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Run the whole study on the panel's CSV export, store its reports and return the headline findings."""
+    report_dir = store_dir or fresh_path(spark, "exploration")
     with csv_export(demand_panel(spark, data_dir).rows) as export:
-        return run_exploration(spark, export.path, fresh_path(spark, "exploration"), multiline=export.multiline)
+        return run_exploration(spark, export.path, report_dir, multiline=export.multiline)
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Training, forecasting and model experiments.
 
-Every query fits its own models, with ``QUICK_TRAINING``. The same panel on the same number of cores
-gives the same models, so their results agree with one another.
+Every query that boosts trees takes the ``booster`` to fit. The same panel and booster give the same models on any
+cluster, so the results of these queries agree with one another.
 """
 
 from __future__ import annotations
@@ -17,97 +17,117 @@ from shelfcast.models import clustering, embeddings, experiments, two_stage
 from shelfcast.models.forecaster import train
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import apply_updates
-from shelfcast.settings import QUICK_BOOSTER, QUICK_TRAINING
+from shelfcast.settings import QUICK_BOOSTER, BoosterSettings, TrainingSettings, training_with
 from shelfcast.sources.csv import csv_export
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, panel_updates
+from shelfcast.sources.versions import is_finished
 
-_CANDIDATES = (
-    replace(QUICK_BOOSTER, trees=4, learning_rate=0.8, leaves=15),
-    replace(QUICK_BOOSTER, trees=2, leaves=31),
-    QUICK_BOOSTER,
-)
+# The subfolders of a ``store_dir`` that training and forecasting share.
+ARTIFACTS, FORECASTS = "artifacts", "forecasts"
 
 
 def _panel(spark: SparkSession, data_dir: str) -> Panel:
     return demand_panel(spark, data_dir).measure()
 
 
-def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train from the panel's CSV export, store the artifacts and return the held-out metrics."""
-    artifacts_dir = fresh_path(spark, "artifacts")
-    with csv_export(demand_panel(spark, data_dir).rows) as export:
-        return run_training(spark, export.path, artifacts_dir, settings=QUICK_TRAINING, multiline=export.multiline)
+def _with_artifacts(panel: Panel, store_dir: str | None, booster: BoosterSettings) -> str:
+    """A folder that holds a training run. The panel is only trained on if there is none yet."""
+    store_dir = store_dir or fresh_path(panel.spark, "forecasting")
+    if not is_finished(panel.spark, f"{store_dir}/{ARTIFACTS}"):
+        store_run(train(panel, training_with(booster)), f"{store_dir}/{ARTIFACTS}")
+    return store_dir
 
 
-def _stored_run(panel: Panel) -> str:
-    """The folder of a new training run on the panel."""
-    artifacts_dir = fresh_path(panel.spark, "artifacts")
-    store_run(train(panel, QUICK_TRAINING), artifacts_dir)
-    return artifacts_dir
+def train_job(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
+    """Train from the panel's CSV export, store the artifacts and return the held-out metrics."""
+    artifacts_dir = f"{store_dir or fresh_path(spark, 'forecasting')}/{ARTIFACTS}"
+    settings = training_with(booster)
+    with csv_export(demand_panel(spark, data_dir).rows) as export:
+        return run_training(spark, export.path, artifacts_dir, settings=settings, multiline=export.multiline)
 
 
-def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a training run, then reload it to forecast four months per series from the CSV export."""
+def forecast_job(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
+    """Forecast four months per series from the CSV export and stored artifacts, training only if there are none."""
     panel = demand_panel(spark, data_dir)
-    artifacts_dir, output_path = _stored_run(panel), fresh_path(spark, "forecasts")
+    store_dir = _with_artifacts(panel, store_dir, booster)
+    folders = f"{store_dir}/{ARTIFACTS}", f"{store_dir}/{FORECASTS}"
     with csv_export(panel.rows) as export:
-        return run_forecast(spark, export.path, artifacts_dir, output_path, multiline=export.multiline)
+        return run_forecast(spark, export.path, *folders, multiline=export.multiline)
 
 
-def forecast_updated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_updated_history(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Forecast from the history after the update feed, with artifacts that were stored before it."""
     panel = demand_panel(spark, data_dir)
-    forecaster = latest_forecaster(spark, _stored_run(panel))
+    store_dir = _with_artifacts(panel, store_dir, booster)
+    forecaster = latest_forecaster(spark, f"{store_dir}/{ARTIFACTS}")
     updated = apply_updates(panel, panel_updates(spark, data_dir))
-    return forecast_and_store(updated, forecaster, fresh_path(spark, "forecasts"))
+    return forecast_and_store(updated, forecaster, f"{store_dir}/{FORECASTS}")
 
 
-def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_with_fallback(
+    spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Four months for every series: the model's forecast where it can score, the last value elsewhere."""
-    run = train(_panel(spark, data_dir), QUICK_TRAINING)
+    run = train(_panel(spark, data_dir), training_with(booster))
     return run.forecaster.forecast_with_fallback(run.origins)
 
 
-def monthly_forecast_cycle(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def monthly_forecast_cycle(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Retrain and forecast as of each of the last two months, and return the central forecast table."""
     panel = _panel(spark, data_dir)
-    return run_cycle(panel, store_dir or fresh_path(spark, "cycle"), panel.calendar[-2:], QUICK_TRAINING)
+    return run_cycle(panel, store_dir or fresh_path(spark, "cycle"), panel.calendar[-2:], training_with(booster))
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER) -> DataFrame:
     """The model's prediction beside the actual for every test sample and horizon."""
-    return train(_panel(spark, data_dir), QUICK_TRAINING).predictions()
+    return train(_panel(spark, data_dir), training_with(booster)).predictions()
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER) -> DataFrame:
     """The inputs ranked by what they contribute to each horizon's model."""
-    return experiments.feature_importance(train(_panel(spark, data_dir), QUICK_TRAINING))
+    return experiments.feature_importance(train(_panel(spark, data_dir), training_with(booster)))
 
 
-def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_backtest(spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER) -> DataFrame:
     """The model against the last-value baseline from three earlier origins, refitted each time."""
-    return experiments.backtest(_panel(spark, data_dir), QUICK_TRAINING)
+    return experiments.backtest(_panel(spark, data_dir), training_with(booster))
 
 
-def target_transform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_transform_comparison(
+    spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Test accuracy with and without the logarithmic target."""
-    return experiments.compare_transforms(_panel(spark, data_dir), QUICK_TRAINING)
+    return experiments.compare_transforms(_panel(spark, data_dir), training_with(booster))
 
 
-def validation_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three booster settings compared on four validation months; only the winner is tested."""
-    return experiments.tune(_panel(spark, data_dir), replace(QUICK_TRAINING, val_size=4), _CANDIDATES)
+def validation_tuning(spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER) -> DataFrame:
+    """The booster against more shallow and fewer deep trees on four validation months; only the winner is tested."""
+    shallow = replace(booster, trees=2 * booster.trees, leaves=max(2, booster.leaves // 8))
+    deep = replace(booster, trees=max(1, booster.trees // 2), leaves=4 * booster.leaves)
+    return experiments.tune(_panel(spark, data_dir), TrainingSettings(val_size=4), (shallow, booster, deep))
 
 
-def outlier_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_strategy_comparison(
+    spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Plain training, winsorized labels and a robust loss, compared at the four-month horizon."""
-    return experiments.compare_outlier_strategies(_panel(spark, data_dir), QUICK_TRAINING)
+    return experiments.compare_outlier_strategies(_panel(spark, data_dir), training_with(booster))
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_set_comparison(
+    spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
     """Four-month accuracy with each optional feature family left out, and with store and product vectors added."""
-    return experiments.compare_feature_sets(_panel(spark, data_dir), QUICK_TRAINING)
+    return experiments.compare_feature_sets(_panel(spark, data_dir), training_with(booster))
 
 
 def two_stage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,10 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """Size and pace of one gradient-boosted tree model."""
+    """Size and pace of one gradient-boosted tree model.
+
+    With a ``min_gain``, boosting stops at the first tree that lowers the validation loss by less than that share.
+    """
 
     trees: int = 2000
     learning_rate: float = 0.03
@@ -99,6 +102,7 @@ class BoosterSettings:
     bins: int = 255
     loss: str = "squared"
     seed: int = 42
+    min_gain: float | None = None
 
     def __post_init__(self) -> None:
         _require_choice("loss", self.loss, LOSSES)
@@ -129,14 +133,20 @@ class TrainingSettings:
             raise ValueError("horizons must be given, each of them once")
 
 
+def training_with(booster: BoosterSettings) -> TrainingSettings:
+    """The standard training, with four validation dates if the booster needs them to stop early."""
+    return TrainingSettings(booster=booster, val_size=0 if booster.min_gain is None else 4)
+
+
 # Lags and rolling statistics of the target, and nothing else.
 HISTORY_ONLY = FeatureSettings(
     use_calendar=False, use_intermittence=False, use_price=False, use_discount=False, use_profile=False
 )
 
 # For experiments and reports. Every tree level is a pass over the samples, so this spends them on a few deep
-# trees. Large leaves and few columns per split keep the long steps from adding up to wild forecasts.
+# trees: as many as still lower the error on validation months. Large leaves and few columns per split keep the long
+# steps from adding up to wild forecasts.
 QUICK_BOOSTER = BoosterSettings(
-    trees=3, learning_rate=0.5, leaves=127, column_fraction=0.33, min_leaf_rows=100, bins=64
+    trees=12, learning_rate=0.5, leaves=127, column_fraction=0.33, min_leaf_rows=100, bins=64
 )
 QUICK_TRAINING = TrainingSettings(booster=QUICK_BOOSTER)

@@ -29,6 +29,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system. Fails if that path exists."""
+    file_system, location = locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. Fails if it exists."""
     file_system, location = locate(spark, path)

@@ -17,7 +17,7 @@ def open_panel(
 ) -> AbstractContextManager[Panel]:
     """The panel at a path, for the length of a block: Parquet if the name ends in ``.parquet``, else CSV.
 
-    A missing path or required column fails, and so does an unreadable date if ``strict``.
+    A missing path or required column fails, and so does a malformed line or an unreadable date if ``strict``.
     """
     path = str(path).rstrip("/")
     if path.endswith(".parquet"):

@@ -1,28 +1,26 @@
-"""Outputs that are replaced all at once, by writing a newer version beside the older one.
+"""Outputs that are replaced all at once, and never overwritten or deleted.
 
 Overwriting a folder deletes it first, so a job that stops midway would leave nothing to read. Here
-every write goes to a new numbered subfolder and counts only once its marker file exists. Nothing is
-renamed or deleted, which also holds up on object stores. Each output has one writer at a time.
+every write goes to a new numbered folder and counts only once its marker file exists. ``replacing``
+then moves it to the path that the user named. Each output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 
 MARKER = "_COMPLETE"
+ARCHIVE = "_replaced"
 FULL, CHANGES = "full", "changes"
-DELETED = "_deleted"
 
 _FOLDER_NAME = re.compile(rf"v(\d{{10}})-({FULL}|{CHANGES})-[0-9a-f]+")
 
@@ -37,7 +35,7 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of numbered versions, each written once."""
+    """A folder of numbered versions, each written once. Nothing in it moves, so it can be read at any time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -54,6 +52,11 @@ class VersionedFolder:
         """The newest finished version, if there is one."""
         return next(self.versions(), None)
 
+    def has_reached(self, number: int) -> bool:
+        """Whether the version of this number, or a later one, has finished."""
+        latest = self.latest()
+        return latest is not None and number <= latest.number
+
     def current_path(self) -> str:
         """Where the newest finished version lies."""
         latest = self.latest()
@@ -61,12 +64,6 @@ class VersionedFolder:
             raise FileNotFoundError(f"no finished output under {self.root}")
         return latest.path
 
-    def superseded(self) -> list[str]:
-        """The paths from before the newest full version. Whoever owns the folder may remove them."""
-        newest_full = next((version.number for version in self.versions() if version.kind == FULL), 0)
-        matches = map(_FOLDER_NAME.fullmatch, sorted(files.list_names(self.spark, self.root)))
-        return [f"{self.root}/{match[0]}" for match in matches if match and int(match[1]) < newest_full]
-
     @contextmanager
     def new_version(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
         """A path to write to. It becomes a version if the block ends without an error."""
@@ -77,92 +74,63 @@ class VersionedFolder:
         yield path
         files.write_text(self.spark, f"{path}/{MARKER}", "")
 
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add a version that holds the rows as Parquet."""
+        with self.new_version(number) as path:
+            rows.write.parquet(path)
 
-def replace_table(rows: DataFrame, root: str) -> DataFrame:
-    """Make the rows the current content of a Parquet table, and return them as stored."""
-    with VersionedFolder(rows.sparkSession, root).new_version() as path:
-        return files.write_parquet(rows, path)
+    def read(self) -> DataFrame:
+        """The rows of the newest version that ``write`` finished."""
+        return self.spark.read.parquet(self.current_path())
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current content of a table written with ``replace_table``."""
-    return spark.read.parquet(VersionedFolder(spark, root).current_path())
+def archive_of(spark: SparkSession, path: str) -> VersionedFolder:
+    """``_replaced/<name>`` beside an output: where it is prepared, and where its predecessors are kept."""
+    file_system, location = files.locate(spark, str(path))
+    location = file_system.makeQualified(location)
+    return VersionedFolder(spark, f"{location.getParent().toString().rstrip('/')}/{ARCHIVE}/{location.getName()}")
 
 
-class KeyedTable:
-    """A Parquet table with one row per key that takes upserts. Keys must not be null.
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``replacing`` has put an output at this path."""
+    return files.exists(spark, f"{path}/{MARKER}")
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. Once
-    ``max_pending`` sets of changes have piled up, the next upsert writes a new full copy. Files are
-    ``sorted_by`` the columns that readers filter on, so that Parquet's statistics let them skip the rest.
-    """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], sorted_by: Sequence[str] = (), max_pending: int = 16
-    ) -> None:
-        self.spark = spark
-        self.folder = VersionedFolder(spark, root)
-        self.keys = list(keys)
-        self.sorted_by = list(sorted_by)
-        self.max_pending = max_pending
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.folder.latest() is not None
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, which takes the place of ``path`` if the block ends without an error.
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_versions()
-        if not live:
-            raise FileNotFoundError(f"no finished output under {self.folder.root}")
-        full = self.spark.read.parquet(live[-1].path)
-        schema = StructType([*full.schema, StructField(DELETED, BooleanType())])
-        pending = [self.spark.read.schema(schema).parquet(version.path) for version in live[:-1]]
-        return self._overlay(full, self._newest_per_key(pending)) if pending else full
-
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``. If those are few, the table is not shuffled."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-
-    def upsert(self, changes: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows by key; a row whose optional ``_deleted`` column is true removes its key.
-
-        ``changes`` holds each key once. Given a ``number`` that was applied before, nothing happens.
-        """
-        live = self._live_versions()
-        if live and number is not None and number <= live[0].number:
-            return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not live:
-            kind, rows = FULL, _surviving(changes)
-        elif len(live) > self.max_pending:
-            kind, rows = FULL, self._overlay(self.read(), changes)
-        else:
-            kind, rows = CHANGES, changes
-        with self.folder.new_version(number, kind) as path:
-            (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write.parquet(path)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.folder.versions():
-            live.append(version)
-            if version.kind == FULL:
-                break
-        return live
-
-    def _newest_per_key(self, newest_first: list[DataFrame]) -> DataFrame:
-        if len(newest_first) == 1:
-            return newest_first[0]
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)]
-        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        ranked = reduce(DataFrame.unionByName, aged).withColumn("_recency", recency)
-        return ranked.where("_recency = 1").drop("_age", "_recency")
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return _surviving(changes).unionByName(untouched)
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+    Any reader of ``path`` then finds the new output alone. The old one moves to the archive, for its owner to keep
+    or remove. A path that holds anything but an earlier output is refused, and left as it is.
+    """
+    path = str(path).rstrip("/")
+    if files.list_names(spark, path) and not is_finished(spark, path):
+        raise FileExistsError(f"{path} is neither empty nor an earlier output")
+    archive = archive_of(spark, path)
+    with archive.new_version() as prepared:
+        yield prepared
+    if files.exists(spark, path):
+        files.move(spark, path, f"{archive.root}/until-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+    files.move(spark, prepared, path)
+
+
+def finished_path(spark: SparkSession, path: str) -> str:
+    """``path``, or the output that was about to move there when its job stopped. Fails if there is neither."""
+    if is_finished(spark, path):
+        return str(path).rstrip("/")
+    prepared = archive_of(spark, path).latest()
+    if prepared is None:
+        raise FileNotFoundError(f"no finished output at {path}")
+    return prepared.path
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the content of a Parquet folder, and return them as stored."""
+    with replacing(rows.sparkSession, path) as prepared:
+        rows.write.parquet(prepared)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The content of a table written with ``replace_table``."""
+    return spark.read.parquet(finished_path(spark, path))

@@ -1,24 +1,33 @@
-"""Turning an at-least-once feed into a stream in which every update occurs once."""
+"""Turning an at-least-once feed into batches in which every update occurs once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from shelfcast.functions.calendar import utc_day
+from shelfcast.functions.columns import named
+from shelfcast.sources.keyed import KeyedTable
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``update_id`` once, in the batch that first delivers it.
+class Deliveries:
+    """For every ``update_id``, the batch that first delivered it.
 
-    Deduplicating a stream shuffles every copy to the task that holds the state of its id. Copies are
-    therefore thinned out where they are read, so a storm of redeliveries cannot swamp that task.
+    A redelivery is an unchanged copy, so it is looked for only among the ids of its own day of receipt.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch["update_id"].to_numpy(), return_index=True)
-            yield batch.take(first)
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["update_id"])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = KeyedTable(spark, root, ["update_id"], period="received_day")
+
+    def first_of(self, batch: DataFrame, number: int) -> DataFrame:
+        """Each update of the batch that no earlier batch delivered, once. A replayed batch gets the same answer.
+
+        Copies are merged where they are read, so a storm of redeliveries cannot swamp one task.
+        """
+        stamps = {"received_day": utc_day(F.col("received_at")), "batch": F.lit(number).cast("bigint")}
+        ids, updates = batch.select("update_id", *named(stamps)).distinct(), batch.distinct()
+        if self.table.exists():
+            earlier = self.table.matching(ids).where(F.col("batch") < number)
+            ids, updates = (rows.join(earlier, "update_id", "left_anti") for rows in (ids, updates))
+        self.table.upsert(ids, number)
+        return updates

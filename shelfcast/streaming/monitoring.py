@@ -15,8 +15,10 @@ from shelfcast.operators.panel import Panel
 from shelfcast.operators.quality import price_faults
 from shelfcast.operators.spikes import spike_thresholds
 from shelfcast.operators.updates import is_rejected
-from shelfcast.sources.versions import KeyedTable, VersionedFolder, read_table, replace_table
-from shelfcast.streaming.deliveries import first_deliveries
+from shelfcast.settings import Roles
+from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.versions import VersionedFolder
+from shelfcast.streaming.deliveries import Deliveries
 from shelfcast.streaming.view import StreamedView
 
 LATE_AFTER = timedelta(hours=24)
@@ -27,11 +29,21 @@ _MONITORED_PRICE_FAULTS = ("negative_price", "price_above_regular", "discount_ov
 class FeedQuality(StreamedView):
     """Per UTC day of receipt: deliveries, distinct updates, and how many of those have each fault."""
 
+    def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
+        super().__init__(spark, root, roles)
+        self.days = VersionedFolder(spark, f"{self.root}/days")
+        self.deliveries = Deliveries(spark, f"{self.root}/deliveries")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        if self.days.has_reached(number):
+            return
         day = utc_day(F.col("received_at")).alias("received_day")
         delay = F.unix_micros("received_at") - F.unix_micros("reported_at")
         reported = ~F.col("withdrawn")
-        faults = price_faults(stream, self.roles)
+        faults = price_faults(batch, self.roles)
         flags = {
             "n_updates": F.lit(True),
             "n_late": delay > LATE_AFTER // timedelta(microseconds=1),
@@ -40,20 +52,21 @@ class FeedQuality(StreamedView):
             "n_null_volume": reported & F.col(self.roles.target).isNull(),
             **{f"n_{name}": reported & faults[name] for name in _MONITORED_PRICE_FAULTS if name in faults},
         }
-        deliveries = stream.select(day, F.lit(True).alias("n_deliveries"))
-        updates = first_deliveries(stream.select("update_id", day, *named(flags)))
+        deliveries = batch.select(day, F.lit(True).alias("n_deliveries"))
+        updates = self.deliveries.first_of(batch, number).select(day, *named(flags))
+        counted = ("n_deliveries", *flags)
         days = (
             deliveries.unionByName(updates, allowMissingColumns=True)
             .groupBy("received_day")
-            .agg(*[F.count_if(name).alias(name) for name in ("n_deliveries", *flags)])
+            .agg(*[F.count_if(name).alias(name) for name in counted])
         )
-        return days.writeStream.outputMode("complete").foreachBatch(self._apply)
-
-    def _apply(self, days: DataFrame, number: int) -> None:
-        replace_table(days, f"{self.root}/days")
+        if self.days.latest():
+            so_far = self.days.read().unionByName(days)
+            days = so_far.groupBy("received_day").agg(*[F.sum(name).alias(name) for name in counted])
+        self.days.write(days, number)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/days")
+        return self.days.read()
 
 
 class SpikeAlerts(StreamedView):
@@ -65,28 +78,21 @@ class SpikeAlerts(StreamedView):
     def __init__(self, spark: SparkSession, root: str, history: Panel) -> None:
         super().__init__(spark, root, history.roles)
         self.history = history
-        self.alerts = KeyedTable(spark, f"{self.root}/alerts", ["update_id"])
-
-    def _thresholds(self) -> DataFrame:
-        root = f"{self.root}/thresholds"
-        if VersionedFolder(self.spark, root).latest():
-            return read_table(self.spark, root)
-        return replace_table(spike_thresholds(self.history), root)
+        self.thresholds = KeyedTable(spark, f"{self.root}/thresholds", self.roles.keys)
+        self.alerts = KeyedTable(spark, f"{self.root}/alerts", ["update_id"], period=self.roles.date)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         roles = self.roles
+        if not self.thresholds.exists():
+            self.thresholds.upsert(spike_thresholds(self.history))
         reports = stream.where(~is_rejected(roles) & ~F.col("withdrawn"))
         writer = reports.select("update_id", *roles.cell, "reported_at", roles.target).writeStream
-        thresholds = self._thresholds()
-        return writer.foreachBatch(lambda batch, number: self._apply(batch, number, thresholds))
+        return writer.foreachBatch(self._apply)
 
-    def _apply(self, reports: DataFrame, number: int, thresholds: DataFrame) -> None:
-        compared = Grouping.measure(reports, self.roles.keys).attach(reports, thresholds)
+    def _apply(self, reports: DataFrame, number: int) -> None:
+        compared = Grouping.measure(reports, self.roles.keys).attach(reports, self.thresholds.matching(reports))
         spikes = compared.where(F.col(self.roles.target) > F.col("thresh"))
-        alerts = spikes.select(*reports.columns, "thresh").distinct()
-        if self.alerts.exists():
-            alerts = alerts.join(self.alerts.read(), "update_id", "left_anti")
-        self.alerts.upsert(alerts, number)
+        self.alerts.upsert(spikes.select(*reports.columns, "thresh").distinct(), number)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -1,15 +1,15 @@
 """The current version of every reported month, and the tables that are derived from it.
 
-Spark's state picks each month's winner and passes on only the months that a batch touched. Derived
-tables recompute the groups of those months rather than subtracting old values, so taking back a wildly
-wrong volume leaves no floating-point residue.
+A batch reads and rewrites only the partitions of the months that it touches. Derived tables recompute the
+groups of those months rather than subtracting old values, so taking back a wildly wrong volume leaves no
+floating-point residue.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,8 +18,9 @@ from shelfcast.operators.groups import is_small
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import is_rejected, winning_version
 from shelfcast.settings import Roles
-from shelfcast.sources.versions import DELETED, KeyedTable, read_table, replace_table
-from shelfcast.streaming.deliveries import first_deliveries
+from shelfcast.sources.keyed import DELETED, KeyedTable
+from shelfcast.sources.versions import VersionedFolder
+from shelfcast.streaming.deliveries import Deliveries
 from shelfcast.streaming.view import StreamedView
 
 
@@ -28,25 +29,24 @@ class CurrentMonths(StreamedView):
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
         super().__init__(spark, root, roles)
-        self.months = KeyedTable(spark, f"{self.root}/months", roles.cell)
+        self.months = KeyedTable(spark, f"{self.root}/months", roles.cell, period=roles.date, spread_by=[roles.store])
         self.quarantine = KeyedTable(spark, f"{self.root}/quarantine", ["update_id"])
+        self.deliveries = Deliveries(spark, f"{self.root}/deliveries")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        roles = self.roles
-        # Each rejected update forms a group of its own, and so passes through the aggregation intact.
-        rejected_id = F.when(is_rejected(roles), F.col("update_id")).alias("rejected_id")
-        changed = (
-            first_deliveries(stream)
-            .groupBy(*roles.cell, rejected_id)
-            .agg(winning_version(stream, roles).alias("winner"), F.count("*").alias("n_versions"))
-            .select(*roles.cell, "winner.*", "n_versions")
-        )
-        return changed.writeStream.outputMode("update").foreachBatch(self._apply)
+        return stream.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with self._staged(batch) as changed:
-            self.quarantine.upsert(changed.where(is_rejected(self.roles)).drop("n_versions"), number)
-            self.months.upsert(changed.where(~is_rejected(self.roles)), number)
+        roles = self.roles
+        with self._staged(self.deliveries.first_of(batch, number).drop("received_at")) as updates:
+            self.quarantine.upsert(updates.where(is_rejected(roles)), number)
+            versions = updates.where(~is_rejected(roles)).withColumn("n_versions", F.lit(1))
+            if self.months.exists():
+                versions = versions.unionByName(self.months.matching(versions))
+            months = versions.groupBy(*roles.cell).agg(
+                winning_version(updates, roles).alias("winner"), F.sum("n_versions").alias("n_versions")
+            )
+            self.months.upsert(months.select(*roles.cell, "winner.*", "n_versions"), number)
 
     def read(self) -> DataFrame:
         live = self.months.read().where(~F.col("withdrawn")).drop("withdrawn")
@@ -55,11 +55,14 @@ class CurrentMonths(StreamedView):
 
 
 class _DerivedFromWinners(StreamedView):
-    """Stores each month's winning volume, withdrawals included, and then updates what follows from it."""
+    """Stores each month's winning volume, withdrawals included, and then updates what follows from it.
 
-    def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
+    Spark's state picks the winners. Within a month they are stored by the key that ``_derive`` groups them by.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, roles: Roles, grouped_by: str) -> None:
         super().__init__(spark, root, roles)
-        self.winners = KeyedTable(spark, f"{self.root}/months", roles.cell, sorted_by=[roles.date])
+        self.winners = KeyedTable(spark, f"{self.root}/months", roles.cell, period=roles.date, spread_by=[grouped_by])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         roles = self.roles
@@ -77,30 +80,24 @@ class _DerivedFromWinners(StreamedView):
         """Bring the derived tables up to date with the months that a batch changed."""
 
 
-def _in_months_of(changed: Panel, rows: DataFrame) -> DataFrame:
-    """The rows on the dates that a batch mentions. As constants, those let the scan skip the others."""
-    return rows.where(changed.day.isin(changed.calendar))
-
-
 class MonthlyTotals(_DerivedFromWinners):
     """Stores, total and mean volume per product and month, leaving out what has been withdrawn."""
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
-        super().__init__(spark, root, roles)
-        self.totals = KeyedTable(spark, f"{self.root}/totals", [roles.product, roles.date])
+        super().__init__(spark, root, roles, roles.product)
+        self.totals = KeyedTable(spark, f"{self.root}/totals", [roles.product, roles.date], period=roles.date)
 
     def _derive(self, changed: Panel, number: int) -> None:
         live = ~F.col("withdrawn")
         volume = F.when(live, F.col(self.roles.target))
         totals = (
-            _in_months_of(changed, self.winners.read())
+            self.winners.matching(changed.rows, by=self.totals.keys)
             .groupBy(*self.totals.keys)
             .agg(
                 F.count_if(live).alias("n_stores"),
                 total(volume).alias("total_volume"),
                 F.avg(volume).alias("mean_volume"),
             )
-            .join(changed.rows.select(*self.totals.keys).distinct(), self.totals.keys, "left_semi")
         )
         self.totals.upsert(totals.withColumn(DELETED, F.col("n_stores") == 0), number)
 
@@ -113,21 +110,25 @@ class ForecastAccuracy(_DerivedFromWinners):
 
     Error sums are kept per store and month, the unit in which stores report, so a batch rescores only the
     stores and months that it mentions. If those are too many to broadcast, it rescores its months whole.
+    The metrics follow from a small table of those sums per month.
     """
 
     def __init__(self, spark: SparkSession, root: str, forecasts: DataFrame, roles: Roles = Roles()) -> None:
-        super().__init__(spark, root, roles)
+        super().__init__(spark, root, roles, roles.store)
         self.forecasts = forecasts.where("y_pred IS NOT NULL").withColumnRenamed("forecast_date", roles.date)
-        self.error_sums = KeyedTable(spark, f"{self.root}/error_sums", [roles.store, roles.date, "run_id", "horizon"])
+        keys = [roles.store, roles.date, "run_id", "horizon"]
+        self.error_sums = KeyedTable(spark, f"{self.root}/error_sums", keys, period=roles.date, spread_by=[roles.store])
+        self.monthly_sums = VersionedFolder(spark, f"{self.root}/metrics")
 
     def _derive(self, changed: Panel, number: int) -> None:
         roles = self.roles
         store_month = [roles.store, roles.date]
         actual = F.when(~F.col("withdrawn"), F.col(roles.target))
-        winners, forecasts = _in_months_of(changed, self.winners.read()), _in_months_of(changed, self.forecasts)
+        winners = self.winners.during(changed.calendar)
+        forecasts = self.forecasts.where(changed.day.isin(changed.calendar))
         touched = changed.rows.select(*store_month).distinct()
         if is_small(touched):
-            winners = winners.join(F.broadcast(touched), store_month, "left_semi")
+            winners = self.winners.around(touched).join(F.broadcast(touched), store_month, "left_semi")
             forecasts = forecasts.join(F.broadcast(touched), store_month, "left_semi")
         sums = (
             winners.join(forecasts.distinct(), roles.cell)
@@ -138,17 +139,18 @@ class ForecastAccuracy(_DerivedFromWinners):
                 F.sum(F.abs(actual)).alias("demand"),
             )
         )
-        self.error_sums.upsert(sums.withColumn(DELETED, F.col("n_pairs") == 0), number)
-        metrics = (
-            self.error_sums.read()
-            .groupBy("run_id", "horizon")
-            .agg(
-                F.sum("n_pairs").alias("n_pairs"),
-                (F.sum("error") / F.sum("n_pairs")).alias("mae"),
-                error_per_unit(F.sum("error"), F.sum("demand")).alias("wape"),
-            )
-        )
-        replace_table(metrics, f"{self.root}/metrics")
+        self.error_sums.upsert(sums, number)
+
+        monthly = self.error_sums.during(changed.calendar).groupBy(roles.date, "run_id", "horizon").agg(*_summed())
+        if self.monthly_sums.latest():
+            monthly = monthly.unionByName(self.monthly_sums.read().where(~changed.day.isin(changed.calendar)))
+        self.monthly_sums.write(monthly)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/metrics")
+        sums = self.monthly_sums.read().where("n_pairs > 0").groupBy("run_id", "horizon").agg(*_summed())
+        mae, wape = F.col("error") / F.col("n_pairs"), error_per_unit(F.col("error"), F.col("demand"))
+        return sums.select("run_id", "horizon", "n_pairs", mae.alias("mae"), wape.alias("wape"))
+
+
+def _summed() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_pairs", "error", "demand")]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.series import DORMANT_RUNS
 from shelfcast.settings import Roles
-from shelfcast.sources.versions import KeyedTable
+from shelfcast.sources.keyed import KeyedTable
 from shelfcast.streaming.view import StreamedView
 
 _LEVEL_MONTHS = 12
@@ -19,7 +19,7 @@ class SeriesState(StreamedView):
     """Per series: its last month, recent level, last sale and current run of zeros.
 
     A restated month can change any of these, so each stored row also carries the series' months, one
-    entry per calendar month. A batch rewrites only the series that it mentions.
+    entry per calendar month. A batch reads and rewrites only the partitions of the series that it mentions.
     """
 
     def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
@@ -33,8 +33,7 @@ class SeriesState(StreamedView):
         roles, keys = self.roles, list(self.roles.keys)
         rows = batch
         if self.states.exists():
-            touched = self.states.read().join(batch.select(*keys).distinct(), keys, "left_semi")
-            rows = touched.select(*keys, F.inline("months")).unionByName(batch)
+            rows = self.states.matching(batch).select(*keys, F.inline("months")).unionByName(batch)
         panel = Panel(rows.withColumn("_arrival", F.col(roles.arrival)), roles)
         months = panel.current(panel.series).rows.withColumnRenamed("_arrival", roles.arrival)
         newest_first = F.sort_array(F.collect_list(F.struct(roles.date, roles.arrival, roles.target)), asc=False)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast import Panel
+from shelfcast import BoosterSettings, Panel
 from shelfcast.sources import files
 from shelfcast.sources.versions import MARKER
 
@@ -25,6 +25,9 @@ GOLDEN_VOLUMES = {
     "D": [5] * 17 + [500],
 }
 
+# For tests of which rows a job gives and where it stores them, to which accuracy does not matter.
+FEW_TREES = BoosterSettings(trees=3, learning_rate=0.5, leaves=16, column_fraction=0.33, min_leaf_rows=100, bins=64)
+
 
 def month(offset, start=date(2020, 1, 1)):
     year, index = divmod(start.year * 12 + start.month - 1 + offset, 12)

@@ -11,22 +11,20 @@ from shelfcast import FeatureSettings, Panel, Roles
 from shelfcast.cli import main
 from shelfcast.jobs.cycle import read_cycle_forecasts, run_cycle
 from shelfcast.jobs.exploration import read_report, run_exploration
-from shelfcast.jobs.forecasting import forecast_and_store, latest_forecaster, read_forecasts, run_forecast
+from shelfcast.jobs.forecasting import SKIPPED_SERIES, forecast_and_store, latest_forecaster, read_forecasts, run_forecast
 from shelfcast.jobs.training import run_training, store_run
+from shelfcast.models import boosting
 from shelfcast.models.forecaster import train
 from shelfcast.operators.updates import apply_updates
-from shelfcast.plans import accuracy_sql, exploration_sql, features_sql
-from shelfcast.settings import QUICK_BOOSTER, QUICK_TRAINING
+from shelfcast.plans import accuracy_sql, exploration_sql, features_sql, modelling
+from shelfcast.settings import QUICK_BOOSTER, TrainingSettings
 from shelfcast.sources.csv import write_csv
+from shelfcast.sources.files import list_names
 from shelfcast.sources.tables import demand_panel, panel_updates
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.versions import VersionedFolder, archive_of, is_finished
 from tests.helpers import assert_same_table, by_key, month, panel_of, run_sql, stopping_before_commit
 
-ONE_SMALL_TREE = replace(QUICK_TRAINING, horizons=(2,), booster=replace(QUICK_BOOSTER, trees=1, leaves=8))
-
-
-def current(spark, root):
-    return Path(VersionedFolder(spark, root).current_path())
+ONE_SMALL_TREE = TrainingSettings(horizons=(2,), booster=replace(QUICK_BOOSTER, trees=1, leaves=8))
 
 
 @pytest.fixture(scope="module")
@@ -38,13 +36,13 @@ def history_csv(spark, small_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def artifacts(spark, history_csv, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("artifacts"))
-    main(["train", "--data-path", history_csv, "--artifacts-dir", folder, "--quick"])
+    folder = str(tmp_path_factory.mktemp("store") / modelling.ARTIFACTS)
+    main(["train", "--data-path", history_csv, "--artifacts-dir", folder, "--quick", "--trees", "3"])
     return folder
 
 
 def test_training_stores_what_a_forecast_needs(spark, small_dir, artifacts):
-    folder = current(spark, artifacts)
+    folder = Path(artifacts)
     metadata, features, metrics = (
         json.loads((folder / f"{name}.json").read_text()) for name in ("metadata", "features", "metrics")
     )
@@ -53,6 +51,7 @@ def test_training_stores_what_a_forecast_needs(spark, small_dir, artifacts):
     assert_same_table(spark.read.parquet(str(folder / "series_profile.parquet")), profile)
     assert features["raw_feature_names"] == features["feature_names"] == samples.column_names[5:38]
     assert (metadata["scope"], metadata["horizons"], metadata["target_transform"]) == ("test", [1, 2, 3, 4], "log1p")
+    assert (metadata["training_partitions"], metadata["n_trees"]) == (1, dict.fromkeys("1234", 3))
     assert metadata["n_series"] == profile.num_rows
     for split in ("train", "test"):
         assert metadata[f"n_{split}_samples"] == samples["split"].to_pylist().count(split)
@@ -64,13 +63,14 @@ def test_training_stores_what_a_forecast_needs(spark, small_dir, artifacts):
 def test_reloaded_models_forecast_what_the_fitted_ones_do(spark, small_dir, history_csv, artifacts, tmp_path):
     for _ in range(2):
         main(["predict", "--data-path", history_csv, "--artifacts-dir", artifacts, "--output-path", str(tmp_path)])
-    run = train(demand_panel(spark, small_dir), QUICK_TRAINING)
+    run = train(demand_panel(spark, small_dir), TrainingSettings(booster=replace(QUICK_BOOSTER, trees=3)))
     forecasts = read_forecasts(spark, tmp_path)
     assert_same_table(forecasts, run.forecaster.forecast(run.origins))
+    assert spark.read.csv(str(tmp_path), header=True).count() == forecasts.count()
 
     origins = forecasts.select("agency", "sku", F.add_months("forecast_date", -F.col("horizon")).alias("date"))
     assert_same_table(origins.distinct(), run_sql(features_sql.ORIGIN_FEATURES, small_dir).select(origins.columns))
-    reported = spark.read.csv(str(current(spark, tmp_path) / "skipped_series"), header=True)
+    reported = spark.read.csv(str(tmp_path / SKIPPED_SERIES), header=True)
     assert reported.count() == run_sql(features_sql.SKIPPED_SERIES, small_dir).num_rows
 
 
@@ -85,6 +85,41 @@ def test_a_newer_history_is_forecast_with_the_stored_profile(spark, small_dir, a
     assert forecasts.agg(F.max("forecast_date")).first()[0] > month(4, panel.last_date)
 
 
+@pytest.mark.parametrize("query", [modelling.forecast_job, modelling.forecast_updated_history])
+def test_forecasting_from_stored_artifacts_fits_nothing(spark, small_dir, artifacts, monkeypatch, query):
+    monkeypatch.setattr(boosting, "fit_booster", lambda *_: pytest.fail("a model was fitted"))
+    store_dir = Path(artifacts).parent
+    n_forecasts = query(spark, small_dir, store_dir=str(store_dir)).count()
+    assert spark.read.csv(str(store_dir / modelling.FORECASTS), header=True).count() == n_forecasts > 0
+
+
+# Deliberately corrupted lines, made up for the test.
+CORRUPT_LINES = {
+    "S1,A,2020-02-01,12,5": "more or fewer fields",
+    "S1,A,2020-02-01": "more or fewer fields",
+    "S1,A,2020,1": "unreadable date",
+    "S1,A,2020-03-01 garbage,1": "unreadable date",
+}
+
+
+@pytest.mark.parametrize(("line", "complaint"), CORRUPT_LINES.items())
+def test_a_corrupt_line_stops_training_and_forecasting(spark, artifacts, tmp_path, line, complaint):
+    path = tmp_path / "history.csv"
+    path.write_text(f"agency,sku,date,volume\nS1,A,2020-01-01,1\n{line}\n")
+    with pytest.raises(ValueError, match=complaint):
+        run_training(spark, path, tmp_path / "run")
+    with pytest.raises(ValueError, match=complaint):
+        run_forecast(spark, path, artifacts, tmp_path / "out")
+
+
+def test_exploration_reports_corrupt_lines(spark, tmp_path):
+    path = tmp_path / "history.csv"
+    path.write_text("\n".join(["agency,sku,date,volume", "S1,A,2020-01-01,3 cases", *CORRUPT_LINES]))
+    assert run_exploration(spark, path, tmp_path / "reports").first().n_rows == 3
+    faults = dict(spark.read.parquet(str(tmp_path / "reports" / "file_faults")).collect())
+    assert faults == {"malformed_lines": 2, "unreadable_date": 2, "unreadable_volume": 1}
+
+
 def test_the_time_index_keeps_its_stored_base_year(spark, small_dir, artifacts):
     panel = demand_panel(spark, small_dir)
     recent = panel.where(panel.day > panel.months_before_end(20))
@@ -96,7 +131,7 @@ def test_a_forecast_that_scores_nothing_fails_and_stores_nothing(spark, small_di
     panel = demand_panel(spark, small_dir)
     with pytest.raises(ValueError, match="no series can be forecast"):
         forecast_and_store(panel.until(panel.calendar[3]), latest_forecaster(spark, artifacts), tmp_path)
-    assert VersionedFolder(spark, tmp_path).latest() is None
+    assert not list(tmp_path.iterdir())
 
 
 def test_roles_and_settings_travel_with_the_models(spark, tmp_path):
@@ -110,7 +145,7 @@ def test_roles_and_settings_travel_with_the_models(spark, tmp_path):
     forecasts = run_forecast(spark, tmp_path / "history.csv", tmp_path / "run", tmp_path / "out")
     assert sorted(forecasts.collect()) == [("1", month(31), 2, 10), ("2", month(31), 2, 20)]
     assert latest_forecaster(spark, tmp_path / "run").settings == replace(settings, target_transform="none")
-    assert "promo__0_1_" in (current(spark, tmp_path / "run") / "features.json").read_text()
+    assert "promo__0.1_" in (tmp_path / "run" / "features.json").read_text()
 
 
 def test_without_test_samples_the_metrics_say_that_they_describe_training(spark, tmp_path):
@@ -135,7 +170,8 @@ def test_a_restarted_cycle_redoes_only_the_unfinished_month(spark, small_dir, tm
     central = run_cycle(panel, tmp_path, [first, second], ONE_SMALL_TREE)
     assert central.groupBy("as_of", "agency", "sku", "horizon").count().where("count > 1").isEmpty()
     assert set(by_key(central, "as_of")) == {first, second}
-    assert len(list(VersionedFolder(spark, tmp_path / "runs" / str(first)).versions())) == 1
+    first_run = tmp_path / "runs" / str(first)
+    assert is_finished(spark, first_run) and not list_names(spark, archive_of(spark, first_run).root)
 
     run = train(Panel(panel.rows.where(panel.day <= first)), ONE_SMALL_TREE)
     without_later_rows = run.forecaster.forecast(run.origins)
@@ -144,7 +180,7 @@ def test_a_restarted_cycle_redoes_only_the_unfinished_month(spark, small_dir, tm
 
 def test_exploration_stores_its_reports(spark, small_dir, history_csv, tmp_path):
     main(["explore", "--data-path", history_csv, "--report-dir", str(tmp_path)])
-    stored = [path.name for path in current(spark, tmp_path).iterdir()]
+    stored = [path.name for path in tmp_path.iterdir()]
     statements = vars(exploration_sql) | vars(accuracy_sql)
     with_sql = [name for name in stored if name.upper() in statements]
     assert len(with_sql) >= 14

@@ -6,7 +6,7 @@ import pytest
 from shelfcast.plans import features_sql, maintenance_sql, modelling
 from shelfcast.plans.common_sql import nth_last_date
 from shelfcast.session import concurrently
-from tests.helpers import month, read_pandas, run_sql
+from tests.helpers import FEW_TREES, month, read_pandas, run_sql
 
 HORIZONS = (1, 2, 3, 4)
 KEYS = ["agency", "sku"]
@@ -29,7 +29,7 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir):
-    tables = concurrently(spark, lambda query: query(spark, awkward_dir).toPandas(), QUERIES)
+    tables = concurrently(spark, lambda query: query(spark, awkward_dir, booster=FEW_TREES).toPandas(), QUERIES)
     return {query.__name__: table for query, table in zip(QUERIES, tables)}
 
 

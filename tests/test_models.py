@@ -1,21 +1,23 @@
 """The global model and the experiments on it, judged by accuracy on held-out months."""
 
 import math
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast import BoosterSettings, Panel, TrainingSettings
-from shelfcast.models import experiments
+from shelfcast.models import boosting, experiments
 from shelfcast.models.boosting import error_shares, fit_booster, with_vectors
 from shelfcast.models.forecaster import train
 from shelfcast.models.two_stage import sporadic_samples, two_stage_forecast
 from shelfcast.plans import features_sql, modelling
-from shelfcast.settings import HISTORY_ONLY, QUICK_TRAINING
+from shelfcast.settings import HISTORY_ONLY, QUICK_TRAINING, training_with
 from shelfcast.sources.tables import demand_panel
-from tests.helpers import assert_same_table, by_key, month, panel_of, read_pandas, run_sql
+from tests.helpers import FEW_TREES, assert_same_table, by_key, month, panel_of, read_pandas, run_sql, values
 
 HORIZONS = (1, 2, 3, 4)
 KEYS = ["agency", "sku"]
@@ -55,8 +57,25 @@ def test_importance_is_the_share_of_the_squared_error_removed(spark):
     rows = spark.range(4).selectExpr("id % 2 AS strong", "id div 2 AS weak", "0 AS constant")
     vectors, label = with_vectors(rows, rows.columns), 3.0 * F.col("strong") + F.col("weak")
     stumps = BoosterSettings(trees=2, learning_rate=1, leaves=2, column_fraction=1, min_leaf_rows=1)
-    assert error_shares(fit_booster(vectors, label, stumps), vectors, label) == pytest.approx([0.9, 0.1, 0])
-    assert error_shares(fit_booster(vectors, F.lit(1.0), stumps), vectors, F.lit(1.0)) == [0, 0, 0]
+    assert error_shares(spark, fit_booster(vectors, label, stumps)) == pytest.approx([0.9, 0.1, 0])
+    assert error_shares(spark, fit_booster(vectors, F.lit(1.0), stumps)) == [0, 0, 0]
+
+    # The first stump gains 9. Each half step halves the residuals, so the others gain 1, 1/4 and 1/16.
+    slow = fit_booster(vectors, label, replace(stumps, trees=4, learning_rate=0.5))
+    assert error_shares(spark, slow) == pytest.approx([9 / 10.3125, 1.3125 / 10.3125, 0])
+
+
+def test_the_robust_loss_finds_the_median_of_spiky_labels(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "id div 50 AS level")
+    vectors, label = with_vectors(rows, ["level"]), F.expr("double(1 + level + if(id % 5 = 0, 5, 0))")
+    stumps = BoosterSettings(trees=12, learning_rate=0.2, leaves=2, column_fraction=1)
+
+    def predictions(loss):
+        model = fit_booster(vectors, label, replace(stumps, loss=loss))
+        return values(model.transform(vectors).select("level", "prediction").distinct(), "prediction", "level")
+
+    assert predictions("squared") == pytest.approx([2, 3])
+    assert predictions("absolute") == pytest.approx([1, 2], abs=0.21)
 
 
 def test_the_level_of_a_series_matters_most(run):
@@ -81,10 +100,42 @@ def test_the_fallback_covers_exactly_the_skipped_series(run, medium_dir):
     assert (carried["y_pred"] == carried["volume"].fillna(0).clip(lower=0)).all()
 
 
-def test_the_layout_of_the_panel_does_not_change_the_model(spark, small_dir):
-    panel, settings = demand_panel(spark, small_dir), replace(QUICK_TRAINING, horizons=(2,))
-    shuffled = Panel(panel.rows.repartition(5, "volume"))
-    assert_same_table(train(shuffled, settings).predictions(), train(panel, settings).predictions())
+def test_neither_the_layout_of_the_panel_nor_the_cores_change_a_forecast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_PARTITION_ROWS", 250)
+    rows = demand_panel(spark, small_dir).rows
+    # Sampling rows makes any change in their partitions show.
+    settings = TrainingSettings(horizons=(2,), booster=replace(FEW_TREES, row_fraction=0.5))
+
+    def forecasts(cores, panel):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        run = train(panel, settings)
+        assert run.samples.training_partitions > 4
+        return run.forecaster.forecast(run.origins).toArrow(), two_stage_forecast(panel).toArrow()
+
+    for on_one, on_four in zip(forecasts(1, Panel(rows)), forecasts(4, Panel(rows.repartition(5, "volume")))):
+        assert_same_table(on_one, on_four)
+
+
+def test_all_fits_share_one_bound_on_cached_rows(spark):
+    cached = []
+
+    def fit(_):
+        with boosting.CACHE_BUDGET.holding(rows=40, capacity=100):
+            cached.append(boosting.CACHE_BUDGET.cached_rows)
+            time.sleep(0.05)
+
+    concurrently(spark, lambda _: concurrently(spark, fit, range(4)), range(3))
+    assert len(cached) == 12 and max(cached) <= 100
+    with boosting.CACHE_BUDGET.holding(rows=500, capacity=100):
+        assert boosting.CACHE_BUDGET.cached_rows == 500
+
+
+def test_boosting_stops_once_the_validation_months_gain_too_little(spark, small_dir):
+    booster = BoosterSettings(learning_rate=0.3, leaves=4, bins=32, min_gain=0.01)
+    run = train(demand_panel(spark, small_dir), replace(training_with(booster), horizons=(1,)))
+    assert 1 < run.forecaster.models.boosters[1].getNumTrees < 30
+    with pytest.raises(ValueError, match="needs validation samples"):
+        train(demand_panel(spark, small_dir), TrainingSettings(booster=booster))
 
 
 def test_many_small_steps_learn_a_seasonal_pattern(spark):

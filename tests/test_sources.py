@@ -1,16 +1,18 @@
-"""CSV, versioned outputs and scratch space."""
+"""CSV, replaced outputs and scratch space."""
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelfcast.sources import scratch
+from shelfcast.plans.maintenance import panel_csv_export
+from shelfcast.sources import files, scratch
 from shelfcast.sources.csv import csv_export, csv_panel, write_csv
 from shelfcast.sources.panels import open_panel
 from shelfcast.sources.tables import demand_panel, table_path
-from shelfcast.sources.versions import DELETED, FULL, KeyedTable, VersionedFolder, read_table, replace_table
-from tests.helpers import assert_same_table, frame, month, stopping_before_commit
+from shelfcast.sources.versions import ARCHIVE, read_table, replace_table
+from tests.helpers import Interrupted, assert_same_table, frame, month, stopping_before_commit
 
 
 @pytest.mark.parametrize(("folder", "multiline"), [("small_dir", False), ("awkward_dir", True)])
@@ -34,7 +36,7 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert_same_table(write_csv(rows, str(tmp_path / "texts")), rows)
 
 
-@pytest.mark.parametrize("index_header", ["", "Unnamed: 0"])
+@pytest.mark.parametrize("index_header", ["", '""', "Unnamed: 0"])
 def test_csv_from_other_tools(spark, tmp_path, index_header):
     path = tmp_path / "history.csv"
     path.write_text(
@@ -67,6 +69,44 @@ def test_faulty_csv_is_refused(spark, tmp_path):
     assert count_rows("undated.csv", strict=False) == 1
 
 
+@pytest.mark.parametrize("index", [False, True])
+def test_faults_of_a_csv_file_are_counted_and_logged(spark, tmp_path, caplog, index):
+    # Deliberately corrupted lines, made up for the test.
+    lines = [
+        "agency,sku,date,volume,price_actual,holiday_days",
+        "S,A,2020-01,1,NA,3.0",
+        "S,A,2020-02-01T08:30:00Z,3 cases,,many",
+        "S,A,2020-03-01,12,5,99.0,1",
+        "S,A,2020-04-01,12",
+        "S,A,2020,5,1,1",
+        "S,A,2020-03-01 garbage,6,1,1",
+    ]
+    path = tmp_path / "history.csv"
+    path.write_text("\n".join(f"{place or ''},{line}" if index else line for place, line in enumerate(lines)))
+    with csv_panel(spark, path, strict=False) as panel:
+        assert panel.rows.orderBy("row_id").drop("row_id", "agency", "sku").collect() == [
+            (month(0), 1, None, 3),
+            (month(1), None, None, None),
+            (None, 5, 1, 1),
+            (None, 6, 1, 1),
+        ]
+        assert panel.faults == {
+            "malformed_lines": 2,
+            "unreadable_date": 2,
+            "unreadable_volume": 1,
+            "unreadable_price_actual": 0,
+            "unreadable_holiday_days": 1,
+        }
+    assert "'unreadable_volume': 1" in caplog.text
+
+
+def test_the_jobs_can_read_a_csv_export_at_the_path_that_it_was_given(spark, small_dir, tmp_path):
+    for _ in range(2):
+        panel_csv_export(spark, small_dir, store_dir=str(tmp_path / "export"))
+    with open_panel(spark, tmp_path / "export") as panel:
+        assert_same_table(panel.rows, demand_panel(spark, small_dir).rows)
+
+
 def test_a_replacement_counts_only_once_it_is_complete(spark, tmp_path):
     root = tmp_path / "numbers"
     with pytest.raises(FileNotFoundError):
@@ -79,24 +119,37 @@ def test_a_replacement_counts_only_once_it_is_complete(spark, tmp_path):
     assert read_table(spark, root).count() == 3
 
 
-def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_pending=2)
-    expected = {}
-    for changes in [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: None, 3: "e"}, {1: "f", 2: None}, {9: None}]:
-        rows = [(key, value, value is None) for key, value in changes.items()]
-        table.upsert(frame(spark, rows, f"key int, value string, {DELETED} boolean"))
-        expected = {key: value for key, value in (expected | changes).items() if value}
-        assert dict(table.read().collect()) == expected
-    versions = list(VersionedFolder(spark, tmp_path).versions())
-    assert [version.number for version in versions if version.kind == FULL] == [3, 0]
-    assert set(table.folder.superseded()) == {version.path for version in versions if version.number < 3}
-
-
-def test_keyed_table_ignores_a_replayed_number(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"])
-    table.upsert(spark.range(1), number=5)
-    table.upsert(spark.range(9), number=5)
-    assert table.read().count() == 1
+def test_any_reader_finds_only_the_latest_output_at_its_path(spark, tmp_path):
+    root = tmp_path / "numbers"
+    replace_table(spark.range(5), root)
+    replace_table(spark.range(10, 12), root)
+    assert sorted(pd.read_parquet(root)["id"]) == [10, 11]
+    assert spark.read.parquet(str(root)).count() == spark.read.parquet(str(root), recursiveFileLookup=True).count() == 2
+    (earlier,) = (tmp_path / ARCHIVE / "numbers").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), path)
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep me"]
+
+
+def test_an_output_can_be_read_if_its_job_stopped_between_the_two_moves(spark, tmp_path, monkeypatch):
+    root, move = tmp_path / "numbers", files.move
+    replace_table(spark.range(1), root)
+
+    def stop_before_moving_in(session, source, target):
+        if target == str(root):
+            raise Interrupted
+        move(session, source, target)
+
+    monkeypatch.setattr(files, "move", stop_before_moving_in)
+    with pytest.raises(Interrupted):
+        replace_table(spark.range(2), root)
+    assert read_table(spark, root).count() == 2
 
 
 def test_scratch_space_lies_in_the_session_s_checkpoint_folder(spark):
