@@ -24,9 +24,9 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
-def saturated_int(count: Column) -> Column:
-    """A count as a 32-bit integer that stops at its maximum instead of overflowing."""
-    return clamp(count, 0, 2**31 - 1).cast("int")
+def checked_int(count: Column) -> Column:
+    """A count as a 32-bit integer. One that does not fit fails the query, whether or not ANSI mode is on."""
+    return F.when(count >= 2**31, F.raise_error("a count does not fit a 32-bit integer")).otherwise(count).cast("int")
 
 
 def to_model_scale(label: Column, transform: str) -> Column:

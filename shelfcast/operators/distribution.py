@@ -111,8 +111,11 @@ def covariate_shift(panel: Panel, recent_months: int = 12) -> DataFrame:
     names = [name for name in numeric_columns(panel.rows) if name in panel.measures]
     x, recent = F.col("value"), F.col("recent")
     periods = {"earlier": ~recent, "recent": recent}
+    # A null value counts nowhere, but gives each measure its row even in an empty panel.
+    blank_per_measure = F.explode(F.lit(names)).alias("column_name")
     counts = checkpoint(
         stack_columns(panel.rows, names, "column_name", holdout_sides(panel, recent_months)[TEST].alias("recent"))
+        .unionByName(panel.spark.range(1).select(blank_per_measure), allowMissingColumns=True)
         .groupBy("column_name", "value")
         .agg(*[F.count_if(inside & x.isNotNull()).alias(period) for period, inside in periods.items()])
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal
 from shelfcast.functions.columns import named
-from shelfcast.functions.numeric import saturated_int
+from shelfcast.functions.numeric import checked_int
 from shelfcast.operators.groups import POSITION, Groups
 from shelfcast.operators.panel import Panel
 
@@ -37,7 +37,7 @@ def _profile() -> dict[str, Column]:
     mean = F.col("_train_mean")
     std = F.when(F.col("_train_values") == n_rows, F.col("_train_std"))
     nonzero_rate = F.col("_train_sales") / n_rows
-    age = saturated_int(n_rows - F.coalesce("_first_sale", F.lit(1)) + 1)
+    age = checked_int(n_rows - F.coalesce("_first_sale", F.lit(1)) + 1)
     return dict(zip(PROFILE_COLUMNS, (mean, std, nonzero_rate, age)))
 
 

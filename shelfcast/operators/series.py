@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import day_literal, month_index, months_spanned
 from shelfcast.functions.columns import as_rows
 from shelfcast.functions.metrics import share
-from shelfcast.functions.numeric import saturated_int
+from shelfcast.functions.numeric import checked_int
 from shelfcast.operators.distribution import describe_groups, histogram, stack_columns
 from shelfcast.operators.groups import Groups
 from shelfcast.operators.panel import Panel
@@ -104,7 +104,7 @@ def activity(panel: Panel) -> DataFrame:
         "n_rows",
         "n_months",
         (F.col("n_zeros") / F.col("n_rows")).alias("zero_rate"),
-        saturated_int(streak).alias("max_zero_streak"),
+        checked_int(streak).alias("max_zero_streak"),
         F.col("longest.start").alias("streak_start"),
         F.col("longest.end").alias("streak_end"),
         F.when(streak >= DORMANT_RUNS[0], "dormant")

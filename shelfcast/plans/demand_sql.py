@@ -126,7 +126,7 @@ FROM based GROUP BY sku
 COVARIATE_SHIFT = f"""
 WITH measures AS (
     SELECT date > {plus_months(LAST_DATE, -12)} AS recent, COLUMNS(* EXCLUDE date)::DOUBLE
-    FROM (SELECT date, volume, {COVARIATES} FROM demand_panel)
+    FROM (SELECT date, volume, {COVARIATES} FROM demand_panel UNION ALL BY NAME SELECT NULL AS date)
 ),
 cumulative AS (
     SELECT *,

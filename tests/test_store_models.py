@@ -61,3 +61,11 @@ def test_every_store_and_product_gets_a_finite_vector(spark, awkward_dir):
     entities = embeddings.groupby("entity_type")["entity_id"].agg(sorted).to_dict()
     assert entities == {"store": sorted(set(rows["agency"])), "product": sorted(set(rows["sku"]))}
     assert np.isfinite(embeddings.filter(like="dim_")).all(axis=None)
+
+
+def test_a_store_and_product_without_any_volume_get_the_average_vector(spark):
+    unknown = frame(spark, [("new", "B", month(0), None)], "agency string, sku string, date date, volume double")
+    panel = Panel(stores_peaking_in(spark, [1, 7, 4]).rows.unionByName(unknown))
+    vectors = learn_embeddings(panel).toPandas().set_index("entity_id").filter(like="dim_")
+    assert sorted(vectors.index) == ["A", "B", "S0", "S1", "S2", "new"]
+    assert not vectors.loc[["new", "B"]].any(axis=None) and vectors.loc["S0"].any()
