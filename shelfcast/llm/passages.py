@@ -130,8 +130,8 @@ def _match_seeds(texts: DataFrame, settings: PassageSettings, folder: str) -> Da
     chosen = vectorised(partial(_seeds, settings), F.col("text"), "array<struct<seed: long, position: int>>")
     seeds = stored(texts.select("doc_id", chosen.alias("seeds")).select("doc_id", F.inline("seeds")), "seeds", folder)
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where("source_id < last_id").drop("last_id")
-    matched = attach(seeds, shared, "seed").where("source_id < doc_id").distinct()
+    shared = stored(holders.where("source_id < last_id").drop("last_id"), "shared", folder)
+    matched = look_up(seeds, shared, "seed").where("source_id < doc_id").distinct()
 
     position, along = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
     is_break = position - F.lag(position).over(along) > settings.min_words
