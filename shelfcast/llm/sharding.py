@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shelfcast.functions.columns import column
-from shelfcast.llm.frames import numbered, packed, stored, unpacked
+from shelfcast.llm.frames import look_up, numbered, packed, stored, unpacked
 from shelfcast.operators.groups import POSITION, Grouping
 from shelfcast.sources.scratch import temporary_folder
 
@@ -108,7 +108,8 @@ def assign_shards(
         shards = shards or math.ceil((corpus["bytes"] or 1) / target_bytes)
         shard_bytes = (corpus["bytes"] or 0) / shards
         whole_bytes = max(corpus["largest"] or 0, _WHOLE_GROUP * shard_bytes)
-        points = stored(_with_keys(measured, corpus["lows"], corpus["highs"], whole_bytes), "points", folder)
+        whole_groups = stored(_whole_groups(measured, whole_bytes), "groups", folder)
+        points = stored(_with_keys(measured, whole_groups, corpus["lows"], corpus["highs"]), "points", folder)
         placed = stored(_grow_tree(points, len(dimensions), shards, shard_bytes).drop("keys"), "shards")
     slotted = numbered(placed, "shard", ["doc_id", "digest"], "slot")
     return unpacked(slotted, {name: F.col(name) for name in ("size", "text_crc32", "shard", "slot")})
@@ -133,18 +134,20 @@ def _extents(name: str, width: int) -> list[Column]:
     return [F.array(*map(F.min, values)).alias("lows"), F.array(*map(F.max, values)).alias("highs")]
 
 
-def _with_keys(measured: DataFrame, lows: list, highs: list, whole_bytes: float) -> DataFrame:
-    """Add ``keys``, one per dimension. Copies that weigh at most ``whole_bytes`` in all get the same ones."""
-    order = ["doc_id", "place", "serial"]
+def _whole_groups(measured: DataFrame, whole_bytes: float) -> DataFrame:
+    """One ``group_place`` for each ``digest`` whose copies weigh at most ``whole_bytes`` in all."""
+    is_whole = (F.count("*") > 1) & (F.sum("size") <= whole_bytes)
+    groups = measured.groupBy("digest").agg(F.when(is_whole, F.min("place")).alias("group_place"))
+    return groups.where("group_place IS NOT NULL")
 
-    def describe_copies(part, groups):
-        of_group = {"group_bytes": F.sum("size"), "group_place": F.min("place")}
-        return groups.with_aggregates(groups.running_totals(part, order, {}), of_group, order)
 
-    copies = Grouping.measure(measured, ["digest"]).apply(measured, describe_copies)
-    is_whole = F.col("group_bytes") <= whole_bytes
-    place = F.when(is_whole, F.col("group_place")).otherwise(F.col("place"))
-    tie = F.shiftrightunsigned(F.xxhash64("digest", F.when(~is_whole, F.col(POSITION))), 64 - _TIE_BITS)
+def _with_keys(measured: DataFrame, whole_groups: DataFrame, lows: list, highs: list) -> DataFrame:
+    """Add ``keys``, one per dimension. They are the same within a whole group, and otherwise differ for every row."""
+    repeats = Grouping.measure(measured, ["digest", "doc_id"])
+    counted = repeats.apply(measured, lambda part, groups: groups.running_totals(part, ["place", "serial"], {}))
+    copies = look_up(counted, whole_groups, "digest")
+    place, identity = F.coalesce("group_place", "place"), F.when(F.isnull("group_place"), F.struct("doc_id", POSITION))
+    tie = F.shiftrightunsigned(F.xxhash64("digest", identity), 64 - _TIE_BITS)
     keys = []
     for index, (low, high) in enumerate(zip(lows, highs)):
         share = F.lit(0) if low == high else F.coalesce((place[index] / 2 - low / 2) / (high / 2 - low / 2), F.lit(0))
