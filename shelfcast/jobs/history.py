@@ -1,10 +1,14 @@
-"""Stored tables that follow the update feed: the history itself, and the lag features built on it."""
+"""Stored tables that follow the update feed: the history, its past versions, and lag features built on it."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import column
+from shelfcast.operators import timeline
 from shelfcast.operators import updates as feed
 from shelfcast.operators.panel import Panel
 from shelfcast.session import together
@@ -44,6 +48,40 @@ class History:
         return Panel(self.months().drop("status"), self.roles)
 
 
+class VersionHistory:
+    """Every version of each month with its period, from which the panel of any past instant can be restored."""
+
+    def __init__(self, spark: SparkSession, root: str, roles: Roles = Roles()) -> None:
+        self.roles = roles
+        self.table = KeyedTable(spark, root, [*roles.cell, "version"], period=roles.date, spread_by=[roles.store])
+
+    def open_with(self, panel: Panel) -> None:
+        """Store the panel as the first versions, unless versions are stored already."""
+        self.table.upsert(timeline.first_versions(panel), number=0)
+
+    def load(self, updates: DataFrame) -> None:
+        """Work updates into the months that they name. Their order, batching and repetition make no difference."""
+        stored = self.table.matching(updates, by=self.roles.cell)
+        reported = timeline.as_versions(updates, timeline.measures_of(stored, self.roles), self.roles)
+        known = checkpoint(stored.drop("valid_to").unionByName(reported, allowMissingColumns=True))
+        versions = timeline.sequence_versions(known.drop("version"), self.roles)
+        # An update that was received early can push out several later versions, whose numbers then have to go.
+        numbers = known.where("version IS NOT NULL").select(*self.table.keys)
+        changes = versions.withColumn("_kept", F.lit(True)).join(numbers, self.table.keys, "full")
+        self.table.upsert(changes.withColumn(DELETED, F.isnull("_kept")).drop("_kept"))
+
+    def read(self) -> DataFrame:
+        """All versions, numbered from 1 within each series and month."""
+        rows = self.table.read()
+        measures = timeline.measures_of(rows, self.roles)
+        return rows.select(*self.roles.cell, *timeline.BOOKKEEPING, *map(column, measures))
+
+    def as_known_at(self, instant: datetime) -> Panel:
+        """The panel that a run at this instant would have seen."""
+        live = self.read().where(timeline.is_valid_at(F.lit(instant)) & ~F.col("withdrawn"))
+        return Panel(live.drop(*timeline.BOOKKEEPING), self.roles)
+
+
 class LagFeatures:
     """The target and its lags for every series and month, refreshed series by series."""
 

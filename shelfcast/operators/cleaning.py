@@ -57,15 +57,11 @@ def preprocess(raw: DataFrame, roles: Roles = Roles(), strict: bool = False) ->
     )
 
 
-def with_verdicts(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """The rows unchanged, with a ``verdict``: the first rule they break, ``superseded`` or ``accepted``.
-
-    Of the sound rows for one series and month, the last to arrive is accepted.
-    """
-    require_columns(raw, [*roles.required, roles.arrival])
-    day, arrival = F.col("_day"), F.col(roles.arrival)
+def first_fault(raw: DataFrame, roles: Roles = Roles()) -> Column:
+    """The name of the first rule that a row breaks, or null."""
+    day = parsed_date(raw, roles)
     lowest_price = F.least(parsed_number(raw, roles.price), parsed_number(raw, roles.list_price))
-    fault = (
+    return (
         F.when(F.array_contains(F.array(*[is_blank(F.col(key)) for key in roles.keys]), True), "missing_key")
         .when(day.isNull(), "bad_date")
         .when(F.dayofmonth(day) != 1, "not_month_start")
@@ -73,7 +69,15 @@ def with_verdicts(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
         .when(lowest_price < 0, "negative_price")
         .when(~parsed_number(raw, roles.discount).between(0, 100), "bad_discount")
     )
-    checked = raw.withColumn("_day", parsed_date(raw, roles)).withColumn("_fault", fault)
+
+
+def with_verdicts(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The rows unchanged, with a ``verdict``: the first rule they break, ``superseded`` or ``accepted``.
+
+    Of the sound rows for one series and month, the last to arrive is accepted.
+    """
+    require_columns(raw, [*roles.required, roles.arrival])
+    arrival, checked = F.col(roles.arrival), raw.withColumn("_fault", first_fault(raw, roles))
 
     def find_last_sound(rows: DataFrame, months: Groups) -> DataFrame:
         return months.with_aggregates(rows, {"_last": F.max(F.when(F.col("_fault").isNull(), arrival))})
@@ -81,4 +85,4 @@ def with_verdicts(raw: DataFrame, roles: Roles = Roles()) -> DataFrame:
     # A valid day has only one spelling, so the raw date groups sound rows just as the parsed one does.
     compared = Grouping.measure(raw, roles.cell).apply(checked, find_last_sound)
     verdict = F.coalesce("_fault", F.when(arrival < F.col("_last"), "superseded"), F.lit(ACCEPTED))
-    return compared.withColumn("verdict", verdict).drop("_day", "_fault", "_last")
+    return compared.withColumn("verdict", verdict).drop("_fault", "_last")

@@ -44,8 +44,10 @@ class Groups(ABC):
         self.keys = list(keys)
 
     @abstractmethod
-    def running_totals(self, rows: DataFrame, order: Sequence[str], totals: Columns) -> DataFrame:
-        """Add ``POSITION``, counted from 1, and the sums of non-null whole numbers up to each row.
+    def running_totals(
+        self, rows: DataFrame, order: Sequence[str], totals: Columns, maxima: Columns | None = None
+    ) -> DataFrame:
+        """Add ``POSITION``, counted from 1, and the sums of non-null whole numbers and any maxima up to each row.
 
         ``order`` must be unique within a group.
         """
@@ -84,11 +86,12 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """Groups that each fit in a task. All calculations share one shuffle."""
 
-    def running_totals(self, rows, order, totals):
+    def running_totals(self, rows, order, totals, maxima=None):
         window = Window.partitionBy(*self.keys).orderBy(*order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        return rows.withColumns({POSITION: F.row_number().over(window).cast("long"), **sums})
+        peaks = {name: F.max(value).over(so_far) for name, value in (maxima or {}).items()}
+        return rows.withColumns({POSITION: F.row_number().over(window).cast("long"), **sums, **peaks})
 
     def windowed(self, rows, order, columns, *, before, after):
         return rows.withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*order))))
@@ -116,8 +119,9 @@ class SplitGroups(Groups):
         self.is_member = is_member
         self.slice_rows = slice_rows
 
-    def running_totals(self, rows, order, totals):
-        totals = {POSITION: F.lit(1), **totals}
+    def running_totals(self, rows, order, totals, maxima=None):
+        totals, maxima = {POSITION: F.lit(1), **totals}, maxima or {}
+        folds = dict.fromkeys(totals, F.sum) | dict.fromkeys(maxima, F.max)
         # Range boundaries differ from run to run, so they are pinned before two branches rely on them.
         ranged = checkpoint(
             rows.repartitionByRange(*self.keys, *order).withColumn("_range", F.spark_partition_id())
@@ -127,15 +131,17 @@ class SplitGroups(Groups):
         # Ranges are contiguous, so there are fewer pieces than hot groups plus partitions.
         carried = (
             ranged.groupBy(*piece)
-            .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-            .select(*piece, F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]).alias("_carried"))
+            .agg(*[folds[name](value).alias(name) for name, value in {**totals, **maxima}.items()])
+            .withColumn("_carried", F.struct(*[fold(name).over(earlier).alias(name) for name, fold in folds.items()]))
+            .drop(*folds)
         )
         so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         sums = {
             name: F.coalesce(F.col("_carried")[name], F.lit(0)) + F.sum(value).over(so_far)
             for name, value in totals.items()
         }
-        return _broadcast_onto(ranged, carried, piece).withColumns(sums).drop("_range", "_carried")
+        peaks = {name: F.greatest(F.col("_carried")[name], F.max(value).over(so_far)) for name, value in maxima.items()}
+        return _broadcast_onto(ranged, carried, piece).withColumns(sums | peaks).drop("_range", "_carried")
 
     def windowed(self, rows, order, columns, *, before, after):
         def slice_at(offset: int) -> Column:

@@ -6,6 +6,8 @@ to fit in one task. The lines of a huge file stay where they were read, and its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,13 @@ def audit_files(lines: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, roles: Roles = Roles()) -> DataFrame:
+def parse_lines(lines: DataFrame, roles: Roles = Roles(), more_numbers: Sequence[str] = ()) -> DataFrame:
     """One row per data line: its typed panel columns, or its ``line_text`` and the ``reason`` for rejection.
 
     A file that lacks a required column is rejected whole, header line included. Cells that cannot be
     read, and columns that the header does not name, are null.
     """
-    numbers = [roles.target, roles.list_price, roles.price, roles.discount]
+    numbers = list(dict.fromkeys([roles.target, roles.list_price, roles.price, roles.discount, *more_numbers]))
     wanted = [*roles.cell, *numbers, "note"]
     layouts = _headers(lines).select(
         "file_name",

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.history import History, LagFeatures
+from shelfcast.jobs.consolidation import run_consolidation
+from shelfcast.jobs.history import History, LagFeatures, VersionHistory
 from shelfcast.jobs.publishing import PublishedForecasts
 from shelfcast.operators.publishing import audit_runs
 from shelfcast.operators.updates import winning_updates
 from shelfcast.sources.csv import replace_csv
 from shelfcast.sources.scratch import fresh_path
-from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
+from shelfcast.sources.tables import (
+    demand_panel,
+    issued_forecasts,
+    model_runs,
+    panel_csv_lines,
+    panel_staging,
+    panel_updates,
+)
 
 
 def panel_csv_export(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -26,6 +34,20 @@ def panel_upsert(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     return history.months()
 
 
+def panel_version_history(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Store every version of each month with the period in which it was current, and return them."""
+    versions = VersionHistory(spark, store_dir or fresh_path(spark, "versions"))
+    versions.open_with(demand_panel(spark, data_dir))
+    versions.load(panel_updates(spark, data_dir))
+    return versions.read()
+
+
+def consolidate_panel(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Store the history, the feed, the staged stores and the uploads as one sanitised CSV panel, and return it."""
+    sources = (table(spark, data_dir) for table in (demand_panel, panel_updates, panel_staging, panel_csv_lines))
+    return run_consolidation(*sources, store_dir or fresh_path(spark, "consolidated"))
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the lag features, refresh the series that the feed touches, and return the rows that change."""
     features = LagFeatures(spark, store_dir or fresh_path(spark, "lag-features"))

@@ -1,6 +1,7 @@
 """The expected results of the maintenance queries."""
 
-from shelfcast.plans.common_sql import COVARIATES, CURRENT_PANEL, WINNING_UPDATES
+from shelfcast.plans import quality_sql
+from shelfcast.plans.common_sql import COVARIATES, CURRENT_PANEL, WINNING_UPDATES, valid_number
 
 PANEL_CSV_EXPORT = "SELECT * FROM demand_panel"
 
@@ -14,6 +15,55 @@ FROM winners LEFT JOIN (SELECT agency, sku, date, row_id FROM panel) USING (agen
 WHERE NOT withdrawn
 """
 
+PANEL_VERSION_HISTORY = f"""
+WITH updates AS (
+    SELECT DISTINCT * FROM panel_updates WHERE agency IS NOT NULL AND sku IS NOT NULL AND date IS NOT NULL
+),
+versions AS (
+    SELECT * EXCLUDE row_id, false AS withdrawn FROM {CURRENT_PANEL}
+    UNION ALL BY NAME
+    SELECT * FROM updates own WHERE NOT EXISTS (
+        SELECT * FROM updates other
+        WHERE other.agency = own.agency AND other.sku = own.sku AND other.date = own.date
+          AND other.received_at <= own.received_at
+          AND (other.reported_at, other.update_id) > (own.reported_at, own.update_id)
+    )
+)
+SELECT agency, sku, date, (row_number() OVER in_time)::INT AS version, update_id, received_at AS valid_from,
+       lead(received_at) OVER in_time AS valid_to, withdrawn,
+       {", ".join(f"if(withdrawn, NULL, {name}) AS {name}" for name in ("volume", *COVARIATES.split(", ")))}
+FROM versions WINDOW in_time AS (PARTITION BY agency, sku, date ORDER BY received_at NULLS FIRST)
+"""
+
+CONSOLIDATE_PANEL = f"""
+WITH {quality_sql.SPLIT_LINES},
+further_cells AS (
+    SELECT file_name, line_no, {valid_number(quality_sql.cell("holiday_days"))} AS days,
+           {valid_number(quality_sql.cell("mean_temp"))} AS mean_temp
+    FROM lines
+),
+candidates AS (
+    SELECT *, 'history' AS source FROM ({PANEL_UPSERT})
+    UNION ALL BY NAME
+    SELECT *, 'staging' AS source FROM {quality_sql.TYPED_STAGING}
+    WHERE row_id IN (SELECT row_id FROM ({quality_sql.VALIDATE_AND_QUARANTINE}) WHERE verdict = 'accepted')
+    UNION ALL BY NAME
+    SELECT *, if(days = floor(days), try_cast(days AS INT), NULL) AS holiday_days, 'upload' AS source
+    FROM ({quality_sql.CSV_INGEST}) JOIN further_cells USING (file_name, line_no)
+    WHERE ({quality_sql.FIRST_FAULT}) IS NULL
+),
+winners AS (
+    SELECT * FROM candidates ANTI JOIN (FROM {WINNING_UPDATES} WHERE withdrawn) USING (agency, sku, date)
+    QUALIFY row_number() OVER (PARTITION BY agency, sku, date ORDER BY source, file_name DESC, line_no DESC) = 1
+)
+SELECT agency, sku, date, volume, if(price_regular < 0, NULL, price_regular) AS price_regular,
+       if(price_actual < 0, NULL, price_actual) AS price_actual,
+       if(discount_in_percent < 0, 0, if(discount_in_percent > 100, 100, discount_in_percent)) AS discount_in_percent,
+       holiday_days, mean_temp, source,
+       (price_regular < 0 OR price_actual < 0 OR discount_in_percent NOT BETWEEN 0 AND 100) IS TRUE AS repaired
+FROM winners
+"""
+
 _LAGS = (1, 2, 3, 4, 6, 12)
 
 

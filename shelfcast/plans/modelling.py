@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.aging import run_aging_study
 from shelfcast.jobs.cycle import run_cycle
 from shelfcast.jobs.forecasting import forecast_and_store, latest_forecaster, run_forecast
 from shelfcast.jobs.training import run_training, store_run
@@ -20,7 +21,7 @@ from shelfcast.operators.updates import apply_updates
 from shelfcast.settings import QUICK_BOOSTER, BoosterSettings, TrainingSettings, training_with
 from shelfcast.sources.csv import csv_export
 from shelfcast.sources.scratch import fresh_path
-from shelfcast.sources.tables import demand_panel, panel_updates
+from shelfcast.sources.tables import demand_panel, panel_updates, table_path
 from shelfcast.sources.versions import is_finished
 
 # The subfolders of a ``store_dir`` that training and forecasting share.
@@ -87,6 +88,15 @@ def monthly_forecast_cycle(
     return run_cycle(panel, store_dir or fresh_path(spark, "cycle"), panel.calendar[-2:], training_with(booster))
 
 
+def stored_model_aging(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
+) -> DataFrame:
+    """Coverage and accuracy of a model that was trained a year ago, and then used month after month."""
+    store_dir = store_dir or fresh_path(spark, "aging")
+    folders = f"{store_dir}/{ARTIFACTS}", f"{store_dir}/{FORECASTS}"
+    return run_aging_study(spark, table_path(data_dir, "demand_panel"), *folders, settings=training_with(booster))
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str, *, booster: BoosterSettings = QUICK_BOOSTER) -> DataFrame:
     """The model's prediction beside the actual for every test sample and horizon."""
     return train(_panel(spark, data_dir), training_with(booster)).predictions()

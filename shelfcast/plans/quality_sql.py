@@ -6,7 +6,7 @@ _WITHOUT_NAN = ", ".join(
     f"if(isnan({name}), NULL, {name}) AS {name}"
     for name in ("price_regular", "price_actual", "discount_in_percent", "mean_temp")
 )
-_TYPED = f"""(
+TYPED_STAGING = f"""(
     SELECT * REPLACE ({valid_day("date")} AS date, {valid_number("volume")} AS volume, {_WITHOUT_NAN})
     FROM panel_staging
 )"""
@@ -17,7 +17,7 @@ SELECT count(*) AS n_rows, (SELECT count(*) - 1 FROM (DESCRIBE panel_staging))::
        count(DISTINCT (agency, sku)) FILTER (agency IS NOT NULL AND sku IS NOT NULL) AS n_series,
        min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_dates,
        count(*) FILTER (day(date) = 1) / nullif(count(*), 0) AS month_start_ratio
-FROM {_TYPED}
+FROM {TYPED_STAGING}
 """
 
 COLUMN_TYPES = f"""
@@ -26,15 +26,15 @@ FROM (
     SELECT row_number() OVER ()::INT AS position, column_name,
            CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
                AS column_type
-    FROM (DESCRIBE SELECT * FROM {_TYPED})
+    FROM (DESCRIBE SELECT * FROM {TYPED_STAGING})
 )
-JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {_TYPED}) ON COLUMNS(*) INTO NAME column_name VALUE n_values)
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {TYPED_STAGING}) ON COLUMNS(*) INTO NAME column_name VALUE n_values)
 USING (column_name)
 """
 
 DATE_GAPS = f"""
 SELECT date, lag(date) OVER (ORDER BY date) AS previous_date, (date - previous_date)::INT AS gap_days, n_rows
-FROM (SELECT date, count(*) AS n_rows FROM {_TYPED} WHERE date IS NOT NULL GROUP BY date)
+FROM (SELECT date, count(*) AS n_rows FROM {TYPED_STAGING} WHERE date IS NOT NULL GROUP BY date)
 QUALIFY previous_date IS NOT NULL
 """
 
@@ -55,14 +55,14 @@ WITH counts AS (
            count(*) FILTER (discount_in_percent > 50) AS discount_over_50,
            count(*) FILTER (discount_in_percent > 100) AS discount_over_100,
            count(*) AS n_all
-    FROM (SELECT *, count(*) OVER (PARTITION BY agency, sku, date) AS copies FROM {_TYPED})
+    FROM (SELECT *, count(*) OVER (PARTITION BY agency, sku, date) AS copies FROM {TYPED_STAGING})
 )
 SELECT check_name, n_rows, n_rows / nullif(n_all, 0) AS share
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE n_all) INTO NAME check_name VALUE n_rows)
 """
 
 MISSING_VALUES = f"""
-WITH flags AS (SELECT COLUMNS(* EXCLUDE row_id) IS NULL FROM {_TYPED}),
+WITH flags AS (SELECT COLUMNS(* EXCLUDE row_id) IS NULL FROM {TYPED_STAGING}),
 counts AS (
     SELECT column_name, count(*) FILTER (missing) AS missing_n, count(*) AS n_all
     FROM (UNPIVOT flags ON COLUMNS(*) INTO NAME column_name VALUE missing) GROUP BY ALL
@@ -79,7 +79,7 @@ FROM panel_staging GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
 NEGATIVE_VALUES = f"""
-WITH numbers AS (SELECT COLUMNS(*)::DOUBLE FROM (SELECT volume, {COVARIATES} FROM {_TYPED}))
+WITH numbers AS (SELECT COLUMNS(*)::DOUBLE FROM (SELECT volume, {COVARIATES} FROM {TYPED_STAGING}))
 SELECT column_name, count(*) AS n_negative, min(x) AS min_value
 FROM (UNPIVOT numbers ON COLUMNS(*) INTO NAME column_name VALUE x) WHERE x < 0 GROUP BY ALL
 """
@@ -91,20 +91,20 @@ WHERE discount_in_percent > 100 ORDER BY row_id LIMIT 5
 """
 
 PREPROCESS_PANEL = f"""
-SELECT * REPLACE (coalesce(volume, 0) AS volume), volume IS NULL AS volume_defaulted FROM {_TYPED}
+SELECT * REPLACE (coalesce(volume, 0) AS volume), volume IS NULL AS volume_defaulted FROM {TYPED_STAGING}
 """
 
+FIRST_FAULT = """
+CASE WHEN coalesce(trim(agency, ' '), '') = '' OR coalesce(trim(sku, ' '), '') = '' THEN 'missing_key'
+     WHEN date IS NULL THEN 'bad_date'
+     WHEN day(date) <> 1 THEN 'not_month_start'
+     WHEN volume IS NULL THEN 'bad_volume'
+     WHEN price_actual < 0 OR price_regular < 0 THEN 'negative_price'
+     WHEN discount_in_percent < 0 OR discount_in_percent > 100 THEN 'bad_discount'
+END"""
+
 VALIDATE_AND_QUARANTINE = f"""
-WITH checked AS (
-    SELECT *, CASE WHEN coalesce(trim(agency, ' '), '') = '' OR coalesce(trim(sku, ' '), '') = '' THEN 'missing_key'
-                   WHEN date IS NULL THEN 'bad_date'
-                   WHEN day(date) <> 1 THEN 'not_month_start'
-                   WHEN volume IS NULL THEN 'bad_volume'
-                   WHEN price_actual < 0 OR price_regular < 0 THEN 'negative_price'
-                   WHEN discount_in_percent < 0 OR discount_in_percent > 100 THEN 'bad_discount'
-              END AS fault
-    FROM {_TYPED}
-)
+WITH checked AS (SELECT *, {FIRST_FAULT} AS fault FROM {TYPED_STAGING})
 SELECT row_id, agency, sku, date, volume,
        CASE WHEN fault IS NOT NULL THEN fault
             WHEN row_id < max(row_id) OVER (PARTITION BY agency, sku, date, fault) THEN 'superseded'
@@ -113,7 +113,7 @@ FROM checked
 """
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
-_SPLIT_LINES = f"""
+SPLIT_LINES = f"""
 split AS (
     SELECT file_name, line_no,
            CASE WHEN line_text <> '' AND regexp_full_match(line_text || ',', '(?:(?:{_FIELD}),)+')
@@ -129,25 +129,25 @@ lines AS (
 """
 
 
-def _cell(name: str) -> str:
+def cell(name: str) -> str:
     return f"nullif(cells[list_position(names, '{name}')], '')"
 
 
 CSV_INGEST = f"""
-WITH {_SPLIT_LINES}
-SELECT file_name, line_no, {_cell("agency")} AS agency, {_cell("sku")} AS sku,
-       {valid_day(_cell("date"))} AS date,
-       {valid_number(_cell("volume"))} AS volume,
-       {valid_number(_cell("price_regular"))} AS price_regular,
-       {valid_number(_cell("price_actual"))} AS price_actual,
-       {valid_number(_cell("discount_in_percent"))} AS discount_in_percent,
-       {_cell("note")} AS note
+WITH {SPLIT_LINES}
+SELECT file_name, line_no, {cell("agency")} AS agency, {cell("sku")} AS sku,
+       {valid_day(cell("date"))} AS date,
+       {valid_number(cell("volume"))} AS volume,
+       {valid_number(cell("price_regular"))} AS price_regular,
+       {valid_number(cell("price_actual"))} AS price_actual,
+       {valid_number(cell("discount_in_percent"))} AS discount_in_percent,
+       {cell("note")} AS note
 FROM lines
 WHERE line_no > 1 AND len(cells) = len(names) AND list_has_all(names, ['agency', 'sku', 'date', 'volume'])
 """
 
 CSV_FILE_AUDIT = f"""
-WITH {_SPLIT_LINES},
+WITH {SPLIT_LINES},
 files AS (
     SELECT file_name, names, count(*) FILTER (line_no > 1) AS n_lines,
            count(*) FILTER (line_no > 1 AND len(cells) IS DISTINCT FROM len(names)) AS n_malformed

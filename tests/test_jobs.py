@@ -178,6 +178,36 @@ def test_a_restarted_cycle_redoes_only_the_unfinished_month(spark, small_dir, tm
     assert_same_table(central.where(F.col("as_of") == first).select(without_later_rows.columns), without_later_rows)
 
 
+def test_an_aging_model_is_trained_once_and_forecasts_like_the_job(spark, small_dir, tmp_path, monkeypatch):
+    def study(booster=ONE_SMALL_TREE.booster):
+        return modelling.stored_model_aging(spark, small_dir, store_dir=str(tmp_path), booster=booster)
+
+    def refuse(*_):
+        raise RuntimeError("a model was fitted")
+
+    scores = study().toArrow()
+    monkeypatch.setattr(boosting, "fit_booster", refuse)
+    assert_same_table(study(), scores)
+    with pytest.raises(RuntimeError, match="was fitted"):
+        study(QUICK_BOOSTER)
+
+    panel, forecaster = demand_panel(spark, small_dir), latest_forecaster(spark, tmp_path / modelling.ARTIFACTS)
+    as_of, keys = panel.months_before_end(7), panel.keys
+    expected = forecaster.forecast(forecaster.origins(panel.until(as_of))).toPandas().query("horizon == 2")
+    written = spark.read.csv(str(tmp_path / modelling.FORECASTS), header=True, escape='"').toPandas()
+    written = written[(written["as_of"] == str(as_of)) & (written["horizon"] == "2")]
+    assert sorted(map(float, written["y_pred"])) == sorted(expected["y_pred"])
+
+    rows = panel.rows.toPandas().sort_values(["date", "row_id"])
+    actuals = rows[rows["date"] == month(2, as_of)].drop_duplicates(keys, keep="last").dropna(subset="volume")
+    carried = rows[rows["date"] <= as_of].groupby(keys)["volume"].last().rename("carried")
+    pairs = expected.merge(actuals.rename(columns={"date": "forecast_date"})).join(carried, on=keys)
+    errors = pairs[["y_pred", "carried"]].sub(pairs["volume"], axis=0).abs().sum()
+    figures = [len(expected), len(pairs), errors["y_pred"] / len(pairs), *(errors / pairs["volume"].abs().sum())]
+    report = scores.to_pandas().set_index(["model_age", "as_of", "horizon"])
+    assert len(report) == 36 and report.loc[5, as_of, 2].tolist() == pytest.approx(figures)
+
+
 def test_exploration_stores_its_reports(spark, small_dir, history_csv, tmp_path):
     main(["explore", "--data-path", history_csv, "--report-dir", str(tmp_path)])
     stored = [path.name for path in tmp_path.iterdir()]

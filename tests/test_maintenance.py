@@ -1,11 +1,15 @@
 """Stored tables end up the same whatever the order, batching or interruptions of their updates."""
 
-from shelfcast.jobs.history import History, LagFeatures
+from pyspark.sql import functions as F
+
+from shelfcast.jobs.consolidation import QUARANTINE, REPAIRS
+from shelfcast.jobs.history import History, LagFeatures, VersionHistory
 from shelfcast.jobs.publishing import PublishedForecasts
 from shelfcast.operators import updates as feed
-from shelfcast.plans import maintenance_sql
+from shelfcast.plans import maintenance, maintenance_sql, quality_sql
+from shelfcast.sources.panels import open_panel
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
-from tests.helpers import assert_same_table, run_sql, stopping_before_commit
+from tests.helpers import assert_same_table, run_sql, stopping_before_commit, values
 
 
 def test_history_and_features_follow_unordered_batches(spark, awkward_dir, tmp_path):
@@ -51,3 +55,32 @@ def test_runs_may_be_published_in_any_order_and_twice(spark, awkward_dir, tmp_pa
     for run_ids in ("5, 3, 1", "0, 99, 5", "4, 2"):
         published.publish(forecasts.where(f"run_id IN ({run_ids})"), runs)
     assert_same_table(published.read(), run_sql(maintenance_sql.PUBLISH_FORECASTS, awkward_dir))
+
+
+def test_versions_do_not_depend_on_batches_and_restore_any_instant(spark, awkward_dir, tmp_path):
+    panel, updates = demand_panel(spark, awkward_dir), panel_updates(spark, awkward_dir)
+    versions = VersionHistory(spark, tmp_path)
+    versions.open_with(panel)
+    for condition in ("update_id % 3 = 1", "update_id % 3 = 0", "true"):
+        versions.load(updates.where(condition))
+    assert_same_table(versions.read(), run_sql(maintenance_sql.PANEL_VERSION_HISTORY, awkward_dir))
+
+    receipts = values(updates, "received_at", "received_at")
+    instant = receipts[len(receipts) // 2]
+    known_then = feed.apply_updates(panel, updates.where(F.col("received_at") <= instant))
+    assert_same_table(versions.as_known_at(instant).rows, known_then.rows)
+
+
+def test_the_consolidated_panel_is_read_where_it_lies_and_accounts_for_the_rest(spark, small_dir, tmp_path):
+    output = tmp_path / "panel"
+    for _ in range(2):
+        rows = maintenance.consolidate_panel(spark, small_dir, store_dir=str(output))
+    with open_panel(spark, output) as panel:
+        assert_same_table(panel.rows.drop("row_id"), rows.drop("source", "repaired"))
+
+    rejected = dict(spark.read.parquet(str(output / QUARANTINE)).groupBy("source").count().collect())
+    verdicts = run_sql(quality_sql.VALIDATE_AND_QUARANTINE, small_dir)["verdict"].to_pylist()
+    assert rejected["staging"] == len(verdicts) - verdicts.count("accepted") and rejected["upload"] > 0
+    repairs = spark.read.parquet(str(output / REPAIRS))
+    faulty = repairs.where("least(price_regular, price_actual, discount_in_percent) < 0 OR discount_in_percent > 100")
+    assert faulty.count() == repairs.count() == rows.where("repaired").count() > 0
