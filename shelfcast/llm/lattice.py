@@ -9,7 +9,7 @@ one can follow the last piece before it, and relaxing means keeping that one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,6 @@ import pyarrow as pa
 
 from shelfcast.llm.arrays import as_lists, bytes_of, offsets_of, overlapping, ranges
 from shelfcast.llm.words import GOLDEN_RATIO
-from shelfcast.llm.workers import slices
 
 # The rank of a merge that never happens.
 _NEVER = np.iinfo(np.int32).max
@@ -26,9 +25,12 @@ _NEVER = np.iinfo(np.int32).max
 _SEPARATOR = 0xFF
 
 # Suffixes are sorted by this many bytes. Longer pieces are compared further where those match.
-_DEPTH = 8
+_CHUNK = 8
 
-_INDEXED_BYTES = 1 << 18
+# So few fragments are longer than this that the rest of them is relaxed edge by edge.
+_DEEP = 255
+
+_INDEXED_CHARACTERS = 1 << 17
 _MEMO_BITS = 20
 
 
@@ -72,23 +74,25 @@ class Lattice:
 
     def _padded(self, spellings: list[tuple[bytes, int]], filler: bytes) -> np.ndarray:
         """By chunk and id, the bytes of the pieces as numbers that sort like them."""
-        chunks = -(-int(self.lengths.max()) // _DEPTH)
-        padded = b"".join(spelling.ljust(chunks * _DEPTH, filler) for spelling, _ in spellings)
+        chunks = -(-int(self.lengths.max()) // _CHUNK)
+        padded = b"".join(spelling.ljust(chunks * _CHUNK, filler) for spelling, _ in spellings)
         numbers = np.zeros((chunks, self.size), np.uint64)
         numbers[:, self.searched] = np.frombuffer(padded, ">u8").reshape(-1, chunks).T
         return numbers
 
     def encode(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of each fragment of UTF-8 bytes."""
-        parts = [self._encode(*bytes_of(fragments[rows])) for rows in slices(fragments, _INDEXED_BYTES)]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        data, offsets = bytes_of(fragments)
         text = np.insert(data, offsets[1:], _SEPARATOR)
         offsets = offsets + np.arange(len(offsets))
-        depths = ranges(0, np.diff(offsets))
-        depths = depths.astype(np.min_scalar_type(depths.max()))
-        last_piece = self._relax(*self._edges(text), depths)
+        depths = np.minimum(ranges(0, np.diff(offsets)), _DEEP).astype(np.uint8)
+
+        # Anything may follow a byte, as it may the start of a fragment.
+        last_piece = np.full(len(text), self.byte_ids[0])
+        windows = np.flatnonzero((text >> 6 != 0b10) | (depths == 0))[::_INDEXED_CHARACTERS].tolist()
+        for first, last in pairwise([*windows, len(text)]):
+            starts, pieces = self._edges(text[first : last + self.lengths.max()], last - first)
+            self._relax(first + starts, pieces, depths, last_piece)
 
         on_path, ends = np.zeros(len(text), bool), offsets[1:] - 1
         while len(ends := ends[depths[ends] > 0]):
@@ -97,20 +101,20 @@ class Lattice:
         path = np.flatnonzero(on_path)
         return as_lists(last_piece[path], np.searchsorted(path, offsets))
 
-    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the id of every occurrence of a piece, and of the bytes of characters without one."""
-        prefixes = overlapping(text, ">u8").astype(np.uint64)
-        suffixes = np.argsort(prefixes)
+    def _edges(self, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and id of each piece that starts before ``size``, and of the bytes of characters without one."""
+        prefixes, text = overlapping(text, ">u8").astype(np.uint64), text[:size]
+        suffixes = np.argsort(prefixes[:size])
         in_order = prefixes[suffixes]
         firsts = np.searchsorted(in_order, self.lowest[0, self.searched], side="left")
         counts = np.searchsorted(in_order, self.highest[0, self.searched], side="right") - firsts
         starts, pieces = suffixes[ranges(firsts, counts)], np.repeat(self.searched, counts)
 
-        matches, unsure = np.ones(len(pieces), bool), np.flatnonzero(self.lengths[pieces] > _DEPTH)
+        matches, unsure = np.ones(len(pieces), bool), np.flatnonzero(self.lengths[pieces] > _CHUNK)
         for chunk in range(1, len(self.lowest)):
-            found, wanted = prefixes[starts[unsure] + chunk * _DEPTH], pieces[unsure]
+            found, wanted = prefixes[starts[unsure] + chunk * _CHUNK], pieces[unsure]
             matches[unsure] = (found >= self.lowest[chunk, wanted]) & (found <= self.highest[chunk, wanted])
-            unsure = unsure[matches[unsure] & (self.lengths[wanted] > (chunk + 1) * _DEPTH)]
+            unsure = unsure[matches[unsure] & (self.lengths[wanted] > (chunk + 1) * _CHUNK)]
         starts, pieces = starts[matches], pieces[matches]
 
         is_known, is_first_byte = text == _SEPARATOR, text >> 6 != 0b10
@@ -120,18 +124,23 @@ class Lattice:
         unknown = np.flatnonzero(~is_known[is_first_byte][np.cumsum(is_first_byte) - 1])
         return np.concatenate([starts, unknown]), np.concatenate([pieces, self.byte_ids[text[unknown]]])
 
-    def _relax(self, starts: np.ndarray, pieces: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """At every position, the last piece of its fragment's text so far. All fragments advance together."""
+    def _relax(self, starts: np.ndarray, pieces: np.ndarray, depths: np.ndarray, last_piece: np.ndarray) -> None:
+        """Enter, where each edge ends, the last piece of its fragment's text so far. All fragments advance together."""
         ends = starts + self.lengths[pieces]
         reached = depths[ends]
         order = np.argsort(reached, kind="stable")
-        # Anything may follow a byte, as it may the start of a fragment.
-        last_piece = np.full(len(depths), self.byte_ids[0])
-        for first, last in pairwise(offsets_of(np.bincount(reached))):
+        for first, last in pairwise(offsets_of(np.bincount(reached)[:_DEEP])):
             edges = order[first:last]
             edges = edges[self._may_follow(last_piece[starts[edges]], pieces[edges])]
             last_piece[ends[edges]] = pieces[edges]
-        return last_piece
+
+        deep = np.flatnonzero(reached == _DEEP)
+        deep = deep[np.argsort(ends[deep])]
+        may_follow = cache(lambda left, right: bool(self._may_follow(np.array([left]), np.array([right]))[0]))
+        cells = memoryview(last_piece)
+        for start, piece, end in zip(*(memoryview(values[deep]) for values in (starts, pieces, ends))):
+            if may_follow(cells[start], piece):
+                cells[end] = piece
 
     @cached_property
     def _memo(self) -> np.ndarray:

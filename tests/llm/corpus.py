@@ -29,7 +29,7 @@ def text(n_words, seed):
 
 def documents(spark, texts, ids=None):
     pairs = zip(range(len(texts)) if ids is None else ids, texts, strict=True)
-    return frame(spark, [(doc_id, body, "en", "web", body and len(body) or 0) for doc_id, body in pairs], DOCUMENT_SCHEMA)
+    return frame(spark, [(doc_id, body, "en", "web", len(body or "")) for doc_id, body in pairs], DOCUMENT_SCHEMA)
 
 
 def with_clashing_columns(rows):

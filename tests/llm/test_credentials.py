@@ -53,7 +53,7 @@ def strong_spans(text):
 
 def test_strong_spans_match_plain_regular_expressions(spark, tmp_path):
     chance = random.Random(0)
-    pieces = ["token", "API_key", "Secret", "passwd", "=", "=", ":", " ", '"', "'", "\n\n", "𓀀", "é", "abc", "AKIA", "12"]
+    pieces = ["token", "API_key", "Secret", "passwd", *"==: \"'𓀀é", "\n\n", "abc", "AKIA", "12"]
     pieces += [ACCESS_ID, ACCESS_ID[:15], HEX, HEX[:31], "user=ann", "to\N{KELVIN SIGN}en", "token=1234567", "token=="]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=secret:abcdefghij", f"é {ACCESS_ID} token={HEX}\n" * 5000]

@@ -34,7 +34,8 @@ def test_blocks_of_careless_html(source, blocks):
 def test_sample_pages_give_their_article(spark, medium_dir):
     def article(source):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in blocks)))
+        words = [html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks]
+        return "\n\n".join(map(" ".join, filter(None, words)))
 
     rows = queries.page_main_texts(spark, medium_dir).toPandas().merge(read_pandas(medium_dir, "pages"), how="outer")
     assert rows["text"].tolist() == rows["html"].map(article).tolist()
@@ -55,8 +56,8 @@ def test_entropy_removes_a_template_that_nothing_marks(spark, split_groups_above
     notice, pages, articles = text(300, "notice"), [], []
     for number in range(40):
         articles.append([text(5, number), text(40, -number - 1), "A line that every article has."])
-        body = "<h1>{}</h1><p>{}<p>{}".format(*articles[-1])
-        source = f"<div>{notice}</div><div><div class=x>{text(9, f'ad{number % 2}')}</div><div class=y>{body}</div></div>bye"
+        body, advert = "<h1>{}</h1><p>{}<p>{}".format(*articles[-1]), text(9, f"ad{number % 2}")
+        source = f"<div>{notice}</div><div><div class=x>{advert}</div><div class=y>{body}</div></div>bye"
         pages.append((number, f"https://{'A' if number % 2 else 'a'}.example:80/{number}", source))
     pages.append((40, "https://b.example/", f"<div>{notice}</div>"))
 
@@ -69,11 +70,12 @@ def test_markup_removes_what_entropy_cannot_and_odd_rows_have_a_result(spark):
     comments = f'<section id="comments"><article><p>{text(200, 0)}</article></section>'
     furnished = (
         '<body class="has-sidebar"><header><h1>Site</h1></header><div class="cookie-notice">We bake.</div>'
-        '<div class="sidebar-layout"><main><article><header><h1>Title</h1></header><p>First</p><div class="ad">Buy</div>'
-        f"<table><tr><td>Cell</table><form>Join</form><p>Last</p><footer>Tags</footer></article>{comments}"
-        "<div>Unmarked teaser</div></main><aside>More</aside></div><footer>Legal</footer>"
+        '<div class="sidebar-layout"><main><article><header><h1>Title</h1></header><p>First</p>'
+        '<div class="ad">Buy</div><table><tr><td>Cell</table><form>Join</form><p>Last</p><footer>Tags</footer>'
+        f"</article>{comments}<div>Unmarked teaser</div></main><aside>More</aside></div><footer>Legal</footer>"
     )
-    unmarked = '<form><div><a href="/">Home</a> | <a href="/all">All articles</a></div><div><h1>T</h1>The whole story, told.'
+    menu = '<a href="/">Home</a> | <a href="/all">All articles</a>'
+    unmarked = f"<form><div>{menu}</div><div><h1>T</h1>The whole story, told."
     long = text(200_000, 1)
     cases = [
         ("http://a.example/", furnished, "Title\n\nFirst\n\nCell\n\nLast"),

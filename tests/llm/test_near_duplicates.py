@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -45,7 +44,7 @@ def test_a_large_family_of_near_copies_is_split_without_losing_a_link(spark, spl
 
     split_groups_above(50)
     docs = documents(spark, [" ".join(own) for own in words], ids)
-    found = jaccard_join(docs, replace(JaccardSettings(), block_grams=8000)).collect()
+    found = jaccard_join(docs, JaccardSettings(block_grams=8000)).collect()
     assert {row.doc_id: (row.n_links, row.class_id) for row in found} == dict(zip(ids, expected))
     assert len({links for links, _ in expected}) > 20
 
@@ -94,7 +93,7 @@ def test_the_screen_keeps_every_pair_at_the_threshold_and_few_others(width):
 
 
 def test_vectors_in_many_tiles_and_a_hair_from_the_threshold(spark):
-    # Neighbours on this arc lie a billionth of a radian inside or outside the threshold, and never in a row outside.
+    # Neighbours on this arc lie a billionth of a radian inside or outside the threshold.
     steps = np.arccos(0.95) + 1e-9 * np.resize([-1, -1, 1], 18)
     arc = [[np.cos(angle), np.sin(angle), 0, 0] for angle in np.cumsum(steps)]
     cloud = np.array([0, 0, 1, 0]) + 0.15 * np.random.default_rng(1).normal(size=(80, 4))

@@ -1,8 +1,5 @@
 """Repeated passages: the chaining and alignment against plain dynamic programs, and planted passages."""
 
-import random
-from dataclasses import replace
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,12 +41,11 @@ def test_planted_passages_stay_only_in_their_first_document(spark, split_groups_
     edited = [*long[:40], "changed", *long[41:90], "two", "more", *long[90:150], *long[153:]]
     middles = [exact, short, " ".join(long), short, " ".join(edited), exact.replace("a", "A").replace(" ", "\n")]
     middles += [exact] * 80
-    frames = [(text(random.Random(n).randrange(40), f"a{n}") + " 𓀀 ", f" {n} " + text(30, f"b{n}")) for n in range(86)]
-    frames = [(f"{before}{number} ", after) for number, (before, after) in enumerate(frames)]
+    frames = [(f"{text(n % 40, n)} 𓀀 {n} ", f" {n} {text(30, 100 + n)}") for n in range(len(middles))]
     texts = [before + middle + after for (before, after), middle in zip(frames, middles)]
 
     split_groups_above(50)
-    found = by_key(remove_repeated_passages(documents(spark, texts), replace(PassageSettings(), task_seeds=50)), "doc_id")
+    found = by_key(remove_repeated_passages(documents(spark, texts), PassageSettings(task_seeds=50)), "doc_id")
     assert [found[doc_id].text for doc_id in range(4)] == texts[:4]
     assert [found[doc_id].text for doc_id in range(4, 86)] == [before + after[1:] for before, after in frames[4:]]
     start = len(frames[4][0])
@@ -62,7 +58,8 @@ def test_no_fifty_words_occur_in_two_sample_documents_afterwards(spark, medium_d
         first, found = {}, set()
         for doc_id, words in sorted((doc_id, body.lower().split()) for doc_id, body in texts):
             windows = (tuple(words[start : start + size]) for start in range(len(words) - size + 1))
-            found |= {doc_id for window in windows if len(set(window)) > 2 and first.setdefault(window, doc_id) < doc_id}
+            varied = [window for window in windows if len(set(window)) > 2]
+            found |= {doc_id for window in varied if first.setdefault(window, doc_id) < doc_id}
         return found
 
     before = read_pandas(medium_dir, "documents")[["doc_id", "text"]].to_numpy()

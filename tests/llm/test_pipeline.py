@@ -50,7 +50,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_tables, tokeni
     first, passage, long = text(300, 1), text(60, 2), text(50_000, 7)
     clean = [(1, first), (4, f"{text(80, 3)} {passage}"), (8, long), (None, text(60, 8))]
     near_copies = [(1, first), (2, first), (3, f"{first} appended")]
-    quoting, quotation, leaking = (5, f"{passage} {text(80, 4)}"), (6, passage), (7, f"{text(60, 5)} password=made-up-1")
+    quoting, quotation = (5, f"{passage} {text(80, 4)}"), (6, passage)
+    leaking = (7, f"{text(60, 5)} password=made-up-1")
     expected = [
         [*clean, *near_copies, quoting, quotation, leaking],
         [*clean, quoting, quotation, leaking],
@@ -77,5 +78,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_tables, tokeni
 def test_the_middle_stages_pass_on_texts_without_words(spark, empty_tables):
     rows = [(1, None, None, None, None), (2, "", "en", "web", 0), (3, "", "en", "web", 0), (None, " ", None, None, 1)]
     docs = frame(spark, rows, DOCUMENT_SCHEMA)
-    results = concurrently(spark, lambda stage: stage[1](spark, docs, empty_tables).collect(), corpus_pipeline.STAGES[1:4])
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:4]]
+    results = concurrently(spark, lambda stage: stage(spark, docs, empty_tables).collect(), stages)
     assert [sorted(map(tuple, result), key=repr) for result in results] == [sorted(rows, key=repr)] * 3

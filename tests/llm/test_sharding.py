@@ -30,7 +30,8 @@ def test_sample_documents_fill_forty_shards_evenly(spark, medium_dir):
 
 
 def test_a_grid_is_cut_into_squares_of_the_target_bytes(spark):
-    grid = spark.range(1024).selectExpr("id AS doc_id", "lpad(id, 4, '0') AS text", "id % 32 AS x", "id div 32 * 1e6 AS y")
+    columns = "id AS doc_id", "lpad(id, 4, '0') AS text", "id % 32 AS x", "id div 32 * 1e6 AS y"
+    grid = spark.range(1024).selectExpr(*columns)
     rows = assign_shards(grid, target_bytes=64 * 20, dimensions=["x", "y"], keep=["x", "y"]).toPandas()
     assert rows.groupby("shard")[["x", "y"]].nunique().to_numpy().tolist() == [[8, 8]] * 16
 

@@ -1,5 +1,6 @@
 """Piece ids and packed sequences against the tokenizer libraries."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -18,9 +19,9 @@ from shelfcast.llm.word_tokens import WordTokenizer
 from tests.helpers import assert_same_table, final_plan, read_pandas
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "a", "e", "the", "ing", "E", "'s", "'", ".", "=", "-", "!", "7", "▁", "Σ", "é", "日本"]
-FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}", "𓀀", "<s>", "<|endoftext|>", "international", "ости"]
-tricky_texts = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)), min_size=1)
+FRAGMENTS = [*" \n\taeE'.=-!7▁Σé𓀀", "\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}"]
+FRAGMENTS += ["  ", "the", "ing", "'s", "日本", "<s>", "<|endoftext|>", "international", "ости"]
+tricky_texts = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,11 @@ def test_every_piece_and_runs_of_tied_merges(piece_path, processor):
     assert load_model(piece_path).encode(pa.array(texts)).to_pylist() == processor.encode(texts)
 
 
+def test_words_that_are_longer_than_the_indexed_window(piece_path, processor):
+    texts = ["a" * 300_001, " " * 1001, "ости" * 40_000, "".join(random.Random(0).choices("ACGT", k=150_000))]
+    assert load_model(piece_path).encode(pa.array(texts)).to_pylist() == processor.encode(texts)
+
+
 def test_ids_that_no_text_gives_still_decode(piece_path, processor):
     word, stray = processor.encode("word"), [processor.piece_to_id(piece) for piece in ("<0xE2>", "<0x82>")]
     lists = pa.array([None, [], [1, *word, 2], [*word, *stray], [*word, 0], [*word, None], [*word, 10**6], [*word, -1]])

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +29,7 @@ def test_the_kernel_sums_the_gap_weights_of_shared_subsequences():
         return Counter({feature: weight / math.sqrt(squares) for feature, weight in found.items()})
 
     vectors = [features(word) for word in WORDS]
-    expected = [[sum(weight * other[feature] for feature, weight in own.items()) for other in vectors] for own in vectors]
+    expected = [[sum(own[feature] * other[feature] for feature in own) for other in vectors] for own in vectors]
     assert SubsequenceKernel().matrix(pa.array(WORDS), pa.array(WORDS)) == pytest.approx(np.array(expected))
 
 
@@ -73,7 +72,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs, labels = documents(spark, ["you nitwit", "good day"]), frame(spark, [(0, 1), (1, 0)], LABEL_SCHEMA)
-    model = train_toxicity(docs, labels.where("toxic = 0"), replace(ToxicitySettings(), max_texts=1))
+    model = train_toxicity(docs, labels.where("toxic = 0"), ToxicitySettings(max_texts=1))
     first, second = values(score_toxicity(docs, model), "score", "doc_id")
     assert first == second < 0.1
 
