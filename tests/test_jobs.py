@@ -11,7 +11,13 @@ from shelfcast import FeatureSettings, Panel, Roles
 from shelfcast.cli import main
 from shelfcast.jobs.cycle import read_cycle_forecasts, run_cycle
 from shelfcast.jobs.exploration import read_report, run_exploration
-from shelfcast.jobs.forecasting import SKIPPED_SERIES, forecast_and_store, latest_forecaster, read_forecasts, run_forecast
+from shelfcast.jobs.forecasting import (
+    SKIPPED_SERIES,
+    forecast_and_store,
+    latest_forecaster,
+    read_forecasts,
+    run_forecast,
+)
 from shelfcast.jobs.training import run_training, store_run
 from shelfcast.models import boosting
 from shelfcast.models.forecaster import train

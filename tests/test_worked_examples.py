@@ -66,9 +66,11 @@ def test_worst_stores_share_the_error_of_their_product(result_of):
 
 def test_the_scorecard_takes_the_newest_run_and_counts_uncovered_actuals(result_of):
     panel = series("S1", "A", [10]) + series("S1", "B", [20]) + series("S1", "C", [5]) + series("S1", "D", [5])
-    forecasts = [(1, "S1", "A", 0, 1, 99), (2, "S1", "A", 0, 1, 15), (1, "S1", "B", 0, 1, 5), (2, "S1", "B", 0, 1, None)]
+    forecasts = [(1, "S1", "A", 0, 1, 99), (2, "S1", "A", 0, 1, 15)]
+    forecasts += [(1, "S1", "B", 0, 1, 5), (2, "S1", "B", 0, 1, None)]
     rmse, smape = round(math.sqrt((5**2 + 15**2) / 2), 6), (10 / 25 + 30 / 25) / 2
-    assert result_of(accuracy.forecast_scorecard, panel, forecasts) == [(month(0), 1, 4, 0.5, 10, rmse, smape, 0.666667)]
+    scorecard = result_of(accuracy.forecast_scorecard, panel, forecasts)
+    assert scorecard == [(month(0), 1, 4, 0.5, 10, rmse, smape, 0.666667)]
 
 
 def test_errors_by_segment(result_of):
