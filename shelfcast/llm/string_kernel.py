@@ -17,6 +17,9 @@ from shelfcast.llm.workers import slices
 _FEATURE_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# The margin of a word that resembles no landmark. It is fixed, so that an unknown word is never positive.
+_BIAS = -1.0
+
 _SCORED_BYTES = 1 << 15
 _COMPARED_BYTES = 1 << 10
 
@@ -93,12 +96,11 @@ class WordMachine:
     kernel: SubsequenceKernel
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def indifferent(cls, kernel: SubsequenceKernel) -> WordMachine:
         """The machine to which every word is negative."""
-        return cls(kernel, np.zeros(0, np.uint32), np.zeros(0), -1.0)
+        return cls(kernel, np.zeros(0, np.uint32), np.zeros(0))
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -111,7 +113,7 @@ class WordMachine:
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word: about 1 or more for positive words, and about -1 for others."""
-        margins = np.full(len(words), self.bias)
+        margins = np.full(len(words), _BIAS)
         for rows in slices(words, _SCORED_BYTES):
             letters = Letters(words[rows])
             totals, squares = np.zeros(len(letters.codes), np.float32), np.zeros(len(letters.lengths))
@@ -133,8 +135,7 @@ def fit_machine(
     landmarks = pa.array(landmarks, pa.string())
     spectrum, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
     whitening = axes[:, spectrum > 1e-8] / np.sqrt(spectrum[spectrum > 1e-8])
-    points = np.ones((len(words), whitening.shape[1] + 1), np.float32)
-    points[:, :-1] = kernel.matrix(pa.array(words, pa.string()), landmarks).astype(np.float32) @ np.float32(whitening)
+    points = kernel.matrix(pa.array(words, pa.string()), landmarks).astype(np.float32) @ np.float32(whitening)
 
     solution, margins, costs = np.zeros(points.shape[1]), np.zeros(len(words)), None
     for _ in range(20):
@@ -142,12 +143,11 @@ def fit_machine(
         if np.array_equal(previous, costs):
             break
         scaled = points * np.sqrt(costs.sum(axis=1, keepdims=True), dtype=np.float32)
-        # The bias is drawn towards -1, the margin of a word that resembles no example.
-        pull = points.T @ (costs[:, 0] - costs[:, 1]).astype(np.float32) - np.eye(len(solution))[-1]
+        pull = points.T @ np.float32(costs @ [1 - _BIAS, -1 - _BIAS])
         solution = np.linalg.solve(scaled.T @ scaled + np.eye(len(solution)), pull)
-        margins = points @ solution.astype(np.float32)
+        margins = _BIAS + points @ solution.astype(np.float32)
 
     landmark, features, values = kernel.features(landmarks)
     features, feature = np.unique(features, return_inverse=True)
-    summed = np.bincount(feature, values * (whitening @ solution[:-1])[landmark])
-    return WordMachine(kernel, features, summed, float(solution[-1]))
+    summed = np.bincount(feature, values * (whitening @ solution)[landmark])
+    return WordMachine(kernel, features, summed)

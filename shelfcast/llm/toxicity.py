@@ -52,16 +52,17 @@ _POOLED_VALUES = 4
 class ToxicitySettings:
     """The model learns from at most ``max_texts`` labelled texts, chosen by a hash of their ids.
 
-    The ``suspects`` words most typical of toxic texts start the search. Each of its ``steps`` adds the ``witnesses``
-    words that surprise the machine most. ``cost`` weighs the loss against the width of the margin.
+    The ``suspects`` words most typical of toxic texts are the first landmarks, and each fit adds ``landmarks`` more.
+    Each of the ``steps`` adds as examples the ``witnesses`` words that surprise the machine most. ``cost`` weighs the
+    loss against the width of the margin.
     """
 
     max_texts: int = 20_000
     suspects: int = 256
-    landmarks: int = 768
+    landmarks: int = 200
     witnesses: int = 1000
-    steps: int = 3
-    cost: float = 2.0
+    steps: int = 4
+    cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -114,19 +115,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the sentences or longer texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Null, other and contradictory labels are left out, and an id counts once. A quarter of the texts is held back to
-    fit the curve, and joins for the last step. Without toxic examples, all texts get the same low score.
+    Null, other and contradictory labels are left out, and an id counts once. A fifth of the texts is held back to
+    fit the curve. Without toxic examples, all texts get the same low score.
     """
     chosen = agreed_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_texts)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     with staged(labelled.drop("doc_id")) as sample:
-        is_held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-        machine, examples = WordMachine.indifferent(settings.kernel), {}
-        machine, examples = _learn(sample.where(~is_held_back), machine, examples, settings.steps, settings)
-        curve = _fit_curve(sample.where(is_held_back), machine)
-        machine, _ = _learn(sample, machine, examples, 1, settings)
-    return ToxicityModel(machine, curve)
+        is_held_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+        machine = _learn(sample.where(~is_held_back), settings)
+        return ToxicityModel(machine, _fit_curve(sample.where(is_held_back), machine))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,21 +138,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score)
 
 
-def _learn(
-    texts: DataFrame, machine: WordMachine, examples: Counts, steps: int, settings: ToxicitySettings
-) -> tuple[WordMachine, Counts]:
+def _learn(texts: DataFrame, settings: ToxicitySettings) -> WordMachine:
     """Fit to the suspects and the common words of these texts, and then alternate between witnesses and fits."""
     with staged(_count_words(texts, None)) as vocabulary:
         suspects = _top_words(vocabulary, _evidence(texts), settings.suspects)
-        examples = {**examples, **_top_words(vocabulary, F.col("clean"), _COMMON_WORDS), **suspects}
+        examples = _top_words(vocabulary, F.col("clean"), _COMMON_WORDS) | suspects
+    machine = WordMachine.indifferent(settings.kernel)
     if not suspects:
-        return machine, examples
-    machine = _fit(examples, suspects, machine, settings)
-    for _ in range(steps):
-        unseen = _count_words(texts, machine, known=list(examples))
-        examples = {**examples, **_top_words(unseen, F.expr(_SURPRISE), settings.witnesses)}
-        machine = _fit(examples, suspects, machine, settings)
-    return machine, examples
+        return machine
+    machine, landmarks = _fit(examples, machine, list(suspects), settings)
+    for _ in range(settings.steps):
+        with staged(_count_words(texts, machine, known=list(examples))) as witnesses:
+            recounted = _top_words(witnesses.where("is_known"), F.col("toxic") + F.col("clean"), len(examples))
+            examples |= _top_words(witnesses.where("NOT is_known"), F.expr(_SURPRISE), settings.witnesses)
+        # A word answers for a toxic text only as a witness, but every clean text that holds it speaks for it.
+        examples |= {word: (toxic, max(clean, examples[word][1])) for word, (toxic, clean) in recounted.items()}
+        machine, landmarks = _fit(examples, machine, landmarks, settings)
+    return machine
 
 
 def _top_words(counts: DataFrame, merit: Column, limit: int) -> Counts:
@@ -172,20 +172,20 @@ def _evidence(texts: DataFrame) -> Column:
 def _count_words(texts: DataFrame, machine: WordMachine | None, known: Sequence[str] = ()) -> DataFrame:
     """Per ``word``, the ``toxic`` and ``clean`` texts in which it is the witness of a sentence, and its ``margin``.
 
-    Without a machine all words tie, so that each is a witness. Words that are ``known`` are left out.
+    Without a machine all words tie, so that each is a witness. ``is_known`` marks those that are ``known``.
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], LARGE_SLICE_BYTES):
                 counted = _count_witnesses(Terms(batch["text"][rows]), batch["label"][rows].to_numpy(), machine)
-                yield counted.filter(pc.invert(pc.is_in(counted["word"], pa.array(known, pa.string()))))
+                yield counted.append_column("is_known", pc.is_in(counted["word"], pa.array(known, pa.string())))
 
     ship_library()
-    counts = texts.mapInArrow(count_batches, "word string, toxic long, clean long, margin double")
+    counts = texts.mapInArrow(count_batches, "word string, toxic long, clean long, margin double, is_known boolean")
     return (
         counts.where(F.length("word").between(1, _MAX_EXAMPLE_LETTERS))
-        .groupBy("word")
+        .groupBy("word", "is_known")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("margin").alias("margin"))
     )
 
@@ -201,10 +201,10 @@ def _count_witnesses(terms: Terms, labels: np.ndarray, machine: WordMachine | No
     return pa.record_batch({**columns, "margin": margins}).filter(counts.any(axis=1))
 
 
-def _variations(suspects: Counts) -> tuple[Counts, Counts]:
+def _variations(examples: Counts) -> tuple[Counts, Counts]:
     """Sure insults with a foreign letter inside, as toxic as the insults, and their halves, which are harmless."""
     disguises, halves = {}, {}
-    for word, (toxic, clean) in suspects.items():
+    for word, (toxic, clean) in examples.items():
         if toxic >= _SURE_TEXTS * (clean + 1):
             disguises |= {f"{word[:cut]}_{word[cut:]}": (toxic, 0) for cut in range(1, len(word))}
             half = len(word) // 2
@@ -212,18 +212,21 @@ def _variations(suspects: Counts) -> tuple[Counts, Counts]:
     return disguises, halves
 
 
-def _fit(examples: Counts, suspects: Counts, previous: WordMachine, settings: ToxicitySettings) -> WordMachine:
-    """The landmarks are the suspects, and the words on which the previous machine loses most."""
-    disguises, halves = _variations(suspects)
+def _fit(
+    examples: Counts, previous: WordMachine, landmarks: list[str], settings: ToxicitySettings
+) -> tuple[WordMachine, list[str]]:
+    """A new machine and its landmarks: those so far, and the words on which the previous machine loses most."""
+    disguises, halves = _variations(examples)
     examples = halves | examples | disguises
     words, counts = list(examples), np.array(list(examples.values()), float)
     # A word weighs the root of its count, or the most common ones would decide everything.
     weights = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
     margins = previous.margins(pa.array(words, pa.string()))
     pull = weights[:, 0] * np.maximum(1 - margins, 0) - weights[:, 1] * np.maximum(1 + margins, 0)
-    hardest = [words[index] for index in np.argsort(-np.abs(pull), kind="stable") if words[index] not in disguises]
-    landmarks = list(dict.fromkeys([*suspects, *hardest]))[: settings.landmarks]
-    return fit_machine(settings.kernel, landmarks, words, settings.cost * weights)
+    taken = {*landmarks, *disguises}
+    hardest = [words[index] for index in np.argsort(-np.abs(pull), kind="stable") if words[index] not in taken]
+    landmarks = landmarks + hardest[: settings.landmarks]
+    return fit_machine(settings.kernel, landmarks, words, settings.cost * weights), landmarks
 
 
 def _pool(machine: WordMachine, texts: pa.Array) -> np.ndarray:
