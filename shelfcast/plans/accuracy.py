@@ -12,12 +12,12 @@ from shelfcast.sources.tables import demand_panel, issued_forecasts, order_lines
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value and seasonal naive predictions for every row of the last four months."""
-    return baselines.baseline_predictions(demand_panel(spark, data_dir))
+    return baselines.baseline_predictions(demand_panel(spark, data_dir).measure())
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive forecasts scored on the last four months: the accuracy floor for any model."""
-    return baselines.baseline_comparison(demand_panel(spark, data_dir))
+    return baselines.baseline_comparison(demand_panel(spark, data_dir).measure())
 
 
 def order_lines_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for each expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods. A wide feature table then runs faster in several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams keep state without a watermark, so it has to live on disk rather than on the heap.
