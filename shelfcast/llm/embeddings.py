@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import TALLY_SCHEMA, Tally, classify, distinct_members
 from shelfcast.llm.frames import digest_of, look_up, slice_counts, slice_of, stored
-from shelfcast.llm.workers import ship_library
+from shelfcast.llm.workers import prepare_workers
 from shelfcast.sources.scratch import temporary_folder
 
 _LARGEST_CODE = 127
@@ -82,7 +82,7 @@ def cosine_components(vectors: DataFrame, threshold: float = 0.95, block_numbers
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie between -1 and 1")
-    ship_library()
+    prepare_workers()
     typed = vectors.selectExpr("CAST(vec_id AS long) AS id", "CAST(embedding AS array<double>) AS vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)

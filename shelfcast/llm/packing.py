@@ -7,7 +7,6 @@ from which batches can be drawn as they are.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import as_binaries, offsets_of
 from shelfcast.llm.frames import numbered, stored
 from shelfcast.llm.word_tokens import WordTokenizer
-from shelfcast.llm.workers import LARGE_SLICE_BYTES, ship_library, slices
+from shelfcast.llm.workers import LARGE_SLICE_BYTES, map_slices
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _ID_TYPE = np.dtype("<u4")
@@ -38,18 +37,15 @@ def split_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_lengt
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast(WordTokenizer(definition))
 
-    def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in batches:
-            for rows in slices(batch["text"], LARGE_SLICE_BYTES):
-                ids, offsets = tokenizer.value.encode(batch["text"][rows])
-                ended = np.insert(ids.astype(_ID_TYPE, copy=False), offsets[1:], end_id)
-                yield _decompose(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_length)
+        ids, offsets = tokenizer.value.encode(batch["text"])
+        ended = np.insert(ids.astype(_ID_TYPE, copy=False), offsets[1:], end_id)
+        return _decompose(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
 
-    ship_library()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(split_batches, _PIECE_SCHEMA).withColumn("ids_crc32", F.crc32("ids"))
+    return map_slices(split, texts, _PIECE_SCHEMA, LARGE_SLICE_BYTES).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def bucket_pieces(pieces: DataFrame) -> DataFrame:

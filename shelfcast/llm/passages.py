@@ -23,7 +23,7 @@ from shelfcast.llm.chaining import Anchor, align, best_chains, merge_runs
 from shelfcast.llm.frames import attach, look_up, packed, slice_counts, slice_of, stored, unpacked
 from shelfcast.llm.spans import replace_spans
 from shelfcast.llm.words import Words, gram_hashes, spaced
-from shelfcast.llm.workers import SMALL_SLICE_BYTES, slices, vectorised
+from shelfcast.llm.workers import map_slices, vectorised
 from shelfcast.sources.scratch import temporary_folder
 
 # A seed that a source holds more often is matched occurrence by occurrence, and not each with each.
@@ -75,15 +75,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         chains = chains.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "anchors", "words")).alias("chains"))
         chains = stored(chains, "chains")
 
-    def align_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for targets, offered in batches:
-            for rows in slices(targets, SMALL_SLICE_BYTES):
-                yield _align_chains(targets[rows], offered[rows], settings)
-
-    rows = attach(docs.select(packed(docs), doc_id), chains, "doc_id")
     text = F.col("row.text").cast("string")
-    aligned = F.arrow_udf(align_batches, from_arrow_type(_FOUND_TYPE)).asNondeterministic()
-    rows = rows.select("row", aligned(F.when(F.col("chains").isNotNull(), text), "chains").alias("found"))
+    target = F.struct(F.when(F.col("chains").isNotNull(), text).alias("text"), "chains")
+    found = vectorised(partial(_align_chains, settings), target, from_arrow_type(_FOUND_TYPE))
+    rows = attach(docs.select(packed(docs), doc_id), chains, "doc_id").select("row", found.alias("found"))
     passages = F.col("found.passages")
     results = {"text": replace_spans(text, passages, ""), "removed_words": F.col("found.removed_words")}
     return unpacked(rows, {**results, "passages": passages})
@@ -153,13 +148,11 @@ def _chain_matches(matches: DataFrame, texts: DataFrame, settings: PassageSettin
     sources = look_up(texts.withColumnRenamed("doc_id", "source_id"), loads, "source_id").where("slices > 0").distinct()
     copies = sources.select("source_id", "text", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
 
-    def chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], SMALL_SLICE_BYTES):
-                yield pa.RecordBatch.from_pylist(list(_chains(batch[rows], settings)), _CHAIN_SCHEMA)
+    def chain(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(list(_chains(batch, settings)), _CHAIN_SCHEMA)
 
     asked = copies.join(requests.agg(F.collect_list(request).alias("requests")), ["source_id", "slice"])
-    return asked.mapInArrow(chain_batches, from_arrow_schema(_CHAIN_SCHEMA))
+    return map_slices(chain, asked, from_arrow_schema(_CHAIN_SCHEMA))
 
 
 def _chains(sources: pa.RecordBatch, settings: PassageSettings) -> Iterator[dict]:
@@ -197,7 +190,8 @@ def _anchors(seeds: list[int], positions: list[int], places: dict[int, list[int]
             yield position, place
 
 
-def _align_chains(texts: pa.Array, chains: pa.Array, settings: PassageSettings) -> pa.Array:
+def _align_chains(settings: PassageSettings, targets: pa.StructArray) -> pa.Array:
+    texts, chains = targets.flatten()
     words = Words.lowered(texts)
     hashes = words.hashes().astype(np.uint32)
     trailing_bytes = np.flatnonzero(words.data >> 6 == 0b10)

@@ -20,7 +20,7 @@ from shelfcast.llm.arrays import as_binaries, count_true, dense_ids, owners_of,
 from shelfcast.llm.frames import agreed_labels, look_up, packed, stored, unpacked
 from shelfcast.llm.risk_control import Cells, certified_limits
 from shelfcast.llm.words import Words
-from shelfcast.llm.workers import ship_library, vectorised
+from shelfcast.llm.workers import prepare_workers, vectorised
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -118,7 +118,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, settings: QualitySettings
     cells = stored(cells, "quality-cells")
     error = (1 - settings.confidence) / max(1, cells.select("stratum").distinct().count())
 
-    ship_library()
+    prepare_workers()
     chosen = cells.groupBy("stratum").applyInArrow(
         lambda stratum: _choose_cutoffs(stratum, levels, settings, error), from_arrow_schema(_CUTOFF_SCHEMA)
     )

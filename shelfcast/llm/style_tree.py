@@ -10,7 +10,7 @@ branches that the markup itself sets apart from the article, and lists of links,
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.llm.frames import look_up, stored
 from shelfcast.llm.html_tree import ARTICLE, ASIDE, HEADER, MAIN, Page
-from shelfcast.llm.workers import SMALL_SLICE_BYTES, ship_library, slices, vectorised
+from shelfcast.llm.workers import vectorised
 
 _NODE_TYPE = pa.struct(
     {
@@ -90,17 +90,14 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each ``page_id`` and ``url`` with its ``nodes``, their distinct ``styles`` and its ``blocks`` of text."""
 
-    def parse_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for hosts, sources in batches:
-            for rows in slices(sources, SMALL_SLICE_BYTES):
-                trees = map(Page, hosts[rows].to_pylist(), sources[rows].to_pylist())
-                yield pa.array([_describe(page) for page in trees], _PARSED_TYPE)
+    def parse(batch: pa.StructArray) -> pa.Array:
+        trees = map(Page, batch.field("host").to_pylist(), batch.field("text").to_pylist())
+        return pa.array([_describe(page) for page in trees], _PARSED_TYPE)
 
-    ship_library()
     source = F.coalesce(F.col("html").cast("string"), F.lit(""))
     host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
-    parse = F.arrow_udf(parse_batches, from_arrow_type(_PARSED_TYPE)).asNondeterministic()
-    parsed = pages.select("page_id", "url", parse(F.coalesce(host, F.md5(source)), source).alias("page"))
+    page = F.struct(F.coalesce(host, F.md5(source)).alias("host"), source.alias("text"))
+    parsed = pages.select("page_id", "url", vectorised(parse, page, from_arrow_type(_PARSED_TYPE)).alias("page"))
     return parsed.select("page_id", "url", "page.*")
 
 

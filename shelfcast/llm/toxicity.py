@@ -10,7 +10,7 @@ Signs inside a word and spaces between single letters are ignored. The kernel fo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from shelfcast.llm.arrays import as_binaries, as_lists, bytes_of, dense_ids, own
 from shelfcast.llm.frames import agreed_labels
 from shelfcast.llm.string_kernel import SubsequenceKernel, WordMachine, fit_machine
 from shelfcast.llm.words import Words
-from shelfcast.llm.workers import LARGE_SLICE_BYTES, ship_library, slices, vectorised
+from shelfcast.llm.workers import LARGE_SLICE_BYTES, map_slices, vectorised
 from shelfcast.sources.scratch import staged
 
 # For each word, in how many toxic and clean texts it was counted.
@@ -175,14 +175,12 @@ def _count_words(texts: DataFrame, machine: WordMachine | None, known: Sequence[
     Without a machine all words tie, so that each is a witness. ``is_known`` marks those that are ``known``.
     """
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], LARGE_SLICE_BYTES):
-                counted = _count_witnesses(Terms(batch["text"][rows]), batch["label"][rows].to_numpy(), machine)
-                yield counted.append_column("is_known", pc.is_in(counted["word"], pa.array(known, pa.string())))
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counted = _count_witnesses(Terms(batch["text"]), batch["label"].to_numpy(), machine)
+        return counted.append_column("is_known", pc.is_in(counted["word"], pa.array(known, pa.string())))
 
-    ship_library()
-    counts = texts.mapInArrow(count_batches, "word string, toxic long, clean long, margin double, is_known boolean")
+    schema = "word string, toxic long, clean long, margin double, is_known boolean"
+    counts = map_slices(count, texts, schema, LARGE_SLICE_BYTES)
     return (
         counts.where(F.length("word").between(1, _MAX_EXAMPLE_LETTERS))
         .groupBy("word", "is_known")

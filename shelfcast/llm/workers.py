@@ -8,13 +8,16 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from shelfcast.llm.arrays import offsets_of
 from shelfcast.sources.files import write_bytes
 from shelfcast.sources.scratch import fresh_path
 
@@ -22,10 +25,18 @@ from shelfcast.sources.scratch import fresh_path
 SMALL_SLICE_BYTES = 1 << 19
 LARGE_SLICE_BYTES = 1 << 22
 
+# Spark's own limit lets each task hold several copies of a much larger batch outside its heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_library() -> None:
-    """Make the library importable on executors that do not have it installed."""
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
+
+def prepare_workers() -> None:
+    """Make the library importable on the executors, and limit their batches unless the session has a limit."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, LARGE_SLICE_BYTES)
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
@@ -46,21 +57,46 @@ def _ship_once(application_id: str) -> None:
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive runs of whole rows, each of about ``size`` bytes of text or items of lists."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // size
-    firsts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+    before = offsets_of(measure(values).fill_null(0).to_numpy())
+    parts = max(1, round(before[-1] / size))
+    firsts = np.flatnonzero(np.diff(before[:-1] * parts // (before[-1] + 1), prepend=-1)).tolist()
     return (slice(first, last) for first, last in pairwise([*firsts, len(values)]))
 
 
+def _bulk_of(batch: Batch) -> pa.Array:
+    if isinstance(batch, pa.RecordBatch):
+        return batch["text"]
+    return batch.field("text") if isinstance(batch, pa.StructArray) else batch
+
+
+def _slice_by_slice(compute: Callable[[Batch], Batch], batches: Iterator[Batch], size: int) -> Iterator[Batch]:
+    """The work of one task. Its process then waits for the next, and must not sit on memory meanwhile."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    for batch in batches:
+        for rows in slices(_bulk_of(batch), size):
+            yield compute(batch[rows])
+    pa.system_memory_pool().release_unused()
+
+
 def vectorised(
-    compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = SMALL_SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array], values: Column, result_type: DataType | str, size: int = SMALL_SLICE_BYTES
 ) -> Column:
-    """``compute`` over a column of texts or lists, in slices of about ``size``."""
+    """``compute`` over a column of texts, of lists or of structs with a ``text``, in slices of about ``size``."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in slices(batch, size):
-                yield compute(batch[rows])
+        return _slice_by_slice(compute, batches, size)
 
-    ship_library()
+    prepare_workers()
     # Otherwise a filter on the result is pushed below it, and everything is computed twice.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(values)
+
+
+def map_slices(
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    rows: DataFrame,
+    schema: StructType | str,
+    size: int = SMALL_SLICE_BYTES,
+) -> DataFrame:
+    """The rows that ``compute`` makes of slices with about ``size`` bytes in the column ``text``."""
+    prepare_workers()
+    return rows.mapInArrow(lambda batches: _slice_by_slice(compute, batches, size), schema)
