@@ -46,18 +46,22 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Text of which this share lies in links is a menu.
 _LINK_SHARE = 0.7
 
+# Pages that are copies of each other make even the article look like a template. Below this, entropy is not asked.
+_INFORMATIVE = 0.5
+
 _PRUNED_NODES = 1 << 14
 
 
 @dataclass(frozen=True)
 class ExtractionSettings:
-    """Branches below ``threshold`` go. A node on fewer than ``min_pages`` pages has the full importance of 1.
+    """Branches go if their importance is below ``threshold`` times that of the page's main text.
 
-    The more styles a node has, the more its own entropy counts against that of its children: by one minus
-    ``attenuation`` to the power of their number. Without ``use_markup``, entropy alone decides.
+    A node on fewer than ``min_pages`` pages has the full importance of 1. The more styles a node has, the more its
+    own entropy counts against that of its children: by one minus ``attenuation`` to the power of their number.
+    Without ``use_markup``, entropy alone decides.
     """
 
-    threshold: float = 0.5
+    threshold: float = 0.8
     attenuation: float = 0.9
     min_pages: int = 2
     use_markup: bool = True
@@ -227,8 +231,7 @@ def _kept_nodes(tree: list[dict], settings: ExtractionSettings) -> list[bool]:
     composite = _composite_importance(tree, content, settings.attenuation)
     main = _heaviest(tree, is_excluded)
     wrappers = _lineage(tree, [main])
-    # Pages that are copies of each other make even the article look like a template.
-    threshold = settings.threshold if content[main] >= settings.threshold else -1
+    threshold = settings.threshold * content[main] if content[main] >= _INFORMATIVE else -1
 
     kept, in_main = [], []
     for index, node in enumerate(tree):
