@@ -55,6 +55,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -107,6 +108,11 @@ def hash_of(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(), seed) >> 1
 
 
+def _decoded(text: str) -> str:
+    """The text without character references. Python refuses to read a number of thousands of digits."""
+    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4096)
 def _read_tag(name: str, attributes: str) -> _Tag:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
@@ -149,7 +155,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         top = self._stack[-1]
         if not top.is_silent:
-            self._text.append(html.unescape(text))
+            self._text.append(_decoded(text))
             if top.is_link:
                 self.nodes[top.node].link_chars += len(self._text[-1].strip())
 

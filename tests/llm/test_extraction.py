@@ -22,10 +22,11 @@ PAGE_SCHEMA = "page_id long, url string, html string"
         ('<ul><li>1 < 2<li><a title="a > b" href=x/>link</a></ul>after<hr>rule', ["1 < 2", "link", "after", "rule"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d", ["a", "b", "c", "d"]),
         ('<p>a<span class="ad">x</span><button>y</button><svg/>b</p><div hidden><p>z</div>c', ["ab", "c"]),
+        (f"a&#{'9' * 5000};&#xD800;b", ["a" + 2 * "\N{REPLACEMENT CHARACTER}" + "b"]),
         ("text<script>never closed", ["text"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
-    ids=["inline", "raw", "list", "table", "silent", "unclosed", "deep"],
+    ids=["inline", "raw", "list", "table", "silent", "numbers", "unclosed", "deep"],
 )
 def test_blocks_of_careless_html(source, blocks):
     assert [block for _, block in Page("host", source).blocks] == blocks
