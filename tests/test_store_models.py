@@ -8,9 +8,12 @@ import pytest
 
 from shelfcast import Panel
 from shelfcast.models.clustering import store_clusters
-from shelfcast.models.embeddings import learn_embeddings
+from shelfcast.models.embeddings import learn_embeddings, with_embeddings
+from shelfcast.operators.features import build_features
 from shelfcast.plans import modelling
-from tests.helpers import frame, month, read_pandas, values
+from shelfcast.settings import HISTORY_ONLY
+from shelfcast.sources.scratch import checkpoint
+from tests.helpers import assert_same_table, final_plan, frame, month, read_pandas, values
 
 
 def stores_peaking_in(spark, peak_months):
@@ -69,3 +72,14 @@ def test_a_store_and_product_without_any_volume_get_the_average_vector(spark):
     vectors = learn_embeddings(panel).toPandas().set_index("entity_id").filter(like="dim_")
     assert sorted(vectors.index) == ["A", "B", "S0", "S1", "S2", "new"]
     assert not vectors.loc[["new", "B"]].any(axis=None) and vectors.loc["S0"].any()
+
+
+def test_vectors_reach_the_rows_of_a_hot_product_without_a_shuffle_by_product(spark, split_groups_above):
+    panel = Panel(checkpoint(stores_peaking_in(spark, [1, 7, 4]).rows))
+    table, embeddings = build_features(panel, HISTORY_ONLY), learn_embeddings(panel)
+    expected = with_embeddings(table, embeddings).rows.toArrow()
+    split_groups_above(30)
+    rows = with_embeddings(table, embeddings).rows
+    assert_same_table(rows.select(expected.column_names), expected)
+    plan = final_plan(rows)
+    assert "xxhash64(sku" in plan and "Exchange hashpartitioning(sku" not in plan
