@@ -3,6 +3,10 @@
 Every document offers some of its word k-mers as seeds (minimizers), chosen so that equal text has equal seeds.
 A seed is joined only with the first document that has it, so the matches grow with the corpus and not with the
 square of a passage's copies. They are chained beside the source's text, and aligned beside the target's.
+
+A passage may be put together from short parts that each occur first somewhere else, and then aligns with none of
+their sources. Wherever chains cover a passage's length without one being found, every run of that length is
+therefore a seed of its own.
 """
 
 from __future__ import annotations
@@ -14,11 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import as_lists, ranges
+from shelfcast.llm.arrays import as_lists, offsets_of, ranges
 from shelfcast.llm.chaining import Anchor, align, best_chains, merge_runs
 from shelfcast.llm.frames import attach, look_up, packed, slice_counts, slice_of, stored, unpacked
 from shelfcast.llm.spans import replace_spans
@@ -33,7 +37,22 @@ _CHAIN_SCHEMA = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "ancho
 _PASSAGE_TYPE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "n_words": pa.int32(), "edits": pa.int32()}
 )
-_FOUND_TYPE = pa.struct({"passages": pa.list_(_PASSAGE_TYPE), "removed_words": pa.int64()})
+# A long seed is located three ways: among all words, in code points, and among the words that no passage covers.
+_LONG_SEED_TYPE = pa.struct(
+    {"seed": pa.int64(), **dict.fromkeys(["position", "start", "end", "uncut_start", "uncut_end"], pa.int32())}
+)
+_FOUND_SCHEMA = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "version": pa.int64(),
+        "passages": pa.list_(_PASSAGE_TYPE),
+        "removed_words": pa.int64(),
+        "long_seeds": pa.list_(_LONG_SEED_TYPE),
+    }
+)
+
+# Rows that share an id are told apart by a hash of their text.
+_TEXT_KEY = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -64,8 +83,8 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     space after it, and may overlap the next. Words compare in lower case, and texts are read whole.
 
     A null or short text, or a row without an id, stays as it is. So do repeats inside one document, and between
-    rows that share an id. No rows give no rows. An exact passage can only be missed if its seeds occur first in
-    other documents that each hold too little of it.
+    rows that share an id. No rows give no rows. An exact passage stays whole only in its first document, or at worst
+    in one more if the first holds each of its seeds many times over.
     """
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     texts = docs.select(doc_id, text).where("doc_id IS NOT NULL")
@@ -73,15 +92,22 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         matches = stored(_match_seeds(texts, settings, folder), "matches", folder)
         chains = _chain_matches(matches, texts, settings, folder)
         chains = chains.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "anchors", "words")).alias("chains"))
-        chains = stored(chains, "chains")
+        targets = attach(texts, stored(chains, "chains", folder), "doc_id").where("chains IS NOT NULL")
+        targets = targets.select("*", _version(text))
+        found = map_slices(partial(_align_chains, settings), targets, from_arrow_schema(_FOUND_SCHEMA))
+        found = stored(found.dropDuplicates(_TEXT_KEY), "found", folder)
+        cuts = found.drop("long_seeds").unionByName(_match_long_seeds(found, settings, folder)).groupBy(*_TEXT_KEY)
+        in_order = F.sort_array(F.flatten(F.collect_list("passages")))
+        cuts = stored(cuts.agg(in_order.alias("passages"), F.sum("removed_words").alias("removed_words")), "cuts")
 
-    text = F.col("row.text").cast("string")
-    target = F.struct(F.when(F.col("chains").isNotNull(), text).alias("text"), "chains")
-    found = vectorised(partial(_align_chains, settings), target, from_arrow_type(_FOUND_TYPE))
-    rows = attach(docs.select(packed(docs), doc_id), chains, "doc_id").select("row", found.alias("found"))
-    passages = F.col("found.passages")
-    results = {"text": replace_spans(text, passages, ""), "removed_words": F.col("found.removed_words")}
-    return unpacked(rows, {**results, "passages": passages})
+    rows = attach(docs.select(packed(docs), doc_id, _version(text)), cuts, *_TEXT_KEY)
+    passages = F.coalesce("passages", F.array())
+    left = replace_spans(F.col("row.text").cast("string"), passages, "")
+    return unpacked(rows, {"text": left, "removed_words": F.zeroifnull("removed_words"), "passages": passages})
+
+
+def _version(text: Column) -> Column:
+    return F.xxhash64(text).alias("version")
 
 
 def minimizers(
@@ -89,7 +115,7 @@ def minimizers(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k-mers with the smallest hash of some window: their hashes, their word positions and the texts' offsets.
 
-    Where one k-mer repeats without a break, about one in a window is kept.
+    Where one k-mer repeats without a break, about one in a window is kept, and the last.
     """
     grams, offsets = gram_hashes(word_hashes, offsets, settings.seed_words)
     padded, starts = spaced(grams, offsets, settings.window - 1)
@@ -98,8 +124,9 @@ def minimizers(
     chosen = np.flatnonzero(highest_minimum[ranges(starts - settings.window + 1, np.diff(offsets))] == grams)
     text = np.searchsorted(offsets, chosen, side="right") - 1
     seeds, positions = grams[chosen].view(np.int64), chosen - offsets[text]
-    is_new = np.diff([text, positions // settings.window, seeds], prepend=-1).any(axis=0)
-    return seeds[is_new], positions[is_new].astype(np.int32), np.searchsorted(chosen[is_new], offsets)
+    is_kept = np.diff([text, positions // settings.window, seeds], prepend=-1).any(axis=0)
+    is_kept |= np.diff([text, seeds], append=-1).any(axis=0) | (np.diff(positions, append=0) > settings.window)
+    return seeds[is_kept], positions[is_kept].astype(np.int32), np.searchsorted(chosen[is_kept], offsets)
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -117,6 +144,13 @@ def _seeds(settings: PassageSettings, texts: pa.Array) -> pa.Array:
     return as_lists(pa.StructArray.from_arrays([pa.array(seeds), pa.array(positions)], ["seed", "position"]), offsets)
 
 
+def _later_holders(seeds: DataFrame, label: str, folder: str) -> DataFrame:
+    """The rows whose ``seed`` an earlier document has, with the first such as ``source_id``."""
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = stored(holders.where("source_id < last_id").drop("last_id"), label, folder)
+    return look_up(seeds, shared, "seed").where("source_id < doc_id")
+
+
 def _match_seeds(texts: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
     """Per ``doc_id`` and earlier ``source_id``, the ``seeds`` that occur first in that source, by position.
 
@@ -124,9 +158,7 @@ def _match_seeds(texts: DataFrame, settings: PassageSettings, folder: str) -> Da
     """
     chosen = vectorised(partial(_seeds, settings), F.col("text"), "array<struct<seed: long, position: int>>")
     seeds = stored(texts.select("doc_id", chosen.alias("seeds")).select("doc_id", F.inline("seeds")), "seeds", folder)
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    shared = stored(holders.where("source_id < last_id").drop("last_id"), "shared", folder)
-    matched = look_up(seeds, shared, "seed").where("source_id < doc_id").distinct()
+    matched = _later_holders(seeds, "shared", folder).distinct()
 
     position, along = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
     is_break = position - F.lag(position).over(along) > settings.min_words
@@ -190,30 +222,30 @@ def _anchors(seeds: list[int], positions: list[int], places: dict[int, list[int]
             yield position, place
 
 
-def _align_chains(settings: PassageSettings, targets: pa.StructArray) -> pa.Array:
-    texts, chains = targets.flatten()
-    words = Words.lowered(texts)
-    hashes = words.hashes().astype(np.uint32)
+def _align_chains(settings: PassageSettings, targets: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words.lowered(targets["text"])
+    hashes = words.hashes()
     trailing_bytes = np.flatnonzero(words.data >> 6 == 0b10)
-    found = [{"passages": [], "removed_words": 0}] * len(texts)
-    for row, offered in enumerate(chains.to_pylist()):
-        if offered:
-            own = slice(words.offsets[row], words.offsets[row + 1])
-            bounds = np.concatenate([[words.text_offsets[row]], words.starts[own], [words.text_offsets[row + 1] - 1]])
-            bounds -= np.searchsorted(trailing_bytes, bounds)
-            found[row] = _passages(hashes[own].tolist(), bounds[1:] - bounds[0], offered, settings)
-    return pa.array(found, _FOUND_TYPE)
+    found = targets.select(_TEXT_KEY).to_pylist()
+    for row, offered in enumerate(targets["chains"].to_pylist()):
+        own = slice(words.offsets[row], words.offsets[row + 1])
+        bounds = np.concatenate([[words.text_offsets[row]], words.starts[own], [words.text_offsets[row + 1] - 1]])
+        bounds -= np.searchsorted(trailing_bytes, bounds)
+        found[row] |= _passages(hashes[own], bounds[1:] - bounds[0], offered, settings)
+    return pa.RecordBatch.from_pylist(found, _FOUND_SCHEMA)
 
 
-def _passages(target: list[int], code_points: np.ndarray, chains: list[dict], settings: PassageSettings) -> dict:
+def _passages(hashes: np.ndarray, code_points: np.ndarray, chains: list[dict], settings: PassageSettings) -> dict:
     """Align a text's chains, longest first, passing over those that lie within a passage already found."""
     offers = [
         (np.frombuffer(chain["anchors"], np.int32).reshape(-1, 2).tolist(), chain["source_id"], chain["words"])
         for chain in chains
     ]
-    covered, passages = np.zeros(len(target), bool), []
+    target, passages = hashes.astype(np.uint32).tolist(), []
+    chained, covered = np.zeros((2, len(target)), bool)
     for anchors, source_id, words in sorted(offers, key=lambda offer: (offer[0][0][0] - offer[0][-1][0], offer)):
         first, last = anchors[0][0], anchors[-1][0] + settings.seed_words
+        chained[max(0, first - settings.window) : last + settings.window] = True
         if last > len(target) or covered[first:last].all():
             continue
         source = np.frombuffer(words, np.uint32).tolist()
@@ -221,4 +253,38 @@ def _passages(target: list[int], code_points: np.ndarray, chains: list[dict], se
             if not covered[start:end].all():
                 covered[start:end] = True
                 passages.append((int(code_points[start]), int(code_points[end]), source_id, end - start, edits))
-    return {"passages": sorted(passages), "removed_words": int(covered.sum())}
+    long_seeds = _long_seeds(hashes, code_points, chained | covered, covered, settings.min_words)
+    return {"passages": sorted(passages), "removed_words": int(covered.sum()), "long_seeds": long_seeds}
+
+
+def _long_seeds(
+    hashes: np.ndarray, code_points: np.ndarray, chained: np.ndarray, covered: np.ndarray, size: int
+) -> list[tuple]:
+    """Every run of ``size`` chained words that passages do not cover entirely, as ``_LONG_SEED_TYPE``."""
+    chained_before, uncut_before = offsets_of(chained), offsets_of(~covered)
+    is_chained = chained_before[size:] - chained_before[:-size] == size
+    starts = np.flatnonzero(is_chained & (uncut_before[size:] > uncut_before[:-size]))
+    if not len(starts):
+        return []
+    grams, _ = gram_hashes(hashes[chained], chained_before[[0, -1]], size)
+    seeds, edges = grams[chained_before[starts]].view(np.int64), np.stack([starts, starts + size])
+    return list(zip(seeds.tolist(), starts.tolist(), *code_points[edges].tolist(), *uncut_before[edges].tolist()))
+
+
+def _match_long_seeds(found: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
+    """A row for each unbroken run of long seeds that one earlier document holds, with the words that it adds."""
+    matched = _later_holders(found.select(*_TEXT_KEY, F.inline("long_seeds")), "shared-long", folder)
+    along = Window.partitionBy(*_TEXT_KEY).orderBy("position")
+    step = F.col("position") - F.lag("position").over(along)
+    is_break = (step > 1) | (F.col("source_id") != F.lag("source_id").over(along))
+    new_words = F.col("uncut_end") - F.greatest("uncut_start", F.lag("uncut_end").over(along))
+    runs = matched.withColumns({"is_break": is_break, "new_words": new_words})
+    passage = F.struct(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("source_id").alias("source_id"),
+        (F.max("position") - F.min("position") + settings.min_words).alias("n_words"),
+        F.lit(0).alias("edits"),
+    )
+    per_run = runs.withColumn("run", F.count_if("is_break").over(along)).groupBy(*_TEXT_KEY, "run")
+    return per_run.agg(F.array(passage).alias("passages"), F.sum("new_words").alias("removed_words")).drop("run")

@@ -1,5 +1,8 @@
 """Repeated passages: the chaining and alignment against plain dynamic programs, and planted passages."""
 
+import random
+from itertools import accumulate
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,13 +56,43 @@ def test_planted_passages_stay_only_in_their_first_document(spark, split_groups_
     assert {(row.removed_words, row.passages[0].source_id) for row in found.values() if row.doc_id > 4} == {(50, 0)}
 
 
+def test_a_passage_whose_parts_each_occur_first_elsewhere(spark, split_groups_above):
+    footer = prose(90, "footer")
+    parts = [" ".join(footer[first : first + 40]) for first in range(0, 60, 10)]
+    middles = [*parts, "again " * 19 + "again", *[" ".join(footer), "again " * 59 + "again"] * 30]
+    frames = [(f"{text(n % 30, n)} 𓀀 {n} ", f" {n} {text(30, 100 + n)}") for n in range(len(middles))]
+    texts = [before + middle + after for (before, after), middle in zip(frames, middles)]
+
+    split_groups_above(20)
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [found[doc_id].text for doc_id in range(9)] == texts[:9]
+    for doc_id, (before, after) in list(enumerate(frames))[9:]:
+        source_id, n_words = (7, 90) if doc_id % 2 else (8, 60)
+        assert (found[doc_id].text, found[doc_id].removed_words) == (before + after[1:], n_words)
+        starts, ends, sources, _, edits = zip(*found[doc_id].passages)
+        assert (starts[0], max(ends)) == (len(before), len(before + middles[doc_id]) + 1)
+        assert (min(sources), sum(edits)) == (source_id, 0)
+
+
+def test_texts_made_of_common_lines_lose_every_repeated_window(spark):
+    chance, lines = random.Random(0), [prose(9 + 3 * n, n) for n in range(7)]
+    bodies = [[word for line in chance.choices(lines, k=6) for word in line] for _ in range(300)]
+    found = by_key(remove_repeated_passages(documents(spark, [" ".join(body) for body in bodies])), "doc_id")
+    first = {}
+    for doc_id, body in enumerate(bodies):
+        offsets = list(accumulate((len(word) + 1 for word in body[:-1]), initial=0))
+        cut = {n for n, offset in enumerate(offsets) for p in found[doc_id].passages if p.start <= offset < p.end}
+        starts = [n for n in range(len(body) - 49) if first.setdefault(tuple(body[n : n + 50]), doc_id) < doc_id]
+        assert found[doc_id].removed_words == len(cut) == len(body) - len(found[doc_id].text.split())
+        assert all(cut.intersection(range(start, start + 50)) for start in starts)
+
+
 def test_no_fifty_words_occur_in_two_sample_documents_afterwards(spark, medium_dir):
     def repeaters(texts, size):
         first, found = {}, set()
         for doc_id, words in sorted((doc_id, body.lower().split()) for doc_id, body in texts):
             windows = (tuple(words[start : start + size]) for start in range(len(words) - size + 1))
-            varied = [window for window in windows if len(set(window)) > 2]
-            found |= {doc_id for window in varied if first.setdefault(window, doc_id) < doc_id}
+            found |= {doc_id for window in windows if first.setdefault(window, doc_id) < doc_id}
         return found
 
     before = read_pandas(medium_dir, "documents")[["doc_id", "text"]].to_numpy()
