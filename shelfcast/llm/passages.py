@@ -18,9 +18,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from shelfcast.llm.arrays import as_lists, offsets_of, ranges
 from shelfcast.llm.chaining import Anchor, align, best_chains, merge_runs
@@ -41,19 +41,10 @@ _PASSAGE_TYPE = pa.struct(
 _LONG_SEED_TYPE = pa.struct(
     {"seed": pa.int64(), **dict.fromkeys(["position", "start", "end", "uncut_start", "uncut_end"], pa.int32())}
 )
-_FOUND_SCHEMA = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "version": pa.int64(),
-        "passages": pa.list_(_PASSAGE_TYPE),
-        "removed_words": pa.int64(),
-        "long_seeds": pa.list_(_LONG_SEED_TYPE),
-    }
+_FOUND_TYPE = pa.struct(
+    {"passages": pa.list_(_PASSAGE_TYPE), "removed_words": pa.int64(), "long_seeds": pa.list_(_LONG_SEED_TYPE)}
 )
 
-# Rows that share an id are told apart by a hash of their text.
-_TEXT_KEY = ["doc_id", "version"]
-
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -92,22 +83,23 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         matches = stored(_match_seeds(texts, settings, folder), "matches", folder)
         chains = _chain_matches(matches, texts, settings, folder)
         chains = chains.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "anchors", "words")).alias("chains"))
-        targets = attach(texts, stored(chains, "chains", folder), "doc_id").where("chains IS NOT NULL")
-        targets = targets.select("*", _version(text))
-        found = map_slices(partial(_align_chains, settings), targets, from_arrow_schema(_FOUND_SCHEMA))
-        found = stored(found.dropDuplicates(_TEXT_KEY), "found", folder)
-        cuts = found.drop("long_seeds").unionByName(_match_long_seeds(found, settings, folder)).groupBy(*_TEXT_KEY)
-        in_order = F.sort_array(F.flatten(F.collect_list("passages")))
-        cuts = stored(cuts.agg(in_order.alias("passages"), F.sum("removed_words").alias("removed_words")), "cuts")
-
-    rows = attach(docs.select(packed(docs), doc_id, _version(text)), cuts, *_TEXT_KEY)
-    passages = F.coalesce("passages", F.array())
-    left = replace_spans(F.col("row.text").cast("string"), passages, "")
-    return unpacked(rows, {"text": left, "removed_words": F.zeroifnull("removed_words"), "passages": passages})
+        rows = attach(docs.select(packed(docs), doc_id), stored(chains, "chains", folder), "doc_id")
 
+        text = F.col("row.text").cast("string")
+        target = F.struct(F.when(F.col("chains").isNotNull(), text).alias("text"), "chains")
+        found = vectorised(partial(_align_chains, settings), target, from_arrow_type(_FOUND_TYPE))
+        rows = rows.select("row", "doc_id", found.alias("found")).select("row", "doc_id", "found.*")
+        aligned = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "aligned")
+        exact = stored(_match_long_seeds(aligned, settings, folder), "exact")
 
-def _version(text: Column) -> Column:
-    return F.xxhash64(text).alias("version")
+    # Only the texts with long seeds can gain a passage, so the others need not move again.
+    may_gain = F.size("long_seeds") > 0
+    gained = aligned.where(may_gain).join(exact, "serial", "left")
+    rows = gained.unionByName(aligned.where(~may_gain), allowMissingColumns=True)
+    passages = F.sort_array(F.concat("passages", F.coalesce("exact_passages", F.array())))
+    removed_words = F.col("removed_words") + F.zeroifnull("new_words")
+    results = {"text": replace_spans(text, passages, ""), "removed_words": removed_words}
+    return unpacked(rows, {**results, "passages": passages})
 
 
 def minimizers(
@@ -222,17 +214,19 @@ def _anchors(seeds: list[int], positions: list[int], places: dict[int, list[int]
             yield position, place
 
 
-def _align_chains(settings: PassageSettings, targets: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.lowered(targets["text"])
+def _align_chains(settings: PassageSettings, targets: pa.StructArray) -> pa.Array:
+    texts, chains = targets.flatten()
+    words = Words.lowered(texts)
     hashes = words.hashes()
     trailing_bytes = np.flatnonzero(words.data >> 6 == 0b10)
-    found = targets.select(_TEXT_KEY).to_pylist()
-    for row, offered in enumerate(targets["chains"].to_pylist()):
-        own = slice(words.offsets[row], words.offsets[row + 1])
-        bounds = np.concatenate([[words.text_offsets[row]], words.starts[own], [words.text_offsets[row + 1] - 1]])
-        bounds -= np.searchsorted(trailing_bytes, bounds)
-        found[row] |= _passages(hashes[own], bounds[1:] - bounds[0], offered, settings)
-    return pa.RecordBatch.from_pylist(found, _FOUND_SCHEMA)
+    found = [{"passages": [], "removed_words": 0, "long_seeds": []}] * len(texts)
+    for row, offered in enumerate(chains.to_pylist()):
+        if offered:
+            own = slice(words.offsets[row], words.offsets[row + 1])
+            bounds = np.concatenate([[words.text_offsets[row]], words.starts[own], [words.text_offsets[row + 1] - 1]])
+            bounds -= np.searchsorted(trailing_bytes, bounds)
+            found[row] = _passages(hashes[own], bounds[1:] - bounds[0], offered, settings)
+    return pa.array(found, _FOUND_TYPE)
 
 
 def _passages(hashes: np.ndarray, code_points: np.ndarray, chains: list[dict], settings: PassageSettings) -> dict:
@@ -271,10 +265,10 @@ def _long_seeds(
     return list(zip(seeds.tolist(), starts.tolist(), *code_points[edges].tolist(), *uncut_before[edges].tolist()))
 
 
-def _match_long_seeds(found: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
-    """A row for each unbroken run of long seeds that one earlier document holds, with the words that it adds."""
-    matched = _later_holders(found.select(*_TEXT_KEY, F.inline("long_seeds")), "shared-long", folder)
-    along = Window.partitionBy(*_TEXT_KEY).orderBy("position")
+def _match_long_seeds(aligned: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
+    """Per ``serial``, the unbroken runs of long seeds that an earlier document holds, and the words they add."""
+    matched = _later_holders(aligned.select("serial", "doc_id", F.inline("long_seeds")), "shared-long", folder)
+    along = Window.partitionBy("serial").orderBy("position")
     step = F.col("position") - F.lag("position").over(along)
     is_break = (step > 1) | (F.col("source_id") != F.lag("source_id").over(along))
     new_words = F.col("uncut_end") - F.greatest("uncut_start", F.lag("uncut_end").over(along))
@@ -286,5 +280,6 @@ def _match_long_seeds(found: DataFrame, settings: PassageSettings, folder: str)
         (F.max("position") - F.min("position") + settings.min_words).alias("n_words"),
         F.lit(0).alias("edits"),
     )
-    per_run = runs.withColumn("run", F.count_if("is_break").over(along)).groupBy(*_TEXT_KEY, "run")
-    return per_run.agg(F.array(passage).alias("passages"), F.sum("new_words").alias("removed_words")).drop("run")
+    per_run = runs.withColumn("run", F.count_if("is_break").over(along)).groupBy("serial", "run")
+    per_text = per_run.agg(passage.alias("passage"), F.sum("new_words").alias("new_words")).groupBy("serial")
+    return per_text.agg(F.collect_list("passage").alias("exact_passages"), F.sum("new_words").alias("new_words"))

@@ -109,7 +109,8 @@ def test_odd_rows(spark):
     rows += [(21, long), (23, stutter), (25, "another text under a used id")]
     copies = [(22, long), (24, stutter), (25, passage), (25, passage)]
     ids, texts = zip(*rows, *copies)
-    found = remove_repeated_passages(with_clashing_columns(documents(spark, texts, ids))).collect()
+    docs = with_clashing_columns(documents(spark, texts, ids)).selectExpr("*", "NULL AS untyped")
+    found = remove_repeated_passages(docs).collect()
     expected = [*rows, *[(doc_id, "") for doc_id, _ in copies]]
     assert sorted(((row.doc_id, row.text) for row in found), key=repr) == sorted(expected, key=repr)
     assert {(row["chains"], row["row"], row["a.b"]) for row in found} == {("mine",) * 3}
