@@ -21,7 +21,7 @@ from shelfcast.sources.files import write_parquet
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
-_BOOSTER_OPTIONS = {"trees": int, "learning_rate": float, "leaves": int, "min_gain": float}
+_BOOSTER_OPTIONS = {"trees": int, "learning_rate": float, "leaves": int, "min_gain": float, "check_every": int}
 
 
 def _booster_changes(options: Namespace) -> dict[str, float]:

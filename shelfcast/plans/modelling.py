@@ -18,7 +18,7 @@ from shelfcast.models import clustering, embeddings, experiments, two_stage
 from shelfcast.models.forecaster import train
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import apply_updates
-from shelfcast.settings import QUICK_BOOSTER, BoosterSettings, TrainingSettings, training_with
+from shelfcast.settings import EARLY_STOPPED_BOOSTER, QUICK_BOOSTER, BoosterSettings, TrainingSettings, training_with
 from shelfcast.sources.csv import csv_export
 from shelfcast.sources.scratch import fresh_path
 from shelfcast.sources.tables import demand_panel, panel_updates, table_path
@@ -50,6 +50,20 @@ def train_job(
         return run_training(spark, export.path, artifacts_dir, settings=settings, multiline=export.multiline)
 
 
+def early_stopped_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    booster: BoosterSettings = EARLY_STOPPED_BOOSTER,
+) -> DataFrame:
+    """Train at the full settings until the validation months stop gaining, store the artifacts and report each stop."""
+    run = train(_panel(spark, data_dir), training_with(booster))
+    report = experiments.stopping_report(run)
+    store_run(run, f"{store_dir or fresh_path(spark, 'forecasting')}/{ARTIFACTS}")
+    return report
+
+
 def forecast_job(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, booster: BoosterSettings = QUICK_BOOSTER
 ) -> DataFrame:

@@ -90,7 +90,8 @@ class FeatureSettings:
 class BoosterSettings:
     """Size and pace of one gradient-boosted tree model.
 
-    With a ``min_gain``, boosting stops at the first tree that lowers the validation loss by less than that share.
+    With a ``min_gain``, the validation WAPE is measured after every ``check_every`` trees. The model ends at the first
+    measurement that does not improve on the one before by more than that share, and at ``trees`` at the latest.
     """
 
     trees: int = 2000
@@ -103,10 +104,11 @@ class BoosterSettings:
     loss: str = "squared"
     seed: int = 42
     min_gain: float | None = None
+    check_every: int = 1
 
     def __post_init__(self) -> None:
         _require_choice("loss", self.loss, LOSSES)
-        _require_at_least("trees", [self.trees], 1)
+        _require_at_least("trees and check_every", [self.trees, self.check_every], 1)
         _require_at_least("leaves and bins", [self.leaves, self.bins], 2)
 
     @property
@@ -150,3 +152,6 @@ QUICK_BOOSTER = BoosterSettings(
     trees=12, learning_rate=0.5, leaves=127, column_fraction=0.33, min_leaf_rows=100, bins=64
 )
 QUICK_TRAINING = TrainingSettings(booster=QUICK_BOOSTER)
+
+# For production: the default settings, for as long as ten more trees lower the validation error by a thousandth.
+EARLY_STOPPED_BOOSTER = BoosterSettings(min_gain=0.001, check_every=10)
