@@ -1,69 +1,94 @@
 """Removing long passages that an earlier document already holds, even if some of their words differ.
 
-Every document offers some of its word k-mers as seeds (minimizers), chosen so that equal text has equal seeds.
-A seed is joined only with the first document that has it, so the matches grow with the corpus and not with the
-square of a passage's copies. They are chained beside the source's text, and aligned beside the target's.
+Every word k-mer is a seed, and k is so small that no passage has edits enough to break them all. A stretch of text
+is first aligned with the first document that has its seeds, so that this work grows with the corpus and not with
+the square of a passage's copies. Stretches travel as word hashes, and are aligned beside the source's text.
 
 A passage may be put together from short parts that each occur first somewhere else, and then aligns with none of
-their sources. Wherever chains cover a passage's length without one being found, every run of that length is
-therefore a seed of its own.
+their sources. Every run of a passage's length that consists of shared seeds is therefore a long seed of its own.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from shelfcast.llm.arrays import as_lists, offsets_of, ranges
+from shelfcast.llm.arrays import offsets_of, owners_of, ranges
 from shelfcast.llm.chaining import Anchor, align, best_chains, merge_runs
 from shelfcast.llm.frames import attach, look_up, packed, slice_counts, slice_of, stored, unpacked
 from shelfcast.llm.spans import replace_spans
-from shelfcast.llm.words import Words, gram_hashes, spaced
+from shelfcast.llm.words import GOLDEN_RATIO, Words, gram_hashes, mix
 from shelfcast.llm.workers import map_slices, vectorised
 from shelfcast.sources.scratch import temporary_folder
 
 # A seed that a source holds more often is matched occurrence by occurrence, and not each with each.
 _MAX_ALTERNATIVES = 4
 
-_CHAIN_SCHEMA = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "anchors": pa.binary(), "words": pa.binary()})
+# The seeds of so many bytes of text are sorted together.
+_BUCKET_BYTES = 1 << 22
+
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_OCCURRENCE = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("position", "<i4")])
+_NUMBERS = pa.list_(pa.int64())
+_STRETCH = {"serial": pa.int64(), "first": pa.int32(), "words": pa.binary()}
+_REQUEST_SCHEMA = pa.schema({**_STRETCH, "source_id": pa.int64()})
+_LONG_SEED_SCHEMA = pa.schema({"serial": pa.int64(), "doc_id": pa.int64(), "seed": _NUMBERS, "position": _NUMBERS})
+_ALIGNMENT_SCHEMA = pa.schema(dict.fromkeys(["serial", "source_id", "start", "end", "edits"], pa.int64()))
 _PASSAGE_TYPE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "n_words": pa.int32(), "edits": pa.int32()}
 )
-# A long seed is located three ways: among all words, in code points, and among the words that no passage covers.
-_LONG_SEED_TYPE = pa.struct(
-    {"seed": pa.int64(), **dict.fromkeys(["position", "start", "end", "uncut_start", "uncut_end"], pa.int32())}
-)
-_FOUND_TYPE = pa.struct(
-    {"passages": pa.list_(_PASSAGE_TYPE), "removed_words": pa.int64(), "long_seeds": pa.list_(_LONG_SEED_TYPE)}
-)
+_FOUND_TYPE = pa.struct({"passages": pa.list_(_PASSAGE_TYPE), "removed_words": pa.int64()})
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has at least ``min_words`` words, and at most one edited word in ``words_per_edit``.
 
-    Any ``seed_words + window - 1`` equal words in a row share a seed. ``task_seeds`` bounds the matches that meet
-    one copy of a source's text, and does not change the result.
+    It begins and ends with a seed, so a few equal words beyond an edit do not lengthen it. ``task_seeds`` bounds the
+    seeds that meet one copy of a source's text, and does not change the result.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 8
-    window: int = 12
     gap_cost: float = 0.1
     task_seeds: int = 20_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.seed_words + self.window - 1 <= self.min_words:
-            raise ValueError("a passage must be long enough to hold a whole window of seeds")
+        if self.min_words < 1 or self.words_per_edit < 2:
+            raise ValueError("a passage must have a word that is not edited")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """How many equal words in a row every passage has, however its edits are spread."""
+        lengths = range(self.min_words, self.min_words + self.words_per_edit)
+        return min(length // (length // self.words_per_edit + 1) for length in lengths)
+
+    def fewest_seeds(self, n_words: np.ndarray) -> np.ndarray:
+        """How many seeds stay whole in passages of these lengths, if every edit breaks as many as it can."""
+        return n_words + 1 - self.seed_words * (n_words // self.words_per_edit + 1)
+
+
+class _Text(NamedTuple):
+    """The word hashes of a row, the positions of its shared seeds, and the first document that has each."""
+
+    serial: int
+    doc_id: int
+    hashes: np.ndarray
+    positions: np.ndarray
+    source_ids: np.ndarray
+    alignments: list[dict]
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -79,207 +104,246 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     """
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     texts = docs.select(doc_id, text).where("doc_id IS NOT NULL")
-    with temporary_folder(docs.sparkSession, "passages") as folder:
-        matches = stored(_match_seeds(texts, settings, folder), "matches", folder)
-        chains = _chain_matches(matches, texts, settings, folder)
-        chains = chains.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "anchors", "words")).alias("chains"))
-        rows = attach(docs.select(packed(docs), doc_id), stored(chains, "chains", folder), "doc_id")
-
+    with temporary_folder(docs.sparkSession, "passages") as folder, _releasing_shuffles(docs.sparkSession):
+        seeds = stored(_shared_seeds(texts, settings), "seeds", folder)
+        shared = seeds.groupBy("doc_id").agg(F.collect_list(F.struct("position", "source_id")).alias("shared"))
+        shared = stored(shared.withColumn("shared", F.sort_array("shared")), "shared", folder)
+        rows = attach(docs.select(packed(docs), doc_id), shared, "doc_id")
+        rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "rows", folder)
         text = F.col("row.text").cast("string")
-        target = F.struct(F.when(F.col("chains").isNotNull(), text).alias("text"), "chains")
-        found = vectorised(partial(_align_chains, settings), target, from_arrow_type(_FOUND_TYPE))
-        rows = rows.select("row", "doc_id", found.alias("found")).select("row", "doc_id", "found.*")
-        aligned = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "aligned")
-        exact = stored(_match_long_seeds(aligned, settings, folder), "exact")
-
-    # Only the texts with long seeds can gain a passage, so the others need not move again.
-    may_gain = F.size("long_seeds") > 0
-    gained = aligned.where(may_gain).join(exact, "serial", "left")
-    rows = gained.unionByName(aligned.where(~may_gain), allowMissingColumns=True)
-    passages = F.sort_array(F.concat("passages", F.coalesce("exact_passages", F.array())))
-    removed_words = F.col("removed_words") + F.zeroifnull("new_words")
-    results = {"text": replace_spans(text, passages, ""), "removed_words": removed_words}
-    return unpacked(rows, {**results, "passages": passages})
-
-
-def minimizers(
-    word_hashes: np.ndarray, offsets: np.ndarray, settings: PassageSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k-mers with the smallest hash of some window: their hashes, their word positions and the texts' offsets.
-
-    Where one k-mer repeats without a break, about one in a window is kept, and the last.
-    """
-    grams, offsets = gram_hashes(word_hashes, offsets, settings.seed_words)
-    padded, starts = spaced(grams, offsets, settings.window - 1)
-    # Windows that leave a text have the minimum 0, so they choose nothing.
-    highest_minimum = _sliding(np.maximum, _sliding(np.minimum, padded, settings.window), settings.window)
-    chosen = np.flatnonzero(highest_minimum[ranges(starts - settings.window + 1, np.diff(offsets))] == grams)
-    text = np.searchsorted(offsets, chosen, side="right") - 1
-    seeds, positions = grams[chosen].view(np.int64), chosen - offsets[text]
-    is_kept = np.diff([text, positions // settings.window, seeds], prepend=-1).any(axis=0)
-    is_kept |= np.diff([text, seeds], append=-1).any(axis=0) | (np.diff(positions, append=0) > settings.window)
-    return seeds[is_kept], positions[is_kept].astype(np.int32), np.searchsorted(chosen[is_kept], offsets)
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` values in a row, by doubling the width."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _seeds(settings: PassageSettings, texts: pa.Array) -> pa.Array:
-    words = Words.lowered(texts)
-    seeds, positions, offsets = minimizers(words.hashes(), words.offsets, settings)
-    return as_lists(pa.StructArray.from_arrays([pa.array(seeds), pa.array(positions)], ["seed", "position"]), offsets)
+        targets = rows.select("serial", "doc_id", text.alias("text"), "shared")
+        targets = targets.where(F.size("shared") >= max(1, settings.fewest_seeds(settings.min_words)))
 
+        requests = _per_text(partial(_first_requests, settings), targets, _REQUEST_SCHEMA)
+        alignments = _align_requests(requests, texts, settings, f"{folder}/first")
+        alignments = alignments.unionByName(_match_long_seeds(targets, alignments, settings, f"{folder}/long"))
 
-def _later_holders(seeds: DataFrame, label: str, folder: str) -> DataFrame:
-    """The rows whose ``seed`` an earlier document has, with the first such as ``source_id``."""
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    shared = stored(holders.where("source_id < last_id").drop("last_id"), label, folder)
-    return look_up(seeds, shared, "seed").where("source_id < doc_id")
+        target = F.struct(F.when(F.col("alignments").isNotNull(), text).alias("text"), "alignments")
+        found = vectorised(_found, target, from_arrow_type(_FOUND_TYPE))
+        rows = _with_alignments(rows.select("row", "serial"), alignments, f"{folder}/all")
+        rows = stored(rows.select("row", found.alias("found")).select("row", "found.*"), "aligned")
+
+    results = {"text": replace_spans(text, F.col("passages"), ""), "removed_words": F.col("removed_words")}
+    return unpacked(rows, {**results, "passages": F.col("passages")})
 
 
-def _match_seeds(texts: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
-    """Per ``doc_id`` and earlier ``source_id``, the ``seeds`` that occur first in that source, by position.
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle as soon as the step ends. Its result is stored, so nothing reads that again."""
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
 
-    Stretches of matched seeds that are too short for a passage, such as a common line, are dropped.
+
+def _seeds_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words in one text."""
+    seeds = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for shift in range(size):
+        seeds = seeds * GOLDEN_RATIO + hashes[shift : shift + len(seeds)].astype(np.uint32)
+    return mix(seeds).view(np.int64)
+
+
+def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Every occurrence of a ``seed`` that several documents have, with the first of them as ``source_id``.
+
+    There is a seed for each word, so they are shuffled in packs, dealt by their hash, and not row by row.
     """
-    chosen = vectorised(partial(_seeds, settings), F.col("text"), "array<struct<seed: long, position: int>>")
-    seeds = stored(texts.select("doc_id", chosen.alias("seeds")).select("doc_id", F.inline("seeds")), "seeds", folder)
-    matched = _later_holders(seeds, "shared", folder).distinct()
-
-    position, along = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
-    is_break = position - F.lag(position).over(along) > settings.min_words
-    stretches = matched.withColumn("is_break", is_break).withColumn("stretch", F.count_if("is_break").over(along))
-    stretch = Window.partitionBy("doc_id", "stretch")
-    extent = F.max(position).over(stretch) - F.min(position).over(stretch) + settings.seed_words
-    long_enough = stretches.withColumn("extent", extent).where(
-        F.col("extent") + 2 * (settings.window - 1) >= settings.min_words
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "seed")))
-    return long_enough.groupBy("doc_id", "source_id").agg(in_order.alias("seeds"))
-
-
-def _chain_matches(matches: DataFrame, texts: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
-    """The chains of each match. A source that many documents copy is handed to several tasks."""
-    loads = stored(slice_counts(matches, "source_id", F.size("seeds"), settings.task_seeds), "loads", folder)
-    requests = look_up(matches, loads, "source_id").groupBy("source_id", slice_of("doc_id").alias("slice"))
-    request = F.struct("doc_id", F.col("seeds.seed").alias("seeds"), F.col("seeds.position").alias("positions"))
+    n_buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.lowered(batch["text"])
+        counts = np.maximum(np.diff(words.offsets) - settings.seed_words + 1, 0)
+        found = np.empty(counts.sum(), _OCCURRENCE)
+        found["seed"] = _seeds_of(words.hashes(), settings.seed_words)[ranges(words.offsets[:-1], counts)]
+        found["doc_id"], found["position"] = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(0, counts)
+        buckets = (found["seed"] % n_buckets).astype(np.min_scalar_type(n_buckets))
+        used, sizes = np.unique(buckets, return_counts=True)
+        in_order = found.take(np.argsort(buckets, kind="stable")).view(np.uint8).reshape(-1, _OCCURRENCE.itemsize)
+        # Packs are laid out byte by byte, in which order ids and positions compress well.
+        packs = [in_order[first:end].T.tobytes() for first, end in pairwise(offsets_of(sizes))]
+        return pa.record_batch({"bucket": used.astype(np.int64), "pack": pa.array(packs, pa.binary())})
+
+    def share(bucket: pa.Table) -> pa.Table:
+        packs = [np.frombuffer(pack.as_buffer(), np.uint8).reshape(_OCCURRENCE.itemsize, -1) for pack in bucket["pack"]]
+        found = np.frombuffer(b"".join(pack.T.tobytes() for pack in packs), _OCCURRENCE)
+        found = found.take(np.argsort(found["seed"]))
+        starts = np.flatnonzero(np.append(True, found["seed"][1:] != found["seed"][:-1]))
+        first, last = np.minimum.reduceat(found["doc_id"], starts), np.maximum.reduceat(found["doc_id"], starts)
+        counts = np.diff(starts, append=len(found)) * (first < last)
+        kept = ranges(starts, counts)
+        return pa.table({name: found[name][kept] for name in _OCCURRENCE.names} | {"source_id": first.repeat(counts)})
+
+    buckets = map_slices(pack, texts, "bucket long, pack binary").groupBy("bucket")
+    return buckets.applyInArrow(share, "seed long, doc_id long, position int, source_id long")
+
+
+def _texts_of(batch: pa.RecordBatch) -> Iterator[_Text]:
+    words = Words.lowered(batch["text"])
+    hashes, shared = words.hashes(), batch["shared"]
+    positions, source_ids = (field.to_numpy() for field in shared.flatten().flatten())
+    offsets = offsets_of(shared.value_lengths().to_numpy())
+    for row, known in enumerate(batch.drop_columns(["text", "shared"]).to_pylist()):
+        own, seeds = slice(*words.offsets[row : row + 2]), slice(*offsets[row : row + 2])
+        arrays = hashes[own], positions[seeds], source_ids[seeds]
+        yield _Text(known["serial"], known["doc_id"], *arrays, known.get("alignments") or [])
+
+
+def _per_text(compute: Callable[[_Text], Iterator[dict]], rows: DataFrame, schema: pa.Schema) -> DataFrame:
+    def over_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([result for text in _texts_of(batch) for result in compute(text)], schema)
+
+    return map_slices(over_batch, rows, from_arrow_schema(schema))
+
+
+def _with_alignments(rows: DataFrame, alignments: DataFrame, folder: str) -> DataFrame:
+    listed = F.collect_set(F.struct("source_id", "start", "end", "edits")).alias("alignments")
+    return look_up(rows, stored(alignments.groupBy("serial").agg(listed), "by-row", folder), "serial")
+
+
+def _earlier_seeds(text: _Text, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the seeds that an earlier document has, and those documents."""
+    # Rows that share an id are given each other's positions too.
+    is_kept = (text.source_ids < text.doc_id) & (text.positions + settings.seed_words <= len(text.hashes))
+    return text.positions[is_kept], text.source_ids[is_kept]
+
+
+def _stretch(text: _Text, first_seed: int, last_seed: int, settings: PassageSettings) -> dict:
+    """The words from one seed to another, with room to extend an alignment on both sides."""
+    first, end = max(0, int(first_seed) - settings.min_words), last_seed + settings.seed_words + settings.min_words
+    return {"serial": text.serial, "first": first, "words": text.hashes[first:end].astype(np.uint32).tobytes()}
+
+
+def _first_requests(settings: PassageSettings, text: _Text) -> Iterator[dict]:
+    """The stretches in which enough seeds for a passage occur first in one source."""
+    positions, source_ids = _earlier_seeds(text, settings)
+    fewest = max(1, settings.fewest_seeds(settings.min_words))
+    if len(positions) < fewest:
+        return
+    order = np.argsort(source_ids, kind="stable")
+    positions, source_ids = positions[order], source_ids[order]
+    breaks = np.flatnonzero((source_ids[1:] != source_ids[:-1]) | (np.diff(positions) > settings.min_words))
+    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(positions) - 1)
+    is_long = positions[lasts] - positions[firsts] + settings.seed_words >= settings.min_words
+    is_kept = is_long & (lasts - firsts + 1 >= fewest)
+    for first, last in zip(firsts[is_kept], lasts[is_kept]):
+        yield _stretch(text, positions[first], positions[last], settings) | {"source_id": int(source_ids[first])}
+
+
+def _align_requests(requests: DataFrame, texts: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
+    """The passages of each stretch in its source. A source that many documents copy is handed to several tasks."""
+    requests = stored(requests.select(*_REQUEST_SCHEMA.names), "requests", folder)
+    loads = stored(slice_counts(requests, "source_id", F.length("words") / 4, settings.task_seeds), "loads", folder)
+    requests = look_up(requests, loads, "source_id").groupBy("source_id", slice_of("serial").alias("slice"))
     sources = look_up(texts.withColumnRenamed("doc_id", "source_id"), loads, "source_id").where("slices > 0").distinct()
     copies = sources.select("source_id", "text", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
 
-    def chain(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(list(_chains(batch, settings)), _CHAIN_SCHEMA)
+    def over_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(list(_alignments(batch, settings)), _ALIGNMENT_SCHEMA)
 
-    asked = copies.join(requests.agg(F.collect_list(request).alias("requests")), ["source_id", "slice"])
-    return map_slices(chain, asked, from_arrow_schema(_CHAIN_SCHEMA))
+    asked = copies.join(requests.agg(F.collect_list(F.struct(*_STRETCH)).alias("requests")), ["source_id", "slice"])
+    return stored(map_slices(over_batch, asked, from_arrow_schema(_ALIGNMENT_SCHEMA)), "alignments", folder)
 
 
-def _chains(sources: pa.RecordBatch, settings: PassageSettings) -> Iterator[dict]:
-    """Each chain with the hashes of the source's words around it, from which its anchors count."""
-    words = Words.lowered(sources["text"])
-    hashes = words.hashes()
-    seeds, positions, offsets = minimizers(hashes, words.offsets, settings)
-    margin = settings.min_words + settings.seed_words
+def _alignments(sources: pa.RecordBatch, settings: PassageSettings) -> Iterator[dict]:
+    """Chain all the seeds that a stretch has in common with its source, and align along each chain."""
+    words, size = Words.lowered(sources["text"]), settings.seed_words
+    hashes = words.hashes().astype(np.uint32)
     for row, source_id in enumerate(sources["source_id"].to_pylist()):
-        source = hashes[words.offsets[row] : words.offsets[row + 1]].astype(np.uint32)
-        own, places = slice(offsets[row], offsets[row + 1]), defaultdict(list)
-        for seed, position in zip(seeds[own].tolist(), positions[own].tolist()):
-            places[seed].append(position)
-        for request in sources["requests"][row]:
-            wanted = (request[name].values.to_numpy().tolist() for name in ("seeds", "positions"))
-            runs = merge_runs(_anchors(*wanted, places), settings.window)
-            for chain in best_chains(runs, settings.seed_words, settings.gap_cost, settings.min_words):
-                first = max(0, chain[0][1] - margin)
-                yield {
-                    "doc_id": request["doc_id"].as_py(),
-                    "source_id": source_id,
-                    "anchors": (np.array(chain) - (0, first)).astype(np.int32).tobytes(),
-                    "words": source[first : chain[-1][1] + margin].tobytes(),
-                }
-
-
-def _anchors(seeds: list[int], positions: list[int], places: dict[int, list[int]]) -> Iterator[Anchor]:
+        own = hashes[words.offsets[row] : words.offsets[row + 1]]
+        source, held = own.tolist(), _seeds_of(own, size)
+        order = np.argsort(held, kind="stable")
+        for request in sources["requests"][row].as_py():
+            stretch, first = np.frombuffer(request["words"], np.uint32), request["first"]
+            anchors = _anchors(_seeds_of(stretch, size), held, order)
+            if not anchors or anchors[-1][0] - anchors[0][0] + size < settings.min_words:
+                continue
+            target, covered = stretch.tolist(), np.zeros(len(stretch), bool)
+            for chain in best_chains(merge_runs(anchors, 1), size, settings.gap_cost, settings.min_words):
+                if covered[chain[0][0] : chain[-1][0] + size].all():
+                    continue
+                for start, end, edits in align(target, source, chain, settings.min_words, settings.words_per_edit):
+                    covered[start:end] = True
+                    found = request["serial"], source_id, first + start, first + end, edits
+                    yield dict(zip(_ALIGNMENT_SCHEMA.names, found))
+
+
+def _anchors(seeds: np.ndarray, held: np.ndarray, order: np.ndarray) -> list[Anchor]:
+    """Where a stretch's seeds are among those ``held`` by a source, which ``order`` sorts."""
+    firsts = np.searchsorted(held, seeds, sorter=order)
+    counts = np.searchsorted(held, seeds, side="right", sorter=order) - firsts
+    few = np.where(counts > _MAX_ALTERNATIVES, 0, counts)
+    anchors = list(zip(owners_of(offsets_of(few)).tolist(), order[ranges(firsts, few)].tolist()))
     seen: Counter[int] = Counter()
-    for seed, position in zip(seeds, positions):
-        alternatives = places.get(seed, [])
-        if len(alternatives) > _MAX_ALTERNATIVES:
-            alternatives = [alternatives[seen[seed] % len(alternatives)]]
-            seen[seed] += 1
-        for place in alternatives:
-            yield position, place
+    for position in np.flatnonzero(counts > few).tolist():
+        anchors.append((position, int(order[firsts[position] + seen[seeds[position]] % counts[position]])))
+        seen[seeds[position]] += 1
+    return sorted(anchors)
 
 
-def _align_chains(settings: PassageSettings, targets: pa.StructArray) -> pa.Array:
-    texts, chains = targets.flatten()
+def _found(targets: pa.StructArray) -> pa.Array:
+    texts, alignments = targets.flatten()
     words = Words.lowered(texts)
-    hashes = words.hashes()
     trailing_bytes = np.flatnonzero(words.data >> 6 == 0b10)
-    found = [{"passages": [], "removed_words": 0, "long_seeds": []}] * len(texts)
-    for row, offered in enumerate(chains.to_pylist()):
+    found = [{"passages": [], "removed_words": 0}] * len(texts)
+    for row, offered in enumerate(alignments.to_pylist()):
         if offered:
             own = slice(words.offsets[row], words.offsets[row + 1])
             bounds = np.concatenate([[words.text_offsets[row]], words.starts[own], [words.text_offsets[row + 1] - 1]])
             bounds -= np.searchsorted(trailing_bytes, bounds)
-            found[row] = _passages(hashes[own], bounds[1:] - bounds[0], offered, settings)
+            found[row] = _passages(bounds[1:] - bounds[0], offered)
     return pa.array(found, _FOUND_TYPE)
 
 
-def _passages(hashes: np.ndarray, code_points: np.ndarray, chains: list[dict], settings: PassageSettings) -> dict:
-    """Align a text's chains, longest first, passing over those that lie within a passage already found."""
-    offers = [
-        (np.frombuffer(chain["anchors"], np.int32).reshape(-1, 2).tolist(), chain["source_id"], chain["words"])
-        for chain in chains
-    ]
-    target, passages = hashes.astype(np.uint32).tolist(), []
-    chained, covered = np.zeros((2, len(target)), bool)
-    for anchors, source_id, words in sorted(offers, key=lambda offer: (offer[0][0][0] - offer[0][-1][0], offer)):
-        first, last = anchors[0][0], anchors[-1][0] + settings.seed_words
-        chained[max(0, first - settings.window) : last + settings.window] = True
-        if last > len(target) or covered[first:last].all():
-            continue
-        source = np.frombuffer(words, np.uint32).tolist()
-        for start, end, edits in align(target, source, anchors, settings.min_words, settings.words_per_edit):
-            if not covered[start:end].all():
-                covered[start:end] = True
-                passages.append((int(code_points[start]), int(code_points[end]), source_id, end - start, edits))
-    long_seeds = _long_seeds(hashes, code_points, chained | covered, covered, settings.min_words)
-    return {"passages": sorted(passages), "removed_words": int(covered.sum()), "long_seeds": long_seeds}
-
-
-def _long_seeds(
-    hashes: np.ndarray, code_points: np.ndarray, chained: np.ndarray, covered: np.ndarray, size: int
-) -> list[tuple]:
-    """Every run of ``size`` chained words that passages do not cover entirely, as ``_LONG_SEED_TYPE``."""
-    chained_before, uncut_before = offsets_of(chained), offsets_of(~covered)
-    is_chained = chained_before[size:] - chained_before[:-size] == size
-    starts = np.flatnonzero(is_chained & (uncut_before[size:] > uncut_before[:-size]))
-    if not len(starts):
-        return []
-    grams, _ = gram_hashes(hashes[chained], chained_before[[0, -1]], size)
-    seeds, edges = grams[chained_before[starts]].view(np.int64), np.stack([starts, starts + size])
-    return list(zip(seeds.tolist(), starts.tolist(), *code_points[edges].tolist(), *uncut_before[edges].tolist()))
-
-
-def _match_long_seeds(aligned: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
-    """Per ``serial``, the unbroken runs of long seeds that an earlier document holds, and the words they add."""
-    matched = _later_holders(aligned.select("serial", "doc_id", F.inline("long_seeds")), "shared-long", folder)
+def _passages(code_points: np.ndarray, alignments: list[dict]) -> dict:
+    """Take a text's alignments, longest first, passing over those that lie within passages already taken."""
+    offers = [(each["source_id"], each["start"], each["end"], each["edits"]) for each in alignments]
+    passages, covered = [], np.zeros(len(code_points) - 1, bool)
+    for source_id, start, end, edits in sorted(offers, key=lambda offer: (offer[1] - offer[2], offer)):
+        if not covered[start:end].all():
+            covered[start:end] = True
+            passages.append((int(code_points[start]), int(code_points[end]), source_id, end - start, edits))
+    return {"passages": sorted(passages), "removed_words": int(covered.sum())}
+
+
+def _long_seeds(settings: PassageSettings, text: _Text) -> Iterator[dict]:
+    """Every run of ``min_words`` words whose seeds all occur in earlier documents.
+
+    Only those within an exact passage are left out, which its source has.
+    """
+    size, n_seeds = settings.min_words, settings.min_words - settings.seed_words + 1
+    positions = _earlier_seeds(text, settings)[0]
+    if len(positions) < n_seeds or len(text.hashes) < size:
+        return
+    is_shared = np.zeros(len(text.hashes) - settings.seed_words + 1, bool)
+    is_shared[positions] = True
+    shared_before = offsets_of(is_shared)
+    is_offered = shared_before[n_seeds:] - shared_before[:-n_seeds] == n_seeds
+    for alignment in text.alignments:
+        if not alignment["edits"]:
+            is_offered[alignment["start"] : alignment["end"] - size + 1] = False
+    if len(starts := np.flatnonzero(is_offered)):
+        grams, _ = gram_hashes(text.hashes, np.array([0, len(text.hashes)]), size)
+        yield {"serial": text.serial, "doc_id": text.doc_id, "seed": grams[starts].view(np.int64), "position": starts}
+
+
+def _later_holders(seeds: DataFrame, label: str, folder: str) -> DataFrame:
+    """The rows whose ``seed`` an earlier document has, with the first such as ``source_id``."""
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = stored(holders.where("source_id < last_id").drop("last_id"), label, folder)
+    return look_up(seeds, shared, "seed").where("source_id < doc_id")
+
+
+def _match_long_seeds(rows: DataFrame, alignments: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
+    """The unbroken runs of long seeds that an earlier document holds, as alignments without edits."""
+    offers = _per_text(partial(_long_seeds, settings), _with_alignments(rows, alignments, folder), _LONG_SEED_SCHEMA)
+    seeds = stored(offers.select("serial", "doc_id", F.inline(F.arrays_zip("seed", "position"))), "seeds", folder)
     along = Window.partitionBy("serial").orderBy("position")
     step = F.col("position") - F.lag("position").over(along)
     is_break = (step > 1) | (F.col("source_id") != F.lag("source_id").over(along))
-    new_words = F.col("uncut_end") - F.greatest("uncut_start", F.lag("uncut_end").over(along))
-    runs = matched.withColumns({"is_break": is_break, "new_words": new_words})
-    passage = F.struct(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("source_id").alias("source_id"),
-        (F.max("position") - F.min("position") + settings.min_words).alias("n_words"),
-        F.lit(0).alias("edits"),
-    )
-    per_run = runs.withColumn("run", F.count_if("is_break").over(along)).groupBy("serial", "run")
-    per_text = per_run.agg(passage.alias("passage"), F.sum("new_words").alias("new_words")).groupBy("serial")
-    return per_text.agg(F.collect_list("passage").alias("exact_passages"), F.sum("new_words").alias("new_words"))
+    runs = _later_holders(seeds, "shared", folder).withColumn("is_break", is_break)
+    per_run = runs.withColumn("run", F.count_if("is_break").over(along)).groupBy("serial", "run", "source_id")
+    exact = per_run.agg(F.min("position").alias("start"), (F.max("position") + settings.min_words).alias("end"))
+    return stored(exact.drop("run").withColumn("edits", F.lit(0).cast("long")), "alignments", folder)

@@ -1,7 +1,7 @@
 """Repeated passages: the chaining and alignment against plain dynamic programs, and planted passages."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +74,32 @@ def test_a_passage_whose_parts_each_occur_first_elsewhere(spark, split_groups_ab
         assert (min(sources), sum(edits)) == (source_id, 0)
 
 
+def framed(words, n):
+    return " ".join([*prose(20, f"before {n}"), *words, *prose(20, f"after {n}")])
+
+
+def with_edits(words, places, label, kinds="s"):
+    """Text corrupted on purpose for the tests: words are substituted, inserted and deleted in turn."""
+    words = list(words)
+    for n, place in enumerate(sorted(places, reverse=True)):
+        new = f"{label}-{n}"
+        words[place : place + 1] = {"s": [new], "i": [new, words[place]], "d": []}[kinds[n % len(kinds)]]
+    return words
+
+
+def test_passages_with_up_to_one_edit_in_five_words_are_cut(spark):
+    chance = random.Random(0)
+    cases = [(size, range(4, size - 4, step), "s") for size in (50, 60, 100) for step in (5, 8, 10)]
+    for size, step, kinds in product((50, 60, 100), (20, 10, 5), ("s", "isd") * 5):
+        cases.append((size, chance.sample(range(4, size - 4), size // step), kinds))
+    texts = []
+    for n, (size, places, kinds) in enumerate(cases):
+        texts += [framed(prose(size, n), 2 * n), framed(with_edits(prose(size, n), places, n, kinds), 2 * n + 1)]
+
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [n for n, body in enumerate(texts) if found[n].text != (framed([], n) if n % 2 else body)] == []
+
+
 def test_texts_made_of_common_lines_lose_every_repeated_window(spark):
     chance, lines = random.Random(0), [prose(9 + 3 * n, n) for n in range(7)]
     bodies = [[word for line in chance.choices(lines, k=6) for word in line] for _ in range(300)]
