@@ -6,6 +6,8 @@ the square of a passage's copies. Stretches travel as word hashes, and are align
 
 A passage may be put together from short parts that each occur first somewhere else, and then aligns with none of
 their sources. Every run of a passage's length that consists of shared seeds is therefore a long seed of its own.
+An edited copy of such a passage is found by pairs of seeds that lie a passage's length apart. It is aligned with
+the first document that has a pair and, if that leaves it uncut, with every other earlier one.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ _OCCURRENCE = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("position", "<i4")]
 _NUMBERS = pa.list_(pa.int64())
 _STRETCH = {"serial": pa.int64(), "first": pa.int32(), "words": pa.binary()}
 _REQUEST_SCHEMA = pa.schema({**_STRETCH, "source_id": pa.int64()})
+_OPEN_SCHEMA = pa.schema({**_STRETCH, "doc_id": pa.int64(), "left": _NUMBERS, "right": _NUMBERS})
 _LONG_SEED_SCHEMA = pa.schema({"serial": pa.int64(), "doc_id": pa.int64(), "seed": _NUMBERS, "position": _NUMBERS})
 _ALIGNMENT_SCHEMA = pa.schema(dict.fromkeys(["serial", "source_id", "start", "end", "edits"], pa.int64()))
 _PASSAGE_TYPE = pa.struct(
@@ -117,6 +120,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         requests = _per_text(partial(_first_requests, settings), targets, _REQUEST_SCHEMA)
         alignments = _align_requests(requests, texts, settings, f"{folder}/first")
         alignments = alignments.unionByName(_match_long_seeds(targets, alignments, settings, f"{folder}/long"))
+        alignments = _align_by_pairs(targets, alignments, seeds, texts, settings, folder)
 
         target = F.struct(F.when(F.col("alignments").isNotNull(), text).alias("text"), "alignments")
         found = vectorised(_found, target, from_arrow_type(_FOUND_TYPE))
@@ -232,6 +236,90 @@ def _first_requests(settings: PassageSettings, text: _Text) -> Iterator[dict]:
         yield _stretch(text, positions[first], positions[last], settings) | {"source_id": int(source_ids[first])}
 
 
+def _open_stretches(settings: PassageSettings, text: _Text) -> Iterator[dict]:
+    """The stretches that may still hold a passage, with the ``left`` and ``right`` seeds that could be its ends."""
+    positions = np.unique(_earlier_seeds(text, settings)[0])
+    if len(positions) < settings.fewest_seeds(settings.min_words):
+        return
+    size, apart, each = settings.seed_words, settings.min_words - settings.seed_words, np.arange(len(positions))
+    left = np.append(each, np.searchsorted(positions, positions - apart, side="right") - 1)
+    right = np.append(np.searchsorted(positions, positions + apart), each)
+    exists = (left >= 0) & (right < len(positions))
+    left, right = np.divmod(np.unique(left[exists] * len(positions) + right[exists]), len(positions))
+    n_seeds, left, right = right - left + 1, positions[left], positions[right]
+
+    uncut = np.ones(len(text.hashes), bool)
+    for alignment in text.alignments:
+        uncut[alignment["start"] : alignment["end"]] = False
+    uncut_before = offsets_of(uncut)
+    is_open = (uncut_before[right + size] > uncut_before[left]) & (right - left + size <= 2 * settings.min_words)
+    is_open &= n_seeds >= settings.fewest_seeds(right - left + size)
+    if not is_open.any():
+        return
+    left, right, seeds = left[is_open], right[is_open], _seeds_of(text.hashes, size)
+    for first, end in pairwise([0, *np.flatnonzero(left[1:] > right[:-1]) + 1, len(left)]):
+        pairs = {"left": seeds[left[first:end]], "right": seeds[right[first:end]]}
+        yield _stretch(text, left[first], right[end - 1], settings) | {"doc_id": text.doc_id, **pairs}
+
+
+def _pair_keys(settings: PassageSettings, occurrences: pa.ListArray) -> pa.Array:
+    """Per document, the keys of all pairs of its seeds that edits could turn into the ends of an open stretch."""
+    positions, seeds = (field.to_numpy() for field in occurrences.flatten().flatten())
+    shortest = settings.min_words - settings.min_words // settings.words_per_edit
+    longest = 2 * settings.min_words + 2 * settings.min_words // settings.words_per_edit
+    keys = []
+    for first, end in pairwise(offsets_of(occurrences.value_lengths().to_numpy())):
+        places, own = positions[first:end], seeds[first:end]
+        nearest = np.searchsorted(places, places + shortest - settings.seed_words)
+        counts = np.searchsorted(places, places + longest - settings.seed_words, side="right") - nearest
+        keys.append(np.unique(np.repeat(own >> 1, counts) ^ own[ranges(nearest, counts)]))
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
+def _pairs_of(stretches: DataFrame) -> DataFrame:
+    pairs = stretches.select("serial", "first", "doc_id", F.inline(F.arrays_zip("left", "right")))
+    return pairs.withColumn("pair", F.shiftright("left", 1).bitwiseXOR(F.col("right")))
+
+
+def _pair_holders(pairs: DataFrame, seeds: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Every document that has one of the pairs, as ``source_id``."""
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("seed")).distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("position", "seed")))
+    holders = seeds.join(wanted, "seed", "semi").groupBy("doc_id").agg(in_order.alias("seeds"))
+    keys = vectorised(partial(_pair_keys, settings), F.col("seeds"), "array<long>", settings.task_seeds)
+    held = holders.select("doc_id", keys.alias("keys")).selectExpr("doc_id AS source_id", "explode(keys) AS pair")
+    return held.join(pairs.select("pair").distinct(), "pair", "semi")
+
+
+def _align_by_pairs(
+    rows: DataFrame, alignments: DataFrame, seeds: DataFrame, texts: DataFrame, settings: PassageSettings, folder: str
+) -> DataFrame:
+    """The alignments, and those of the open stretches with earlier documents that have one of their pairs.
+
+    The first holder of a pair settles most copies of a passage, so only what it leaves open meets all the others.
+    """
+
+    def left_open(rows: DataFrame, alignments: DataFrame, folder: str) -> DataFrame:
+        rows = _with_alignments(rows, alignments, folder)
+        return stored(_per_text(partial(_open_stretches, settings), rows, _OPEN_SCHEMA), "open", folder)
+
+    def asking(stretches: DataFrame, hits: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+        hits = hits.where("source_id < doc_id").select("serial", "first", "source_id")
+        hits = stored(hits.distinct(), "hits", folder)
+        return hits, _align_requests(stretches.join(hits, ["serial", "first"]), texts, settings, folder)
+
+    early, late = f"{folder}/first-holders", f"{folder}/other-holders"
+    stretches = left_open(rows, alignments, early)
+    holders = stored(_pair_holders(_pairs_of(stretches), seeds, settings), "holders", folder)
+    firsts = stored(holders.groupBy("pair").agg(F.min("source_id").alias("source_id")), "firsts", folder)
+    hits, found = asking(stretches, look_up(_pairs_of(stretches), firsts, "pair"), early)
+    alignments = alignments.unionByName(found)
+
+    stretches = left_open(rows.join(hits.select("serial").distinct(), "serial", "semi"), alignments, late)
+    _, found = asking(stretches, _pairs_of(stretches).join(holders, "pair"), late)
+    return alignments.unionByName(found)
+
+
 def _align_requests(requests: DataFrame, texts: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
     """The passages of each stretch in its source. A source that many documents copy is handed to several tasks."""
     requests = stored(requests.select(*_REQUEST_SCHEMA.names), "requests", folder)

@@ -100,6 +100,20 @@ def test_passages_with_up_to_one_edit_in_five_words_are_cut(spark):
     assert [n for n, body in enumerate(texts) if found[n].text != (framed([], n) if n % 2 else body)] == []
 
 
+def test_edited_copies_of_a_passage_whose_parts_each_occur_first_elsewhere(spark):
+    footer, notice = prose(90, "footer"), prose(50, "notice")
+    kept = [footer[first : first + 40] for first in range(0, 60, 10)]
+    # The first document with both ends of the notice has other words between them.
+    kept += [notice[:35], notice[15:], [*notice[:10], *prose(30, "other"), *notice[40:]], footer, notice]
+    copies = [with_edits(footer, [45], "a"), with_edits(footer, range(6, 85, 7), "b", "isd")]
+    copies += [with_edits(notice, [25], "c")]
+    texts = [framed(words, n) for n, words in enumerate(kept + copies)]
+
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [found[n].text for n in range(14)] == [*texts[:11], *(framed([], n) for n in range(11, 14))]
+    assert [[passage.source_id for passage in found[n].passages] for n in range(11, 14)] == [[9], [9], [10]]
+
+
 def test_texts_made_of_common_lines_lose_every_repeated_window(spark):
     chance, lines = random.Random(0), [prose(9 + 3 * n, n) for n in range(7)]
     bodies = [[word for line in chance.choices(lines, k=6) for word in line] for _ in range(300)]
