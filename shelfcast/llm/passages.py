@@ -12,7 +12,6 @@ the first document that has a pair and, if that leaves it uncut, with every othe
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,7 +33,7 @@ from shelfcast.llm.words import GOLDEN_RATIO, Words, gram_hashes, mix
 from shelfcast.llm.workers import map_slices, vectorised
 from shelfcast.sources.scratch import temporary_folder
 
-# A seed that a source holds more often is matched occurrence by occurrence, and not each with each.
+# A seed that a source holds more often is anchored where the seeds after it agree best, and not at each occurrence.
 _MAX_ALTERNATIVES = 4
 
 # The seeds of so many bytes of text are sorted together.
@@ -102,8 +101,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     space after it, and may overlap the next. Words compare in lower case, and texts are read whole.
 
     A null or short text, or a row without an id, stays as it is. So do repeats inside one document, and between
-    rows that share an id. No rows give no rows. An exact passage stays whole only in its first document, or at worst
-    in one more if the first holds each of its seeds many times over.
+    rows that share an id. No rows give no rows. An exact passage stays whole only in its first document.
     """
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     texts = docs.select(doc_id, text).where("doc_id IS NOT NULL")
@@ -345,7 +343,7 @@ def _alignments(sources: pa.RecordBatch, settings: PassageSettings) -> Iterator[
         order = np.argsort(held, kind="stable")
         for request in sources["requests"][row].as_py():
             stretch, first = np.frombuffer(request["words"], np.uint32), request["first"]
-            anchors = _anchors(_seeds_of(stretch, size), held, order)
+            anchors = _anchors(_seeds_of(stretch, size), held, order, settings)
             if not anchors or anchors[-1][0] - anchors[0][0] + size < settings.min_words:
                 continue
             target, covered = stretch.tolist(), np.zeros(len(stretch), bool)
@@ -358,19 +356,36 @@ def _alignments(sources: pa.RecordBatch, settings: PassageSettings) -> Iterator[
                     yield dict(zip(_ALIGNMENT_SCHEMA.names, found))
 
 
-def _anchors(seeds: np.ndarray, held: np.ndarray, order: np.ndarray) -> list[Anchor]:
+def _anchors(seeds: np.ndarray, held: np.ndarray, order: np.ndarray, settings: PassageSettings) -> list[Anchor]:
     """Where a stretch's seeds are among those ``held`` by a source, which ``order`` sorts."""
     firsts = np.searchsorted(held, seeds, sorter=order)
     counts = np.searchsorted(held, seeds, side="right", sorter=order) - firsts
     few = np.where(counts > _MAX_ALTERNATIVES, 0, counts)
     anchors = list(zip(owners_of(offsets_of(few)).tolist(), order[ranges(firsts, few)].tolist()))
-    seen: Counter[int] = Counter()
+    diagonals, judged = [0], -settings.min_words
     for position in np.flatnonzero(counts > few).tolist():
-        anchors.append((position, int(order[firsts[position] + seen[seeds[position]] % counts[position]])))
-        seen[seeds[position]] += 1
+        place = position + diagonals[0]
+        if position - judged >= settings.min_words // 4 or place >= len(held) or held[place] != seeds[position]:
+            places = order[firsts[position] : firsts[position] + counts[position]]
+            diagonals, judged = _best_diagonals(seeds, held, position, places, diagonals, settings.min_words), position
+        places = (position + diagonal for diagonal in diagonals)
+        anchors += [(position, place) for place in places if place < len(held) and held[place] == seeds[position]]
     return sorted(anchors)
 
 
+def _best_diagonals(
+    seeds: np.ndarray, held: np.ndarray, position: int, places: np.ndarray, earlier: list[int], reach: int
+) -> list[int]:
+    """Of all ``places`` of a seed, the one where most of the next seeds agree, and those nearest to ``earlier``."""
+    ahead, diagonals = seeds[position : position + reach], places - position
+    following = places[:, None] + np.arange(len(ahead))
+    agreeing = ((held.take(following, mode="clip") == ahead) & (following < len(held))).sum(axis=1)
+    best = diagonals[agreeing == agreeing.max()]
+    chosen = [best[np.abs(best - earlier[0]).argmin()]]
+    chosen += [diagonals[np.abs(diagonals - diagonal).argmin()] for diagonal in earlier[:_MAX_ALTERNATIVES]]
+    return list(dict.fromkeys(map(int, chosen)))
+
+
 def _found(targets: pa.StructArray) -> pa.Array:
     texts, alignments = targets.flatten()
     words = Words.lowered(texts)
@@ -397,12 +412,12 @@ def _passages(code_points: np.ndarray, alignments: list[dict]) -> dict:
 
 
 def _long_seeds(settings: PassageSettings, text: _Text) -> Iterator[dict]:
-    """Every run of ``min_words`` words whose seeds all occur in earlier documents.
+    """Every run of ``min_words`` words whose seeds are all shared.
 
-    Only those within an exact passage are left out, which its source has.
+    A first holder offers its runs too. Only those within an exact passage are left out, which its source has.
     """
     size, n_seeds = settings.min_words, settings.min_words - settings.seed_words + 1
-    positions = _earlier_seeds(text, settings)[0]
+    positions = text.positions[text.positions + settings.seed_words <= len(text.hashes)]
     if len(positions) < n_seeds or len(text.hashes) < size:
         return
     is_shared = np.zeros(len(text.hashes) - settings.seed_words + 1, bool)

@@ -114,6 +114,17 @@ def test_edited_copies_of_a_passage_whose_parts_each_occur_first_elsewhere(spark
     assert [[passage.source_id for passage in found[n].passages] for n in range(11, 14)] == [[9], [9], [10]]
 
 
+def test_copies_from_a_source_made_of_recurring_lines_are_cut(spark):
+    chance, lines = random.Random(0), [prose(6, n) for n in range(5)]
+    log = [word for line in chance.choices(lines, k=1500) for word in line]
+    copies = [log[first : first + 60] for first in range(1000, 5000, 401)]
+    copies += [with_edits(log[first : first + 80], [25, 55], first, "si") for first in range(5000, 8000, 401)]
+    texts = [framed(words, n) for n, words in enumerate([log, *copies])]
+
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [n for n, body in enumerate(texts) if found[n].text != (framed([], n) if n else body)] == []
+
+
 def test_texts_made_of_common_lines_lose_every_repeated_window(spark):
     chance, lines = random.Random(0), [prose(9 + 3 * n, n) for n in range(7)]
     bodies = [[word for line in chance.choices(lines, k=6) for word in line] for _ in range(300)]
