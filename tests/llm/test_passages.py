@@ -3,11 +3,12 @@
 import random
 from itertools import accumulate, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import bloom, passages, queries
 from shelfcast.llm.chaining import Run, chain_scores, edit_distance
 from shelfcast.llm.passages import PassageSettings, remove_repeated_passages
 from tests.helpers import by_key, read_pandas
@@ -165,3 +166,23 @@ def test_odd_rows(spark):
     expected = [*rows, *[(doc_id, "") for doc_id, _ in copies]]
     assert sorted(((row.doc_id, row.text) for row in found), key=repr) == sorted(expected, key=repr)
     assert {(row["chains"], row["row"], row["a.b"]) for row in found} == {("mine",) * 3}
+
+
+def test_seeds_that_are_shuffled_in_passes_give_the_same_passages(spark, monkeypatch):
+    footer = prose(90, "footer")
+    bodies = [footer[first : first + 40] for first in range(0, 60, 10)]
+    bodies += [footer, footer, with_edits(footer, [45], "a"), prose(70, "own"), prose(70, "own")]
+    texts = [framed(words, n) for n, words in enumerate([*bodies, footer])]
+    docs = documents(spark, texts, [*range(-3, len(bodies) - 3), None])
+    at_once = by_key(remove_repeated_passages(docs), "doc_id")
+
+    monkeypatch.setattr(passages, "_PASS_BYTES", sum(map(len, texts)) // 2)
+    assert by_key(remove_repeated_passages(docs), "doc_id") == at_once
+    assert {doc_id: row.removed_words for doc_id, row in at_once.items() if row.passages} == {4: 90, 5: 90, 7: 70}
+
+
+def test_a_bloom_filter_passes_all_its_hashes_and_few_others(spark):
+    hashes = spark.range(100_000).selectExpr("id", "xxhash64(id) AS hash")
+    members = bloom.bloom_filter(hashes.where("id < 50000"), "hash")
+    passing = bloom.may_contain(members, np.asarray(hashes.orderBy("id").toArrow()["hash"]))
+    assert passing[:50_000].all() and passing[50_000:].mean() < 0.05
