@@ -1,20 +1,22 @@
 """The shape of the plans, and how they treat a group that holds a large share of the rows."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import Panel
+from shelfcast import Panel, TrainingSettings
 from shelfcast.operators import groups
 from shelfcast.operators.features import build_features
 from shelfcast.operators.groups import Grouping
-from shelfcast.operators.samples import select_origins
+from shelfcast.operators.samples import samples_and_origins, select_origins
 from shelfcast.operators.spikes import spike_stats
 from shelfcast.plans import accuracy, demand, exploration, features
 from shelfcast.settings import HISTORY_ONLY
 from shelfcast.sources.tables import demand_panel
-from tests.helpers import assert_same_table, final_plan, frame
+from tests.helpers import assert_same_table, final_plan, frame, panel_of
 
 
 def origins(spark, data_dir):
@@ -89,3 +91,10 @@ def test_attaching_to_hot_groups_is_a_plain_left_join(spark, split_groups_above)
     rows = frame(spark, [(key,) for key in [1] * 5 + [None] * 5 + [2, 3]], "key int")
     lookup = frame(spark, [(1, "hot"), (2, "ordinary"), (None, "keyless")], "key bigint, label string")
     assert_same_table(Grouping.measure(rows, ["key"]).attach(rows, lookup), rows.join(lookup, "key", "left"))
+
+
+def test_samples_are_kept_in_less_than_a_quarter_of_their_plain_size(spark):
+    panel = panel_of(spark, {f"P{n}": [float(n * step % 7) for step in range(60)] for n in range(100)})
+    rows = samples_and_origins(panel, TrainingSettings())[0].rows
+    n_bytes = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+    assert 0 < n_bytes < rows.count() * len(rows.columns) * 8 / 4
