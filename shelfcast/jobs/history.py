@@ -27,7 +27,7 @@ class History:
 
     def open_with(self, panel: Panel) -> None:
         """Store the panel as the starting point, unless a history is stored already."""
-        self.table.upsert(feed.opening_history(panel), number=0)
+        self.table.open_with(feed.as_untouched(panel.contenders()), panel.rows.count(), panel.roles.arrival)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, rewriting only the partitions that change. Repeating it changes nothing."""
@@ -57,7 +57,7 @@ class VersionHistory:
 
     def open_with(self, panel: Panel) -> None:
         """Store the panel as the first versions, unless versions are stored already."""
-        self.table.upsert(timeline.first_versions(panel), number=0)
+        self.table.open_with(timeline.first_versions(panel.contenders()), panel.rows.count(), panel.roles.arrival)
 
     def load(self, updates: DataFrame) -> None:
         """Work updates into the months that they name. Their order, batching and repetition make no difference."""
@@ -91,7 +91,7 @@ class LagFeatures:
 
     def open_with(self, panel: Panel) -> None:
         """Build and store the features of the whole panel, unless they are stored already."""
-        self.table.upsert(feed.lag_table(panel), number=0)
+        self.table.open_with(feed.lag_table(panel), panel.rows.count())
 
     def refresh(self, months: DataFrame) -> DataFrame:
         """Take in the current version of some months, and return the feature rows that this changes.

@@ -156,6 +156,13 @@ class Panel:
         rows = self.rows.where(self.day.isNotNull())
         return Panel(self._latest_within(rows, by) if by else self._latest_by_aggregation(rows), self.roles)
 
+    def contenders(self) -> DataFrame:
+        """The rows that ``current`` chooses from, for a shuffle that is due anyway. Hot series are settled already."""
+        if not self._arrival:
+            return self.rows
+        rows = self.series.shrink(self.rows.where(self.day.isNotNull()), self._latest_by_aggregation)
+        return rows.select(*self.ids, *map(column, self.measures))
+
     def _latest_within(self, rows: DataFrame, groups: Grouping) -> DataFrame:
         if groups.hot and groups.keys != self.roles.keys:
             # Dropping repeats makes a hot series as short as any other, but a hot store has to stay spread out.

@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import column
 from shelfcast.operators.groups import POSITION, Grouping, Groups
-from shelfcast.operators.panel import Panel
-from shelfcast.operators.updates import is_rejected, opening_history, winning_version
+from shelfcast.operators.updates import as_untouched, is_rejected, winning_version
 from shelfcast.settings import Roles
 
 BOOKKEEPING = ("version", "update_id", "valid_from", "valid_to", "withdrawn")
 
 
-def first_versions(panel: Panel) -> DataFrame:
-    """The panel's current rows as versions that have always been valid."""
+def first_versions(months: DataFrame) -> DataFrame:
+    """Rows of a panel as versions that have always been valid."""
     no_time = F.lit(None).cast("timestamp")
     periods = {"version": F.lit(1), "valid_from": no_time, "valid_to": no_time}
-    return opening_history(panel).drop("status").withColumns(periods)
+    return as_untouched(months).drop("status").withColumns(periods)
 
 
 def measures_of(versions: DataFrame, roles: Roles) -> list[str]:

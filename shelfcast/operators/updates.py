@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import any_null, column
 from shelfcast.operators.features import build_features
+from shelfcast.operators.groups import is_small
 from shelfcast.operators.panel import Panel
 from shelfcast.settings import HISTORY_ONLY, Roles
 
@@ -40,9 +41,9 @@ def winning_updates(updates: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return months.agg(winning_version(updates, roles).alias("winner")).select(*roles.cell, "winner.*")
 
 
-def opening_history(panel: Panel) -> DataFrame:
-    """The panel's current rows as a history that no update has touched yet."""
-    return panel.current(panel.series).rows.withColumns(
+def as_untouched(months: DataFrame) -> DataFrame:
+    """Rows of a panel as a history that no update has touched yet."""
+    return months.withColumns(
         {
             "reported_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
@@ -100,13 +101,17 @@ def lag_changes(
     """
     keys, target = list(roles.keys), roles.target
     steps = {target: 0, **{f"lag_{step}": step for step in lags}}
-    before = stored.join(months.select(*keys).distinct(), keys, "left_semi").withColumn("_stored", F.lit(True))
+    series, before = months.select(*keys).distinct(), stored.withColumn("_stored", F.lit(True))
+    if is_small(series):
+        before = before.join(F.broadcast(series), keys, "left_semi")
     reported = months.select(*roles.cell, F.col(target).alias("_reported"), "withdrawn")
     paired = (
         before.unionByName(reported, allowMissingColumns=True)
         .repartition(*keys)
         .groupBy(*roles.cell)
         .agg(*[F.max(name).alias(name) for name in (*steps, "_stored", "_reported", "withdrawn")])
+        .withColumn("_n_reported", F.count("withdrawn").over(Window.partitionBy(*keys)))
+        .where("_n_reported > 0")
     )
     gone = F.col("withdrawn").eqNullSafe(True)
     value = F.when(F.col("withdrawn").isNull(), F.col(target)).when(~gone, F.col("_reported"))

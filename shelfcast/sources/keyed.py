@@ -7,19 +7,27 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.columns import any_null
 from shelfcast.sources import files
-from shelfcast.sources.scratch import staged
+from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.versions import CHANGES, VersionedFolder
 
 DELETED = "_deleted"
 
 _PARTITION = "_partition"
+_SLICE = "_slice"
 _MANIFEST = "manifest.json"
 
+# Rows that take this much as Parquet can be sorted in the memory of one task.
+_SLICE_BYTES = 1 << 23
+
+# Roughly what a value takes as Parquet. It only decides how a new table is first laid out.
+_VALUE_BYTES = 1.5
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -84,6 +92,23 @@ class KeyedTable:
         by = list(by or self.keys)
         return self.around(wanted).join(wanted.select(*by).distinct(), by, "left_semi")
 
+    def open_with(self, rows: DataFrame, n_rows: int, arrival: str | None = None) -> None:
+        """Store about ``n_rows`` first rows as number 0, unless any are stored already.
+
+        A key may repeat if the rows have an ``arrival`` column, which is not stored; its highest value wins.
+        """
+        if self.folder.has_reached(0):
+            return
+        n_bytes = n_rows * len(rows.columns) * _VALUE_BYTES
+        periods = (rows.select(*self.period).distinct().count() or 1) if self.period else 1
+        buckets = int(n_bytes / periods / self.partition_bytes) + 1
+        rows, by_key = self._gather(rows, buckets, n_bytes, n_bytes / periods / buckets)
+        if arrival in rows.columns:
+            place = F.row_number().over(by_key.orderBy(F.desc(arrival)))
+            rows = rows.withColumn("_place", place).where("_place = 1").drop("_place", arrival)
+        with self.folder.new_version(0, CHANGES) as path:
+            self._finish(self._write_placed(rows.drop(_SLICE), buckets, f"{path}/rows"), path)
+
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows by key; a row whose optional ``_deleted`` column is true removes its key.
 
@@ -96,9 +121,7 @@ class KeyedTable:
                 manifest = self._merge(changes, self._manifest(), f"{path}/rows")
             else:
                 manifest = self._write(_surviving(changes), 1, f"{path}/rows")
-            if (buckets := self._buckets_for(manifest)) > manifest.buckets:
-                manifest = self._write(self._scan(manifest, manifest.partitions), buckets, f"{path}/spread")
-            files.write_json(self.spark, f"{path}/{_MANIFEST}", asdict(manifest))
+            self._finish(manifest, path)
 
     def superseded(self) -> list[str]:
         """The partition folders that the table no longer reads. Whoever owns it may remove them."""
@@ -109,14 +132,21 @@ class KeyedTable:
     def _manifest(self) -> _Manifest:
         return _Manifest(**files.read_json(self.spark, f"{self.folder.current_path()}/{_MANIFEST}"))
 
+    def _finish(self, manifest: _Manifest, path: str) -> None:
+        if (buckets := self._buckets_for(manifest)) > manifest.buckets:
+            manifest = self._write(self._scan(manifest, manifest.partitions), buckets, f"{path}/spread")
+        files.write_json(self.spark, f"{path}/{_MANIFEST}", asdict(manifest))
+
     def _buckets_for(self, manifest: _Manifest) -> int:
         periods = len(set(map(_period_of, manifest.partitions))) or 1
         needed = sum(entry["bytes"] for entry in manifest.partitions.values()) / periods / self.partition_bytes
         return math.ceil(needed) if needed >= 2 * manifest.buckets else manifest.buckets
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.spread_by]), F.lit(buckets))
+
     def _partition(self, buckets: int) -> Column:
-        bucket = F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.spread_by]), F.lit(buckets))
-        return F.concat_ws("_", *[F.col(name).cast("date") for name in self.period], bucket)
+        return F.concat_ws("_", *[F.col(name).cast("date") for name in self.period], self._bucket(buckets))
 
     def _touched(self, rows: DataFrame, buckets: int) -> set[str]:
         if buckets == 1 and not self.period:
@@ -131,22 +161,48 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*[f"{self.folder.root}/{entry['folder']}" for entry in entries])
 
+    def _gather(self, rows: DataFrame, buckets: int, n_bytes: float, largest: float) -> tuple[DataFrame, WindowSpec]:
+        """The rows dealt by slices of their partitions, and a window by key. It shares shuffle and sort with the write.
+
+        ``n_bytes`` is the size of all partitions, and ``largest`` that of one.
+        """
+        slices, tasks = int(largest / _SLICE_BYTES) + 1, math.ceil(n_bytes / _SLICE_BYTES)
+        within = F.pmod(F.hash(*(self.keys if self.period else self.spread_by)), F.lit(slices))
+        sliced = rows.withColumn(_SLICE, self._bucket(buckets) * slices + within)
+        more_tasks = [tasks] if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else []
+        placed = sliced.repartition(*more_tasks, *self.period, _SLICE).withColumn(_PARTITION, self._partition(buckets))
+        return placed, Window.partitionBy(*dict.fromkeys([_PARTITION, *self.keys, *self.period, _SLICE]))
+
     def _merge(self, changes: DataFrame, manifest: _Manifest, path: str) -> _Manifest:
-        """Write the partitions that the changes touch, and leave all others where they are."""
-        with staged(changes) as changes:
+        """Write the partitions that the changes touch, in one shuffle, and leave all others where they are."""
+        with temporary_folder(self.spark, "changes") as folder:
+            changes = files.write_parquet(changes, f"{folder}/rows")
             touched = self._touched(changes, manifest.buckets)
-            unchanged = self._scan(manifest, touched).join(changes.select(*self.keys), self.keys, "left_anti")
-            written = self._write(_surviving(changes).unionByName(unchanged), manifest.buckets, path)
+            sizes = [entry["bytes"] for name, entry in manifest.partitions.items() if name in touched]
+            added = files.total_bytes(self.spark, folder)
+            largest = max(sizes, default=0) + added / max(len(touched), 1)
+
+            stored = self._scan(manifest, touched).withColumn("_is_stored", F.lit(True))
+            if DELETED in changes.columns:
+                stored = stored.withColumn(DELETED, F.lit(False))
+            offered = changes.withColumn("_is_stored", F.lit(False)).unionByName(stored)
+            offered, by_key = self._gather(offered, manifest.buckets, sum(sizes) + added, largest)
+            ranked = offered.withColumn("_place", F.rank().over(by_key.orderBy("_is_stored")))
+            current = ranked.where((F.col("_place") == 1) | any_null(self.keys)).drop("_place", "_is_stored", _SLICE)
+            written = self._write_placed(_surviving(current), manifest.buckets, path)
         untouched = {name: entry for name, entry in manifest.partitions.items() if name not in touched}
         return replace(written, partitions=untouched | written.partitions)
 
     def _write(self, rows: DataFrame, buckets: int, path: str) -> _Manifest:
         placed = rows.withColumn(_PARTITION, self._partition(buckets))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        return self._write_placed(placed.hint("rebalance", _PARTITION), buckets, path)
+
+    def _write_placed(self, placed: DataFrame, buckets: int, path: str) -> _Manifest:
+        placed.write.partitionBy(_PARTITION).parquet(path)
         names, folder = self._partition_folders(path), path.removeprefix(f"{self.folder.root}/")
         size = files.total_bytes(self.spark, path) // max(len(names), 1)
         partitions = {name.partition("=")[2]: {"folder": f"{folder}/{name}", "bytes": size} for name in names}
-        return _Manifest(rows.schema.jsonValue(), buckets, partitions)
+        return _Manifest(placed.drop(_PARTITION).schema.jsonValue(), buckets, partitions)
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

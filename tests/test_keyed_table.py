@@ -64,3 +64,18 @@ def test_a_growing_table_spreads_over_more_partitions(spark, tmp_path):
     table.upsert(one)
     assert len(before - set(table.read().inputFiles())) == 1
     assert table.read().count() == 5000 and table.matching(one).collect() == [(7, "new")]
+
+
+def test_opening_and_merging_each_take_one_shuffle_and_no_join(spark, tmp_path, monkeypatch):
+    write, plans = KeyedTable._write_placed, []
+
+    def watch(table, rows, *others):
+        plans.append(final_plan(rows))
+        return write(table, rows, *others)
+
+    monkeypatch.setattr(KeyedTable, "_write_placed", watch)
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.open_with(spark.range(6).selectExpr("id", "id % 2 AS key", "id AS value"), 6, "id")
+    table.upsert(frame(spark, [(1, 10), (2, 20)], "key bigint, value bigint"))
+    assert sorted(table.read().collect()) == [(0, 4), (1, 10), (2, 20)]
+    assert [re.findall("Exchange|Join", plan) for plan in plans] == [["Exchange"]] * 2
