@@ -12,7 +12,7 @@ from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import is_rejected
 from shelfcast.session import together
 from shelfcast.sources.csv import write_csv
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, compact_checkpoint
 from shelfcast.sources.versions import replacing
 
 # Parquet tables below the output. The underscore hides them from readers of the panel.
@@ -40,7 +40,7 @@ def run_consolidation(
     )
     is_accepted, is_sound = F.col("verdict") == ACCEPTED, F.col("reason").isNull()
     accepted = parse_panel(staged.where(is_accepted), roles)
-    panel = checkpoint(consolidate(history, updates, accepted, uploads.where(is_sound)))
+    panel = compact_checkpoint(consolidate(history, updates, accepted, uploads.where(is_sound)))
     quarantine = (
         _set_aside(updates.where(is_rejected(roles)).distinct(), "history", F.lit("missing_key"))
         .unionByName(_set_aside(staged.where(~is_accepted), "staging", F.col("verdict")))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import column, named
 from shelfcast.functions.numeric import clamp
 from shelfcast.operators.cleaning import first_fault
+from shelfcast.operators.groups import Grouping
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.updates import winning_updates
 from shelfcast.operators.uploads import parse_lines
 
 ORIGINAL = "original"
 
+_SOURCE_BY_RANK = ("upload", "staging", "history", "history")
+_CLAIM = ("_rank", "_file", "_line")
+
 
 def judge_uploads(lines: DataFrame, history: Panel) -> DataFrame:
     """``parse_lines`` with all the history's measures, and a ``reason`` also for rows that break a rule."""
@@ -30,24 +32,32 @@ def consolidate(history: Panel, updates: DataFrame, staged: DataFrame, uploads:
 
     ``staged`` and ``uploads`` hold accepted, typed rows. The updated history beats staging, and staging beats
     uploads, of which the last line of the last file wins. A withdrawn month stays out, whoever else has it.
-    Negative prices become null and discounts are held to 0-100. All candidates meet in a single aggregation.
+    Negative prices become null and discounts are held to 0-100. All candidates meet in a single shuffle.
     """
     roles = history.roles
 
-    def candidates(rows: DataFrame, source: str, rank: int, file: Column, line: Column) -> DataFrame:
+    def candidates(rows: DataFrame, rank: int, file: Column, line: Column) -> DataFrame:
         withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
-        claim = F.struct(*named({"rank": F.lit(rank), "file": file, "line": line.cast("bigint")}))
-        content = F.struct(*map(column, history.measures), *named({"source": F.lit(source), "withdrawn": withdrawn}))
-        return rows.select(*roles.cell, claim.alias("claim"), content.alias("content"))
-
-    offered = [
-        candidates(winning_updates(updates, roles), "history", 3, F.lit(""), F.lit(0)),
-        candidates(history.rows, "history", 2, F.lit(""), history.arrival),
-        candidates(staged, "staging", 1, F.lit(""), F.lit(0)),
-        candidates(uploads, "upload", 0, F.col("file_name"), F.col("line_no")),
-    ]
-    months = reduce(DataFrame.unionByName, offered).groupBy(*roles.cell).agg(F.max_by("content", "claim").alias("won"))
-    winners = months.where(~F.col("won.withdrawn")).select(*roles.cell, "won.*").drop("withdrawn")
+        claim = named({"_rank": F.lit(rank), "_file": file, "_line": line.cast("bigint")})
+        return rows.select(*roles.cell, *claim, *map(column, history.measures), withdrawn.alias("withdrawn"))
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        content = F.struct(*map(column, history.measures), "_rank", "withdrawn")
+        months = rows.groupBy(*roles.cell).agg(F.max_by(content, F.struct(*_CLAIM)).alias("won"))
+        return months.select(*roles.cell, "won.*")
+
+    repeatable = candidates(history.rows, 2, F.lit(""), history.arrival).unionByName(
+        candidates(uploads, 0, F.col("file_name"), F.col("line_no"))
+    )
+    unique = candidates(winning_updates(updates, roles), 3, F.lit(""), F.lit(0)).unionByName(
+        candidates(staged, 1, F.lit(""), F.lit(0))
+    )
+    offered = Grouping.measure(repeatable, roles.keys).shrink(repeatable, best_of).unionByName(unique)
+    # Aggregating structs would sort all rows both before and after the shuffle.
+    following = F.lead(F.struct(roles.date)).over(Window.partitionBy(*roles.keys).orderBy(roles.date, *_CLAIM))
+    months = offered.withColumn("_beaten", following.eqNullSafe(F.struct(roles.date)))
+    source = F.lit(list(_SOURCE_BY_RANK))[F.col("_rank")].alias("source")
+    winners = months.where("NOT _beaten AND NOT withdrawn").select(*roles.cell, *map(column, history.measures), source)
 
     repairs = {name: F.when(column(name) >= 0, column(name)) for name in (roles.list_price, roles.price)}
     repairs[roles.discount] = clamp(column(roles.discount), 0.0, 100.0)
