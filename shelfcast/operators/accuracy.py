@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_literal, month_index
-from shelfcast.functions.columns import any_null
-from shelfcast.functions.metrics import accuracy, bias, mae, scorecard_errors, wape
+from shelfcast.functions.columns import any_null, named
+from shelfcast.functions.metrics import accuracy, bias, error_per_unit, mae, scorecard_errors, wape
 from shelfcast.functions.numeric import to_volume
 from shelfcast.operators.baselines import SEASON_MONTHS
 from shelfcast.operators.distribution import describe_groups
@@ -143,22 +143,32 @@ def accuracy_by_segment(forecasts: DataFrame, panel: Panel) -> DataFrame:
 
 
 def accuracy_by_level(forecasts: DataFrame, panel: Panel) -> DataFrame:
-    """Errors per horizon for single series, and once they are summed to stores, products and the total."""
+    """Errors per horizon for single series, and once they are summed to stores, products and the total.
+
+    A pair is a series' cell already. Its error is summed along with the total, so that no task keeps a row per pair.
+    """
     store, product = panel.roles.store, panel.roles.product
     slot = ["run_id", "forecast_date", "horizon"]
-    grain = (
-        F.when((F.grouping(store) == 0) & (F.grouping(product) == 0), "series")
-        .when(F.grouping(store) == 0, "store")
-        .when(F.grouping(product) == 0, "product")
-        .otherwise("total")
-    )
+    y_true, y_pred = F.col("y_true"), F.col("y_pred")
+
+    def tally(grain: Column, n_cells: Column, error: Column, demand: Column) -> Column:
+        return F.struct(*named({"grain": grain, "n_cells": n_cells.cast("bigint"), "error": error, "demand": demand}))
+
+    grain = F.when(F.grouping(store) == 0, "store").when(F.grouping(product) == 0, "product").otherwise("total")
+    summed = tally(grain, F.lit(1), F.abs(F.sum(y_pred) - F.sum(y_true)), F.abs(F.sum(y_true)))
+    single = tally(F.lit("series"), F.count("*"), F.sum(F.abs(y_pred - y_true)), F.sum(F.abs(y_true)))
+    tallies = F.when(F.col("summed.grain") == "total", F.array("summed", "single")).otherwise(F.array("summed"))
     cells = (
         pair_with_actuals(forecasts, panel)
-        .groupingSets([[*slot, *panel.keys], [*slot, store], [*slot, product], slot], *slot, *panel.keys)
-        .agg(grain.alias("grain"), F.sum("y_true").alias("y_true"), F.sum("y_pred").alias("y_pred"))
+        .groupingSets([[*slot, store], [*slot, product], slot], *slot, *dict.fromkeys([store, product]))
+        .agg(summed.alias("summed"), single.alias("single"))
+        .select("horizon", F.inline(tallies))
+    )
+    return cells.groupBy("grain", "horizon").agg(
+        F.sum("n_cells").alias("n_cells"),
+        (F.sum("error") / F.sum("n_cells")).alias("mae"),
+        error_per_unit(F.sum("error"), F.sum("demand")).alias("wape"),
     )
-    scores = cells.groupBy("grain", "horizon").agg(*accuracy(F.col("y_true"), F.col("y_pred")))
-    return scores.withColumnRenamed("n_pairs", "n_cells")
 
 
 def worst_stores_per_product(forecasts: DataFrame, panel: Panel, k: int = 5) -> DataFrame:
