@@ -9,7 +9,7 @@ from shelfcast.operators import updates as feed
 from shelfcast.plans import maintenance, maintenance_sql, quality_sql
 from shelfcast.sources.panels import open_panel
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
-from tests.helpers import assert_same_table, run_sql, stopping_before_commit, values
+from tests.helpers import assert_same_table, panel_of, run_sql, stopping_before_commit, values
 
 
 def test_history_and_features_follow_unordered_batches(spark, awkward_dir, tmp_path):
@@ -84,3 +84,11 @@ def test_the_consolidated_panel_is_read_where_it_lies_and_accounts_for_the_rest(
     repairs = spark.read.parquet(str(output / REPAIRS))
     faulty = repairs.where("least(price_regular, price_actual, discount_in_percent) < 0 OR discount_in_percent > 100")
     assert faulty.count() == repairs.count() == rows.where("repaired").count() > 0
+
+
+def test_a_large_feature_table_is_written_once(spark, tmp_path):
+    panel, features = panel_of(spark, {f"P{n}": [n] * 20 for n in range(20)}), LagFeatures(spark, tmp_path)
+    features.table.partition_bytes = 2000
+    features.open_with(panel)
+    assert len(list(tmp_path.rglob("_partition=*"))) > 1 and not features.table.superseded()
+    assert_same_table(features.table.read(), feed.lag_table(panel))
