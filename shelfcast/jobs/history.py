@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,12 @@ class LagFeatures:
 
     def open_with(self, panel: Panel) -> None:
         """Build and store the features of the whole panel, unless they are stored already."""
-        self.table.open_with(feed.lag_table(panel), panel.rows.count())
+        roles = panel.roles
+
+        def with_lags(months: DataFrame, layout: list[str]) -> DataFrame:
+            return feed.lag_table(Panel(months, replace(roles, keys=(*layout, *roles.keys))))
+
+        self.table.open_with(panel.keeping([]).contenders(), panel.rows.count(), roles.arrival, with_lags)
 
     def refresh(self, months: DataFrame) -> DataFrame:
         """Take in the current version of some months, and return the feature rows that this changes.

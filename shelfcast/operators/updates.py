@@ -17,12 +17,16 @@ from shelfcast.functions.columns import any_null, column
 from shelfcast.operators.features import build_features
 from shelfcast.operators.groups import is_small
 from shelfcast.operators.panel import Panel
+from shelfcast.session import at_least_tasks
 from shelfcast.settings import HISTORY_ONLY, Roles
 
 _VERSION = ("reported_at", "update_id")
 _BOOKKEEPING = (*_VERSION, "withdrawn", "status")
 _LAST_ARRIVAL = 2**63 - 1
 
+# A task that compares lags holds its rows three times: once grouped and twice sorted.
+_TASK_ROWS = 400_000
+
 
 def is_rejected(roles: Roles = Roles()) -> Column:
     """True for an update that does not say which series and month it is about."""
@@ -105,9 +109,10 @@ def lag_changes(
     if is_small(series):
         before = before.join(F.broadcast(series), keys, "left_semi")
     reported = months.select(*roles.cell, F.col(target).alias("_reported"), "withdrawn")
+    tasks = at_least_tasks(stored.sparkSession, stored.count() // _TASK_ROWS + 1)
     paired = (
         before.unionByName(reported, allowMissingColumns=True)
-        .repartition(*keys)
+        .repartition(*tasks, *keys)
         .groupBy(*roles.cell)
         .agg(*[F.max(name).alias(name) for name in (*steps, "_stored", "_reported", "withdrawn")])
         .withColumn("_n_reported", F.count("withdrawn").over(Window.partitionBy(*keys)))

@@ -39,6 +39,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def at_least_tasks(spark: SparkSession, tasks: int) -> list[int]:
+    """The count to give to ``repartition`` for rows that need so many tasks; none if there is a core for each.
+
+    Left to itself, Spark merges partitions by their compressed size, which says little of the memory that they take.
+    """
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return [tasks] if tasks > usual else []
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``work(item)`` for every item, in order, with their Spark jobs sharing the cluster.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import any_null
+from shelfcast.session import at_least_tasks
 from shelfcast.sources import files
 from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.versions import CHANGES, VersionedFolder
@@ -22,8 +23,8 @@ _PARTITION = "_partition"
 _SLICE = "_slice"
 _MANIFEST = "manifest.json"
 
-# Rows that take this much as Parquet can be sorted in the memory of one task.
-_SLICE_BYTES = 1 << 23
+# Rows take some twenty times their size as Parquet while they are sorted, and chance gives a task several slices.
+_SLICE_BYTES = 1 << 22
 
 # Roughly what a value takes as Parquet. It only decides how a new table is first laid out.
 _VALUE_BYTES = 1.5
@@ -92,20 +93,29 @@ class KeyedTable:
         by = list(by or self.keys)
         return self.around(wanted).join(wanted.select(*by).distinct(), by, "left_semi")
 
-    def open_with(self, rows: DataFrame, n_rows: int, arrival: str | None = None) -> None:
+    def open_with(
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        arrival: str | None = None,
+        derive: Callable[[DataFrame, list[str]], DataFrame] = lambda rows, layout: rows,
+    ) -> None:
         """Store about ``n_rows`` first rows as number 0, unless any are stored already.
 
         A key may repeat if the rows have an ``arrival`` column, which is not stored; its highest value wins.
+        ``derive`` turns the winners into the rows to store. It is given the columns of their layout, which it must
+        keep; windows that are partitioned by those first need no shuffle of their own.
         """
         if self.folder.has_reached(0):
             return
-        n_bytes = n_rows * len(rows.columns) * _VALUE_BYTES
+        n_bytes = n_rows * len(derive(rows.drop(*filter(None, [arrival])), []).columns) * _VALUE_BYTES
         periods = (rows.select(*self.period).distinct().count() or 1) if self.period else 1
         buckets = int(n_bytes / periods / self.partition_bytes) + 1
         rows, by_key = self._gather(rows, buckets, n_bytes, n_bytes / periods / buckets)
         if arrival in rows.columns:
             place = F.row_number().over(by_key.orderBy(F.desc(arrival)))
             rows = rows.withColumn("_place", place).where("_place = 1").drop("_place", arrival)
+        rows = derive(rows, [_PARTITION, _SLICE])
         with self.folder.new_version(0, CHANGES) as path:
             self._finish(self._write_placed(rows.drop(_SLICE), buckets, f"{path}/rows"), path)
 
@@ -169,9 +179,9 @@ class KeyedTable:
         slices, tasks = int(largest / _SLICE_BYTES) + 1, math.ceil(n_bytes / _SLICE_BYTES)
         within = F.pmod(F.hash(*(self.keys if self.period else self.spread_by)), F.lit(slices))
         sliced = rows.withColumn(_SLICE, self._bucket(buckets) * slices + within)
-        more_tasks = [tasks] if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else []
-        placed = sliced.repartition(*more_tasks, *self.period, _SLICE).withColumn(_PARTITION, self._partition(buckets))
-        return placed, Window.partitionBy(*dict.fromkeys([_PARTITION, *self.keys, *self.period, _SLICE]))
+        placed = sliced.repartition(*at_least_tasks(self.spark, tasks), *self.period, _SLICE)
+        by_key = Window.partitionBy(*dict.fromkeys([_PARTITION, _SLICE, *self.keys, *self.period]))
+        return placed.withColumn(_PARTITION, self._partition(buckets)), by_key
 
     def _merge(self, changes: DataFrame, manifest: _Manifest, path: str) -> _Manifest:
         """Write the partitions that the changes touch, in one shuffle, and leave all others where they are."""

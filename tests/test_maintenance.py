@@ -1,5 +1,7 @@
 """Stored tables end up the same whatever the order, batching or interruptions of their updates."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.consolidation import QUARANTINE, REPAIRS
@@ -7,9 +9,10 @@ from shelfcast.jobs.history import History, LagFeatures, VersionHistory
 from shelfcast.jobs.publishing import PublishedForecasts
 from shelfcast.operators import updates as feed
 from shelfcast.plans import maintenance, maintenance_sql, quality_sql
+from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.panels import open_panel
 from shelfcast.sources.tables import demand_panel, issued_forecasts, model_runs, panel_updates
-from tests.helpers import assert_same_table, panel_of, run_sql, stopping_before_commit, values
+from tests.helpers import assert_same_table, final_plan, panel_of, run_sql, stopping_before_commit, values
 
 
 def test_history_and_features_follow_unordered_batches(spark, awkward_dir, tmp_path):
@@ -92,3 +95,24 @@ def test_a_large_feature_table_is_written_once(spark, tmp_path):
     features.open_with(panel)
     assert len(list(tmp_path.rglob("_partition=*"))) > 1 and not features.table.superseded()
     assert_same_table(features.table.read(), feed.lag_table(panel))
+
+
+def test_lags_are_built_within_the_shuffle_that_stores_them(spark, tmp_path, monkeypatch):
+    write, plans = KeyedTable._write_placed, []
+
+    def watch(table, rows, *others):
+        plans.append(final_plan(rows))
+        return write(table, rows, *others)
+
+    monkeypatch.setattr(KeyedTable, "_write_placed", watch)
+    LagFeatures(spark, tmp_path).open_with(panel_of(spark, {"P1": [1, 2, 3], "P2": [4, 5]}))
+    assert [re.findall("Exchange|Sort ", plan) for plan in plans] == [["Sort ", "Exchange"]]
+
+
+def test_the_tasks_that_compare_lags_grow_with_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(feed, "_TASK_ROWS", 2)
+    stored = feed.lag_table(panel_of(spark, {f"P{n}": [1, 2] for n in range(20)}))
+    months = stored.where("volume = 2").selectExpr("agency", "sku", "date", "3D AS volume", "false AS withdrawn")
+    changes = feed.lag_changes(stored, months)
+    assert changes.rdd.getNumPartitions() == 21
+    assert changes.select("change_type", "volume", "lag_1").collect() == [("update", 3, 1)] * 20
