@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import any_null
+from shelfcast.operators.screening import likely_matches
 from shelfcast.session import at_least_tasks
 from shelfcast.sources import files
 from shelfcast.sources.scratch import temporary_folder
@@ -90,8 +91,12 @@ class KeyedTable:
 
     def matching(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The current rows whose key occurs in ``wanted``, or whose values in ``by`` do, if those fix the partition."""
-        by = list(by or self.keys)
-        return self.around(wanted).join(wanted.select(*by).distinct(), by, "left_semi")
+        by, manifest = list(by or self.keys), self._manifest()
+        touched = self._touched(wanted, manifest.buckets)
+        rows = self._scan(manifest, touched)
+        if sum(entry["bytes"] for name, entry in manifest.partitions.items() if name in touched) > _SLICE_BYTES:
+            rows = likely_matches(rows, wanted, by)
+        return rows.join(wanted.select(*by).distinct(), by, "left_semi")
 
     def open_with(
         self,

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+from shelfcast.sources import keyed
 from shelfcast.sources.keyed import DELETED, KeyedTable
 from tests.helpers import final_plan, frame, month
 
@@ -79,3 +80,19 @@ def test_opening_and_merging_each_take_one_shuffle_and_no_join(spark, tmp_path,
     table.upsert(frame(spark, [(1, 10), (2, 20)], "key bigint, value bigint"))
     assert sorted(table.read().collect()) == [(0, 4), (1, 10), (2, 20)]
     assert [re.findall("Exchange|Join", plan) for plan in plans] == [["Exchange"]] * 2
+
+
+def test_few_rows_of_a_large_table_reach_the_join_that_looks_keys_up(spark, tmp_path, monkeypatch):
+    screen, passed = keyed.likely_matches, []
+
+    def watch(*arguments):
+        passed.append(screen(*arguments))
+        return passed[-1]
+
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(20_000))
+    monkeypatch.setattr(keyed, "_SLICE_BYTES", 1000)
+    monkeypatch.setattr(keyed, "likely_matches", watch)
+    wanted = spark.range(-100, 20_000, 100).selectExpr("int(nullif(id, 0)) AS id")
+    assert sorted(table.matching(wanted.union(wanted)).collect()) == [(key,) for key in range(100, 20_000, 100)]
+    assert passed[0].count() < 1000
