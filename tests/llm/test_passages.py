@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import bloom, passages, queries
+from shelfcast.llm import bloom, chaining, passages, queries
 from shelfcast.llm.chaining import Run, chain_scores, edit_distance
 from shelfcast.llm.passages import PassageSettings, remove_repeated_passages
 from tests.helpers import by_key, read_pandas
@@ -199,3 +199,25 @@ def test_a_stretch_that_repeats_itself_asks_for_each_pair_once(spark):
     ends = "array_repeat(2L, 40) AS left", "array_append(array_repeat(8L, 39), 16L) AS right"
     stretch = spark.range(1).selectExpr("id AS serial", "0 AS first", "id AS doc_id", *ends)
     assert sorted(row.pair for row in passages._pairs_of(stretch).collect()) == [9, 17]
+
+
+def test_a_run_of_equal_seeds_is_paired_once_and_no_pair_is_lost():
+    chance = np.random.default_rng(0)
+    seeds = chance.integers(0, 2**62, 30).repeat(chance.integers(1, 60, 30))
+    places = np.cumsum(chance.choice([1, 7], len(seeds), p=[0.98, 0.02]))
+    apart = places - places[:, None]
+    expected = ((seeds[:, None] >> 1) ^ seeds)[(apart >= 36) & (apart <= 116)]
+    keys = np.concatenate([keys for _, keys in passages._pair_keys(places, seeds, PassageSettings())])
+    assert set(keys) == set(expected) and len(keys) < len(expected) / 50
+
+
+def test_giving_up_a_hopeless_extension_changes_no_alignment(monkeypatch):
+    chance, cases = random.Random(0), []
+    for n in range(2000):
+        source = chance.choices(range(chance.choice([3, 50])), k=40)
+        target = with_edits(source, chance.sample(range(40), chance.randrange(25)), n, chance.choices("sid", k=3))
+        cases.append((target, source, chance.randrange(2, 7)))
+    quick = [chaining.extend(*case) for case in cases]
+    assert not chaining._may_repay_edits(prose(30, "one"), prose(30, "other"), 5)
+    monkeypatch.setattr(chaining, "_may_repay_edits", lambda *_: True)
+    assert [chaining.extend(*case) for case in cases] == quick
