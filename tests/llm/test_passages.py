@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import bloom, chaining, passages, queries
+from shelfcast.llm import arrays, bloom, chaining, passages, queries
 from shelfcast.llm.chaining import Run, chain_scores, edit_distance
 from shelfcast.llm.passages import PassageSettings, remove_repeated_passages
 from tests.helpers import by_key, read_pandas
@@ -221,3 +221,46 @@ def test_giving_up_a_hopeless_extension_changes_no_alignment(monkeypatch):
     assert not chaining._may_repay_edits(prose(30, "one"), prose(30, "other"), 5)
     monkeypatch.setattr(chaining, "_may_repay_edits", lambda *_: True)
     assert [chaining.extend(*case) for case in cases] == quick
+
+
+@pytest.fixture
+def requests_made(monkeypatch):
+    """The number of stretches that are sent to a source, each time that any are."""
+    align_requests, counts = passages._align_requests, []
+
+    def watch(requests, *others):
+        counts.append(requests.count())
+        return align_requests(requests, *others)
+
+    monkeypatch.setattr(passages, "_align_requests", watch)
+    return counts
+
+
+def test_pages_that_share_only_a_header_and_a_footer_are_not_paired_with_each_other(spark, requests_made):
+    header, footer = prose(20, "header"), prose(20, "footer")
+    bodies = [[*header, *(f"own-{n}-{place}" for place in range(20)), *footer] for n in range(150)]
+    # No seed of this copy's middle is left, so only single words lead to its source.
+    bodies.append(with_edits(bodies[77], range(20, 40, 3), "a"))
+    texts = [f"start-{n} {' '.join(body)} end-{n}" for n, body in enumerate(bodies)]
+
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [(n, *passage[2:]) for n, row in found.items() for passage in row.passages] == [(150, 77, 60, 7)]
+    assert sum(requests_made) < 3 * len(texts)
+
+
+def test_edited_copies_stop_asking_for_holders_once_they_are_cut(spark, requests_made):
+    header, footer = prose(24, "header"), prose(24, "footer")
+    bodies = [[*header, *prose(40, "other"), *footer]]
+    bodies += [[*header, *(f"own-{n}-{place}" for place in range(4)), *footer] for n in range(250)]
+    texts = [f"start-{n} {' '.join(body)} end-{n}" for n, body in enumerate(bodies)]
+
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    assert [found[n].removed_words for n in range(251)] == [0, 0, *[52] * 249]
+    assert sum(requests_made) < 25 * len(texts)
+
+
+@pytest.mark.parametrize("extremes", [[], [-(2**63), 2**63 - 1]])
+def test_sorting_indices_below_their_values_gives_the_stable_order(extremes):
+    values = np.append(np.random.default_rng(0).integers(-500, 500, 3000), np.array(extremes, np.int64))
+    for some in (values, values[:1], values[:0]):
+        assert arrays.sort_order(some).tolist() == some.argsort(kind="stable").tolist()
